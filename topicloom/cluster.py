@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 # The most that goes to every executor: as the small side of a join, and as the arrays of a vocabulary or a model.
 MAX_JOIN_BROADCAST_BYTES = 128 << 20
 MAX_ARRAY_BROADCAST_BYTES = 512 << 20
-# Independent fits that run side by side, so that one uses the cores while another updates its model.
-CONCURRENT_JOBS = 4
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -36,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if context.master.partition("[")[0] not in ("local", "local-cluster"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="topicloom-")
     if not context.getCheckpointDir():
@@ -75,8 +73,16 @@ def broadcast_array(spark: SparkSession, array: np.ndarray | pa.Array) -> Broadc
     return spark.sparkContext.broadcast(array)
 
 
-def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Apply ``work``, which runs Spark jobs, to a few items at a time. Results come in the order of the items."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+def side_by_side(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], tasks_each: int
+) -> list[Result]:
+    """Apply ``work``, whose Spark jobs have ``tasks_each`` tasks, to as many items at a time as there are cores for.
+
+    Work that fills the cluster thus runs one item after the other. Results come in the order of the items.
+    """
+    pool = ThreadPoolExecutor(max(1, spark.sparkContext.defaultParallelism // tasks_each))
+    try:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
+    finally:
+        pool.shutdown(cancel_futures=True)

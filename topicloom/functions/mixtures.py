@@ -28,16 +28,18 @@ def log_scores(weights: np.ndarray, counts: np.ndarray, mix: np.ndarray) -> np.n
     return (counts * np.log(token_scores(weights, mix))).sum(axis=1)
 
 
-def topic_totals(weights: np.ndarray, counts: np.ndarray, mix: np.ndarray) -> np.ndarray:
+def token_ratios(weights: np.ndarray, counts: np.ndarray, mix: np.ndarray) -> np.ndarray:
+    """Each cell's count over its score. A topic gets ``ratio * mix * weight`` of the cell's tokens."""
+    return counts / token_scores(weights, mix)
+
+
+def topic_totals(weights: np.ndarray, ratios: np.ndarray, mix: np.ndarray) -> np.ndarray:
     """How many of each document's tokens go to each topic."""
-    return mix * np.einsum("dtk,dt->dk", weights, counts / token_scores(weights, mix))
+    return mix * np.einsum("dtk,dt->dk", weights, ratios)
 
 
-def add_term_factors(
-    factors: np.ndarray, terms: np.ndarray, weights: np.ndarray, counts: np.ndarray, mix: np.ndarray
-) -> None:
+def add_term_factors(factors: np.ndarray, terms: np.ndarray, ratios: np.ndarray, mix: np.ndarray) -> None:
     """Add the slab to ``factors`` (k, vocabulary); a term's tokens in a topic are its factor times its weight."""
-    ratios = counts / token_scores(weights, mix)
     cells = terms.ravel().astype(np.intp)
     for topic, row in enumerate(factors):
         np.add.at(row, cells, (ratios * mix[:, topic, None]).ravel())
@@ -75,7 +77,8 @@ def _settle(
     totals, rows, moving = result.copy(), np.arange(len(result)), np.ones(len(result), dtype=bool)
     counts = counts.astype(float)
     for _ in range(steps):
-        updated = prior + topic_totals(weights, counts, mix_of(totals))
+        mix = mix_of(totals)
+        updated = prior + topic_totals(weights, token_ratios(weights, counts, mix), mix)
         moved = np.abs(updated - totals).max(axis=1) > tolerance
         np.copyto(totals, updated, where=moving[:, None])
         moving &= moved

@@ -12,9 +12,14 @@ UNICODE_TOKEN = r"[\p{L}\p{N}_]{4,}"
 NOUN_TAG = "NN"
 
 
+def lower_case(text: Column | str) -> Column:
+    """Lower case by the Unicode rules alone. Plain ``lower`` follows the JVM's locale, which may be Turkish."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def tokens(text: Column | str = "text", pattern: str = ASCII_TOKEN) -> Column:
     """The matches of ``pattern`` in the lower-cased text, in order and with repeats. Null text has none."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(pattern), 0)
+    return F.regexp_extract_all(lower_case(F.coalesce(text, F.lit(""))), F.lit(pattern), 0)
 
 
 def is_noun_tag(tag: Column | str) -> Column:

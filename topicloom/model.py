@@ -1,23 +1,25 @@
 """A topic model, its stored form, and its random starting point."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from topicloom.functions.bags import matrix_to_arrow
 from topicloom.functions.dirichlet import expected_log
 from topicloom.functions.mixtures import shares
 from topicloom.operators.vocabulary import collect_vocabulary
-from topicloom.settings import EM, SEED, USUAL_PRIORS, RunSettings
+from topicloom.settings import EM, SEED, TOP_TERMS, USUAL_PRIORS, RunSettings
 from topicloom.sources import files
-from topicloom.sources.tables import read_table, write_table
+from topicloom.sources.tables import frame_of, write_table
 
 # How evenly a random start divides each term among the topics (the parameter of a symmetric Dirichlet).
 START_CONCENTRATION = 10.0
+# What a random start gives every term in every topic, on top of its part of the count.
+START_WEIGHT = 1.0
 
 
 @dataclass(frozen=True, eq=False)
@@ -46,14 +48,14 @@ class TopicModel:
         """
         generator = np.random.default_rng(settings.seed)
         division = generator.dirichlet(np.full(settings.k, START_CONCENTRATION), len(vocabulary))
-        weights = 1 + vocabulary["term_count"].to_numpy()[:, None] * division
+        weights = START_WEIGHT + vocabulary["term_count"].to_numpy()[:, None] * division
         alpha = np.full(settings.k, settings.alpha, dtype=float)
         return cls(vocabulary, weights, settings.optimizer, alpha, settings.beta, seed=settings.seed)
 
     @classmethod
     def from_terms(cls, terms: DataFrame, optimizer: str = EM) -> "TopicModel":
         """The model in a table of term_index, term and weights, with the optimizer's usual priors."""
-        table = collect_vocabulary(terms)
+        table = collect_vocabulary(terms.select("term_index", "term", "weights"))
         if not len(table):
             raise ValueError("the model has no terms")
         weights = _matrix(table["weights"], len(table["weights"][0]))
@@ -61,10 +63,10 @@ class TopicModel:
         return cls(table.drop_columns("weights"), weights, optimizer, np.full(weights.shape[1], alpha), beta)
 
     @classmethod
-    def named(cls, spark: SparkSession, data_dir: str, name: str, optimizer: str = EM) -> "TopicModel":
-        """One model of the table ``model_terms``."""
-        terms = read_table(spark, data_dir, "model_terms").where(F.col("model") == name)
-        return cls.from_terms(terms.drop("model"), optimizer)
+    def unigram(cls, vocabulary: pa.Table) -> "TopicModel":
+        """The baseline that a fit has to beat: a single topic with the vocabulary's own frequencies."""
+        alpha, beta = USUAL_PRIORS[EM]
+        return cls(vocabulary, vocabulary["term_count"].to_numpy()[:, None].astype(float), EM, np.array([alpha]), beta)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TopicModel":
@@ -116,6 +118,28 @@ class TopicModel:
         """The vocabulary with each term's ``weights``."""
         return spark.createDataFrame(self.vocabulary.append_column("weights", matrix_to_arrow(self.weights)))
 
+    def top_terms(self, count: int = TOP_TERMS) -> Iterator[dict]:
+        """Per topic, the likeliest terms as aligned term_indices, term_weights (probabilities) and term_words."""
+        for topic, probabilities in enumerate(self.probabilities.T):
+            top = np.argsort(-probabilities, kind="stable")[:count]
+            listed = self.vocabulary.take(top).to_pydict()
+            yield {
+                "topic": topic,
+                "term_indices": listed["term_index"],
+                "term_weights": probabilities[top].tolist(),
+                "term_words": listed["term"],
+            }
+
+    def topics(self, spark: SparkSession, count: int = TOP_TERMS) -> DataFrame:
+        """``top_terms`` as a DataFrame."""
+        schema = "topic int, term_indices array<int>, term_weights array<double>, term_words array<string>"
+        return frame_of(spark, self.top_terms(count), schema)
+
+
+def is_saved(spark: SparkSession, path: str) -> bool:
+    """Whether there is a complete model at ``path``."""
+    return files.exists(spark, f"{path}/settings.json")
+
 
 def saved_terms(spark: SparkSession, path: str) -> DataFrame:
     """The term table of a saved model."""

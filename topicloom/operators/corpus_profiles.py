@@ -9,7 +9,7 @@ from topicloom.cluster import materialize
 from topicloom.functions.aggregates import one_row_each, total
 from topicloom.functions.buckets import CORPUS_SIZES, SPLITS, TEST, TRAIN
 from topicloom.operators.vectors import count_vectors
-from topicloom.operators.vocabulary import collect_vocabulary, rank_terms, term_counts, term_rows
+from topicloom.operators.vocabulary import fit_vocabulary, rank_terms, term_rows
 from topicloom.settings import VOCABULARY_LIMIT
 
 # The columns of ``TermRule.stages``, by the name of their stage.
@@ -95,8 +95,7 @@ def size_contents(sized: DataFrame) -> DataFrame:
 
 def coverage(documents: DataFrame, limits: Sequence[int]) -> DataFrame:
     """How much of the train and test text each vocabulary size limit keeps, and how many test documents it empties."""
-    train_counts = materialize(term_counts(documents.where(F.col("split") == TRAIN)))
-    vocabulary = collect_vocabulary(rank_terms(train_counts, max(limits)))
+    vocabulary = fit_vocabulary(documents.where(F.col("split") == TRAIN), max(limits))
     ranked_counts = vocabulary["term_count"].to_numpy()
     test = documents.where(F.col("split") == TEST).select("terms", F.size("terms").alias("length"))
 

@@ -57,8 +57,11 @@ def complete_documents(documents: DataFrame, model: TopicModel) -> DataFrame:
     return replace_content(documents, "scored_tokens int, log_likelihood double", score)
 
 
-def bound_documents(documents: DataFrame, model: TopicModel, steps: int) -> DataFrame:
-    """Each document's ``tokens`` and the variational ``bound`` on its log likelihood after ``steps`` updates."""
+def bound_documents(documents: DataFrame, model: TopicModel, steps: int, tolerance: float) -> DataFrame:
+    """Each document's ``tokens`` and the variational ``bound`` on its log likelihood.
+
+    The bound is tightened ``steps`` times, or until no topic's token total moves by more than ``tolerance``.
+    """
     encoder = Encoder(documents.sparkSession, model.vocabulary)
     scores, log_peaks = (broadcast_array(documents.sparkSession, part) for part in model.expected_scores())
     alpha = model.alpha
@@ -68,7 +71,7 @@ def bound_documents(documents: DataFrame, model: TopicModel, steps: int) -> Data
         bounds = np.zeros(bags.documents)
         for rows, terms, counts in bags.slabs():
             weights = scores.value.take(terms, axis=0)
-            posterior = posterior_parameters(weights, counts, alpha, steps, tolerance=0.0)
+            posterior = posterior_parameters(weights, counts, alpha, steps, tolerance)
             fit = log_scores(weights, counts, np.exp(expected_log(posterior)))
             bounds[rows] = fit + (counts * log_peaks.value[terms]).sum(axis=1) - divergence(posterior, alpha)
         return [pa.array(bags.tokens, pa.int32()), pa.array(bounds)]

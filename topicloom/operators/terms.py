@@ -130,10 +130,15 @@ def register_sql_functions(spark: SparkSession, rule: TermRule) -> None:
     """Define ``text_tokens(text)`` and ``text_terms(text)`` for SQL users, as plain SQL functions."""
     if rule.tagger is not None or rule.placeholder or rule.excluded.inline is None:
         raise ValueError("only a rule made of short word lists can be stated as a SQL function")
+    lowered = "lower(coalesce(text, '') COLLATE UNICODE) COLLATE UTF8_BINARY"
     definitions = {
-        "text_tokens(text STRING)": f"regexp_extract_all(lower(coalesce(text, '')), {sql_string(rule.pattern)}, 0)",
+        "text_tokens(text STRING)": f"regexp_extract_all({lowered}, {sql_string(rule.pattern)}, 0)",
         "keep_terms(tokens ARRAY<STRING>)": word_filter_sql("tokens", rule.excluded.inline, keep=False),
         "text_terms(text STRING)": "keep_terms(text_tokens(text))",
     }
     for signature, body in definitions.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS ARRAY<STRING> RETURN {body}")
+
+
+def _placeholder() -> Column:
+    return F.when(F.size("kept") == 0, F.array(F.lit(PLACEHOLDER))).otherwise(F.array())

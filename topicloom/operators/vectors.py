@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from topicloom.cluster import broadcast_array, broadcast_if_small
+from topicloom.cluster import broadcast_array
 from topicloom.functions.bags import Bags, Occurrences
-from topicloom.operators.vocabulary import term_rows
 
 # A document's content is either its ``terms`` in text order or its count vector.
 CONTENT_COLUMNS = ("terms", "term_indices", "term_counts")
@@ -55,7 +54,24 @@ def count_vectors(documents: DataFrame, vocabulary: pa.Table) -> DataFrame:
     return replace_content(documents, VECTOR_FIELDS, lambda batch: encoder.bags(batch).to_arrow())
 
 
-def document_terms(documents: DataFrame, vocabulary: DataFrame, key: str = "review_id") -> DataFrame:
-    """The long form of the count vectors, for documents with distinct keys: key, term_index, n."""
-    known = term_rows(documents, key).join(broadcast_if_small(vocabulary.select("term", "term_index")), "term")
-    return known.groupBy(key, "term_index").agg(F.count("*").cast("int").alias("n"))
+def document_terms(documents: DataFrame, vocabulary: pa.Table, key: str = "review_id") -> DataFrame:
+    """The long form of the count vectors: key, term_index, n. Copies of a document count once.
+
+    Copies are dropped while a document is still one compact row, so neither text nor single terms are shuffled.
+    """
+    encoder = Encoder(documents.sparkSession, vocabulary)
+    indices = broadcast_array(documents.sparkSession, vocabulary["term_index"].to_numpy())
+
+    def encode(batch: pa.RecordBatch) -> list[pa.Array]:
+        bags = encoder.bags(batch)
+        return Bags(bags.offsets, indices.value[bags.terms], bags.counts).to_arrow()
+
+    vectors = replace_content(documents.select(key, "terms"), "term_index array<int>, n array<int>", encode)
+    return vectors.distinct().select(key, F.inline(F.arrays_zip("term_index", "n")))
+
+
+def count_known(documents: DataFrame, vocabulary: pa.Table) -> DataFrame:
+    """Replace ``terms`` by their number, ``tokens``, and the number of them in the vocabulary, ``known_tokens``."""
+    encoder = Encoder(documents.sparkSession, vocabulary)
+    sized = documents.withColumn("tokens", F.size("terms"))
+    return replace_content(sized, "known_tokens int", lambda batch: [pa.array(encoder.bags(batch).tokens, pa.int32())])

@@ -61,6 +61,11 @@ def build_vocabulary(
     return rank_terms(materialize(counts), limit)
 
 
+def fit_vocabulary(documents: DataFrame, limit: int = VOCABULARY_LIMIT) -> pa.Table:
+    """The vocabulary that a fit encodes these documents with: term_index, term, term_count."""
+    return collect_vocabulary(rank_terms(materialize(term_counts(documents)), limit))
+
+
 def extend_vocabulary(saved: DataFrame, documents: DataFrame, limit: int = VOCABULARY_LIMIT) -> DataFrame:
     """Append the documents' new terms to a saved vocabulary, most frequent first, without moving any saved index.
 

@@ -12,10 +12,8 @@ TOP_TERMS = 10
 SEED = 80
 CHECKPOINT_INTERVAL = 10
 
-# The online schedule: mini-batches of 5%, where update t has the step size (LEARNING_OFFSET + t) ** -LEARNING_DECAY.
+# The online optimizer cuts the corpus into this many mini-batches, so that each holds 5% of it.
 MINI_BATCHES = 20
-LEARNING_OFFSET = 1024.0
-LEARNING_DECAY = 0.51
 
 # Per optimizer, the value that alpha and beta must exceed, and the (alpha, beta) to use when none are given.
 PRIOR_FLOOR = {EM: 1.0, ONLINE: 0.0}

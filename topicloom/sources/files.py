@@ -8,6 +8,18 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The sorted names of a folder's entries that start with ``prefix``; none if there is no such folder."""
+    system, location = _locate(spark, folder)
+    names = [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
+    return sorted(name for name in names if name.startswith(prefix))
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes | None:
     """The file's content, or None if there is no such file."""
     system, location = _locate(spark, path)
@@ -23,17 +35,18 @@ def read_bytes(spark: SparkSession, path: str) -> bytes | None:
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write under a hidden name and then rename, so that a reader sees the old file or the new one, never a part."""
     system, location = _locate(spark, path)
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    draft = hadoop.Path(location.getParent(), f".{location.getName()}.{uuid.uuid4().hex}")
+    draft = _hadoop(spark, "Path")(location.getParent(), f".{location.getName()}.{uuid.uuid4().hex}")
     stream = system.create(draft)
     try:
         stream.write(content)
     finally:
         stream.close()
-    rename = getattr(hadoop, "Options$Rename")
+    if not system.exists(location) and system.rename(draft, location):
+        return
+    rename = _hadoop(spark, "Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE
-    hadoop.FileContext.getFileContext(location.toUri(), system.getConf()).rename(draft, location, options)
+    _hadoop(spark, "FileContext").getFileContext(location.toUri(), system.getConf()).rename(draft, location, options)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
@@ -51,8 +64,7 @@ class OwnFolder:
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
         self._spark = spark
-        self.name = f"{purpose}-{uuid.uuid4().hex}"
-        self.path = f"{parent}/{self.name}"
+        self.path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
     def remove(self) -> None:
         system, location = _locate(self._spark, self.path)
@@ -60,6 +72,12 @@ class OwnFolder:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _hadoop(spark, "Path")(path)
     system = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    return system, system.makeQualified(location)
+    location = system.makeQualified(location)
+    # Local files get no checksum file beside them, which would make them unreadable once edited by hand.
+    return system.getRawFileSystem() if location.toUri().getScheme() == "file" else system, location
+
+
+def _hadoop(spark: SparkSession, name: str) -> JavaObject:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")

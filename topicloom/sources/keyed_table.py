@@ -59,7 +59,8 @@ class KeyedTable:
         files.write_json(self._spark, f"{self._path}/_current.json", [*layers, version])
 
     def _overlay(self, base: DataFrame, keys: DataFrame, changes: DataFrame) -> DataFrame:
-        return base.join(broadcast_if_small(keys), self.key, "left_anti").unionByName(changes.select(*base.columns))
+        unchanged = base.join(broadcast_if_small(keys), self.key, "left_anti")
+        return changes.select(*base.columns).unionByName(unchanged)
 
     def _layers(self) -> list[int]:
         return files.read_json(self._spark, f"{self._path}/_current.json") or []

@@ -1,9 +1,14 @@
 """The Parquet tables of a data folder, each stored as ``<name>.parquet`` (a file or a folder of files)."""
 
 import re
+from collections.abc import Iterable, Mapping
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from topicloom.cluster import spread
 
@@ -36,7 +41,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_texts(spark: SparkSession, data_dir: str, name: str = "reviews") -> DataFrame:
+def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table whose text is about to be tokenized, which is worth spreading over all cores."""
     return spread(read_table(spark, data_dir, name))
 
@@ -59,3 +64,8 @@ def write_table(frame: DataFrame, output_dir: str, name: str, partition_by: str
     writer = frame.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+
+
+def frame_of(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
+    """A few records, such as one per fit, as a DataFrame. Keys that ``schema`` doesn't name are left out."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(StructType.fromDDL(schema))))

@@ -1 +1,6 @@
-"""Structured Streaming jobs that keep the corpus, its counts and its topics current."""
+"""Structured Streaming jobs that keep the corpus, its counts and its topics current.
+
+Each ``stream_*`` job reads a table of the data folder as a stream of files, works off all that has arrived, and returns
+its output table. Its checkpoint lies in its ``output_dir``: called again with the same folder, it takes up just the
+files that have been added since.
+"""
