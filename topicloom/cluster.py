@@ -66,7 +66,7 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if size <= MAX_JOIN_BROADCAST_BYTES else frame
 
 
-def broadcast_array(spark: SparkSession, array: np.ndarray | pa.Array) -> Broadcast:
+def broadcast_array(spark: SparkSession, array: np.ndarray | pa.Array | pa.Table) -> Broadcast:
     """Broadcast a vocabulary or a topic matrix. Its size follows from the settings, not from the corpus."""
     if array.nbytes > MAX_ARRAY_BROADCAST_BYTES:
         raise ValueError(f"{array.nbytes >> 20} MiB is too much to broadcast; lower the vocabulary limit or k")

@@ -81,6 +81,11 @@ class Occurrences(NamedTuple):
         )
 
 
+def grouped(values: pa.Array, rows: np.ndarray, count: int) -> pa.ListArray:
+    """``count`` lists, where ``values[i]`` goes to list ``rows[i]``. The rows must be ascending."""
+    return pa.ListArray.from_arrays(pa.array(rows.searchsorted(np.arange(count + 1)), pa.int32()), values)
+
+
 def matrix_to_arrow(matrix: np.ndarray) -> pa.ListArray:
     """One list per row."""
     rows, width = matrix.shape

@@ -1,5 +1,6 @@
 """Expressions that turn text into tokens."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -27,7 +28,8 @@ def is_noun_tag(tag: Column | str) -> Column:
 
 
 def sql_string(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A SQL literal. The brace is escaped too, or Spark would substitute ``${...}`` in it."""
+    return "'" + re.sub(r"([\\'{])", r"\\\1", value) + "'"
 
 
 def word_filter_sql(array: str, words: Iterable[str], keep: bool) -> str:

@@ -3,23 +3,24 @@
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.cluster import broadcast_if_small, materialize
+from topicloom.cluster import broadcast_array
 from topicloom.functions.aggregates import one_row_each, total
-from topicloom.functions.text import ASCII_TOKEN, NOUN_TAG, is_noun_tag
-from topicloom.operators.terms import gather_words
-from topicloom.sources.tables import SCHEMAS, write_table
+from topicloom.functions.bags import grouped
+from topicloom.functions.clues import SLOTS, word_clues
+from topicloom.functions.text import ASCII_TOKEN, NOUN_TAG, is_noun_tag, lower_case
+from topicloom.operators.vocabulary import collect_words
+from topicloom.sources.tables import write_table
 
 _SENTENCE_BREAK = r"(?<=[.!?])\s+|\n\s*\n"
 _WORD = r"[\p{L}\p{M}\p{N}_]++(?:['’]\p{L}++)?|\.{3}|[^\s\p{Z}]"
-_WINDOW = ("second_before", "before", "form", "after")
-_FEATURE_SLOTS = 1 << 18
+# A clue counts as if it had also been seen this often with nouns and other words in their overall proportion.
+_SMOOTHING = 0.2
 
 TagSentences = Callable[[list[list[str]]], Sequence[Sequence[str]]]
 
@@ -60,44 +61,78 @@ class ExternalTagger:
 
 @dataclass(frozen=True, eq=False)
 class LearnedTagger:
-    """A naive Bayes classifier over each word's form, ending, lexicon tag and neighbours. It trains in one pass."""
+    """A naive Bayes classifier over each word's form, ending, lexicon tag and neighbours.
 
-    classifier: PipelineModel
-    word_tags: DataFrame
+    Training is one pass and one aggregation; ``counts`` has, per hashed clue, how many nouns and other words had it.
+    Tagging labels all words of a text in place, so it needs no shuffle and works on streams.
+    """
+
+    counts: pa.Table
+    lexicon: pa.Table
 
     @classmethod
     def train(cls, tagged: DataFrame, word_tags: DataFrame) -> "LearnedTagger":
         """Learn from sentences with aligned arrays ``words`` and ``tags``."""
-        words = _describe_words(tagged.select("words", "tags"), word_tags, aligned=["tags"])
-        examples = words.select("clues", is_noun_tag("tags").cast("double").alias("label"))
-        # One blank example per class keeps both classes defined, whatever the sentences hold.
-        blanks = tagged.sparkSession.range(2, numPartitions=1).select(F.array(), F.col("id").cast("double"))
-        stages = [
-            HashingTF(inputCol="clues", outputCol="features", numFeatures=_FEATURE_SLOTS),
-            NaiveBayes(smoothing=0.1, probabilityCol="", rawPredictionCol=""),
-        ]
-        return cls(Pipeline(stages=stages).fit(examples.union(blanks)), word_tags)
+        lexicon = collect_words(word_tags.select("word", "tag"))
+        shared_lexicon = broadcast_array(tagged.sparkSession, lexicon)
+
+        def count_clues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            nouns, others = np.zeros((2, SLOTS), np.int64)
+            for batch in batches:
+                slots = word_clues(batch["words"], shared_lexicon.value)
+                is_noun = np.asarray(pc.match_substring(batch["tags"].flatten(), NOUN_TAG))
+                np.add.at(nouns, slots[:, is_noun].ravel(), 1)
+                np.add.at(others, slots[:, ~is_noun].ravel(), 1)
+            seen = np.flatnonzero(nouns + others)
+            yield pa.record_batch({"slot": seen, "nouns": nouns[seen], "others": others[seen]})
+
+        by_task = tagged.select("words", "tags").mapInArrow(count_clues, "slot bigint, nouns bigint, others bigint")
+        counts = by_task.groupBy("slot").agg(F.sum("nouns").alias("nouns"), F.sum("others").alias("others"))
+        return cls(counts.toArrow(), lexicon)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LearnedTagger":
-        word_tags = spark.read.schema(SCHEMAS["word_tags"]).parquet(f"{path}/word_tags")
-        return cls(PipelineModel.read().session(spark).load(f"{path}/classifier"), word_tags)
+        return cls(*(collect_words(spark.read.parquet(f"{path}/{name}")) for name in ("counts", "lexicon")))
 
-    def save(self, path: str) -> None:
-        write_table(self.word_tags.select("word", "tag"), path, "word_tags")
-        self.classifier.write().overwrite().save(f"{path}/classifier")
+    def save(self, spark: SparkSession, path: str) -> None:
+        write_table(spark.createDataFrame(self.counts), path, "counts")
+        write_table(spark.createDataFrame(self.lexicon), path, "lexicon")
 
     def tag(self, sentence_rows: DataFrame) -> DataFrame:
         """One row per element of ``words``: the other columns, ``position``, ``word`` and ``is_noun``."""
+        classify = self._classifier(sentence_rows.sparkSession)
+
+        @F.arrow_udf("array<boolean>")
+        def noun_flags(batch: pa.Array) -> pa.Array:
+            return grouped(pa.array(classify(batch)), pc.list_parent_indices(batch).to_numpy(), len(batch))
+
+        labelled = F.arrays_zip(F.col("words").alias("word"), noun_flags("words").alias("is_noun"))
         others = sentence_rows.drop("words").columns
-        predicted = self.classifier.transform(_describe_words(sentence_rows, self.word_tags))
-        return predicted.select(*others, "position", "word", (F.col("prediction") == 1).alias("is_noun"))
+        words = sentence_rows.select(*others, F.posexplode_outer(labelled).alias("position", "labelled"))
+        return words.where(F.col("position").isNotNull()).select(*others, "position", "labelled.*")
 
     def nouns(self, documents: DataFrame) -> DataFrame:
-        numbered = materialize(documents.withColumn("_row", F.monotonically_increasing_id()))
-        tagged = self.tag(numbered.select("_row", F.posexplode(sentences()).alias("sentence", "words")))
-        nouns = tagged.where("is_noun").withColumn("position", F.struct("sentence", "position"))
-        return gather_words(numbered, nouns, "nouns")
+        classify = self._classifier(documents.sparkSession)
+
+        @F.arrow_udf("array<string>")
+        def tagged_nouns(texts: pa.Array) -> pa.Array:
+            batch = texts.flatten()
+            is_noun = classify(batch)
+            text_of_word = pc.list_parent_indices(texts).take(pc.list_parent_indices(batch)).to_numpy()
+            return grouped(batch.flatten().filter(is_noun), text_of_word[is_noun], len(texts))
+
+        return documents.withColumn("nouns", tagged_nouns(sentences()))
+
+    def _classifier(self, spark: SparkSession) -> Callable[[pa.ListArray], np.ndarray]:
+        """A function for tasks that tells, for every word of a batch of sentences, whether it is a noun."""
+        slots, nouns, others = (self.counts[name].to_numpy() for name in ("slot", "nouns", "others"))
+        noun_share = (nouns.sum() + 1) / (nouns.sum() + others.sum() + 2)
+        prior_odds = np.log(noun_share / (1 - noun_share))
+        odds = np.log((nouns + _SMOOTHING * noun_share) / (others + _SMOOTHING * (1 - noun_share)))
+        evidence = np.zeros(SLOTS, np.float32)
+        evidence[slots] = odds - prior_odds
+        weights, lexicon = broadcast_array(spark, evidence), broadcast_array(spark, self.lexicon)
+        return lambda batch: prior_odds + weights.value[word_clues(batch, lexicon.value)].sum(axis=0) > 0
 
 
 def rule_accuracy(tagged: DataFrame, stop_words: DataFrame, word_tags: DataFrame) -> DataFrame:
@@ -107,7 +142,7 @@ def rule_accuracy(tagged: DataFrame, stop_words: DataFrame, word_tags: DataFrame
     """
     occurrences = tagged.where(F.col("tags").isNotNull()).select(F.inline(F.arrays_zip("words", "tags")))
     words = (
-        occurrences.groupBy(F.lower("words").alias("word"), is_noun_tag("tags").alias("noun"))
+        occurrences.groupBy(lower_case("words").alias("word"), is_noun_tag("tags").alias("noun"))
         .count()
         .where(F.col("word").rlike(rf"\A{ASCII_TOKEN}\z"))
         .join(stop_words, "word", "left_anti")
@@ -131,30 +166,3 @@ def rule_accuracy(tagged: DataFrame, stop_words: DataFrame, word_tags: DataFrame
 
 def _has_words(sentence: Column) -> Column:
     return F.size(sentence) > 0
-
-
-def _describe_words(sentence_rows: DataFrame, word_tags: DataFrame, aligned: Sequence[str] = ()) -> DataFrame:
-    """One row per word with its ``clues``. The arrays named in ``aligned`` are taken apart along with ``words``."""
-    length, edge = F.size("words"), F.array(F.lit(""), F.lit(""))
-    padded = sentence_rows.withColumn("padded", F.concat(edge, F.transform("words", lambda word: F.lower(word)), edge))
-    window = [F.slice("padded", start, length).alias(name) for start, name in enumerate(_WINDOW, 1)]
-    words = padded.select(
-        *sentence_rows.drop("words", *aligned).columns,
-        F.posexplode(F.arrays_zip(F.col("words").alias("word"), *window, *aligned)).alias("position", "around"),
-    ).select("*", "around.*")
-    lexicon = broadcast_if_small(word_tags.select(F.col("word").alias("form"), F.col("tag").alias("usual_tag")))
-    usual_tag = F.coalesce("usual_tag", F.lit(""))
-    capitalised = F.col("word") != F.col("form")
-    clues = [
-        ["form"],
-        [usual_tag],
-        [F.right("form", F.lit(2))],
-        [F.right("form", F.lit(3))],
-        [capitalised, F.col("position") == 0, F.col("form").rlike("^[0-9]")],
-        ["before"],
-        ["after"],
-        ["second_before", "before"],
-        ["before", "after"],
-    ]
-    hashed = F.array(*(F.hash(F.lit(kind), *parts) for kind, parts in enumerate(clues)))
-    return words.join(lexicon, "form", "left").withColumn("clues", hashed)

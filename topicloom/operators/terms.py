@@ -44,15 +44,9 @@ class WordList:
         numbered = materialize(documents.withColumn("_row", F.monotonically_increasing_id()))
         words = numbered.select("_row", F.posexplode(source).alias("position", "word"))
         chosen = words.join(broadcast_if_small(self.table), "word", "left_semi" if keep else "left_anti")
-        return gather_words(numbered, chosen, target)
-
-
-def gather_words(numbered: DataFrame, words: DataFrame, target: str) -> DataFrame:
-    """Put word rows (_row, position, word) back into the array ``target`` of the document with that ``_row``."""
-    in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
-    gathered = words.groupBy("_row").agg(in_order.alias("_words"))
-    joined = numbered.join(gathered, "_row", "left")
-    return joined.withColumn(target, F.coalesce("_words", F.array())).drop("_row", "_words")
+        in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
+        joined = numbered.join(chosen.groupBy("_row").agg(in_order.alias("_words")), "_row", "left")
+        return joined.withColumn(target, F.coalesce("_words", F.array())).drop("_row", "_words")
 
 
 class NounTagger(Protocol):

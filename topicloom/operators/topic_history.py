@@ -1,7 +1,6 @@
 """Analyses of the top-term lists that earlier runs left: rows of run_id, corpus, topic, term_indices, term_weights.
 
-Topics are compared only within a run or with one other run, and only through the terms they share. So the work per run
-is bounded by its number of topics, however many runs a corpus has.
+Rows that come again count once, except in the audit, which reports them.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 
 from topicloom.cluster import broadcast_if_small, materialize
 from topicloom.functions.aggregates import total
+from topicloom.operators.overlaps import best_overlaps
 from topicloom.settings import TOP_TERMS
 
 LABEL_WORDS = 3
@@ -67,18 +67,13 @@ def audit(run_topics: DataFrame, run_stats: DataFrame, vocabularies: DataFrame)
 
 def diversity(run_topics: DataFrame) -> DataFrame:
     """Per run, how little its topics repeat one another's terms, and the most terms that two of them share."""
-    members = materialize(_members(_lists(run_topics)))
+    lists = materialize(_member_sets(run_topics))
+    members = lists.select("run_id", F.posexplode_outer("members").alias("position", "term_index"))
     first = F.coalesce("position", F.lit(0)) == 0
     by_term = members.groupBy("run_id", "term_index").agg(
         F.count_if(first).alias("topics"), F.count("term_index").alias("listings")
     )
-    others = members.select("run_id", "term_index", F.col("topic").alias("other"))
-    overlaps = (
-        members.join(others, ["run_id", "term_index"])
-        .where(F.col("topic") < F.col("other"))
-        .groupBy(*_LIST, "other")
-        .agg(F.count("*").alias("shared"))
-    )
+    overlaps = best_overlaps(lists, against="run_id").where(F.col("topic") != F.col("other"))
     topics, listed, distinct = total("topics"), total("listings"), F.count("term_index")
     return (
         by_term.unionByName(overlaps.select("run_id", "shared"), allowMissingColumns=True)
@@ -95,32 +90,18 @@ def diversity(run_topics: DataFrame) -> DataFrame:
 
 def stability(run_topics: DataFrame) -> DataFrame:
     """Per list, the most similar topic (by Jaccard similarity) of the previous run on the same corpus."""
-    lists = _lists(run_topics, "corpus").withColumn("size", F.size(F.array_distinct("term_indices")))
     runs = run_topics.groupBy("corpus", "run_id").agg(F.min("topic").alias("lowest_topic"))
-    linked = materialize(lists.join(_with_previous_run(runs), "run_id"))
-
-    members = _members(linked)
-    earlier = members.select(
-        F.col("run_id").alias("previous_run_id"),
-        F.col("topic").alias("candidate"),
-        F.col("size").alias("candidate_size"),
-        "term_index",
-    )
-    shared = F.count("*")
-    similarities = (
-        members.join(earlier, ["previous_run_id", "term_index"])
-        .groupBy(*_LIST, "candidate")
-        .agg((shared / (F.max("size") + F.max("candidate_size") - shared)).alias("jaccard"))
-    )
-    best = similarities.groupBy(*_LIST).agg(
-        F.min_by("candidate", F.struct(-F.col("jaccard"), "candidate")).alias("candidate"),
-        F.max("jaccard").alias("jaccard"),
+    linked = materialize(_member_sets(run_topics).join(_with_previous_run(runs), "run_id"))
+    best = (
+        best_overlaps(linked, against="previous_run_id")
+        .groupBy(*_LIST)
+        .agg(F.min_by("other", F.struct(-F.col("jaccard"), "other")).alias("other"), F.max("jaccard").alias("jaccard"))
     )
     # A topic that shares no term with the previous run is equally far from all its topics, so the lowest one wins.
     return linked.join(best, _LIST, "left").select(
         *_LIST,
         "previous_run_id",
-        F.coalesce("candidate", "previous_lowest_topic").alias("previous_topic"),
+        F.coalesce("other", "previous_lowest_topic").alias("previous_topic"),
         F.when(F.col("previous_run_id").isNotNull(), F.coalesce("jaccard", F.lit(0.0))).alias("jaccard"),
     )
 
@@ -140,7 +121,7 @@ def generic_terms(run_topics: DataFrame, vocabularies: DataFrame, one_list_in: i
 
 
 def _lists(run_topics: DataFrame, *columns: str) -> DataFrame:
-    return run_topics.select(*_LIST, *columns, "term_indices").dropDuplicates(_LIST)
+    return run_topics.select(*_LIST, *columns, "term_indices").distinct()
 
 
 def _entries(lists: DataFrame) -> DataFrame:
@@ -148,9 +129,8 @@ def _entries(lists: DataFrame) -> DataFrame:
     return lists.select("*", F.posexplode_outer("term_indices").alias("position", "term_index")).drop("term_indices")
 
 
-def _members(lists: DataFrame) -> DataFrame:
-    """``_entries`` with each index once per list."""
-    return _entries(lists.withColumn("term_indices", F.array_distinct("term_indices")))
+def _member_sets(run_topics: DataFrame) -> DataFrame:
+    return _lists(run_topics).select(*_LIST, F.array_distinct("term_indices").alias("members"))
 
 
 def _looked_up(lists: DataFrame, vocabularies: DataFrame) -> DataFrame:

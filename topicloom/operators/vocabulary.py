@@ -82,10 +82,15 @@ def extend_vocabulary(saved: DataFrame, documents: DataFrame, limit: int = VOCAB
 
 def collect_vocabulary(vocabulary: DataFrame) -> pa.Table:
     """A vocabulary, with whatever other columns it has, in memory and in term_index order."""
-    table = vocabulary.limit(MAX_VOCABULARY_TERMS + 1).toArrow()
+    return collect_words(vocabulary).sort_by("term_index").combine_chunks()
+
+
+def collect_words(words: DataFrame) -> pa.Table:
+    """A table with a row per word, in memory. One that is too large for that is refused, never cut short."""
+    table = words.limit(MAX_VOCABULARY_TERMS + 1).toArrow()
     if len(table) > MAX_VOCABULARY_TERMS:
         raise ValueError(f"a vocabulary may have at most {MAX_VOCABULARY_TERMS} terms")
-    return table.sort_by("term_index").combine_chunks()
+    return table
 
 
 def _least_count_kept(counts: DataFrame, limit: int) -> int:

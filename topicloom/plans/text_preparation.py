@@ -79,7 +79,7 @@ def train_noun_tagger(spark: SparkSession, data_dir: str, output_dir: str | None
     for_training = F.col("tags").isNotNull() & (F.col("sentence_id") % HELD_OUT_ONE_IN != 0)
     tagger = LearnedTagger.train(sentences.where(for_training), read_table(spark, data_dir, "word_tags"))
     if output_dir is not None:
-        tagger.save(f"{output_dir}/tagger")
+        tagger.save(spark, f"{output_dir}/tagger")
     return tagger.tag(sentences.where(~for_training).drop("tags"))
 
 
