@@ -31,7 +31,7 @@ def documents(spark: SparkSession, rows: list[dict]) -> DataFrame:
 
 
 def training_set(documents: DataFrame) -> TrainingSet:
-    return TrainingSet.from_terms(documents, fit_vocabulary(documents))
+    return TrainingSet.encode(documents, fit_vocabulary(documents))
 
 
 def write_job_inputs(folder: Path, *runs: dict) -> tuple[str, str]:

@@ -109,7 +109,7 @@ def test_copies_of_one_review_are_spread_over_all_tasks(spark):
         assert [size for _, size in sizes.collect()] == pytest.approx([1200 / train.tasks] * train.tasks, rel=0.05)
 
 
-@pytest.mark.parametrize(("cells", "cores", "tasks"), [(0, 8, 2), (500_000, 8, 4), (10**8, 8, 8), (10**12, 4000, 32_000)])
+@pytest.mark.parametrize(("cells", "cores", "tasks"), [(0, 8, 2), (1_000_000, 8, 4), (10**8, 8, 8), (10**12, 4000, 32_000)])
 def test_tasks_grow_with_the_corpus(cells, cores, tasks):
     assert training_set.task_count(cells, cores) == tasks
 

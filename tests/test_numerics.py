@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tests import by_hand
 from topicloom.functions import dirichlet
 from topicloom.functions.assignment import cheapest_pairing
-from topicloom.functions.bags import SLAB_CELLS, Occurrences
+from topicloom.functions.bags import SLAB_CELLS, Occurrences, ascii_tokens
 from topicloom.functions.mixtures import most_probable_mix
 
 repeatable = settings(deadline=None, database=None, derandomize=True)
@@ -53,6 +53,13 @@ def test_slabs_hold_every_document_whole_and_once(lengths):
     assert sorted(found) == [(row, sorted([*range(n), *range(n // 2)])) for row, n in enumerate(lengths) if n]
 
 
+@repeatable
+@given(st.lists(st.none() | st.text("ab9_ -\0é") | st.text()), st.integers(0, 2))
+def test_tasks_cut_text_into_the_same_tokens(texts, skipped):
+    lowered = pa.array([text and text.lower() for text in texts], pa.string())
+    assert ascii_tokens(lowered[skipped:]).to_pylist() == [by_hand.tokens(text) for text in texts[skipped:]]
+
+
 @pytest.mark.parametrize("alpha", [1.01, 1.5, 30.0])
 @pytest.mark.parametrize("longest", [3, 100_000])
 @pytest.mark.parametrize("contrast", [0.01, 8.0])

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tests.tables import assert_matches_sql
 from topicloom import cluster
+from topicloom.functions.text import ASCII_TOKEN
 from topicloom.operators import overlaps
 from topicloom.plans import (
     corpus_reports,
@@ -58,7 +59,8 @@ def plan_of(frame: DataFrame) -> str:
 )
 def test_text_is_tokenized_once_and_never_shuffled(large, small, job, shuffles, columns):
     plan = plan_of(job(large, small))
-    above, below = plan.split("[a-z0-9_]{4,}")
+    above, below = plan.split("lower(")
+    assert plan.count(ASCII_TOKEN) <= 1
     assert above.count("Exchange") == shuffles and "Exchange" not in below
     assert re.sub(r"#\d+", "", re.search(r"FileScan parquet \[(.*?)\]", plan)[1]) == columns
 

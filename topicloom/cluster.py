@@ -1,8 +1,9 @@
 """How jobs use the cluster: the session, shared storage, lineage cuts and size-checked broadcasts."""
 
+import gc
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -11,6 +12,7 @@ import pyarrow as pa
 from pyspark import Broadcast, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # The most that goes to every executor: as the small side of a join, and as the arrays of a vocabulary or a model.
 MAX_JOIN_BROADCAST_BYTES = 128 << 20
@@ -73,6 +75,21 @@ def broadcast_array(spark: SparkSession, array: np.ndarray | pa.Array | pa.Table
     return spark.sparkContext.broadcast(array)
 
 
+def map_batches(
+    frame: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` for short tasks that come by the hundred."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark has a Python worker collect garbage after every task. That takes longer than a short task itself, unless
+        # the worker's imported libraries are exempted once.
+        if not gc.get_freeze_count():
+            gc.freeze()
+        return work(batches)
+
+    return frame.mapInArrow(run, schema)
+
+
 def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], tasks_each: int
 ) -> list[Result]:

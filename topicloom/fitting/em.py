@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from topicloom.cluster import broadcast_array
+from topicloom.cluster import broadcast_array, map_batches
 from topicloom.fitting.resumable import ResumableFit
 from topicloom.fitting.slabs import SLAB_SCHEMA, unpack_slabs
 from topicloom.fitting.tally import TALLY_SCHEMA, Tally, add_up, shard_count
@@ -95,7 +95,7 @@ def _divide_tokens(slabs: DataFrame, probabilities: Broadcast, alpha: np.ndarray
             yield pa.record_batch(columns + blanks, _ROUND_SCHEMA)
         yield tally.rows(shards, _ROUND_SCHEMA)
 
-    return slabs.mapInArrow(divide, from_arrow_schema(_ROUND_SCHEMA))
+    return map_batches(slabs, divide, from_arrow_schema(_ROUND_SCHEMA))
 
 
 def _likelihoods(slabs: DataFrame, probabilities: Broadcast, alpha: np.ndarray) -> DataFrame:
@@ -107,4 +107,4 @@ def _likelihoods(slabs: DataFrame, probabilities: Broadcast, alpha: np.ndarray)
                 share_prior += ((alpha - 1) * np.log(mixes)).sum()
         yield pa.record_batch({"log_likelihood": [log_likelihood], "share_prior": [share_prior]})
 
-    return slabs.mapInArrow(measure, "log_likelihood double, share_prior double")
+    return map_batches(slabs, measure, "log_likelihood double, share_prior double")

@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from topicloom.cluster import broadcast_array
+from topicloom.cluster import broadcast_array, map_batches
 from topicloom.fitting.resumable import ResumableFit
 from topicloom.fitting.tally import TALLY_SCHEMA, Tally, add_up, shard_count
 from topicloom.fitting.training_set import TrainingSet
@@ -93,4 +93,4 @@ def _infer_topics(
                 tally.add_documents(log_shares)
         yield tally.rows(shards)
 
-    return vectors.mapInArrow(infer, from_arrow_schema(TALLY_SCHEMA))
+    return map_batches(vectors, infer, from_arrow_schema(TALLY_SCHEMA))

@@ -20,7 +20,7 @@ from topicloom.sources.tables import write_table
 
 # A cell is one distinct term of one document. Every task of an iteration loads the model and returns sums of the same
 # size, so it should have enough cells to be worth that, and few enough to be cached in one piece.
-MIN_TASK_CELLS = 125_000
+MIN_TASK_CELLS = 250_000
 MAX_TASK_CELLS = 32_000_000
 
 
@@ -50,9 +50,9 @@ class TrainingSet:
         self._folder.remove()
 
     @classmethod
-    def from_terms(cls, documents: DataFrame, vocabulary: pa.Table) -> "TrainingSet":
-        """Encode documents that have ``terms`` and their mini-batch number ``batch``."""
-        return cls(materialize(count_vectors(documents.select("batch", "terms"), vocabulary)), vocabulary)
+    def encode(cls, documents: DataFrame, vocabulary: pa.Table) -> "TrainingSet":
+        """Encode documents that have ``text`` or ``terms``, and their mini-batch number ``batch``."""
+        return cls(materialize(count_vectors(documents, vocabulary)), vocabulary)
 
     @cached_property
     def slabs(self) -> DataFrame:

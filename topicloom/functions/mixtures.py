@@ -16,6 +16,9 @@ SCORE_FLOOR = 1e-200
 # A most probable mix is final once no topic's token total moves by this much in a step.
 MIX_TOLERANCE = 1e-7
 MIX_STEPS = 1_000_000
+NEWTON_STEPS = 100
+
+_Update = Callable[[int, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
 def token_scores(weights: np.ndarray, mix: np.ndarray) -> np.ndarray:
@@ -50,35 +53,55 @@ def shares(totals: np.ndarray, axis: int = -1) -> np.ndarray:
 
 
 def most_probable_mix(weights: np.ndarray, counts: np.ndarray, alpha: float | np.ndarray) -> np.ndarray:
-    """The topic shares that maximise each document's likelihood times a Dirichlet prior with ``alpha`` above 1."""
-    return shares(_settle(weights, counts, alpha - 1, lambda totals: totals, MIX_STEPS, MIX_TOLERANCE))
+    """The topic shares that maximise each document's likelihood times a Dirichlet prior with ``alpha`` above 1.
+
+    EM steps are cheap and sure to converge, but slow for long documents. So after the first few, each is preceded by a
+    Newton step.
+    """
+    with_newton = range(weights.shape[2], weights.shape[2] + NEWTON_STEPS)
+
+    def update(step: int, weights: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        mix = _newton_step(weights, counts, totals, alpha - 1) if step in with_newton else totals
+        return alpha - 1 + topic_totals(weights, token_ratios(weights, counts, mix), mix)
+
+    return shares(_settle(weights, counts, update, MIX_STEPS, MIX_TOLERANCE))
 
 
 def posterior_parameters(
     weights: np.ndarray, counts: np.ndarray, alpha: np.ndarray, steps: int, tolerance: float
 ) -> np.ndarray:
     """Each document's variational Dirichlet over topics, where ``weights`` are exp(E[ln P(term|topic)])."""
-    return _settle(weights, counts, alpha, lambda totals: np.exp(digamma(totals)), steps, tolerance)
 
+    def update(step: int, weights: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        mix = np.exp(digamma(totals))
+        return alpha + topic_totals(weights, token_ratios(weights, counts, mix), mix)
 
-def _settle(
-    weights: np.ndarray,
-    counts: np.ndarray,
-    prior: float | np.ndarray,
-    mix_of: Callable[[np.ndarray], np.ndarray],
-    steps: int,
-    tolerance: float,
-) -> np.ndarray:
-    """Iterate ``totals = prior + topic totals under mix_of(totals)`` from ones.
+    return _settle(weights, counts, update, steps, tolerance)
+
+
+def _newton_step(weights: np.ndarray, counts: np.ndarray, totals: np.ndarray, prior: float | np.ndarray) -> np.ndarray:
+    """Move towards the maximum of ``summed ln score + prior * ln(totals) - totals``, which is concave in the totals.
+
+    No total can end below its prior, so none is allowed there on the way.
+    """
+    scores = token_scores(weights, totals)
+    gradient = np.einsum("dtk,dt->dk", weights, counts / scores) + prior / totals - 1
+    curvature = np.einsum("dtk,dt->dtk", weights, counts / scores / scores).transpose(0, 2, 1) @ weights
+    diagonal = np.arange(totals.shape[1])
+    curvature[:, diagonal, diagonal] += (prior / totals - np.minimum(gradient, 0)) / totals
+    return np.maximum(totals + np.linalg.solve(curvature, gradient[:, :, None])[:, :, 0], prior)
+
+
+def _settle(weights: np.ndarray, counts: np.ndarray, update: _Update, steps: int, tolerance: float) -> np.ndarray:
+    """Apply ``update`` to the documents' topic totals, starting from ones, at most ``steps`` times.
 
     Each document stops at its own first step that moves it by no more than ``tolerance``, whatever its neighbours do.
     """
     result = np.ones((len(weights), weights.shape[2]))
     totals, rows, moving = result.copy(), np.arange(len(result)), np.ones(len(result), dtype=bool)
     counts = counts.astype(float)
-    for _ in range(steps):
-        mix = mix_of(totals)
-        updated = prior + topic_totals(weights, token_ratios(weights, counts, mix), mix)
+    for step in range(steps):
+        updated = update(step, weights, counts, totals)
         moved = np.abs(updated - totals).max(axis=1) > tolerance
         np.copyto(totals, updated, where=moving[:, None])
         moving &= moved

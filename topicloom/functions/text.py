@@ -6,9 +6,11 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A token is a stretch of at least four word characters: ASCII ones by default, or those of any script.
-ASCII_TOKEN = "[a-z0-9_]{4,}"
-UNICODE_TOKEN = r"[\p{L}\p{N}_]{4,}"
+# A token is a stretch of at least four word characters: ASCII letters, digits and the underscore (Java's \w) by
+# default, or those of any script.
+MIN_TOKEN_LENGTH = 4
+ASCII_TOKEN = rf"\w{{{MIN_TOKEN_LENGTH},}}"
+UNICODE_TOKEN = rf"[\p{{L}}\p{{N}}_]{{{MIN_TOKEN_LENGTH},}}"
 # Penn Treebank noun tags (NN, NNS, NNP, NNPS) contain this.
 NOUN_TAG = "NN"
 

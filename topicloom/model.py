@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from topicloom.functions.bags import matrix_to_arrow
-from topicloom.functions.dirichlet import expected_log
+from topicloom.functions.bags import SLAB_CELLS, matrix_to_arrow
+from topicloom.functions.dirichlet import digamma
 from topicloom.functions.mixtures import shares
 from topicloom.operators.vocabulary import collect_vocabulary
 from topicloom.settings import EM, SEED, TOP_TERMS, USUAL_PRIORS, RunSettings
@@ -110,7 +110,8 @@ class TopicModel:
 
         Returns each term's scores divided by the greatest of them, and the logarithm of that divisor.
         """
-        logarithms = expected_log(self.weights, axis=0)
+        blocks = np.array_split(self.weights, 1 + self.weights.size // SLAB_CELLS)
+        logarithms = np.concatenate([digamma(block) for block in blocks]) - digamma(self.weights.sum(axis=0))
         peaks = logarithms.max(axis=1)
         return np.exp(logarithms - peaks[:, None]), peaks
 

@@ -1,6 +1,6 @@
 """Scoring documents under a fixed model. Each document is scored where it lies, so nothing is shuffled.
 
-All functions replace the documents' content (``terms``, or a count vector) by their results and keep the other
+All functions replace the documents' content (``text``, ``terms`` or a count vector) by their results and keep the other
 columns. Terms that the model doesn't list are ignored. They work on streams too.
 """
 

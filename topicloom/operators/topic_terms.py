@@ -1,4 +1,7 @@
-"""What the topics of models are about. ``models`` is a table of model, term_index, term and weights."""
+"""What the topics of models are about.
+
+``models`` is a table of model, term_index, term and weights; ``documents`` have a ``text``.
+"""
 
 import numpy as np
 import pyarrow as pa
@@ -8,8 +11,9 @@ from pyspark.sql import functions as F
 from topicloom.cluster import broadcast_if_small, materialize
 from topicloom.functions.aggregates import total
 from topicloom.functions.assignment import cheapest_pairing
+from topicloom.functions.text import tokens
 from topicloom.operators.terms import WordList
-from topicloom.operators.vocabulary import term_rows
+from topicloom.operators.vocabulary import term_counts
 from topicloom.settings import TOP_TERMS
 
 # How strongly relevance discounts a term's corpus frequency: 1 - lambda in Sievert and Shirley, "LDAvis", 2014.
@@ -34,15 +38,9 @@ def describe_topics(models: DataFrame, count: int = TOP_TERMS) -> DataFrame:
     )
 
 
-def describe_model(terms: DataFrame, count: int = TOP_TERMS) -> DataFrame:
-    """``describe_topics`` for the term table of a single model."""
-    return describe_topics(terms.withColumn("model", F.lit("")), count).drop("model")
-
-
 def distinctive_terms(models: DataFrame, documents: DataFrame, count: int = TOP_TERMS) -> DataFrame:
     """Per model and topic, the terms of greatest relevance: likely in the topic, but not merely common everywhere."""
-    listed = term_rows(documents).join(broadcast_if_small(models.select("term")), "term", "left_semi")
-    seen = materialize(models.join(listed.groupBy("term").agg(F.count("*").alias("term_count")), "term"))
+    seen = materialize(models.join(term_counts(documents.select(tokens().alias("terms"))), "term"))
     model_tokens = seen.groupBy("model").agg(F.sum("term_count").alias("tokens"))
     # The totals that turn weights and counts into probabilities are the same within a topic, so they can wait.
     score = F.log("weight") - FREQUENCY_DISCOUNT * F.log("term_count")
@@ -141,7 +139,8 @@ def _documents_with_both(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """
     partners = pairs.groupBy("upper").agg(F.collect_set("lower").alias("partners"))
     listed = WordList(pairs.select(F.col("upper").alias("word")).distinct())
-    held = listed.keep(documents.select("terms"), "terms", "held").select(F.array_distinct("held").alias("held"))
+    held = listed.keep(documents.select(tokens().alias("held")), "held", "held")
+    held = held.withColumn("held", F.array_distinct("held"))
     found = held.select("held", F.explode_outer("held").alias("upper")).join(broadcast_if_small(partners), "upper")
     together = found.select("upper", F.explode(F.array_intersect("partners", "held")).alias("lower"))
     return together.groupBy("upper", "lower").agg(F.count("*").alias("both"))

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from topicloom.cluster import broadcast_array
-from topicloom.functions.bags import Bags, Occurrences
+from topicloom.cluster import broadcast_array, map_batches
+from topicloom.functions.bags import Bags, Occurrences, ascii_tokens
+from topicloom.functions.text import lower_case
 
-# A document's content is either its ``terms`` in text order or its count vector.
-CONTENT_COLUMNS = ("terms", "term_indices", "term_counts")
+# A document's content is its ``text``, of which every token counts, or its ``terms`` in text order, or its count vector.
+CONTENT_COLUMNS = ("text", "terms", "term_indices", "term_counts")
 VECTOR_FIELDS = "term_indices array<int>, term_counts array<int>"
 
 
@@ -22,12 +23,13 @@ class Encoder:
         self._terms = broadcast_array(spark, vocabulary["term"].combine_chunks())
 
     def occurrences(self, batch: pa.RecordBatch) -> Occurrences:
-        return Occurrences.look_up(batch["terms"], self._terms.value)
+        terms = batch["terms"] if "terms" in batch.schema.names else ascii_tokens(batch["text"])
+        return Occurrences.look_up(terms, self._terms.value)
 
     def bags(self, batch: pa.RecordBatch) -> Bags:
-        if "terms" in batch.schema.names:
-            return self.occurrences(batch).bags()
-        return Bags.from_arrow(batch["term_indices"], batch["term_counts"])
+        if "term_indices" in batch.schema.names:
+            return Bags.from_arrow(batch["term_indices"], batch["term_counts"])
+        return self.occurrences(batch).bags()
 
 
 def replace_content(
@@ -42,7 +44,9 @@ def replace_content(
         for batch in batches:
             yield pa.record_batch([*batch.select(carried).columns, *compute(batch)], names=names)
 
-    return documents.mapInArrow(replace, schema)
+    if "text" in documents.columns:
+        documents = documents.withColumn("text", lower_case("text"))
+    return map_batches(documents, replace, schema)
 
 
 def count_vectors(documents: DataFrame, vocabulary: pa.Table) -> DataFrame:
@@ -66,7 +70,7 @@ def document_terms(documents: DataFrame, vocabulary: pa.Table, key: str = "revie
         bags = encoder.bags(batch)
         return Bags(bags.offsets, indices.value[bags.terms], bags.counts).to_arrow()
 
-    vectors = replace_content(documents.select(key, "terms"), "term_index array<int>, n array<int>", encode)
+    vectors = replace_content(documents, "term_index array<int>, n array<int>", encode)
     return vectors.distinct().select(key, F.inline(F.arrays_zip("term_index", "n")))
 
 

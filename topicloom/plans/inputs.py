@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from topicloom.cluster import spread
 from topicloom.functions.buckets import split_name
-from topicloom.functions.text import tokens
+from topicloom.model import TopicModel, saved_terms
 from topicloom.operators.terms import TermRule
+from topicloom.settings import EM
 from topicloom.sources.tables import read_table
 
 # The saved models and the saved vocabulary that jobs use unless they are given others.
@@ -20,18 +21,32 @@ def review_terms(spark: SparkSession, data_dir: str, *columns: Column | str, spl
     return TermRule.from_tables(spark, data_dir).terms(review_texts(spark, data_dir, *columns, split=split))
 
 
-def review_tokens(spark: SparkSession, data_dir: str, *columns: Column | str, split: str | None = None) -> DataFrame:
-    """Like ``review_terms``, with all tokens as ``terms``: a saved model or vocabulary picks its own."""
-    return review_texts(spark, data_dir, *columns, split=split).withColumn("terms", tokens()).drop("text")
-
-
 def review_texts(spark: SparkSession, data_dir: str, *columns: Column | str, split: str | None = None) -> DataFrame:
+    """``columns`` and the ``text`` of every review row, or of those in one split."""
     reviews = read_table(spark, data_dir, "reviews")
     if split is not None:
         reviews = reviews.where(split_name() == split)
     return spread(reviews.select(*columns, "text"))
 
 
-def model_terms(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
-    """The term table of one saved model."""
-    return read_table(spark, data_dir, "model_terms").where(F.col("model") == model)
+def model_terms(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """model, term_index, term and weights of one saved model, or of all in the table ``model_terms``.
+
+    Wherever a job takes a ``model``, that is a name in this table, or the path that a fit saved its model to.
+    """
+    if model is not None and _is_path(model):
+        name = model.rstrip("/").rpartition("/")[2]
+        return saved_terms(spark, model).select(F.lit(name).alias("model"), "term_index", "term", "weights")
+    models = read_table(spark, data_dir, "model_terms")
+    return models if model is None else models.where(F.col("model") == model)
+
+
+def saved_model(spark: SparkSession, data_dir: str, model: str, optimizer: str = EM) -> TopicModel:
+    """A saved model. The table ``model_terms`` keeps no priors, so its models get the usual ones of ``optimizer``."""
+    if _is_path(model):
+        return TopicModel.load(spark, model)
+    return TopicModel.from_terms(model_terms(spark, data_dir, model), optimizer)
+
+
+def _is_path(model: str) -> bool:
+    return "/" in model

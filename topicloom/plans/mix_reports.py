@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.cluster import new_folder
-from topicloom.model import TopicModel
 from topicloom.operators import topic_mixes
 from topicloom.operators.inference import infer_mixes
-from topicloom.plans.inputs import EM_MODEL, model_terms, review_tokens
+from topicloom.plans.inputs import EM_MODEL, review_texts, saved_model
 from topicloom.sources.tables import write_table
 
 _HAS_TOKENS = "tokens > 0"
@@ -56,7 +55,7 @@ def _mixes(
 
     Copies are dropped after scoring, when a row is k numbers, so that no text has to be shuffled.
     """
-    documents = review_tokens(spark, data_dir, "review_id", *columns)
-    topics = TopicModel.from_terms(model_terms(spark, data_dir, model))
+    documents = review_texts(spark, data_dir, "review_id", *columns)
+    topics = saved_model(spark, data_dir, model)
     mixes = infer_mixes(documents if where is None else documents.where(where), topics)
     return mixes.drop("log_likelihood").dropDuplicates(["review_id"])

@@ -7,31 +7,30 @@ from pyspark.sql import functions as F
 
 from topicloom.cluster import materialize
 from topicloom.functions.buckets import TEST, split_name
-from topicloom.model import TopicModel
 from topicloom.operators import evaluation
-from topicloom.plans.inputs import EM_MODEL, ONLINE_MODEL, model_terms, review_tokens
+from topicloom.plans.inputs import EM_MODEL, ONLINE_MODEL, review_texts, saved_model
 from topicloom.settings import ONLINE
 from topicloom.sources.tables import read_table
 
 
 def map_log_likelihood(spark: SparkSession, data_dir: str, model: str = EM_MODEL) -> DataFrame:
     """Log likelihood and log perplexity of the train and the test reviews under a saved EM model."""
-    topics = TopicModel.from_terms(model_terms(spark, data_dir, model))
-    return evaluation.likelihood_by_split(review_tokens(spark, data_dir, split_name().alias("split")), topics)
+    topics = saved_model(spark, data_dir, model)
+    return evaluation.likelihood_by_split(review_texts(spark, data_dir, split_name().alias("split")), topics)
 
 
 def variational_log_perplexity(spark: SparkSession, data_dir: str, model: str = ONLINE_MODEL) -> DataFrame:
     """The variational bound and log perplexity of the train and the test reviews under a saved online model."""
-    topics = TopicModel.from_terms(model_terms(spark, data_dir, model), ONLINE)
-    return evaluation.bound_by_split(review_tokens(spark, data_dir, split_name().alias("split")), topics)
+    topics = saved_model(spark, data_dir, model, ONLINE)
+    return evaluation.bound_by_split(review_texts(spark, data_dir, split_name().alias("split")), topics)
 
 
 def heldout_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """All saved models by one measure that favours neither optimizer: predict half of a test review from the rest."""
-    test = materialize(review_tokens(spark, data_dir, split=TEST))
+    test = materialize(review_texts(spark, data_dir, split=TEST))
 
     def scored(name: str) -> DataFrame:
-        topics = TopicModel.from_terms(model_terms(spark, data_dir, name))
+        topics = saved_model(spark, data_dir, name)
         return evaluation.heldout_perplexity(test, topics).select(F.lit(name).alias("model"), "*")
 
     names = read_table(spark, data_dir, "model_terms").select("model").distinct().collect()
@@ -40,5 +39,5 @@ def heldout_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_log_perplexity(spark: SparkSession, data_dir: str, model: str = EM_MODEL) -> DataFrame:
     """A saved EM model's log perplexity, estimated from at most a tenth of a large corpus, for routine checks."""
-    topics = TopicModel.from_terms(model_terms(spark, data_dir, model))
+    topics = saved_model(spark, data_dir, model)
     return evaluation.sampled_log_perplexity(read_table(spark, data_dir, "reviews"), topics)

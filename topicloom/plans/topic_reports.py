@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.cluster import new_folder
 from topicloom.operators import topic_terms
-from topicloom.plans.inputs import EM_MODEL, ONLINE_MODEL, model_terms, review_tokens
-from topicloom.sources.tables import read_table
+from topicloom.plans.inputs import EM_MODEL, ONLINE_MODEL, model_terms, review_texts
 from topicloom.sources.topic_json import read_topics_by_model, write_topics_by_model
 
 
@@ -21,19 +20,18 @@ def describe_topics(
     With ``model``, only that model's folder is replaced. ``single_file`` gives one file per folder.
     """
     output_dir = output_dir or new_folder(spark, "topics")
-    models = read_table(spark, data_dir, "model_terms") if model is None else model_terms(spark, data_dir, model)
-    write_topics_by_model(topic_terms.describe_topics(models), output_dir, single_file)
+    write_topics_by_model(topic_terms.describe_topics(model_terms(spark, data_dir, model)), output_dir, single_file)
     return read_topics_by_model(spark, output_dir)
 
 
-def topic_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_coherence(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """How well each saved topic's top words belong together, by their co-occurrence in the reviews."""
-    return topic_terms.coherence(read_table(spark, data_dir, "model_terms"), review_tokens(spark, data_dir))
+    return topic_terms.coherence(model_terms(spark, data_dir, model), review_texts(spark, data_dir))
 
 
-def distinctive_topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinctive_topic_terms(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Each saved topic's terms ranked against corpus frequency, so that words common everywhere don't hide it."""
-    return topic_terms.distinctive_terms(read_table(spark, data_dir, "model_terms"), review_tokens(spark, data_dir))
+    return topic_terms.distinctive_terms(model_terms(spark, data_dir, model), review_texts(spark, data_dir))
 
 
 def align_optimizer_topics(

@@ -8,7 +8,7 @@ from topicloom.cluster import new_folder
 from topicloom.functions.buckets import TRAIN, split_name
 from topicloom.operators import corpus_profiles, vocabulary
 from topicloom.operators.vectors import document_terms
-from topicloom.plans.inputs import SAVED_CORPUS, review_terms, review_tokens
+from topicloom.plans.inputs import SAVED_CORPUS, review_terms, review_texts
 from topicloom.settings import VOCABULARY_LIMIT
 from topicloom.sources.keyed_table import KeyedTable
 from topicloom.sources.tables import read_table, read_vocabulary, write_table
@@ -36,7 +36,7 @@ def bounded_vocabulary(
 def doc_term_counts(spark: SparkSession, data_dir: str, corpus: str = SAVED_CORPUS) -> DataFrame:
     """How often each distinct review holds each term of a saved vocabulary, as a long table."""
     saved = vocabulary.collect_vocabulary(read_vocabulary(spark, data_dir, corpus))
-    return document_terms(review_tokens(spark, data_dir, "review_id"), saved)
+    return document_terms(review_texts(spark, data_dir, "review_id"), saved)
 
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str, limits: Sequence[int] = COVERAGE_LIMITS) -> DataFrame:

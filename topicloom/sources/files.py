@@ -4,7 +4,7 @@ import json
 import uuid
 from typing import Any
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -74,9 +74,10 @@ class OwnFolder:
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = _hadoop(spark, "Path")(path)
     system = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    location = system.makeQualified(location)
     # Local files get no checksum file beside them, which would make them unreadable once edited by hand.
-    return system.getRawFileSystem() if location.toUri().getScheme() == "file" else system, location
+    if is_instance_of(spark.sparkContext._gateway, system, "org.apache.hadoop.fs.ChecksumFileSystem"):
+        system = system.getRawFileSystem()
+    return system, system.makeQualified(location)
 
 
 def _hadoop(spark: SparkSession, name: str) -> JavaObject:

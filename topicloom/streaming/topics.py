@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from topicloom.cluster import new_folder, spread
 from topicloom.fitting import OnlineFit, Schedule, TrainingSet
 from topicloom.functions.buckets import mini_batch
-from topicloom.functions.text import tokens
 from topicloom.model import START_WEIGHT, TopicModel, is_saved
 from topicloom.operators.inference import infer_mixes, leading_topic
 from topicloom.operators.topic_terms import term_probabilities
 from topicloom.operators.vocabulary import collect_vocabulary
-from topicloom.plans.inputs import EM_MODEL, SAVED_CORPUS, model_terms
+from topicloom.plans.inputs import EM_MODEL, SAVED_CORPUS, saved_model
 from topicloom.settings import MINI_BATCHES, ONLINE, RunSettings
 from topicloom.sources import files
 from topicloom.sources.tables import read_vocabulary, stream_table
@@ -27,9 +26,9 @@ def stream_topic_scoring(
 ) -> DataFrame:
     """Label arriving reviews with their leading topic, appending each to the table ``labels`` exactly once."""
     output_dir = output_dir or new_folder(spark, "labels")
-    reviews = stream_table(spark, data_dir, "reviews").select("review_id", tokens().alias("terms"))
+    reviews = stream_table(spark, data_dir, "reviews").select("review_id", "text")
     mix = F.when(F.col("tokens") > 0, F.col("mix"))
-    labels = infer_mixes(reviews, TopicModel.from_terms(model_terms(spark, data_dir, model))).select(
+    labels = infer_mixes(reviews, saved_model(spark, data_dir, model)).select(
         "review_id", "tokens", leading_topic(mix).alias("topic"), F.array_max(mix).alias("top_share")
     )
     writer = first_arrivals(labels, "review_id").writeStream.format("parquet")
@@ -68,8 +67,8 @@ class StreamLearner:
         if is_saved(self.spark, path):
             return
         model = self.latest()
-        documents = spread(reviews).select(mini_batch().alias("batch"), tokens().alias("terms"))
-        with TrainingSet.from_terms(documents, self.vocabulary) as train:
+        documents = spread(reviews).select(mini_batch().alias("batch"), "text")
+        with TrainingSet.encode(documents, self.vocabulary) as train:
             if train.documents:
                 model = self._updated(model, train)
         model.save(self.spark, path)
