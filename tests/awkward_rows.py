@@ -92,7 +92,7 @@ PARAM_CONTENTS = [
     json.dumps({"note": {"params": 1}, "params": [RUN, RUN | {"runid": 2, "K": "x"}]}, indent=2),
     json.dumps({"params": [RUN, None, 7, [RUN], json.dumps(RUN), {}]}),
     json.dumps({"params": [RUN | {"k": k} for k in (2, 2.0, "2.0", " 2", "+2", "02", True, [2], "2\n", 2**31, "٢")]}),
-    json.dumps({"params": [RUN | {"alpha": alpha} for alpha in (2, "15e-1", "1e999", "NaN", "0x2", "2d", "1,5", 1e300)]}),
+    json.dumps({"params": [RUN | {"alpha": a} for a in (2, "15e-1", "1e999", "NaN", "0x2", "2d", "1,5", 1e300)]}),
     json.dumps({"params": [RUN, RUN, RUN | {"runid": 3, "beta": 1}, RUN | {"runid": -(2**31), "iterations": 0}]}),
     json.dumps({"params": [RUN, RUN | {"runid": 2}, RUN | {"runid": "02"}, RUN]}),
     '{"params": [{"runid": 1, "alpha": 1.5E0, "beta": 1.1, "k": 1e1, "iterations": 3}]}',
@@ -105,7 +105,8 @@ STATS_CONTENTS = [
     "\nrunid,k\n7,7",
     "k,alpha\n5,1.5\n",
     "runid\n40\n\n 41 \nx\n",
-    " k , runid,executiontime, optimizer ,testperplexity,testloglikelihood\r\n5,1,-30, EM ,7.5,9\r\n\r\n6,1,,,NaN,9\r\n5,2",
+    " k , runid,executiontime, optimizer ,testperplexity,testloglikelihood\r\n"
+    "5,1,-30, EM ,7.5,9\r\n\r\n6,1,,,NaN,9\r\n5,2",
     "runid,executiontimeinseconds,alpha,k,testperplexity\n9223372036854775807,4,1E-2,2147483648,-Infinity\n"
     "9223372036854775808,4,1,1,1\n-3,1.5,1e999,5.0,1.25e1\n2.0,1,1,1,1\n50,1,1,1,1,1\n   \n51,\t1,1d,+5,n/a",
     "optimizer,runid,trainloglikelihood,trainperplexity,vocablength,beta,iterations\nOnline,40,-1.5E8,7.25,2000,.1,0",

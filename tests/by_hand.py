@@ -123,7 +123,8 @@ def em_rounds(documents: list[list[int]], weights: np.ndarray, rounds: int) -> t
 
 def digamma(x: np.ndarray) -> np.ndarray:
     far = x + 40
-    return np.log(far) - 1 / (2 * far) - 1 / (12 * far**2) + 1 / (120 * far**4) - (1 / np.add.outer(x, range(40))).sum(-1)
+    at_far = np.log(far) - 1 / (2 * far) - 1 / (12 * far**2) + 1 / (120 * far**4)
+    return at_far - (1 / np.add.outer(x, range(40))).sum(-1)
 
 
 def expected_log(parameters: np.ndarray) -> np.ndarray:

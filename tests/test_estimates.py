@@ -1,5 +1,7 @@
 """The sketches stay within their stated errors."""
 
+from itertools import product
+
 import numpy as np
 
 from tests import by_hand
@@ -22,7 +24,8 @@ def test_frequent_terms(spark, data_dir):
     tokens = sum(counts.values())
     rows = corpus_reports.approx_frequent_terms(spark, data_dir).collect()
     reported = {row.term for row in rows}
-    assert len(reported) == len(rows) and reported >= {term for term, count in counts.items() if count >= 0.002 * tokens}
+    assert len(reported) == len(rows)
+    assert reported >= {term for term, count in counts.items() if count >= 0.002 * tokens}
     for row in rows:
         assert row.total_tokens == tokens and counts[row.term] >= 0.001 * tokens
         assert abs(row.approx_count - counts[row.term]) <= 0.001 * tokens
@@ -31,7 +34,7 @@ def test_frequent_terms(spark, data_dir):
 def test_length_quantiles(spark, data_dir):
     reviews = by_hand.reviews(data_dir)
     rows = sorted(corpus_reports.approx_document_lengths(spark, data_dir).collect())
-    assert [row[:2] for row in rows] == [(split, percent) for split in ("test", "train") for percent in (10, 50, 90, 99)]
+    assert [row[:2] for row in rows] == list(product(("test", "train"), (10, 50, 90, 99)))
     for row in rows:
         lengths = np.array([len(terms) for terms in by_hand.in_split(reviews, row.split)])
         assert row.documents == len(lengths) and row.approx_length in lengths

@@ -51,7 +51,7 @@ def test_empty_documents_are_counted_and_left_out(train):
 def test_a_fit_is_no_worse_than_mllibs(documents, train, settings, fitted):
     theirs = fit_with_mllib(train, settings)
     assert theirs.probabilities.sum(axis=0) == pytest.approx(np.ones(3))
-    ours, theirs = (heldout_perplexity(documents, model).first().perplexity for model in (fitted, theirs))
+    ours, theirs = (heldout_perplexity(documents, model).perplexity for model in (fitted, theirs))
     assert ours <= 1.01 * theirs
 
 
@@ -109,7 +109,9 @@ def test_copies_of_one_review_are_spread_over_all_tasks(spark):
         assert [size for _, size in sizes.collect()] == pytest.approx([1200 / train.tasks] * train.tasks, rel=0.05)
 
 
-@pytest.mark.parametrize(("cells", "cores", "tasks"), [(0, 8, 2), (1_000_000, 8, 4), (10**8, 8, 8), (10**12, 4000, 32_000)])
+@pytest.mark.parametrize(
+    ("cells", "cores", "tasks"), [(0, 8, 2), (10**6, 8, 4), (10**8, 8, 8), (10**12, 4000, 32_000)]
+)
 def test_tasks_grow_with_the_corpus(cells, cores, tasks):
     assert training_set.task_count(cells, cores) == tasks
 

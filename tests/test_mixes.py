@@ -94,7 +94,8 @@ def test_the_estimated_prior_is_where_the_likelihood_is_flat(spark, data_dir):
 
 def test_equal_mixes_give_no_prior(spark, data_with):
     alike = [review | {"text": "kitten puppy"} for review in REVIEWS]
-    assert [row.alpha for row in mix_reports.estimate_topic_prior(spark, data_with(reviews=alike)).collect()] == [None] * 10
+    prior = mix_reports.estimate_topic_prior(spark, data_with(reviews=alike))
+    assert [row.alpha for row in prior.collect()] == [None] * 10
 
 
 def test_the_stream_labels_each_review_with_its_leading_topic(spark, data_dir):

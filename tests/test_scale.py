@@ -99,7 +99,9 @@ def test_a_side_that_is_too_large_to_broadcast_is_shuffled(large, tiny, monkeypa
     ],
     ids=["diversity", "stability"],
 )
-def test_runs_too_large_to_pair_get_the_same_overlaps(spark, data_dir, monkeypatch, job, sql, paired_topics, subset_terms):
+def test_runs_too_large_to_pair_get_the_same_overlaps(
+    spark, data_dir, monkeypatch, job, sql, paired_topics, subset_terms
+):
     monkeypatch.setattr(overlaps, "MAX_PAIRED_TOPICS", paired_topics)
     monkeypatch.setattr(overlaps, "MAX_SUBSET_TERMS", subset_terms)
     assert_matches_sql(job(spark, data_dir), sql, data_dir)

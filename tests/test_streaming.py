@@ -71,7 +71,8 @@ def test_topics_are_learned_from_a_stream(spark, small, data_with, tmp_path, cut
 
     texts = [by_hand.tokens(review["text"]) for review in reviews]
     counts = by_hand.vocabulary(texts)
-    saved = sorted((row["term_index"], row["term"]) for row in read_rows(small, "vocabularies") if row["corpus"] == "5G")
+    vocabularies = read_rows(small, "vocabularies")
+    saved = sorted((row["term_index"], row["term"]) for row in vocabularies if row["corpus"] == "5G")
     assert [row[:3] for row in rows] == [(index, term, counts.get(term, 0)) for index, term in saved]
     probabilities = np.array([row.probabilities for row in rows])
     assert (probabilities > 0).all() and probabilities.sum(axis=0) == pytest.approx(np.ones(10))

@@ -33,7 +33,7 @@ def test_ties_are_broken_in_byte_order_also_at_the_limit(documents, monkeypatch,
 
 
 def test_an_extension_stops_at_the_limit(spark, documents):
-    saved = frame_of(spark, [{"term_index": 0, "term": "old"}, {"term_index": 1, "term": "b"}], "term_index int, term string")
+    saved = spark.createDataFrame([(0, "old"), (1, "b")], "term_index int, term string")
     expected = [(0, "old", 0, False), (1, "b", 2, False), (2, "c", 5, True), (3, "y", 3, True)]
     assert_rows(vocabulary.extend_vocabulary(saved, documents, limit=4), expected)
 

@@ -1,10 +1,10 @@
 """LDA by MAP expectation-maximisation (Asuncion et al., "On smoothing and inference for topic models", 2009).
 
-A round divides every token among the topics in proportion to its document's share times P(term|topic). A document's
-new shares are its topic totals plus alpha - 1, and a term's new weights are its topic totals plus beta - 1.
+An iteration divides every token among the topics in proportion to its document's share times P(term|topic). A
+document's new shares are its topic totals plus alpha - 1, and a term's new weights are its topic totals plus beta - 1.
 
 Documents stay in their partitions, with their shares beside them. Only the model goes out and only its sums come
-back, so a round shuffles nothing that grows with the corpus.
+back, so no document is ever shuffled again.
 """
 
 from collections.abc import Iterator
@@ -25,13 +25,14 @@ from topicloom.functions.aggregates import total
 from topicloom.functions.mixtures import add_term_factors, log_scores, shares, token_ratios, topic_totals
 from topicloom.model import TopicModel
 
-# A round's output has two kinds of rows: the slabs with their new shares, and each task's tally.
-_ROUND_SCHEMA = pa.unify_schemas([SLAB_SCHEMA, TALLY_SCHEMA])
+# An iteration's output has two kinds of rows: the slabs with their new shares, and each task's tally.
+_STEP_SCHEMA = pa.unify_schemas([SLAB_SCHEMA, TALLY_SCHEMA])
 
 
 class EmFit(ResumableFit):
-    """Between checkpoints the latest shares are cached. A lost partition is worked out again from the last checkpoint,
-    which is why the models of the rounds since then stay broadcast.
+    """Between checkpoints, the latest shares are cached.
+
+    A lost partition is worked out again from the last checkpoint, which is why the models since then stay broadcast.
     """
 
     def __init__(self, train: TrainingSet, start: TopicModel, checkpoint_dir: str | None = None) -> None:
@@ -92,10 +93,10 @@ def _divide_tokens(slabs: DataFrame, probabilities: Broadcast, alpha: np.ndarray
                 updated.append(shares(topic_totals(weights, ratios, mixes) + (alpha - 1)).tobytes())
             columns = [batch["documents"], batch["terms"], batch["counts"], pa.array(updated, pa.binary())]
             blanks = [pa.nulls(len(batch), field.type) for field in TALLY_SCHEMA]
-            yield pa.record_batch(columns + blanks, _ROUND_SCHEMA)
-        yield tally.rows(shards, _ROUND_SCHEMA)
+            yield pa.record_batch(columns + blanks, _STEP_SCHEMA)
+        yield tally.rows(shards, _STEP_SCHEMA)
 
-    return map_batches(slabs, divide, from_arrow_schema(_ROUND_SCHEMA))
+    return map_batches(slabs, divide, from_arrow_schema(_STEP_SCHEMA))
 
 
 def _likelihoods(slabs: DataFrame, probabilities: Broadcast, alpha: np.ndarray) -> DataFrame:

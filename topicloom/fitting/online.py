@@ -68,11 +68,12 @@ class OnlineFit(ResumableFit):
         return replace(model, alpha=alpha) if (alpha > 0).all() else model
 
     def _tally(self, batch: int, scores: np.ndarray) -> Tally:
-        vectors = self.train.mini_batches.where(f"batch = {batch}").coalesce(self.train.tasks)
-        shards = shard_count(self.train.tasks, scores)
+        vectors = self.train.mini_batches.where(f"batch = {batch}").coalesce(self.train.batch_tasks)
+        shards = shard_count(self.train.batch_tasks, scores)
         shared = broadcast_array(self.train.spark, scores)
         try:
-            return add_up(_infer_topics(vectors, shared, self.model.alpha, self._schedule, shards), scores.shape, shards)
+            by_task = _infer_topics(vectors, shared, self.model.alpha, self._schedule, shards)
+            return add_up(by_task, scores.shape, shards)
         finally:
             shared.destroy()
 

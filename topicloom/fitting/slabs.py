@@ -1,7 +1,7 @@
 """Slabs as table rows: a few hundred documents of similar length per row, as raw arrays.
 
-EM passes every document to Python and back in every round. In this form that is a copy of bytes, where array columns
-would be converted element by element.
+EM passes every document to Python and back in every iteration. In this form that is a copy of bytes, where array
+columns would be converted element by element.
 """
 
 from collections.abc import Iterator
@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from topicloom.functions.bags import Bags
 
-# ``mixes`` holds the documents' topic shares. It is null before the first round, which stands for even shares.
+# ``mixes`` holds the documents' topic shares. It is null before the first iteration, which stands for even shares.
 SLAB_SCHEMA = pa.schema({"documents": pa.int32(), "terms": pa.binary(), "counts": pa.binary(), "mixes": pa.binary()})
 
 

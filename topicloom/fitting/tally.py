@@ -51,12 +51,11 @@ class Tally:
     def rows(self, shards: int, schema: pa.Schema = TALLY_SCHEMA) -> pa.RecordBatch:
         """One row per shard, holding just the terms that occurred. The overall sums ride on shard 0."""
         seen = np.flatnonzero(self.factors.any(axis=0))
-        owners = seen % shards
-        rows = []
-        for shard in np.union1d(owners, [0]):
-            terms = seen[owners == shard]
-            factors = self.factors.take(terms, axis=1)
-            rows.append({"shard": shard, "shard_terms": terms.tobytes(), "factors": factors.tobytes()})
+        first_terms = np.arange(1, shards) * self.factors.shape[1] // shards
+        rows = [
+            {"shard": shard, "shard_terms": terms.tobytes(), "factors": self.factors.take(terms, axis=1).tobytes()}
+            for shard, terms in enumerate(np.split(seen, seen.searchsorted(first_terms)))
+        ]
         rows[0]["overall"] = self._overall.tobytes()
         return pa.RecordBatch.from_pylist(rows, schema)
 

@@ -14,7 +14,7 @@ from topicloom.cluster import materialize, shared_folder
 from topicloom.fitting.slabs import pack_slabs
 from topicloom.functions.aggregates import total
 from topicloom.operators.vectors import count_vectors
-from topicloom.settings import EM
+from topicloom.settings import EM, MINI_BATCHES
 from topicloom.sources.files import OwnFolder
 from topicloom.sources.tables import write_table
 
@@ -27,8 +27,9 @@ MAX_TASK_CELLS = 32_000_000
 class TrainingSet:
     """Stored count vectors (batch, term_indices, term_counts) with their vocabulary.
 
-    Documents without terms are counted and left out. The rest are dealt evenly to ``tasks`` partitions, whatever their
-    keys, so a much-copied review cannot overload a task. Use it in a ``with`` block, which removes its tables.
+    Documents without terms are counted and left out. The rest are dealt evenly to ``tasks`` partitions, and those of a
+    mini-batch to ``batch_tasks``. Keys play no part in that, so a much-copied review cannot overload a task. Use the
+    set in a ``with`` block, which removes its tables.
     """
 
     def __init__(self, vectors: DataFrame, vocabulary: pa.Table) -> None:
@@ -40,7 +41,9 @@ class TrainingSet:
         self.documents, self.empty_documents, cells, self.checksum = vectors.agg(
             F.count_if(length > 0), F.count_if(length == 0), total(length), total(F.hash(*columns) % (1 << 20))
         ).collect()[0]
-        self.tasks = task_count(cells, self.spark.sparkContext.defaultParallelism)
+        cores = self.spark.sparkContext.defaultParallelism
+        self.tasks = task_count(cells, cores)
+        self.batch_tasks = max(min(self.tasks, cores), self.tasks // MINI_BATCHES)
         self._folder = OwnFolder(self.spark, shared_folder(self.spark), "training")
 
     def __enter__(self) -> Self:
@@ -56,13 +59,13 @@ class TrainingSet:
 
     @cached_property
     def slabs(self) -> DataFrame:
-        """For EM, which reads everything in every round: the documents packed into slabs."""
+        """For EM, which reads everything in every iteration: the documents packed into slabs."""
         return materialize(pack_slabs(self.vectors.drop("batch").repartition(self.tasks)))
 
     @cached_property
     def mini_batches(self) -> DataFrame:
         """For the online optimizer: a table partitioned by ``batch``, so that an update reads only its own part."""
-        dealt = self.vectors.repartition(self.tasks)
+        dealt = self.vectors.repartition(self.batch_tasks)
         return write_table(dealt, self._folder.path, "vectors", partition_by="batch")
 
     def lay_out(self, optimizers: Iterable[str]) -> list[DataFrame]:

@@ -11,6 +11,7 @@ from topicloom.functions.buckets import CORPUS_SIZES, SPLITS, TEST, TRAIN
 from topicloom.operators.vectors import count_vectors
 from topicloom.operators.vocabulary import fit_vocabulary, rank_terms, term_rows
 from topicloom.settings import VOCABULARY_LIMIT
+from topicloom.sources.tables import frame_of
 
 # The columns of ``TermRule.stages``, by the name of their stage.
 STAGES = {"tokens": "tokens", "no_stop_words": "kept", "nouns": "terms"}
@@ -21,22 +22,20 @@ def funnel(staged: DataFrame) -> DataFrame:
 
     A document's own figures ride on the row of its first term, so a single grouping by term yields all columns.
     """
-    stages = F.array(*(F.struct(F.lit(name).alias("stage"), F.col(left).alias("left")) for name, left in STAGES.items()))
     rows = (
-        staged.select("split", F.inline(stages))
+        staged.select("split", F.posexplode(F.array(*STAGES.values())).alias("stage", "left"))
         .withColumn("length", F.size("left"))
-        .select("split", "stage", "length", F.posexplode_outer(F.array_distinct("left")).alias("position", "term"))
+        .select("split", "stage", "length", F.posexplode_outer("left").alias("position", "term"))
     )
-    first = F.coalesce("position", F.lit(0)) == 0
     by_term = rows.groupBy("split", "stage", "term").agg(
-        F.count_if(first).alias("documents"), total("length", first).alias("tokens"), F.max("length").alias("longest")
-    )
-    every_row = staged.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(SPLITS))).alias("split"), F.explode(F.lit(list(STAGES))).alias("stage")
+        F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("documents"),
+        F.count("term").alias("tokens"),
+        F.max("length").alias("longest"),
     )
+    wanted = ({"split": split, "stage": stage} for split in SPLITS for stage in range(len(STAGES)))
     return (
-        by_term.unionByName(every_row, allowMissingColumns=True)
-        .groupBy("split", "stage")
+        by_term.unionByName(frame_of(staged.sparkSession, wanted, "split string, stage int"), allowMissingColumns=True)
+        .groupBy("split", F.get(F.lit(list(STAGES)), "stage").alias("stage"))
         .agg(
             total("documents").alias("documents"),
             total("documents", F.col("term").isNotNull()).alias("nonempty_documents"),

@@ -4,6 +4,8 @@ All functions replace the documents' content (``text``, ``terms`` or a count vec
 columns. Terms that the model doesn't list are ignored. They work on streams too.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,7 +16,7 @@ from topicloom.functions.bags import Bags, matrix_to_arrow
 from topicloom.functions.dirichlet import divergence, expected_log
 from topicloom.functions.mixtures import log_scores, most_probable_mix, posterior_parameters
 from topicloom.model import TopicModel
-from topicloom.operators.vectors import Encoder, replace_content
+from topicloom.operators.vectors import Encoder, replace_content, terms_of
 
 # The prior for most probable mixes where the model's own is unsuitable: a most probable mix needs alpha above 1, and
 # a comparison of models needs the same prior for all.
@@ -41,20 +43,26 @@ def leading_topic(mix: Column | str = "mix") -> Column:
     return (F.array_position(mix, F.array_max(mix)) - 1).cast("int")
 
 
-def complete_documents(documents: DataFrame, model: TopicModel) -> DataFrame:
-    """Infer a mix from each document's 1st, 3rd, ... terms and score the others: ``scored_tokens``, ``log_likelihood``.
+def complete_documents(documents: DataFrame, models: Sequence[TopicModel]) -> DataFrame:
+    """Infer a mix from each document's 1st, 3rd, ... terms and score the others, under every model in one pass.
 
-    Only P(term|topic) is taken from the model, so the result is comparable across optimizers and priors.
+    ``scored_tokens`` and ``log_likelihood`` have an element per model. Only P(term|topic) is taken from a model, so the
+    results are comparable across optimizers and priors.
     """
-    encoder = Encoder(documents.sparkSession, model.vocabulary)
-    probabilities = broadcast_array(documents.sparkSession, model.probabilities)
+    spark = documents.sparkSession
+    shared = [(Encoder(spark, model.vocabulary), broadcast_array(spark, model.probabilities)) for model in models]
 
     def score(batch: pa.RecordBatch) -> list[pa.Array]:
-        observed, scored = (half.bags() for half in encoder.occurrences(batch).halves())
-        mixes = _mixes(observed, probabilities.value, NEUTRAL_ALPHA)
-        return [pa.array(scored.tokens, pa.int32()), pa.array(_log_likelihoods(scored, probabilities.value, mixes))]
-
-    return replace_content(documents, "scored_tokens int, log_likelihood double", score)
+        tokens, likelihoods = np.zeros((len(batch), len(shared)), np.int32), np.zeros((len(batch), len(shared)))
+        terms = terms_of(batch)
+        for place, (encoder, probabilities) in enumerate(shared):
+            observed, scored = (half.bags() for half in encoder.occurrences(terms).halves())
+            mixes = _mixes(observed, probabilities.value, NEUTRAL_ALPHA)
+            tokens[:, place] = scored.tokens
+            likelihoods[:, place] = _log_likelihoods(scored, probabilities.value, mixes)
+        return [matrix_to_arrow(tokens), matrix_to_arrow(likelihoods)]
+
+    return replace_content(documents, "scored_tokens array<int>, log_likelihood array<double>", score)
 
 
 def bound_documents(documents: DataFrame, model: TopicModel, steps: int, tolerance: float) -> DataFrame:

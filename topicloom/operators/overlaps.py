@@ -50,7 +50,8 @@ def _by_terms(probes: DataFrame, partners: DataFrame) -> DataFrame:
 def _by_subsets(probes: DataFrame, partners: DataFrame) -> DataFrame:
     """Of all partners that hold a subset, only the shortest, and among those the lowest, can be anyone's best."""
     tasks = probes.sparkSession.sparkContext.defaultParallelism
-    probes, partners = (side.repartition(tasks).withColumn("subset", F.explode(_subsets())) for side in (probes, partners))
+    subset = F.explode(_subsets())
+    probes, partners = (side.repartition(tasks).withColumn("subset", subset) for side in (probes, partners))
     holders = partners.where(F.size("subset") > 0).groupBy("run", "subset").agg(F.min("partner").alias("partner"))
     met = probes.join(holders, ["run", "subset"])
     return met.select("run_id", "topic", "size", "partner", F.size("subset").alias("shared"))

@@ -152,9 +152,11 @@ def rule_accuracy(tagged: DataFrame, stop_words: DataFrame, word_tags: DataFrame
     kept = ~listed | is_noun_tag("tag")
     cells = {"true_pos": kept & noun, "false_pos": kept & ~noun, "false_neg": ~kept & noun, "true_neg": ~kept & ~noun}
     scopes = {"listed": listed, "unlisted": ~listed, "all": F.lit(True)}
-    confusion = one_row_each(
-        words, "scope", scopes, lambda scope: {name: total("count", scopes[scope] & cell) for name, cell in cells.items()}
-    )
+
+    def figures(scope: str) -> dict[str, Column]:
+        return {name: total("count", scopes[scope] & cell) for name, cell in cells.items()}
+
+    confusion = one_row_each(words, "scope", scopes, figures)
     hits = F.col("true_pos")
     return confusion.withColumns(
         {

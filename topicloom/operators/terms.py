@@ -27,7 +27,7 @@ class WordList:
     @cached_property
     def inline(self) -> list[str] | None:
         """The words, or None if they are too many to inline."""
-        rows = self.table.take(MAX_INLINE_WORDS + 1)
+        rows = self.table.coalesce(1).take(MAX_INLINE_WORDS + 1)
         return [row.word for row in rows] if len(rows) <= MAX_INLINE_WORDS else None
 
     def remove(self, documents: DataFrame, source: str, target: str) -> DataFrame:

@@ -18,7 +18,7 @@ _LIST = ["run_id", "topic"]
 
 
 def decode_indices(run_topics: DataFrame, vocabularies: DataFrame) -> DataFrame:
-    """Per list: ``term_words`` (null for an index the corpus lacks), how many are ``unknown``, and a short ``label``."""
+    """Per list: ``term_words`` (null for an index the corpus lacks), how many are ``unknown``, and a ``label``."""
     entries = _looked_up(_lists(run_topics, "corpus"), vocabularies)
     listed = F.when(F.col("position").isNotNull(), F.struct("position", "term"))
     decoded = entries.groupBy(*_LIST).agg(F.sort_array(F.collect_list(listed))["term"].alias("term_words"))

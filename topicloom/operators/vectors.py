@@ -11,7 +11,7 @@ from topicloom.cluster import broadcast_array, map_batches
 from topicloom.functions.bags import Bags, Occurrences, ascii_tokens
 from topicloom.functions.text import lower_case
 
-# A document's content is its ``text``, of which every token counts, or its ``terms`` in text order, or its count vector.
+# A document's content is its ``text`` (every token counts), its ``terms`` in text order, or its count vector.
 CONTENT_COLUMNS = ("text", "terms", "term_indices", "term_counts")
 VECTOR_FIELDS = "term_indices array<int>, term_counts array<int>"
 
@@ -22,14 +22,17 @@ class Encoder:
     def __init__(self, spark: SparkSession, vocabulary: pa.Table) -> None:
         self._terms = broadcast_array(spark, vocabulary["term"].combine_chunks())
 
-    def occurrences(self, batch: pa.RecordBatch) -> Occurrences:
-        terms = batch["terms"] if "terms" in batch.schema.names else ascii_tokens(batch["text"])
+    def occurrences(self, terms: pa.ListArray) -> Occurrences:
         return Occurrences.look_up(terms, self._terms.value)
 
     def bags(self, batch: pa.RecordBatch) -> Bags:
         if "term_indices" in batch.schema.names:
             return Bags.from_arrow(batch["term_indices"], batch["term_counts"])
-        return self.occurrences(batch).bags()
+        return self.occurrences(terms_of(batch)).bags()
+
+
+def terms_of(batch: pa.RecordBatch) -> pa.ListArray:
+    return batch["terms"] if "terms" in batch.schema.names else ascii_tokens(batch["text"])
 
 
 def replace_content(

@@ -46,5 +46,7 @@ class Features:
         return cls(vocabulary, vectors.parquet(f"{output_dir}/vectors"))
 
     def training_set(self) -> TrainingSet:
+        if not len(self.vocabulary):
+            raise ValueError("no train document has any terms; see the quarantined lines")
         train = self.vectors.where(F.col("split") == TRAIN)
         return TrainingSet(train.withColumn("batch", mini_batch()), self.vocabulary)

@@ -14,7 +14,8 @@ SPLITS = "(VALUES ('train'), ('test')) splits(split)"
 
 PARSED_LINES = r"""
 objects AS (
-    SELECT line_id, line, CASE WHEN json_valid(line) THEN CASE WHEN json_type(line) = 'OBJECT' THEN line END END AS object
+    SELECT line_id, line,
+           CASE WHEN json_valid(line) THEN CASE WHEN json_type(line) = 'OBJECT' THEN line END END AS object
     FROM review_lines
 ),
 parsed_lines AS (
@@ -42,7 +43,9 @@ words AS MATERIALIZED (
 terms AS (SELECT * FROM words WHERE is_term)"""
 
 REVIEW_TERMS = f"""
-docs AS MATERIALIZED (SELECT row_number() OVER () AS doc, *, {SPLIT} AS split, {SIZE_BUCKET} AS size_bucket FROM reviews),
+docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, *, {SPLIT} AS split, {SIZE_BUCKET} AS size_bucket FROM reviews
+),
 {_WORDS}"""
 
 LINE_TERMS = f"""{PARSED_LINES},

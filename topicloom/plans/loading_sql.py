@@ -68,7 +68,9 @@ READ_REVIEW_JSON = f"WITH {PARSED_LINES} SELECT * FROM parsed_lines"
 
 UPSERT_REVIEWS = f"""
 WITH {PARSED_LINES},
-changes AS (SELECT * FROM parsed_lines WHERE status = 'ok' QUALIFY line_id = max(line_id) OVER (PARTITION BY review_id)),
+changes AS (
+    SELECT * FROM parsed_lines WHERE status = 'ok' QUALIFY line_id = max(line_id) OVER (PARTITION BY review_id)
+),
 corpus AS (SELECT DISTINCT review_id, text, true AS was_stored FROM reviews)
 SELECT review_id, if(line_id IS NULL, corpus.text, changes.text) AS text, line_id,
        CASE WHEN line_id IS NULL THEN 'kept' WHEN was_stored THEN 'updated' ELSE 'inserted' END AS action

@@ -3,15 +3,16 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from topicloom.cluster import materialize
 from topicloom.functions.buckets import TEST, split_name
 from topicloom.operators import evaluation
-from topicloom.plans.inputs import EM_MODEL, ONLINE_MODEL, review_texts, saved_model
+from topicloom.plans.inputs import EM_MODEL, ONLINE_MODEL, model_terms, review_texts, saved_model
 from topicloom.settings import ONLINE
 from topicloom.sources.tables import read_table
 
+# How many models a task holds in memory at once when several are compared.
+MODELS_PER_PASS = 4
+
 
 def map_log_likelihood(spark: SparkSession, data_dir: str, model: str = EM_MODEL) -> DataFrame:
     """Log likelihood and log perplexity of the train and the test reviews under a saved EM model."""
@@ -27,14 +28,13 @@ def variational_log_perplexity(spark: SparkSession, data_dir: str, model: str =
 
 def heldout_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """All saved models by one measure that favours neither optimizer: predict half of a test review from the rest."""
-    test = materialize(review_texts(spark, data_dir, split=TEST))
-
-    def scored(name: str) -> DataFrame:
-        topics = saved_model(spark, data_dir, name)
-        return evaluation.heldout_perplexity(test, topics).select(F.lit(name).alias("model"), "*")
-
-    names = read_table(spark, data_dir, "model_terms").select("model").distinct().collect()
-    return reduce(DataFrame.union, [scored(row.model) for row in names])
+    test = review_texts(spark, data_dir, split=TEST)
+    names = [row.model for row in model_terms(spark, data_dir).select("model").distinct().collect()]
+    passes = []
+    for first in range(0, len(names), MODELS_PER_PASS):
+        models = {name: saved_model(spark, data_dir, name) for name in names[first : first + MODELS_PER_PASS]}
+        passes.append(evaluation.heldout_perplexities(test, models))
+    return reduce(DataFrame.union, passes)
 
 
 def sampled_log_perplexity(spark: SparkSession, data_dir: str, model: str = EM_MODEL) -> DataFrame:

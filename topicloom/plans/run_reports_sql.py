@@ -6,7 +6,8 @@ _LISTS = """
 lists AS (SELECT *, list_distinct(term_indices) AS members FROM (SELECT DISTINCT * FROM run_topics)),
 entries AS (
     SELECT listed.*, term
-    FROM (SELECT run_id, topic, corpus, unnest(term_indices) AS term_index, generate_subscripts(term_indices, 1) AS place
+    FROM (SELECT run_id, topic, corpus, unnest(term_indices) AS term_index,
+                 generate_subscripts(term_indices, 1) AS place
           FROM lists) listed
     LEFT JOIN vocabularies USING (corpus, term_index)
 )"""
@@ -72,8 +73,11 @@ copies AS (SELECT run_id, topic, count(*) AS copies FROM run_topics GROUP BY ALL
 unknown AS (SELECT DISTINCT run_id, topic, true AS has_unknown FROM entries WHERE term IS NULL),
 expected AS (SELECT DISTINCT run_id, k FROM run_stats),
 checked AS (
-    SELECT *, len(list_filter(term_weights, lambda w, i: w <= 0 OR (i > 1 AND w > term_weights[i - 1]))) > 0 AS disordered
-    FROM lists JOIN copies USING (run_id, topic) LEFT JOIN unknown USING (run_id, topic) LEFT JOIN expected USING (run_id)
+    SELECT *,
+           len(list_filter(term_weights, lambda w, i: w <= 0 OR (i > 1 AND w > term_weights[i - 1]))) > 0 AS disordered
+    FROM lists JOIN copies USING (run_id, topic)
+    LEFT JOIN unknown USING (run_id, topic)
+    LEFT JOIN expected USING (run_id)
 )
 SELECT run_id, count(*)::INT AS topics, sum(copies - 1)::INT AS repeated_rows, k AS expected_k,
        (k - count(*) FILTER (topic >= 0 AND topic < k))::INT AS missing_topics,

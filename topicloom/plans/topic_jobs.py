@@ -65,5 +65,5 @@ def archived_job(
     output_dir = output_dir or new_folder(spark, "job")
     params_path = export_file(read_table(spark, data_dir, "param_files"), file_name, output_dir)
     data_path = write_export(read_table(spark, data_dir, "review_lines"), output_dir)
-    rule = TermRule.from_tables(spark, data_dir)
-    return TopicJob(spark, optimizer, data_path, f"{output_dir}/statistics.csv", output_dir, params_path, rule, evaluate)
+    stats_path, rule = f"{output_dir}/statistics.csv", TermRule.from_tables(spark, data_dir)
+    return TopicJob(spark, optimizer, data_path, stats_path, output_dir, params_path, rule, evaluate)

@@ -20,7 +20,9 @@ FROM top_terms GROUP BY model, topic"""
 TOPIC_COHERENCE = f"""
 WITH {REVIEW_TERMS}, {_WEIGHTS},
 holders AS (SELECT term, list(DISTINCT doc) AS held_by FROM tokens GROUP BY term),
-held AS (SELECT model, topic, by_weight, coalesce(held_by, []) AS held_by FROM top_terms LEFT JOIN holders USING (term)),
+held AS (
+    SELECT model, topic, by_weight, coalesce(held_by, []) AS held_by FROM top_terms LEFT JOIN holders USING (term)
+),
 pairs AS (
     SELECT model, topic, len(a.held_by) AS da, len(b.held_by) AS db, len(list_intersect(a.held_by, b.held_by)) AS dab,
            (SELECT count(*) FROM reviews) AS n

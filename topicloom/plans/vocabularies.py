@@ -49,7 +49,7 @@ def extend_vocabulary(
 ) -> DataFrame:
     """Add the reviews' new terms to a saved vocabulary without moving any index, so stored topics stay readable.
 
-    The result is kept in the table ``extended_vocabulary``, which is what a later call with this ``output_dir`` extends.
+    The result is kept in the table ``extended_vocabulary``, which a later call with this ``output_dir`` extends.
     """
     path = f"{output_dir or new_folder(spark, 'vocabulary')}/extended_vocabulary"
     table = KeyedTable(spark, path, "term", "term_index int, term string, term_count bigint, is_new boolean")

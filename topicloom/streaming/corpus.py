@@ -35,7 +35,7 @@ def stream_review_ingest(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def stream_term_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the train reviews' term and document counts in the table ``term_counts``, to cut a vocabulary at any time."""
+    """Keep the train term and document counts in the table ``term_counts``, to cut a vocabulary at any time."""
     output_dir = output_dir or new_folder(spark, "counts")
     train = stream_table(spark, data_dir, "reviews").where(split_name() == TRAIN).select("text")
     counts = term_and_document_counts(TermRule.from_tables(spark, data_dir).terms(train))
@@ -84,4 +84,5 @@ def stream_vocabulary_drift(
 
 def _upserting(aggregate: DataFrame, table: KeyedTable, checkpoint: str) -> DataStreamWriter:
     """Write just the groups that a batch changed. The table ignores a batch that it already holds."""
-    return aggregate.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(table.upsert)
+    changes = aggregate.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    return changes.foreachBatch(table.upsert)
