@@ -103,7 +103,8 @@ def test_corpus_sizes_keep_texts_intact_and_are_replaced_by_a_rerun(spark, awkwa
     assert max(row.documents for row in rerun.collect()) == 1
 
 
-def test_a_small_file_is_replaced_whole_and_can_be_edited_by_hand(spark, tmp_path):
+def test_a_small_file_is_replaced_whole_and_can_be_edited_by_hand(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "_PIECE_BYTES", 3)
     path = tmp_path / "folder" / "value.json"
     assert files.read_json(spark, str(path)) is None
     files.write_json(spark, str(path), {"first": 1})

@@ -1,43 +1,62 @@
-"""Finding, for top-term lists, the lists of some run that they overlap most, in work linear in the number of lists.
+"""Finding the top-term lists that overlap most, in work that is linear in the number of lists.
 
-A list is a row of run_id, topic and ``members``, its distinct term indices.
+A list is a row of run_id, topic and ``members``, its distinct term indices. ``lists`` is read more than once, so it
+should be materialized.
+
+Lists normally meet through the terms they share. But where both runs are very large, one common term would pair up
+nearly all their lists. There, lists meet through equal subsets of their terms instead, each with a single partner.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Up to this many topics in a run, a list meets its partners through the terms they share. In a larger run one common
-# term would pair up nearly all lists, so there they meet through the subsets of their terms instead. That takes
-# 2 ** n rows for a list of n terms, so the rare list that is longer than MAX_SUBSET_TERMS still goes by single terms.
+from topicloom.cluster import materialize
+
+# A run with more topics than this is very large.
 MAX_PAIRED_TOPICS = 1_000
+# A list of n terms has 2 ** n subsets, so the rare one that is longer than this always goes by single terms.
 MAX_SUBSET_TERMS = 14
 
 
-def best_overlaps(lists: DataFrame, against: str) -> DataFrame:
-    """Compare each list with those of the run in its column ``against``: run_id, topic, other, shared, jaccard.
+def greatest_overlaps(lists: DataFrame) -> DataFrame:
+    """Per run in which two topics share any terms: run_id and the most that two share, ``shared``."""
+    pairs = _candidates(lists, "run_id", _by_largest_subsets).where(F.col("topic") != F.col("partner.topic"))
+    return pairs.groupBy("run_id").agg(F.max("shared").alias("shared"))
 
-    Not every pair gets a row, and a row may understate what its pair shares. But a list that shares anything has an
-    exact row for its most similar ``other`` topic (the lowest among equals), and so has, in each run, a pair of
-    different topics that shares the most. ``lists`` is read more than once, so it should be materialized.
+
+def closest_topics(lists: DataFrame, against: str) -> DataFrame:
+    """Per list that shares any term with the run in its column ``against``: run_id, topic, closest, jaccard.
+
+    ``closest`` is that run's topic of greatest Jaccard similarity, the lowest among equals.
     """
-    size = F.size("members")
-    probes = lists.select(F.col(against).alias("run"), "run_id", "topic", size.alias("size"), "members")
-    partners = lists.select(
-        F.col("run_id").alias("run"), F.struct(size.alias("size"), "topic").alias("partner"), "members"
-    )
-    large_runs = partners.groupBy("run").count().where(F.col("count") > MAX_PAIRED_TOPICS)
-    found = _by_terms(probes, partners) if large_runs.isEmpty() else _by_either(probes, partners, large_runs)
     jaccard = F.col("shared") / (F.col("size") + F.col("partner.size") - F.col("shared"))
-    return found.select("run_id", "topic", F.col("partner.topic").alias("other"), "shared", jaccard.alias("jaccard"))
+    closest = F.min_by("partner.topic", F.struct(-jaccard, "partner.topic"))
+    pairs = _candidates(lists, against, _by_subsets)
+    return pairs.groupBy("run_id", "topic").agg(closest.alias("closest"), F.max(jaccard).alias("jaccard"))
 
 
-def _by_either(probes: DataFrame, partners: DataFrame, large_runs: DataFrame) -> DataFrame:
-    probes, partners = (side.join(large_runs, "run", "left") for side in (probes, partners))
-    by_subset = F.col("count").isNotNull() & (F.size("members") <= MAX_SUBSET_TERMS)
+def _candidates(lists: DataFrame, against: str, by_subsets: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Pairs of a list (run_id, topic, size) and a ``partner`` (size, topic), with terms ``shared``.
+
+    The best pairs are all there with their exact overlap. Others may be missing, or have theirs understated.
+    """
+    size = F.size("members").alias("size")
+    probes = lists.select(F.col(against).alias("run"), "run_id", "topic", size, "members")
+    partners = lists.select(F.col("run_id").alias("run"), F.struct(size, "topic").alias("partner"), "members")
+    large = probes.groupBy("run_id", "run").count().where(F.col("count") > MAX_PAIRED_TOPICS)
+    if large.isEmpty():
+        return _by_terms(probes, partners)
+
+    both_large = large.select("run").intersect(large.select("run_id")).withColumn("crowded", F.lit(True))
+    probes, partners = (side.join(both_large, "run", "left") for side in (probes, partners))
+    crowded = F.col("crowded").isNotNull() & (F.size("members") <= MAX_SUBSET_TERMS)
     return (
-        _by_subsets(probes.where(by_subset), partners.where(by_subset))
-        .unionByName(_by_terms(probes.where(by_subset), partners.where(~by_subset)))
-        .unionByName(_by_terms(probes.where(~by_subset), partners))
+        by_subsets(probes.where(crowded), partners.where(crowded))
+        .unionByName(_by_terms(probes.where(crowded), partners.where(~crowded)))
+        .unionByName(_by_terms(probes.where(~crowded), partners))
     )
 
 
@@ -47,18 +66,32 @@ def _by_terms(probes: DataFrame, partners: DataFrame) -> DataFrame:
     return pairs.agg(F.count("*").cast("int").alias("shared"))
 
 
-def _by_subsets(probes: DataFrame, partners: DataFrame) -> DataFrame:
-    """Of all partners that hold a subset, only the shortest, and among those the lowest, can be anyone's best."""
-    tasks = probes.sparkSession.sparkContext.defaultParallelism
-    subset = F.explode(_subsets())
-    probes, partners = (side.repartition(tasks).withColumn("subset", subset) for side in (probes, partners))
-    holders = partners.where(F.size("subset") > 0).groupBy("run", "subset").agg(F.min("partner").alias("partner"))
-    met = probes.join(holders, ["run", "subset"])
-    return met.select("run_id", "topic", "size", "partner", F.size("subset").alias("shared"))
+def _by_subsets(probes: DataFrame, partners: DataFrame, length: int | None = None) -> DataFrame:
+    """Of all partners that hold a subset, only the shortest, and among those the lowest, can be anyone's closest."""
+    holders = _subsets(partners, length).groupBy("run", "subset").agg(F.min("partner").alias("partner"))
+    met = _subsets(probes, length).join(holders, ["run", "subset"])
+    return met.select("run_id", "topic", "size", "partner", "shared")
 
 
-def _subsets() -> Column:
-    def with_and_without(subsets: Column, term: Column) -> Column:
-        return F.concat(subsets, F.transform(subsets, lambda subset: F.array_append(subset, term)))
+def _by_largest_subsets(probes: DataFrame, partners: DataFrame) -> DataFrame:
+    """Try subsets from the longest down. A run is done at the first length at which two of its topics meet."""
+    found = []
+    for length in range(probes.agg(F.max("size")).first()[0] or 1, 0, -1):
+        met = _by_subsets(probes, partners, length).where(F.col("topic") != F.col("partner.topic"))
+        found.append(materialize(met.dropDuplicates(["run_id"])))
+        done = found[-1].select(F.col("run_id").alias("run"))
+        probes, partners = (side.join(done, "run", "left_anti") for side in (probes, partners))
+        if probes.isEmpty():
+            break
+    return reduce(DataFrame.union, found)
 
-    return F.aggregate(F.sort_array("members"), F.array(F.array()).cast("array<array<int>>"), with_and_without)
+
+def _subsets(lists: DataFrame, length: int | None) -> DataFrame:
+    """A row per non-empty ``subset`` of a list, or per subset of this ``length``. ``shared`` is its number of terms."""
+    dealt = lists.where(F.size("members") > 0).repartition(lists.sparkSession.sparkContext.defaultParallelism)
+    masks = dealt.withColumn("members", F.sort_array("members").cast("array<string>")).withColumn(
+        "mask", F.explode(F.expr("sequence(1, shiftleft(1, size(members)) - 1)"))
+    )
+    chosen = (F.when(F.getbit("mask", F.lit(place)) == 1, F.get("members", place)) for place in range(MAX_SUBSET_TERMS))
+    subsets = masks.withColumns({"subset": F.concat_ws(" ", *chosen), "shared": F.bit_count("mask")})
+    return subsets if length is None else subsets.where(F.col("shared") == length)

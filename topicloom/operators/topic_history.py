@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from topicloom.cluster import broadcast_if_small, materialize
 from topicloom.functions.aggregates import total
-from topicloom.operators.overlaps import best_overlaps
+from topicloom.operators.overlaps import closest_topics, greatest_overlaps
 from topicloom.settings import TOP_TERMS
 
 LABEL_WORDS = 3
@@ -73,10 +73,9 @@ def diversity(run_topics: DataFrame) -> DataFrame:
     by_term = members.groupBy("run_id", "term_index").agg(
         F.count_if(first).alias("topics"), F.count("term_index").alias("listings")
     )
-    overlaps = best_overlaps(lists, against="run_id").where(F.col("topic") != F.col("other"))
     topics, listed, distinct = total("topics"), total("listings"), F.count("term_index")
     return (
-        by_term.unionByName(overlaps.select("run_id", "shared"), allowMissingColumns=True)
+        by_term.unionByName(greatest_overlaps(lists), allowMissingColumns=True)
         .groupBy("run_id")
         .agg(
             topics.cast("int").alias("topics"),
@@ -92,16 +91,11 @@ def stability(run_topics: DataFrame) -> DataFrame:
     """Per list, the most similar topic (by Jaccard similarity) of the previous run on the same corpus."""
     runs = run_topics.groupBy("corpus", "run_id").agg(F.min("topic").alias("lowest_topic"))
     linked = materialize(_member_sets(run_topics).join(_with_previous_run(runs), "run_id"))
-    best = (
-        best_overlaps(linked, against="previous_run_id")
-        .groupBy(*_LIST)
-        .agg(F.min_by("other", F.struct(-F.col("jaccard"), "other")).alias("other"), F.max("jaccard").alias("jaccard"))
-    )
     # A topic that shares no term with the previous run is equally far from all its topics, so the lowest one wins.
-    return linked.join(best, _LIST, "left").select(
+    return linked.join(closest_topics(linked, against="previous_run_id"), _LIST, "left").select(
         *_LIST,
         "previous_run_id",
-        F.coalesce("other", "previous_lowest_topic").alias("previous_topic"),
+        F.coalesce("closest", "previous_lowest_topic").alias("previous_topic"),
         F.when(F.col("previous_run_id").isNotNull(), F.coalesce("jaccard", F.lit(0.0))).alias("jaccard"),
     )
 

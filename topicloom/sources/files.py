@@ -7,6 +7,9 @@ from typing import Any
 from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
+# Content passes to and from the JVM in pieces of this size, so that a large model needs little memory there.
+_PIECE_BYTES = 4 << 20
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
@@ -27,7 +30,7 @@ def read_bytes(spark: SparkSession, path: str) -> bytes | None:
         return None
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes())
+        return b"".join(iter(lambda: stream.readNBytes(_PIECE_BYTES), b""))
     finally:
         stream.close()
 
@@ -38,7 +41,8 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     draft = _hadoop(spark, "Path")(location.getParent(), f".{location.getName()}.{uuid.uuid4().hex}")
     stream = system.create(draft)
     try:
-        stream.write(content)
+        for start in range(0, len(content), _PIECE_BYTES):
+            stream.write(content[start : start + _PIECE_BYTES])
     finally:
         stream.close()
     if not system.exists(location) and system.rename(draft, location):
