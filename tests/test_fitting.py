@@ -6,11 +6,11 @@ import numpy as np
 import pytest
 
 from tests import planted
-from topicloom.fitting import fit_model, start_fit, tally, training_set
+from topicloom.fitting import EmFit, fit_model, start_fit, tally, training_set
 from topicloom.fitting.mllib import fit_with_mllib
 from topicloom.model import TopicModel
 from topicloom.operators.evaluation import heldout_perplexity
-from topicloom.settings import EM, OPTIMIZERS, RunSettings
+from topicloom.settings import EM, ONLINE, OPTIMIZERS, RunSettings
 
 
 @pytest.fixture(scope="module")
@@ -116,6 +116,11 @@ def test_tasks_grow_with_the_corpus(cells, cores, tasks):
     assert training_set.task_count(cells, cores) == tasks
 
 
+def test_em_refuses_to_start_from_an_online_models_priors(train):
+    with pytest.raises(ValueError, match="above 1"):
+        EmFit(train, TopicModel.random(train.vocabulary, RunSettings.usual(ONLINE)))
+
+
 def test_a_saved_model_loads_unchanged(spark, fitted, tmp_path):
     with pytest.raises(FileNotFoundError):
         TopicModel.load(spark, str(tmp_path))

@@ -36,6 +36,8 @@ class EmFit(ResumableFit):
     """
 
     def __init__(self, train: TrainingSet, start: TopicModel, checkpoint_dir: str | None = None) -> None:
+        if min(start.alpha.min(), start.beta) <= 1:
+            raise ValueError("EM needs a model whose alpha and beta are above 1")
         super().__init__(train, start, checkpoint_dir)
         self._slabs = train.slabs
         self._cached: list[DataFrame] = []

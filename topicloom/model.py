@@ -20,6 +20,8 @@ from topicloom.sources.tables import frame_of, write_table
 START_CONCENTRATION = 10.0
 # What a random start gives every term in every topic, on top of its part of the count.
 START_WEIGHT = 1.0
+# A saved model's settings lie among its terms, so that replacing those also takes away the old settings.
+SETTINGS_FILE = "terms/_settings.json"
 
 
 @dataclass(frozen=True, eq=False)
@@ -83,7 +85,7 @@ class TopicModel:
         )
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the table ``terms`` and then ``settings.json``, whose presence marks the model as complete."""
+        """Write the table ``terms`` and then the settings, whose presence marks the model as complete."""
         terms = write_table(self.terms(spark), path, "terms")
         settings = {
             "optimizer": self.optimizer,
@@ -94,7 +96,7 @@ class TopicModel:
             "seed": self.seed,
             "schema": terms.schema.jsonValue(),
         }
-        files.write_json(spark, f"{path}/settings.json", settings)
+        files.write_json(spark, f"{path}/{SETTINGS_FILE}", settings)
 
     @property
     def k(self) -> int:
@@ -139,7 +141,7 @@ class TopicModel:
 
 def is_saved(spark: SparkSession, path: str) -> bool:
     """Whether there is a complete model at ``path``."""
-    return files.exists(spark, f"{path}/settings.json")
+    return files.exists(spark, f"{path}/{SETTINGS_FILE}")
 
 
 def saved_terms(spark: SparkSession, path: str) -> DataFrame:
@@ -148,7 +150,7 @@ def saved_terms(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _settings(spark: SparkSession, path: str) -> dict:
-    settings = files.read_json(spark, f"{path}/settings.json")
+    settings = files.read_json(spark, f"{path}/{SETTINGS_FILE}")
     if settings is None:
         raise FileNotFoundError(f"no complete model at {path}")
     return settings

@@ -35,8 +35,8 @@ def model_terms(spark: SparkSession, data_dir: str, model: str | None = None) ->
     Wherever a job takes a ``model``, that is a name in this table, or the path that a fit saved its model to.
     """
     if model is not None and _is_path(model):
-        name = model.rstrip("/").rpartition("/")[2]
-        return saved_terms(spark, model).select(F.lit(name).alias("model"), "term_index", "term", "weights")
+        name = F.lit(model_name(model)).alias("model")
+        return saved_terms(spark, model).select(name, "term_index", "term", "weights")
     models = read_table(spark, data_dir, "model_terms")
     return models if model is None else models.where(F.col("model") == model)
 
@@ -48,5 +48,9 @@ def saved_model(spark: SparkSession, data_dir: str, model: str, optimizer: str =
     return TopicModel.from_terms(model_terms(spark, data_dir, model), optimizer)
 
 
+def model_name(model: str) -> str:
+    return model.rstrip("/").rpartition("/")[2]
+
+
 def _is_path(model: str) -> bool:
     return "/" in model
