@@ -49,8 +49,8 @@ def plan_of(frame: DataFrame) -> str:
         (text_preparation.preprocessing_funnel, 2, "review_id,text"),
         (vocabularies.doc_term_counts, 1, "review_id,text"),
         (corpus_reports.approx_vocabulary_size, 2, "review_id,text"),
-        (corpus_reports.approx_frequent_terms, 1, "text"),
-        (corpus_reports.approx_document_lengths, 1, "review_id,text"),
+        (corpus_reports.approx_frequent_terms, 2, "text"),
+        (corpus_reports.approx_document_lengths, 2, "review_id,text"),
         (model_quality.map_log_likelihood, 1, "review_id,text"),
         (model_quality.variational_log_perplexity, 1, "review_id,text"),
         (mix_reports.topic_star_ratings, 2, "review_id,stars,text"),

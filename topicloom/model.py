@@ -112,6 +112,7 @@ class TopicModel:
 
         Returns each term's scores divided by the greatest of them, and the logarithm of that divisor.
         """
+        # Blocks that fit the processor's cache go several times faster than the whole matrix.
         blocks = np.array_split(self.weights, 1 + self.weights.size // SLAB_CELLS)
         logarithms = np.concatenate([digamma(block) for block in blocks]) - digamma(self.weights.sum(axis=0))
         peaks = logarithms.max(axis=1)

@@ -1,8 +1,8 @@
-"""Estimates about a corpus from mergeable sketches: one pass, fixed memory, and no terms in the shuffle."""
+"""Figures about a corpus from small, mergeable summaries: one pass, fixed memory, and no terms in the shuffle."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.functions.aggregates import one_row_each, total
@@ -10,18 +10,18 @@ from topicloom.functions.buckets import CORPUS_SIZES
 from topicloom.operators.vocabulary import term_rows
 from topicloom.settings import VOCABULARY_LIMIT
 
+# Every task leaves a sketch, too many for one task to merge on a large corpus. They are first merged in groups.
+_MERGE_GROUPS = 512
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
-# A frequent-items sketch is off by at most 3.5 / (items tracked) of all tokens: here under a tenth of the threshold.
+# A frequent-items sketch is off by at most 3.5 / (items tracked) of all rows: here under a tenth of the threshold.
 _TRACKED_PER_REPORTED = 40
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 2_000
 
 
 def vocabulary_growth(documents: DataFrame) -> DataFrame:
     """Per nested corpus size: exact documents and tokens, and an estimate of the distinct terms."""
     rows = documents.select("smallest_size", F.posexplode_outer("terms").alias("position", "term"))
-    additions = rows.groupBy("smallest_size").agg(
+    additions = rows.groupBy("smallest_size", _merge_group()).agg(
         F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("documents"),
         F.count("term").alias("tokens"),
         F.hll_sketch_agg("term", _REGISTER_BITS).alias("sketch"),
@@ -40,21 +40,44 @@ def vocabulary_growth(documents: DataFrame) -> DataFrame:
     return report.withColumn("over_limit", F.col("approx_terms") > VOCABULARY_LIMIT)
 
 
-def frequent_terms(documents: DataFrame, min_share: float) -> DataFrame:
-    """The terms whose estimated count is at least ``min_share`` of all tokens: term, approx_count, total_tokens."""
+def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame:
+    """The values of ``column`` that an estimated ``min_share`` of the rows or more have: value, estimate, rows."""
     most = int(1.1 / min_share) + 1
-    sketch = term_rows(documents).agg(
-        F.count("*").alias("total_tokens"),
-        F.expr(f"approx_top_k(term, {most}, {most * _TRACKED_PER_REPORTED})").alias("top"),
+    tracked = most * _TRACKED_PER_REPORTED
+    groups = rows.groupBy(_merge_group()).agg(
+        F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(`{column}`, {tracked})").alias("sketch")
+    )
+    # Grouping by a constant gives no row for no input, where a plain aggregate would fail to merge no sketches.
+    merged = groups.groupBy(F.lit(True)).agg(
+        F.sum("rows").alias("rows"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
     )
-    candidates = sketch.select(F.inline("top").alias("term", "approx_count"), "total_tokens")
-    return candidates.where(F.col("approx_count") >= min_share * F.col("total_tokens"))
+    top = merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")).alias("value", "estimate"), "rows")
+    return top.where(F.col("estimate") >= min_share * F.col("rows"))
+
+
+def frequent_terms(documents: DataFrame, min_share: float) -> DataFrame:
+    """The terms whose estimated count is at least ``min_share`` of all tokens."""
+    return frequent_values(term_rows(documents), "term", min_share).toDF("term", "approx_count", "total_tokens")
 
 
 def length_quantiles(documents: DataFrame, percentiles: Sequence[int]) -> DataFrame:
-    """Per split and percentile: the exact number of documents and the estimated quantile of terms per document."""
-    quantiles = F.percentile_approx(F.size("terms"), [percent / 100 for percent in percentiles], _QUANTILE_ACCURACY)
-    per_split = documents.groupBy("split").agg(F.count("*").alias("documents"), quantiles.alias("approx_length"))
-    labelled = F.arrays_zip(F.lit(list(percentiles)).alias("percentile"), "approx_length")
-    rows = per_split.select("split", "documents", F.inline(labelled))
-    return rows.select("split", "percentile", "documents", "approx_length")
+    """Per split and percentile: the number of documents and the quantile of terms per document.
+
+    Different lengths add up to at most the number of tokens, so their histogram has under sqrt(2 * tokens) rows. That
+    is as small as a sketch, and exact.
+    """
+    split = Window.partitionBy("split")
+    histogram = documents.groupBy("split", F.size("terms").alias("length")).count()
+    running = histogram.withColumns(
+        {"up_to_here": F.sum("count").over(split.orderBy("length")), "documents": F.sum("count").over(split)}
+    )
+    return (
+        running.withColumn("percentile", F.explode(F.lit(list(percentiles))))
+        .where(100 * F.col("up_to_here") >= F.col("percentile") * F.col("documents"))
+        .groupBy("split", "percentile", "documents")
+        .agg(F.min("length").alias("approx_length"))
+    )
+
+
+def _merge_group() -> Column:
+    return F.spark_partition_id() % _MERGE_GROUPS

@@ -13,7 +13,7 @@ from topicloom.functions.aggregates import total
 from topicloom.functions.assignment import cheapest_pairing
 from topicloom.functions.text import tokens
 from topicloom.operators.terms import WordList
-from topicloom.operators.vocabulary import term_counts
+from topicloom.operators.vocabulary import term_rows
 from topicloom.settings import TOP_TERMS
 
 # How strongly relevance discounts a term's corpus frequency: 1 - lambda in Sievert and Shirley, "LDAvis", 2014.
@@ -40,7 +40,9 @@ def describe_topics(models: DataFrame, count: int = TOP_TERMS) -> DataFrame:
 
 def distinctive_terms(models: DataFrame, documents: DataFrame, count: int = TOP_TERMS) -> DataFrame:
     """Per model and topic, the terms of greatest relevance: likely in the topic, but not merely common everywhere."""
-    seen = materialize(models.join(term_counts(documents.select(tokens().alias("terms"))), "term"))
+    occurrences = term_rows(documents.select(tokens().alias("terms")))
+    listed = occurrences.join(broadcast_if_small(models.select("term")), "term", "left_semi")
+    seen = materialize(models.join(listed.groupBy("term").agg(F.count("*").alias("term_count")), "term"))
     model_tokens = seen.groupBy("model").agg(F.sum("term_count").alias("tokens"))
     # The totals that turn weights and counts into probabilities are the same within a topic, so they can wait.
     score = F.log("weight") - FREQUENCY_DISCOUNT * F.log("term_count")

@@ -53,9 +53,9 @@ def replace_content(
 
 
 def count_vectors(documents: DataFrame, vocabulary: pa.Table) -> DataFrame:
-    """Replace ``terms`` by ascending ``term_indices`` and aligned ``term_counts``. Unknown terms are ignored.
+    """Replace the content by ascending ``term_indices`` and aligned ``term_counts``. Unknown terms are ignored.
 
-    The indices are positions in ``vocabulary``, so its term_index must run from 0 without gaps.
+    The indices are positions in ``vocabulary``, which are its term_index if that runs from 0 without gaps.
     """
     encoder = Encoder(documents.sparkSession, vocabulary)
     return replace_content(documents, VECTOR_FIELDS, lambda batch: encoder.bags(batch).to_arrow())

@@ -37,5 +37,5 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str, min_share: float =
 def approx_document_lengths(
     spark: SparkSession, data_dir: str, percentiles: Sequence[int] = (10, 50, 90, 99)
 ) -> DataFrame:
-    """Estimated quantiles of terms per document, to spot the short and the very long documents before a fit."""
+    """Quantiles of terms per document, to spot the short and the very long documents before a fit."""
     return sketches.length_quantiles(review_terms(spark, data_dir, split_name().alias("split")), percentiles)
