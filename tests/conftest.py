@@ -19,6 +19,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Far from UTC, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.log.level": "ERROR",

@@ -7,9 +7,9 @@ import pytest
 
 from tests import planted
 from topicloom.fitting import EmFit, fit_model, start_fit, tally, training_set
-from topicloom.fitting.mllib import fit_with_mllib
+from topicloom.fitting.mllib import estimator, fit_with_mllib, from_mllib, ml_features
 from topicloom.model import TopicModel
-from topicloom.operators.evaluation import heldout_perplexity
+from topicloom.operators.evaluation import bound_by_split, heldout_perplexity, likelihood_by_split
 from topicloom.settings import EM, ONLINE, OPTIMIZERS, RunSettings
 
 
@@ -55,9 +55,20 @@ def test_a_fit_is_no_worse_than_mllibs(documents, train, settings, fitted):
     assert ours <= 1.01 * theirs
 
 
+def test_likelihoods_are_the_quantities_that_mllib_reports(train, settings):
+    features = ml_features(train.vectors, len(train.vocabulary)).checkpoint()
+    theirs = estimator(replace(settings, iterations=25)).fit(features)
+    model, vectors = from_mllib(theirs, train.vocabulary, settings), train.vectors.selectExpr("*", "'train' AS split")
+    if settings.optimizer == EM:
+        ours, expected = likelihood_by_split(vectors, model), theirs.trainingLogLikelihood()
+    else:
+        ours, expected = bound_by_split(vectors, model), theirs.logLikelihood(features)
+    assert ours.first().log_likelihood == pytest.approx(expected, rel=1e-4)
+
+
 def test_partitioning_and_a_sharded_sum_change_nothing(documents, settings, fitted, monkeypatch):
     monkeypatch.setattr(training_set, "task_count", lambda cells, cores: 5)
-    monkeypatch.setattr(tally, "MAX_COLLECTED_BYTES", 0)
+    monkeypatch.setattr(tally, "MAX_COLLECTED_BYTES", 1)
     with planted.training_set(documents.repartition(3, "batch")) as train:
         assert_same_model(fit_model(train, settings), fitted)
 
@@ -110,7 +121,7 @@ def test_copies_of_one_review_are_spread_over_all_tasks(spark):
 
 
 @pytest.mark.parametrize(
-    ("cells", "cores", "tasks"), [(0, 8, 2), (10**6, 8, 4), (10**8, 8, 8), (10**12, 4000, 32_000)]
+    ("cells", "cores", "tasks"), [(0, 8, 2), (500_000, 8, 4), (10**8, 8, 8), (10**12, 4000, 32_000)]
 )
 def test_tasks_grow_with_the_corpus(cells, cores, tasks):
     assert training_set.task_count(cells, cores) == tasks

@@ -93,11 +93,12 @@ def map_batches(
 def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], tasks_each: int
 ) -> list[Result]:
-    """Apply ``work``, whose Spark jobs have ``tasks_each`` tasks, to as many items at a time as there are cores for.
+    """Apply ``work``, whose Spark jobs have ``tasks_each`` tasks, to enough items at a time to keep all cores busy.
 
-    Work that fills the cluster thus runs one item after the other. Results come in the order of the items.
+    Work that fills the cluster by itself runs one item after the other. Results come in the order of the items.
     """
-    pool = ThreadPoolExecutor(max(1, spark.sparkContext.defaultParallelism // tasks_each))
+    cores = spark.sparkContext.defaultParallelism
+    pool = ThreadPoolExecutor(1 + cores // tasks_each if tasks_each < cores else 1)
     try:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]

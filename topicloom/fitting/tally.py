@@ -62,7 +62,7 @@ class Tally:
 
 def shard_count(tasks: int, weights: np.ndarray) -> int:
     """Into how many shards each of ``tasks`` tasks cuts its tally for a model with these weights."""
-    return 1 if tasks * weights.nbytes <= MAX_COLLECTED_BYTES else min(tasks, MAX_SHARDS)
+    return min(1 + tasks * weights.nbytes // MAX_COLLECTED_BYTES, tasks, MAX_SHARDS)
 
 
 def add_up(rows: DataFrame, shape: tuple[int, int], shards: int) -> Tally:
