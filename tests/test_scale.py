@@ -65,6 +65,10 @@ def test_text_is_tokenized_once_and_never_shuffled(large, small, job, shuffles,
     assert re.sub(r"#\d+", "", re.search(r"FileScan parquet \[(.*?)\]", plan)[1]) == columns
 
 
+def test_decoding_shuffles_only_the_lists_and_only_once(large, small):
+    assert plan_of(run_reports.decode_term_indices(large, small)).count("Exchange hashpartitioning") == 1
+
+
 def test_filters_reach_the_scan(large, small):
     assert "GreaterThanOrEqual(stars,1)" in plan_of(mix_reports.topic_star_ratings(large, small))
 
@@ -107,6 +111,11 @@ def test_runs_too_large_to_pair_get_the_same_overlaps(
     assert_matches_sql(job(spark, data_dir), sql, data_dir)
 
 
+def test_a_run_finds_its_predecessor_across_partitions(large, data_dir):
+    large.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    assert_matches_sql(run_reports.topic_stability(large, data_dir), run_reports_sql.TOPIC_STABILITY, data_dir)
+
+
 def test_a_model_that_is_too_large_to_broadcast_is_refused(spark, monkeypatch):
     monkeypatch.setattr(cluster, "MAX_ARRAY_BROADCAST_BYTES", 100)
     with pytest.raises(ValueError, match="too much to broadcast"):

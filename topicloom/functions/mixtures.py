@@ -16,7 +16,9 @@ SCORE_FLOOR = 1e-200
 # A most probable mix is final once no topic's token total moves by this much in a step.
 MIX_TOLERANCE = 1e-7
 MIX_STEPS = 1_000_000
+# At most this many of those steps use Newton's method, and only while its k * k numbers per document fit this budget.
 NEWTON_STEPS = 100
+NEWTON_NUMBERS = 1 << 20
 
 _Update = Callable[[int, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
@@ -58,10 +60,11 @@ def most_probable_mix(weights: np.ndarray, counts: np.ndarray, alpha: float | np
     EM steps are cheap and sure to converge, but slow for long documents. So after the first few, each is preceded by a
     Newton step.
     """
-    with_newton = range(weights.shape[2], weights.shape[2] + NEWTON_STEPS)
+    k = weights.shape[2]
 
     def update(step: int, weights: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-        mix = _newton_step(weights, counts, totals, alpha - 1) if step in with_newton else totals
+        with_newton = k <= step < k + NEWTON_STEPS and totals.size * k <= NEWTON_NUMBERS
+        mix = _newton_step(weights, counts, totals, alpha - 1) if with_newton else totals
         return alpha - 1 + topic_totals(weights, token_ratios(weights, counts, mix), mix)
 
     return shares(_settle(weights, counts, update, MIX_STEPS, MIX_TOLERANCE))

@@ -17,8 +17,10 @@ from topicloom.functions.text import ASCII_TOKEN, NOUN_TAG, is_noun_tag, lower_c
 from topicloom.operators.vocabulary import collect_words
 from topicloom.sources.tables import write_table
 
-_SENTENCE_BREAK = r"(?<=[.!?])\s+|\n\s*\n"
-_WORD = r"[\p{L}\p{M}\p{N}_]++(?:['’]\p{L}++)?|\.{3}|[^\s\p{Z}]"
+# A sentence ends at white space after . ! or ?, or at an empty line. Its words are stretches of word characters in any
+# script, with at most one apostrophe, and single punctuation marks.
+_SENTENCE_BREAK = r"\s(?:(?<=[.!?]\s)\s*|(?<=\n)\s*\n)"
+_WORD = r"(?U)\w++(?:['’]\w++)?|\.{3}|\S"
 # A clue counts as if it had also been seen this often with nouns and other words in their overall proportion.
 _SMOOTHING = 0.2
 

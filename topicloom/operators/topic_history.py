@@ -14,6 +14,8 @@ from topicloom.settings import TOP_TERMS
 LABEL_WORDS = 3
 # The listed probabilities of a topic may exceed 1 by rounding, but no further.
 MAX_WEIGHT_SUM = 1.000001
+# A run's topics meet its record in blocks of this many, so that a run with very many is still only a few rows.
+_BLOCK_TOPICS = 4_096
 _LIST = ["run_id", "topic"]
 
 
@@ -50,16 +52,23 @@ def audit(run_topics: DataFrame, run_stats: DataFrame, vocabularies: DataFrame)
         .groupBy(*_LIST, "copies", "bad_length", "bad_weights")
         .agg(F.bool_or(F.col("repeats") | unknown).alias("bad_indices"))
     )
-    expected = run_stats.groupBy("run_id").agg(F.max("k").alias("expected_k"))
-    expected_k, faults = F.col("expected_k"), ("bad_length", "bad_weights", "bad_indices")
+    faults = ("bad_length", "bad_weights", "bad_indices")
+    blocks = checked.groupBy("run_id", F.floor(F.col("topic") / _BLOCK_TOPICS)).agg(
+        F.collect_list("topic").alias("numbers"),
+        F.sum(F.col("copies") - 1).alias("repeats"),
+        *(F.count_if(fault).alias(fault) for fault in faults),
+    )
+    expected_k = F.col("expected_k")
+    present = F.size(F.filter("numbers", lambda topic: topic.between(0, expected_k - 1)))
     tallies = {
-        "topics": F.count("*"),
-        "repeated_rows": F.sum("copies") - F.count("*"),
+        "topics": F.sum(F.size("numbers")),
+        "repeated_rows": F.sum("repeats"),
         "expected_k": F.max(expected_k),
-        "missing_topics": F.max(expected_k) - F.count_if(F.col("topic").between(0, expected_k - 1)),
-        **{fault: F.count_if(fault) for fault in faults},
+        "missing_topics": F.max(expected_k) - F.sum(present),
+        **{fault: F.sum(fault) for fault in faults},
     }
-    runs = checked.join(expected, "run_id", "left").groupBy("run_id")
+    expected = run_stats.groupBy("run_id").agg(F.max("k").alias("expected_k"))
+    runs = blocks.join(expected, "run_id", "left").groupBy("run_id")
     report = runs.agg(*(tally.cast("int").alias(name) for name, tally in tallies.items()))
     faultless = F.greatest("missing_topics", "repeated_rows", *faults) == 0
     return report.withColumn("ok", expected_k.eqNullSafe(F.col("topics")) & faultless)
@@ -115,7 +124,8 @@ def generic_terms(run_topics: DataFrame, vocabularies: DataFrame, one_list_in: i
 
 
 def _lists(run_topics: DataFrame, *columns: str) -> DataFrame:
-    return run_topics.select(*_LIST, *columns, "term_indices").distinct()
+    """Each list once, partitioned by its key, so that regrouping its entries later needs no further shuffle."""
+    return run_topics.select(*_LIST, *columns, "term_indices").dropDuplicates(_LIST)
 
 
 def _entries(lists: DataFrame) -> DataFrame:
