@@ -64,11 +64,11 @@ def audit(run_topics: DataFrame, run_stats: DataFrame, vocabularies: DataFrame)
         "topics": F.sum(F.size("numbers")),
         "repeated_rows": F.sum("repeats"),
         "expected_k": F.max(expected_k),
-        "missing_topics": F.max(expected_k) - F.sum(present),
+        "missing_topics": F.max(expected_k) - F.sum("present"),
         **{fault: F.sum(fault) for fault in faults},
     }
     expected = run_stats.groupBy("run_id").agg(F.max("k").alias("expected_k"))
-    runs = blocks.join(expected, "run_id", "left").groupBy("run_id")
+    runs = blocks.join(expected, "run_id", "left").withColumn("present", present).groupBy("run_id")
     report = runs.agg(*(tally.cast("int").alias(name) for name, tally in tallies.items()))
     faultless = F.greatest("missing_topics", "repeated_rows", *faults) == 0
     return report.withColumn("ok", expected_k.eqNullSafe(F.col("topics")) & faultless)
