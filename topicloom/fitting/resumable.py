@@ -9,7 +9,7 @@ from typing import Self
 
 import numpy as np
 
-from topicloom.cluster import new_folder
+from topicloom.cluster import shared_folder
 from topicloom.fitting.training_set import TrainingSet
 from topicloom.model import TopicModel
 from topicloom.settings import CHECKPOINT_INTERVAL
@@ -33,8 +33,8 @@ class ResumableFit(ABC):
         self.model = replace(start, iterations=0)
         identity = (train.documents, train.checksum, start.optimizer, start.alpha.tolist(), start.beta, *settings)
         digest = hashlib.sha256(repr(identity).encode() + start.weights.tobytes()).hexdigest()[:20]
-        self.folder = f"{checkpoint_dir or new_folder(train.spark, 'checkpoints')}/fit-{digest}"
-        self._lasting = checkpoint_dir is not None
+        self._scratch = None if checkpoint_dir else files.OwnFolder(train.spark, shared_folder(train.spark), "fit")
+        self.folder = self._scratch.path if self._scratch else f"{checkpoint_dir}/fit-{digest}"
         self._saved_iterations = 0
         self._own_checkpoint: files.OwnFolder | None = None
 
@@ -43,12 +43,12 @@ class ResumableFit(ABC):
 
     def __exit__(self, *error: object) -> None:
         self._release()
-        if not self._lasting:
-            self.discard_checkpoint()
+        if self._scratch:
+            self._scratch.remove()
 
     def run_to(self, iterations: int) -> TopicModel:
         """Go on until this many iterations are done, skipping those that a checkpoint already covers."""
-        if self._lasting:
+        if not self._scratch:
             self._resume(iterations)
         while self.model.iterations < iterations:
             if self.model.iterations % CHECKPOINT_INTERVAL == 0:

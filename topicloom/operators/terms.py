@@ -26,7 +26,7 @@ class WordList:
 
     @cached_property
     def inline(self) -> list[str] | None:
-        """The words, or None if they are too many to inline."""
+        """The words, or None if they are too many to inline. A single task reads just enough of them to tell."""
         rows = self.table.coalesce(1).take(MAX_INLINE_WORDS + 1)
         return [row.word for row in rows] if len(rows) <= MAX_INLINE_WORDS else None
 

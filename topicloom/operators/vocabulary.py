@@ -42,7 +42,8 @@ def term_and_document_counts(documents: DataFrame) -> DataFrame:
 def rank_terms(counts: DataFrame, limit: int = VOCABULARY_LIMIT, first_index: int = 0) -> DataFrame:
     """The ``limit`` most frequent terms with their ``term_index``: by term_count descending, ties in byte order.
 
-    ``counts`` is read more than once, so it should be materialized.
+    Each task passes on only its own best terms, and the numbering sees no more than ``limit`` rows. ``counts`` is read
+    more than once, so it should be materialized.
     """
     if counts.count() > MAX_RANKED_TERMS:
         counts = counts.where(F.col("term_count") >= _least_count_kept(counts, limit))
