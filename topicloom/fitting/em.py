@@ -12,7 +12,7 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -27,10 +27,16 @@ from topicloom.model import TopicModel
 
 # An iteration's output has two kinds of rows: the slabs with their new shares, and each task's tally.
 _STEP_SCHEMA = pa.unify_schemas([SLAB_SCHEMA, TALLY_SCHEMA])
+# Slab rows are large and opaque: dictionaries and statistics are no use, and small row groups keep readers lean.
+_SLAB_FILES = {
+    "parquet.enable.dictionary": False,
+    "parquet.column.statistics.enabled": False,
+    "parquet.block.size": 16 << 20,
+}
 
 
 class EmFit(ResumableFit):
-    """Between checkpoints, the latest shares are cached.
+    """Between checkpoints, the latest shares are cached on the executors' disks, where they cannot crowd the heap.
 
     A lost partition is worked out again from the last checkpoint, which is why the models since then stay broadcast.
     """
@@ -54,17 +60,16 @@ class EmFit(ResumableFit):
     def _step(self) -> TopicModel:
         model, probabilities = self.model, self.model.probabilities
         shards = shard_count(self.train.tasks, probabilities)
-        output = _divide_tokens(self._slabs, self._broadcast(probabilities), model.alpha, shards).persist()
-        self._cached.append(output)
+        output = _divide_tokens(self._slabs, self._broadcast(probabilities), model.alpha, shards)
+        self._cached.append(output.persist(StorageLevel.DISK_ONLY))
         tally = add_up(output.where("shard IS NOT NULL"), probabilities.shape, shards)
         self._slabs = output.where("shard IS NULL")
         if len(self._cached) > 1:
             self._cached.pop(0).unpersist()
-        return replace(model, weights=probabilities * tally.factors.T + (model.beta - 1))
+        return replace(model, weights=probabilities * tally.factors + (model.beta - 1))
 
     def _save_documents(self, path: str) -> None:
-        options = {"parquet.enable.dictionary": "false", "parquet.column.statistics.enabled": "false"}
-        self._slabs.select(*SLAB_SCHEMA.names).write.options(**options).parquet(f"{path}/documents")
+        self._slabs.select(*SLAB_SCHEMA.names).write.options(**_SLAB_FILES).parquet(f"{path}/documents")
         self._load_documents(path)
 
     def _load_documents(self, path: str) -> None:

@@ -60,7 +60,7 @@ class OnlineFit(ResumableFit):
         if not tally.documents:
             return model
         rate = schedule.corpus_share * (schedule.offset + model.iterations + 1) ** -schedule.decay
-        target = model.beta + MINI_BATCHES / schedule.corpus_share * scores * tally.factors.T
+        target = model.beta + MINI_BATCHES / schedule.corpus_share * scores * tally.factors
         model = replace(model, weights=(1 - rate) * model.weights + rate * target)
         if not schedule.learn_alpha:
             return model

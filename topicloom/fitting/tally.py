@@ -21,10 +21,10 @@ TALLY_SCHEMA = pa.schema(
 
 
 class Tally:
-    """``factors`` (k, terms) turn the model's weights into token counts, as in ``mixtures.add_term_factors``."""
+    """``factors`` (terms, k) turn the model's weights into token counts, as in ``mixtures.add_term_factors``."""
 
     def __init__(self, terms: int, k: int) -> None:
-        self.factors = np.zeros((k, terms))
+        self.factors = np.zeros((terms, k))
         self._overall = np.zeros(1 + k)
 
     @property
@@ -41,19 +41,18 @@ class Tally:
     def add_rows(self, batches: Iterable[pa.RecordBatch]) -> "Tally":
         for batch in batches:
             for terms, factors, overall in zip(batch["shard_terms"], batch["factors"], batch["overall"]):
-                terms = np.frombuffer(terms.as_buffer(), np.int64)
-                for ours, theirs in zip(self.factors, np.split(np.frombuffer(factors.as_buffer()), len(self.factors))):
-                    np.add.at(ours, terms, theirs)
+                factors = np.frombuffer(factors.as_buffer()).reshape(-1, self.factors.shape[1])
+                self.factors[np.frombuffer(terms.as_buffer(), np.int64)] += factors
                 if overall.is_valid:
                     self._overall += np.frombuffer(overall.as_buffer())
         return self
 
     def rows(self, shards: int, schema: pa.Schema = TALLY_SCHEMA) -> pa.RecordBatch:
         """One row per shard, holding just the terms that occurred. The overall sums ride on shard 0."""
-        seen = np.flatnonzero(self.factors.any(axis=0))
-        first_terms = np.arange(1, shards) * self.factors.shape[1] // shards
+        seen = np.flatnonzero(self.factors.any(axis=1))
+        first_terms = np.arange(1, shards) * len(self.factors) // shards
         rows = [
-            {"shard": shard, "shard_terms": terms.tobytes(), "factors": self.factors.take(terms, axis=1).tobytes()}
+            {"shard": shard, "shard_terms": terms.tobytes(), "factors": self.factors[terms].tobytes()}
             for shard, terms in enumerate(np.split(seen, seen.searchsorted(first_terms)))
         ]
         rows[0]["overall"] = self._overall.tobytes()

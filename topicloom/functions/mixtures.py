@@ -44,10 +44,10 @@ def topic_totals(weights: np.ndarray, ratios: np.ndarray, mix: np.ndarray) -> np
 
 
 def add_term_factors(factors: np.ndarray, terms: np.ndarray, ratios: np.ndarray, mix: np.ndarray) -> None:
-    """Add the slab to ``factors`` (k, vocabulary); a term's tokens in a topic are its factor times its weight."""
+    """Add the slab to ``factors`` (vocabulary, k); a term's tokens in a topic are its factor times its weight."""
     cells = terms.ravel().astype(np.intp)
-    for topic, row in enumerate(factors):
-        np.add.at(row, cells, (ratios * mix[:, topic, None]).ravel())
+    for topic, column in enumerate(factors.T):
+        np.add.at(column, cells, (ratios * mix[:, topic, None]).ravel())
 
 
 def shares(totals: np.ndarray, axis: int = -1) -> np.ndarray:
