@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests import planted
-from topicloom.fitting import EmFit, fit_model, start_fit, tally, training_set
+from topicloom.fitting import EmFit, em, fit_model, start_fit, tally, training_set
 from topicloom.fitting.mllib import estimator, fit_with_mllib, from_mllib, ml_features
 from topicloom.model import TopicModel
 from topicloom.operators.evaluation import bound_by_split, heldout_perplexity, likelihood_by_split
@@ -66,9 +66,10 @@ def test_likelihoods_are_the_quantities_that_mllib_reports(train, settings):
     assert ours.first().log_likelihood == pytest.approx(expected, rel=1e-4)
 
 
-def test_partitioning_and_a_sharded_sum_change_nothing(documents, settings, fitted, monkeypatch):
+def test_partitioning_a_sharded_sum_and_a_cache_on_disk_change_nothing(documents, settings, fitted, monkeypatch):
     monkeypatch.setattr(training_set, "task_count", lambda cells, cores: 5)
     monkeypatch.setattr(tally, "MAX_COLLECTED_BYTES", 1)
+    monkeypatch.setattr(em, "MAX_HEAP_BYTES", 0)
     with planted.training_set(documents.repartition(3, "batch")) as train:
         assert_same_model(fit_model(train, settings), fitted)
 

@@ -18,13 +18,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from topicloom.cluster import broadcast_array, map_batches
 from topicloom.fitting.resumable import ResumableFit
-from topicloom.fitting.slabs import SLAB_SCHEMA, unpack_slabs
+from topicloom.fitting.slabs import SLAB_SCHEMA, slab_bytes, unpack_slabs
 from topicloom.fitting.tally import TALLY_SCHEMA, Tally, add_up, shard_count
 from topicloom.fitting.training_set import TrainingSet
 from topicloom.functions.aggregates import total
 from topicloom.functions.mixtures import add_term_factors, log_scores, shares, token_ratios, topic_totals
 from topicloom.model import TopicModel
 
+# A task's slabs are cached in memory up to this size. Larger ones go to local disk, where they cannot crowd the heap.
+MAX_HEAP_BYTES = 32 << 20
+
 # An iteration's output has two kinds of rows: the slabs with their new shares, and each task's tally.
 _STEP_SCHEMA = pa.unify_schemas([SLAB_SCHEMA, TALLY_SCHEMA])
 # Slab rows are large and opaque: dictionaries and statistics are no use, and small row groups keep readers lean.
@@ -36,7 +39,7 @@ _SLAB_FILES = {
 
 
 class EmFit(ResumableFit):
-    """Between checkpoints, the latest shares are cached on the executors' disks, where they cannot crowd the heap.
+    """Between checkpoints, the latest shares are cached on the executors.
 
     A lost partition is worked out again from the last checkpoint, which is why the models since then stay broadcast.
     """
@@ -46,6 +49,8 @@ class EmFit(ResumableFit):
             raise ValueError("EM needs a model whose alpha and beta are above 1")
         super().__init__(train, start, checkpoint_dir)
         self._slabs = train.slabs
+        task_bytes = slab_bytes(train.documents, train.cells, start.k) / train.tasks
+        self._storage = StorageLevel.MEMORY_AND_DISK_DESER if task_bytes <= MAX_HEAP_BYTES else StorageLevel.DISK_ONLY
         self._cached: list[DataFrame] = []
         self._broadcasts: list[Broadcast] = []
 
@@ -61,7 +66,7 @@ class EmFit(ResumableFit):
         model, probabilities = self.model, self.model.probabilities
         shards = shard_count(self.train.tasks, probabilities)
         output = _divide_tokens(self._slabs, self._broadcast(probabilities), model.alpha, shards)
-        self._cached.append(output.persist(StorageLevel.DISK_ONLY))
+        self._cached.append(output.persist(self._storage))
         tally = add_up(output.where("shard IS NOT NULL"), probabilities.shape, shards)
         self._slabs = output.where("shard IS NULL")
         if len(self._cached) > 1:

@@ -35,6 +35,11 @@ def pack_slabs(vectors: DataFrame) -> DataFrame:
     return vectors.mapInArrow(pack, from_arrow_schema(SLAB_SCHEMA))
 
 
+def slab_bytes(documents: int, cells: int, k: int) -> int:
+    """About the size of these documents as slabs: five bytes for a cell's term and count, and eight for a share."""
+    return 5 * cells + 8 * k * documents
+
+
 def unpack_slabs(batch: pa.RecordBatch, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Each row's ``(terms, counts, mixes)``."""
     for documents, terms, counts, mixes in zip(*batch.select(SLAB_SCHEMA.names).columns):

@@ -38,11 +38,11 @@ class TrainingSet:
         self.spark = vectors.sparkSession
         self.vocabulary = vocabulary
         self.vectors = vectors.where(length > 0).select(*columns)
-        self.documents, self.empty_documents, cells, self.checksum = vectors.agg(
+        self.documents, self.empty_documents, self.cells, self.checksum = vectors.agg(
             F.count_if(length > 0), F.count_if(length == 0), total(length), total(F.hash(*columns) % (1 << 20))
         ).collect()[0]
         cores = self.spark.sparkContext.defaultParallelism
-        self.tasks = task_count(cells, cores)
+        self.tasks = task_count(self.cells, cores)
         self.batch_tasks = max(min(self.tasks, cores), self.tasks // MINI_BATCHES)
         self._folder = OwnFolder(self.spark, shared_folder(self.spark), "training")
 
