@@ -16,6 +16,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same to every executor and to other libraries than Spark."""
+    return _locate(spark, path)[1].toUri().toString()
+
+
 def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """The sorted names of a folder's entries that start with ``prefix``; none if there is no such folder."""
     system, location = _locate(spark, folder)
