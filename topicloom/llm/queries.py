@@ -6,13 +6,43 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.cluster import spread
-from topicloom.llm import bpe, chat, main_text, quality
+from topicloom.cluster import new_folder, spread
+from topicloom.llm import (
+    bpe,
+    capture_index,
+    chat,
+    decontamination,
+    main_text,
+    near_duplicates,
+    pii,
+    quality,
+    suffix_tree,
+    toxicity,
+    warc,
+)
+from topicloom.llm.pii_patterns import KINDS
 from topicloom.llm.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the counts and a digest of its base spans, and all its spans as ``kind:start:end``."""
+    tagger = pii.train_tagger(pii.label_by_patterns(read_table(spark, data_dir, "documents")))
+    found = pii.find_personal_data(_texts(spark, data_dir), tagger)
+    base = F.filter("spans", lambda span: span["is_base"])
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(count, KINDS), _sha256(listed(base)).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: its number of tokens, and digests of its ids and of the bytes that they decode to."""
     coded = bpe.encode_and_decode(_texts(spark, data_dir), multilingual_vocabulary(spark, tokenizer_dir))
@@ -24,6 +54,38 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its log10 probability under a suffix tree, and under its root alone. Fold 1 is held out."""
+    docs, held_out = _texts(spark, data_dir), _in_fold(1)
+    tree = suffix_tree.train_suffix_tree(docs.where(~held_out))
+    train_tokens = F.lit(tree.n_tokens).cast("long").alias("train_tokens")
+    return suffix_tree.score_texts(docs, tree).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its toxicity score, the prediction and the terms found. The labels of fold 0 are held out."""
+    docs, held_out = _texts(spark, data_dir), _in_fold(0)
+    model = toxicity.train_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted", "terms")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether it holds items of the benchmark, which ones, and how much of their questions and answers."""
+    items = decontamination.split_items(read_table(spark, data_dir, "benchmark"))
+    return decontamination.flag_contaminated(_texts(spark, data_dir), items)
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive all pages, read the archives back and index them. Per page: its record, and its place in the index."""
+    folder = output_dir or new_folder(spark, "archives")
+    manifest = warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    return capture_index.write_index(warc.read_captures(manifest), folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "shard", "line"
+    )
+
+
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page: page_id, url, the text of its article and that text's length."""
     texts = main_text.extract_main_text(spread(read_table(spark, data_dir, "pages")))
@@ -61,6 +123,11 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its number of shingles, its group at a similarity of 0.85, and whether it is the one kept."""
+    return near_duplicates.near_duplicate_groups(_texts(spark, data_dir), percent=85)
+
+
 def multilingual_vocabulary(spark: SparkSession, tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     """The production vocabulary. ``tokenizer_dir`` is a URI or a local folder, by default that in TOKENIZER_DIR."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
@@ -71,5 +138,10 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+def _in_fold(fold: int) -> Column:
+    """Whether a document is in this one of five folds. One without an id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(fold)
+
+
 def _sha256(value: Column) -> Column:
     return F.sha2(value, 256)
