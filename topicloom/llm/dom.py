@@ -1,5 +1,6 @@
 """A forgiving reader of HTML that keeps what text extraction needs: the tree of block elements and their texts."""
 
+import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -26,6 +27,8 @@ _ENDS = {
     "tbody": {"td", "th", "tr", "thead", "tbody"},
     "p": HEADINGS,
 }
+# Eight digits already lie beyond Unicode, and Python refuses to convert thousands of them.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False, slots=True)
@@ -50,7 +53,7 @@ class Node:
 def parse(html: str) -> list[Node]:
     """The nodes of a page. Unclosed elements end with their parent, and stray end tags are ignored."""
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("﻿"))
+    builder.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}")))
     builder.close()
     return builder.nodes
 
@@ -61,6 +64,7 @@ class _TreeBuilder(HTMLParser):
         self.nodes = [Node("body", -1)]
         self._open = [0]
         self._open_tags: Counter[str] = Counter()
+        self._open_unread = 0
         self._line = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -70,12 +74,11 @@ class _TreeBuilder(HTMLParser):
             self._line += 1
         elif tag not in _VOID and tag not in _IMPLIED:
             node = Node(tag, 0, dict(attrs))
-            if node.is_block:
+            if node.is_block and not self._open_unread:
                 self._end_implied(tag)
-                self._line += self.nodes[self._open[-1]].is_read
+                self._line += 1
             node.parent = self._open[-1]
-            if not self.nodes[node.parent].is_read:
-                return
+            self._open_unread += not node.is_read
             self._open.append(len(self.nodes))
             self._open_tags[tag] += 1
             self.nodes.append(node)
@@ -93,13 +96,13 @@ class _TreeBuilder(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def _end_implied(self, tag: str) -> None:
-        if self.nodes[self._open[-1]].is_read:
-            self.handle_endtag("p")
-            while self.nodes[self._open[-1]].tag in _ENDS.get(tag, ()):
-                self._pop()
+        self.handle_endtag("p")
+        while self.nodes[self._open[-1]].tag in _ENDS.get(tag, ()):
+            self._pop()
 
     def _pop(self) -> str:
         node = self.nodes[self._open.pop()]
         self._open_tags[node.tag] -= 1
-        self._line += node.is_block
+        self._open_unread -= not node.is_read
+        self._line += node.is_block and not self._open_unread
         return node.tag
