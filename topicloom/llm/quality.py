@@ -25,6 +25,8 @@ MAX_REPEAT_PERCENT = 30
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SKETCH_SIZE = 2048  # Exact up to this many documents, and within about 0.15% in rank beyond.
 TAIL = 0.25
+# A short text's ratios vary by chance, so each is judged as if the text had this many more, typical words.
+TYPICAL_WORDS = 10
 _SALTS = 64
 
 
@@ -42,6 +44,7 @@ SIGNALS = {
     "symbols": Signal("n_symbols", "n_words", slack=0.1),
     "capitals": Signal("n_capitals", "word_chars", slack=0.15),
     "punctuation": Signal("n_punctuation", "word_chars", slack=0.08),
+    "stutter": Signal("n_doubled_words", "n_words", slack=0.2),
     "duplicate_lines": Signal("n_dup_lines", "n_lines", slack=0.35),
 }
 
@@ -92,6 +95,7 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_punctuation": F.regexp_count(text, F.lit(r"\p{P}")),
+        "n_doubled_words": F.size(F.filter(words, lambda word, place: word == F.get(words, place + 1))),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _words_covered(F.col("repeat_starts")),
@@ -122,7 +126,8 @@ def adaptive_thresholds(sketches: DataFrame, reach: float, min_group_docs: int)
     def add_level(groups: DataFrame, level: str) -> DataFrame:
         merged = sketches.groupBy(levels[level].alias("scope")).agg(F.sum("n_docs").alias("n_docs"), *merges)
         usable = merged.where(F.col("n_docs") >= (1 if level == "corpus" else min_group_docs))
-        return groups.withColumn("scope", levels[level]).join(usable.select("scope", limits.alias(level)), "scope", "left")
+        own = usable.select("scope", limits.alias(level))
+        return groups.withColumn("scope", levels[level]).join(own, "scope", "left")
 
     groups = reduce(add_level, levels, sketches.select("group").distinct())
     return groups.select("group", F.coalesce(*levels).alias("limits"))
@@ -140,11 +145,13 @@ def _limits(name: str, reach: float) -> Column:
     signal = SIGNALS[name]
     lower, median, upper = (F.kll_sketch_get_quantile_double(name, F.lit(rank)) for rank in (TAIL, 0.5, 1 - TAIL))
     low = median - reach * (median - lower) - signal.slack if signal.two_sided else F.lit(0.0)
-    return F.struct(low.alias("low"), (median + reach * (upper - median) + signal.slack).alias("high"))
+    high = median + reach * (upper - median) + signal.slack
+    return F.struct(low.alias("low"), median.alias("median"), high.alias("high"))
 
 
 def _is_outlier(name: str) -> Column:
-    return ~_value(name).between(F.col(f"limits.{name}.low"), F.col(f"limits.{name}.high"))
+    limits, own_share = F.col("limits")[name], F.col("n_words") / (F.col("n_words") + TYPICAL_WORDS)
+    return ~(own_share * _value(name) + (1 - own_share) * limits["median"]).between(limits["low"], limits["high"])
 
 
 def _bind(frame: DataFrame, name: str, value: Column) -> DataFrame:
@@ -157,7 +164,8 @@ def _with_window_hashes(frame: DataFrame) -> DataFrame:
     hashes, width = F.col("words"), 1
     while width < REPEAT_WINDOW:
         step = min(width, REPEAT_WINDOW - width)
-        doubled = F.zip_with(hashes, F.slice(hashes, step + 1, F.size(hashes)), lambda own, next_: F.xxhash64(own, next_))
+        shifted = F.slice(hashes, step + 1, F.size(hashes))
+        doubled = F.zip_with(hashes, shifted, lambda first, second: F.xxhash64(first, second))
         frame, hashes, width = _bind(frame, "windows", doubled), F.col("windows"), width + step
     return _bind(frame, "windows", F.slice(hashes, 1, F.greatest(F.size(hashes) - REPEAT_WINDOW + 1, F.lit(0))))
 
