@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from topicloom.llm import lstm_crf
 from topicloom.llm.lstm_crf import Weights
-from topicloom.llm.pii_examples import made_up_value
+from topicloom.llm.pii_examples import SURROUNDINGS, made_up_value
 from topicloom.llm.pii_patterns import KINDS, Span, base_spans, is_plausible
 from topicloom.llm.slabs import derive, map_slabs, offsets_of
 
@@ -35,6 +35,7 @@ _SYMBOLS = np.array(
     [ord(re.sub(r"[\s\0]", " ", re.sub("[g-np-su-z]", chr(_OTHER_LETTER), chr(code).lower()))) for code in range(128)],
     np.uint8,
 )
+_REST_OF_WORD = re.compile(r"[\w.:@%+()\[\]-]*")
 _SPANS = "spans array<struct<kind:string,start:int,end:int>>"
 
 
@@ -70,7 +71,7 @@ def find_personal_data(docs: DataFrame, tagger: Weights) -> DataFrame:
 
     Spans are ordered by ``KINDS``, then start. Base spans all stay, even if two kinds overlap; one of the tagger is
     added if it overlaps none of them. A null or empty text has no spans, and long ones are read whole. Every row gives
-    one row, repeated or not, and an empty table an empty result. Other columns pass through, except one named ``spans``.
+    one row, repeated or not, and an empty table an empty result. Other columns pass through, except ``spans``.
     """
     weights = tuple(tagger)
     schema = "spans array<struct<kind:string,start:int,end:int,is_base:boolean>>"
@@ -140,14 +141,27 @@ def _blended_scores(windows: np.ndarray, firsts: np.ndarray, length: int, weight
 
 def _all_spans(texts: list[str], weights: Weights) -> list[list[tuple[str, int, int, bool]]]:
     spans = [[(*span, True) for span in base_spans(text)] for text in texts]
-    covered = {row: _labels(texts[row], own) for row, own in enumerate(spans) if own}
-    for row, (kind, start, end) in tag(texts, weights):
-        if not any(covered.get(row, b"")[start:end]) and is_plausible(kind, texts[row][start:end]):
-            if not _cuts_a_word(texts[row], start) and not _cuts_a_word(texts[row], end):
-                spans[row].append((kind, start, end, False))
+    covered: dict[int, np.ndarray] = {}
+    for row, tagged in tag(texts, weights):
+        if row not in covered:
+            covered[row] = _labels(texts[row], spans[row])
+        span = _checked(texts[row], tagged)
+        if span and not covered[row][span.start : span.end].any():
+            covered[row][span.start : span.end] = 1
+            spans[row].append((*span, False))
     return [sorted(own, key=lambda span: (KINDS.index(span[0]), span[1])) for own in spans]
 
 
+def _checked(text: str, span: Span) -> Span | None:
+    """The span if it passes the exact check, by preference widened to whole words and as the kind that was tagged."""
+    start = span.start - len(_REST_OF_WORD.match(text[max(span.start - OVERLAP, 0) : span.start][::-1])[0])
+    value = (text[start : span.end] + _REST_OF_WORD.match(text, span.end, span.end + OVERLAP)[0]).rstrip(".:)] ")
+    widened = start + (value.startswith("(") and ")" not in value), start + len(value)
+    readings = (Span(kind, *edges) for edges in (widened, span[1:]) for kind in (span.kind, *KINDS))
+    whole = (own for own in readings if not _cuts_a_word(text, own.start) and not _cuts_a_word(text, own.end))
+    return next((own for own in whole if is_plausible(own.kind, text[own.start : own.end])), None)
+
+
 def _cuts_a_word(text: str, place: int) -> bool:
     around = text[place - 1 : place + 1] if place else ""
     return len(around) == 2 and around.isascii() and around.isalnum()
@@ -162,18 +176,18 @@ def _masked(text: str, spans: list[tuple]) -> str:
     return "".join([*pieces, text[done:]])
 
 
-def _labels(text: str, spans: list[tuple]) -> bytes:
+def _labels(text: str, spans: list[tuple]) -> np.ndarray:
     labels = np.zeros(len(text), np.uint8)
     for kind, start, end, *_ in spans:
         labels[start:end] = KINDS.index(kind) + 1
-    return labels.tobytes()
+    return labels
 
 
 def _excerpts(slab: pa.RecordBatch) -> list[list]:
     texts, labels = [], []
     for row in slab.to_pylist():
         text, spans = row["text"] or "", [(span["kind"], span["start"], span["end"]) for span in row["spans"] or []]
-        own = _labels(text, spans)
+        own = _labels(text, spans).tobytes()
         for middle in [len(text) // 2, *((start + end) // 2 for _, start, end in spans)]:
             start = max(middle - EXAMPLE_CHARS // 2, 0)
             texts.append(text[start : start + EXAMPLE_CHARS])
@@ -184,7 +198,8 @@ def _excerpts(slab: pa.RecordBatch) -> list[list]:
 def _batches(examples: list[tuple[str, bytes]], rng: Random) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     words = [word for text, _ in examples for word in text.split() if word.isalpha() and len(word) < 10]
     while True:
-        texts, labels = zip(*(_varied(*rng.choice(examples), rng, words) for _ in range(_EXAMPLES_AT_ONCE)), strict=True)
+        drawn = [_varied(*rng.choice(examples), rng, words) for _ in range(_EXAMPLES_AT_ONCE)]
+        texts, labels = zip(*drawn, strict=True)
         symbols = _SYMBOLS.take(np.frombuffer("".join(texts).encode("utf-32-le"), np.int32), mode="clip")
         yield symbols.reshape(len(texts), -1).T, np.frombuffer(b"".join(labels), np.uint8).reshape(len(texts), -1).T
 
@@ -193,7 +208,7 @@ def _varied(text: str, labels: bytes, rng: Random, words: list[str]) -> tuple[st
     """An example of exactly ``EXAMPLE_CHARS``. Most of those without a span get a made-up value between two words."""
     if not any(labels) and rng.random() < 0.9:
         kind, value = made_up_value(rng, words)
-        before, after = rng.choice([(" ", " ")] * 4 + [(" ", ". "), (": ", ", "), (" (", ") "), (" <", "> "), (' "', '" ')])
+        before, after = rng.choice(SURROUNDINGS)
         cut = rng.randint(0, max(EXAMPLE_CHARS - len(value) - 4, 0))
         lead = text[:cut] + before if cut else ""
         labels = bytes(len(lead)) + bytes([KINDS.index(kind) + 1 if kind else 0]) * len(value)

@@ -29,6 +29,8 @@ NOTATIONS = {
         "W=HHHHH", "W-#####", "@W", "W.T", "https://www.W.T/W/###", "W::W", "W (W) W", "[W]", "+##", "W_W.W",
     ),
 }
+# What stands before and after a value.
+SURROUNDINGS = [(" ", " ")] * 4 + [(" ", ". "), (": ", ", "), (" (", ") "), (" <", "> "), (' "', '" ')]
 _DOMAINS = ("com", "org", "net", "edu", "io", "de", "fr", "es", "co.uk", "info")
 
 
