@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from topicloom.cluster import broadcast_if_small
 from topicloom.llm.fuzzy_lexicon import MAX_EDITS, MAX_TERM_LETTERS, match_words
-from topicloom.llm.slabs import derive, map_slabs, offsets_of, ranges, sorted_set
+from topicloom.llm.slabs import derive, map_slabs, ranges, sorted_set
 from topicloom.llm.tables import store
 from topicloom.llm.words import Words, places_in, spaced_words
 
@@ -68,7 +68,8 @@ def train_toxicity(
     that is labelled both ways is toxic. Without labels the lexicon is empty, and no text is toxic.
     """
     usable = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
-    chosen = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    by_id = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = by_id.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     examples = docs.select("doc_id", "text").join(broadcast_if_small(store(chosen, "labels")), "doc_id").drop("doc_id")
 
     frequencies = store(_document_frequencies(examples), "word_frequencies")
@@ -145,7 +146,8 @@ def _document_frequencies(examples: DataFrame) -> DataFrame:
         reading = _read(slab["text"])
         rows, words = _rows_and_words(reading)
         toxic = slab["toxic"].to_numpy(zero_copy_only=False)[rows]
-        return [reading.vocabulary, *(np.bincount(words[own], minlength=len(reading.vocabulary)) for own in (toxic, ~toxic))]
+        counts = (np.bincount(words[own], minlength=len(reading.vocabulary)) for own in (toxic, ~toxic))
+        return [reading.vocabulary, *counts]
 
     partial = map_slabs(examples, "text", count, "word string, toxic bigint, clean bigint", _SLAB_BYTES)
     matchable = partial.where(F.length("word") <= MAX_TERM_LETTERS)
@@ -182,25 +184,26 @@ def _learn_terms(examples: DataFrame, frequencies: DataFrame, max_terms: int) ->
     pairs = map_slabs(examples.where("toxic"), "text", companions, "word string, companion bigint", _SLAB_BYTES)
     explained = pairs.groupBy("word", "companion").count().groupBy("word").agg(F.max("count").alias("explained"))
     judged = telling.limit(len(candidates)).join(explained, "word", "left").fillna(0, "explained")
-    kept = judged.where(_is_telling(F.col("toxic") - F.col("explained"), min_docs // 3))
+    kept = judged.where(_is_telling(F.col("toxic") - F.col("explained"), (min_docs + 1) // 2))
     return [row.word for row in kept.orderBy(*strongest_first).limit(max_terms).collect()]
 
 
 def _min_docs_beyond_chance(frequencies: DataFrame) -> int:
     """The fewest texts at which words that are in toxic ones only are mostly more than luck.
 
-    Among a million rare words, thousands are in three toxic texts and no clean one. Words that are in just one text give
+    Among a million rare words, thousands are in three toxic texts and no clean one. The words of just one text give
     the chance of a text being toxic, and so the number of such flukes to expect at each count.
     """
     n_docs = F.least(F.col("toxic") + F.col("clean"), F.lit(64)).alias("n_docs")
-    rows = frequencies.groupBy(n_docs).agg(F.count("*").alias("words"), F.count_if(F.col("clean") == 0).alias("pure")).collect()
+    figures = F.count("*").alias("words"), F.count_if(F.col("clean") == 0).alias("pure")
+    rows = frequencies.groupBy(n_docs).agg(*figures).collect()
     chance = next((row.pure / row.words for row in rows if row.n_docs == 1), 0.0)
-    flukes = (row.n_docs + 1 for row in rows if row.words * chance**row.n_docs > 0.5 + row.pure / 5)
+    flukes = (row.n_docs + 1 for row in rows if row.words * chance**row.n_docs > (row.pure + 1) / 10)
     return max([MIN_TOXIC_DOCS, *flukes])
 
 
 def _limit_edits(model: ToxicityModel, frequencies: DataFrame, max_innocent: int) -> ToxicityModel:
-    """Exempt near misses that several clean texts use, and allow fewer edits where one-off near misses are clean too."""
+    """Exempt near misses that several clean texts use, and allow fewer edits where rare near misses are clean too."""
 
     def nearest(words: pa.Array) -> list:
         return [words, *match_words(words, model.terms, model.budgets)]
@@ -209,7 +212,8 @@ def _limit_edits(model: ToxicityModel, frequencies: DataFrame, max_innocent: int
     near = store(matched.where(F.col("edits").between(1, MAX_EDITS)), "near_misses")
     is_innocent = (F.col("clean") > 1) & (F.col("clean") > F.col("toxic"))
     innocent = near.where(is_innocent).orderBy(F.desc("clean"), "word").limit(max_innocent).collect()
-    balance = near.where(~is_innocent).groupBy("term", "edits").agg(F.sum(F.col("clean") - F.col("toxic")).alias("clean"))
+    surplus = F.sum(F.col("clean") - F.col("toxic")).alias("clean")
+    balance = near.where(~is_innocent).groupBy("term", "edits").agg(surplus)
     budgets = list(model.budgets)
     for term, edits, _ in balance.where(F.col("clean") > 0).collect():
         budgets[term] = min(budgets[term], edits - 1)
@@ -217,7 +221,8 @@ def _limit_edits(model: ToxicityModel, frequencies: DataFrame, max_innocent: int
 
 
 def _with_evidence(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast((model.terms, model.budgets, pa.array(model.innocent, pa.string())))
+    lexicon = model.terms, model.budgets, pa.array(model.innocent, pa.string())
+    shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
     def weigh(texts: pa.Array) -> list:
         terms, budgets, innocent = shared.value
@@ -227,10 +232,12 @@ def _with_evidence(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         hits = np.flatnonzero(counts[reading.words])
         places, offsets = reading.token_of_word[hits], reading.tokens.offsets
         evidence, found = np.zeros((len(texts), 3)), [set() for _ in range(len(texts))]
-        for word, place, row in zip(reading.words[hits], places, offsets.searchsorted(places, "right") - 1, strict=True):
+        rows = offsets.searchsorted(places, "right") - 1
+        for word, place, row in zip(reading.words[hits], places, rows, strict=True):
             start, end = max(place - WINDOW_WORDS, offsets[row]), min(place + WINDOW_WORDS + 1, offsets[row + 1])
             window, own = reading.tokens.values[start:end].to_pylist(), place - start
-            evidence[row, context_kind(window[:own], window[own], window[own + 1 :])] += EDIT_WEIGHTS[matches.edits[word]]
+            kind = context_kind(window[:own], window[own], window[own + 1 :])
+            evidence[row, kind] += EDIT_WEIGHTS[matches.edits[word]]
             found[row].add(terms[matches.terms[word]])
         return [evidence.tolist(), [sorted(own) for own in found]]
 
