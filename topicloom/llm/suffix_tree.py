@@ -83,10 +83,10 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, n_tokens, n_known, base_score and score.
 
     ``score`` is the log10 probability of the text's words and its end; ``base_score`` is that by the root alone. Words
-    not seen in training are all one unknown token. A null text is empty, and long ones are scored whole. Every row gives
-    one row, also with a null or repeated id. Other columns are ignored, and an empty table gives an empty result.
+    not seen in training are all one unknown token. A null text is empty, and long ones are scored whole. Every row
+    gives one row, also with a null or repeated id. Other columns are ignored, and an empty table gives an empty result.
     """
-    texts = docs.select("doc_id", F.hash("text").alias("variant"), "text")
+    texts, total = docs.select("doc_id", F.hash("text").alias("variant"), "text"), tree.total
     shared = docs.sparkSession.sparkContext.broadcast((tree.frequent, [tuple(level) for level in tree.levels]))
 
     def by_tree(slab: pa.Array) -> list[np.ndarray]:
@@ -94,9 +94,10 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
         tokens, offsets = _tokens(slab, frequent)
         gains = np.zeros(len(tokens))
         for level, (contexts, sequences) in zip(map(Level._make, levels), _walk(tokens, offsets, levels), strict=False):
-            gains += np.where(sequences >= 0, np.append(level.gains, 0)[sequences], np.append(level.escapes, 0)[contexts])
-        weights = np.append(np.log10(frequent["count"].to_numpy() + PSEUDO_COUNT), 0)[tokens]
-        sums = (np.add.reduceat(values, offsets[:-1]) for values in ((tokens >= 0).astype(int), weights, gains))
+            escapes = np.append(level.escapes, 0)[contexts]
+            gains += np.where(sequences >= 0, np.append(level.gains, 0)[sequences], escapes)
+        by_root = np.append(np.log10((frequent["count"].to_numpy() + PSEUDO_COUNT) / total), 0)[tokens]
+        sums = (np.add.reduceat(values, offsets[:-1]) for values in ((tokens >= 0).astype(int), by_root, gains))
         return [np.ones(len(slab), int), np.diff(offsets), *sums]
 
     def rare_words(slab: pa.Array) -> list[pa.Array]:
@@ -104,7 +105,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
         is_rare = places_in(shared.value[0]["token"], words.values) < 0
         return [pa.ListArray.from_arrays(offsets_of(is_rare)[words.offsets], words.values.filter(is_rare))]
 
-    figures = "copies bigint, n_tokens bigint, n_known bigint, weight double, gain double"
+    figures = "copies bigint, n_tokens bigint, n_known bigint, base_score double, gain double"
     rare = derive(texts, "text", rare_words, "tokens array<string>", _SLAB_BYTES)
     if tree.frequent["token"][:1].to_pylist() != [END]:
         rare = rare.withColumn("tokens", F.array_append("tokens", END))
@@ -113,19 +114,18 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
         "doc_id",
         "variant",
         F.col("count").isNotNull().cast("long").alias("n_known"),
-        F.log10(F.coalesce("count", F.lit(0)) + PSEUDO_COUNT).alias("weight"),
+        F.log10((F.coalesce("count", F.lit(0)) + PSEUDO_COUNT) / total).alias("base_score"),
     )
     parts = derive(texts, "text", by_tree, figures, _SLAB_BYTES).unionByName(by_table, allowMissingColumns=True)
 
     def per_copy(name: str) -> Column:
         return F.sum(name) / F.sum("copies")
 
-    base_score = per_copy("weight") - per_copy("n_tokens") * math.log10(tree.total)
     scores = parts.groupBy("doc_id", "variant").agg(
         F.sum("copies").alias("copies"),
         *(per_copy(name).cast("long").alias(name) for name in ("n_tokens", "n_known")),
-        base_score.alias("base_score"),
-        (base_score + per_copy("gain")).alias("score"),
+        per_copy("base_score").alias("base_score"),
+        (per_copy("base_score") + per_copy("gain")).alias("score"),
     )
     return scores.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("variant", "copies")
 
