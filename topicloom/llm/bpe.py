@@ -28,7 +28,7 @@ _NONE = -1
 
 
 class Vocabulary(NamedTuple):
-    """A token's id is its rank. ``pair_keys`` lists every two tokens that join to a third, ``pair_ranks`` that third."""
+    """A token's id is its rank. ``pair_keys`` lists each two tokens that join to a third, ``pair_ranks`` the third."""
 
     tokens: pa.Array
     byte_ids: np.ndarray
@@ -111,7 +111,8 @@ def decode_ids(ids: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
     flat = ids.flatten()
     known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(vocabulary.tokens)))
     offsets = offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())
-    tokens = pa.ListArray.from_arrays(offsets, vocabulary.tokens.take(pc.if_else(known, flat, None)), mask=ids.is_null())
+    spelled = vocabulary.tokens.take(pc.if_else(known, flat, None))
+    tokens = pa.ListArray.from_arrays(offsets, spelled, mask=ids.is_null())
     return pc.binary_join(tokens, b"")
 
 

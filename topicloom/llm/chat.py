@@ -133,10 +133,11 @@ def _blocks(numbered: DataFrame, history_turns: int) -> DataFrame:
     is_system = (F.col("place") == 0) & (F.col("role") == "system")
     text = escape(F.col("text"))
     tokens = F.coalesce("tokens", F.regexp_count(text, F.lit(_TOKEN))) + TEMPLATE_TOKENS
+    role = escape(F.col("role"))
     dealt = numbered.select(
         "conversation",
         F.explode(F.sequence(own, F.when(is_system, last).otherwise(as_history))).alias("block"),
-        F.struct("place", escape(F.col("role")).alias("role"), text.alias("text"), tokens.alias("tokens")).alias("turn"),
+        F.struct("place", role.alias("role"), text.alias("text"), tokens.alias("tokens")).alias("turn"),
         is_system.alias("is_system"),
     )
     blocks = dealt.groupBy("conversation", "block").agg(
@@ -187,7 +188,8 @@ def _loss_spans(turns: Column, first_turn: Column) -> Column:
         end = start + F.length(turn["text"])
         is_target = (turn["role"] == "assistant") & (turn["place"] >= first_turn)
         more = F.array_append(state["spans"], F.struct(start.alias("start"), end.alias("end")))
-        return F.struct((end + len(END)).alias("length"), F.when(is_target, more).otherwise(state["spans"]).alias("spans"))
+        spans = F.when(is_target, more).otherwise(state["spans"])
+        return F.struct((end + len(END)).alias("length"), spans.alias("spans"))
 
     none = F.array().cast("array<struct<start:int,end:int>>")
     return F.aggregate(turns, F.struct(F.lit(0).alias("length"), none.alias("spans")), advance)["spans"]

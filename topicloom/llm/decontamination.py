@@ -60,24 +60,28 @@ def split_items(benchmark: DataFrame) -> DataFrame:
     """item_id, question and answer of items that are one ``text``: of several sentences, the last is the answer."""
     text = or_empty("text")
     question = F.coalesce(F.nullif(F.regexp_extract(text, r"(?s)^(.*(?:[.?!]\s|\n))\s*+\S", 1), F.lit("")), text)
-    return benchmark.select("item_id", question.alias("question"), F.substr(text, F.length(question) + 1).alias("answer"))
+    answer = F.substr(text, F.length(question) + 1)
+    return benchmark.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), index_bytes: int = INDEX_BYTES) -> DataFrame:
-    """A row for each row of ``docs`` (doc_id, text) and each of the ``items`` (item_id, question, answer) that it holds.
+def find_leaks(
+    docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), index_bytes: int = INDEX_BYTES
+) -> DataFrame:
+    """A row for each row of ``docs`` (doc_id, text) and each of the ``items`` (item_id, question, answer) in it.
 
     Returns ``key`` (the doc_id and a hash of the text), item_id, bm25_share, question_overlap and answer_overlap; the
     overlap of an empty part is null. Null texts, questions and answers are empty, and null ids are reported as null.
     Repeated items count once. Long texts and items are read whole, and a value on a threshold counts as reaching it.
     Other columns are ignored. If either table is empty, so is the result.
     """
-    items = items.select(F.col("item_id").cast("long"), *(or_empty(part).alias(part) for part in ("question", "answer")))
-    items = items.distinct()
+    parts = (or_empty(part).alias(part) for part in ("question", "answer"))
+    items = items.select(F.col("item_id").cast("long"), *parts).distinct()
     size = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()[0] or 1
     n_indexes = math.ceil(size / index_bytes)
     number = F.pmod(F.xxhash64(*items.columns), F.lit(n_indexes))
     texts = docs.select(row_key("text").alias("key"), "text")
-    return reduce(DataFrame.union, (_search(texts, items.where(number == own).toArrow(), rule) for own in range(n_indexes)))
+    found = (_search(texts, items.where(number == own).toArrow(), rule) for own in range(n_indexes))
+    return reduce(DataFrame.union, found)
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -144,7 +148,8 @@ def _leaks(texts: pa.Array, items: _Items, index: Index, rule: LeakRule) -> Iter
         row, number = int(row_of_passage[query]), int(items.item_of_segment[segment])
         item = items.terms[items.offsets[number] : items.offsets[number + 1]]
         start, reach = (query - first_passage[row]) * PASSAGE_STRIDE, 2 * len(item) + SEGMENT_WORDS
-        around = terms[words.offsets[row] : words.offsets[row + 1]][max(start - reach, 0) : start + PASSAGE_STRIDE + reach]
+        text = terms[words.offsets[row] : words.offsets[row + 1]]
+        around = text[max(start - reach, 0) : start + PASSAGE_STRIDE + reach]
         found = _found_in(item.tolist(), around.tolist(), rule.run_words)
         parts = np.split(found, [items.question_words[number]])
         if _is_leak(found, parts, rule) and (found.sum(), share) > best.get((row, number), (0, 0))[:2]:

@@ -57,7 +57,9 @@ def initial_weights(n_symbols: int, n_labels: int, features: int, hidden: int, r
     return Weights(*(part.astype(np.float32) for part in (*parts, np.zeros((n_labels, n_labels)))))
 
 
-def train(weights: Weights, batches: Iterable[tuple[np.ndarray, np.ndarray]], steps: int, rate: float = 0.04) -> Weights:
+def train(
+    weights: Weights, batches: Iterable[tuple[np.ndarray, np.ndarray]], steps: int, rate: float = 0.04
+) -> Weights:
     """Adam with clipped gradients and a falling rate, on ``steps`` batches of symbols and their labels."""
     mean, variance = ([np.zeros_like(part) for part in weights] for _ in range(2))
     weights = Weights(*(part.copy() for part in weights))
@@ -151,7 +153,9 @@ def _delayed(sequence: np.ndarray) -> np.ndarray:
     return np.concatenate([np.zeros_like(sequence[:1]), sequence[:-1]])
 
 
-def _crf_gradient(scores: np.ndarray, transitions: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def _crf_gradient(
+    scores: np.ndarray, transitions: np.ndarray, labels: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
     """By forward-backward: the loss, and expected minus true counts of the labels and of the transitions."""
     shifted = (scores - scores.max(axis=1, keepdims=True)).astype(np.float64)
     emit, move = np.exp(shifted), np.exp(transitions.astype(np.float64))

@@ -40,7 +40,7 @@ class Banding(NamedTuple):
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """Each text's distinct shingles as sorted 64-bit hashes. Fewer than ``width`` words are one shingle, none is none."""
+    """Each text's distinct shingles as sorted 64-bit hashes. One word or more, but too few, make a single shingle."""
     words = spaced_words(texts)
     coded = words.values.cast(pa.binary()).dictionary_encode()
     distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)

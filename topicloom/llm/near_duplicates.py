@@ -82,7 +82,8 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) ->
     if repeated.isEmpty():
         return once
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(broadcast_if_small(repeated), "doc_id", "left_semi")
-    return once.union(rows.groupBy("doc_id").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")).select("row.*"))
+    chosen = rows.groupBy("doc_id").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    return once.union(chosen.select("row.*"))
 
 
 def _sketch(texts: DataFrame, width: int, banding: Banding) -> DataFrame:
@@ -132,7 +133,8 @@ def _own_tile(n_tiles: Column) -> Column:
 def _first_tiles(members: DataFrame, pools: DataFrame) -> DataFrame:
     """Each member goes to one tile of its pool, and the pool's first member to all of them."""
     n_tiles = F.col("n_tiles")
-    tiles = F.when(F.col("doc_id") == F.col("pool"), F.sequence(F.lit(0), n_tiles - 1)).otherwise(F.array(_own_tile(n_tiles)))
+    all_tiles = F.sequence(F.lit(0), n_tiles - 1)
+    tiles = F.when(F.col("doc_id") == F.col("pool"), all_tiles).otherwise(F.array(_own_tile(n_tiles)))
     return members.join(broadcast_if_small(pools), "pool").select("pool", "doc_id", tiles.alias("tiles"))
 
 
@@ -153,11 +155,12 @@ def _unsettled_members(buckets: DataFrame, roots: DataFrame) -> DataFrame:
 def _without_loners(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Leave out documents that share too few of their shingles with all other members together to be linked."""
     own = sets.join(broadcast_if_small(members.select("doc_id")), "doc_id", "left_semi")
-    sized = own.select("doc_id", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle"))
-    owners = sized.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+    shingles = own.select("doc_id", F.explode("shingles").alias("shingle"))
+    owners = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
     alone = owners.where(F.col("n") == 1).groupBy("doc_id").agg(F.count("*").alias("n_alone"))
     # An id with several texts is judged as if all that it shares lay in the shortest.
-    sizes = own.groupBy("doc_id").agg(F.sum(F.size("shingles")).alias("total"), F.min(F.size("shingles")).alias("least"))
+    size = F.size("shingles")
+    sizes = own.groupBy("doc_id").agg(F.sum(size).alias("total"), F.min(size).alias("least"))
     is_loner = 100 * (F.col("total") - F.col("n_alone")) < percent * F.col("least").cast("long")
     return members.join(alone.join(sizes, "doc_id").where(is_loner), "doc_id", "left_anti")
 

@@ -33,7 +33,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("spans", lambda span: span["is_base"])
 
     def listed(spans: Column) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.concat_ws(",", written)
 
     def count(kind: str) -> Column:
         return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
@@ -68,11 +69,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its toxicity score, the prediction and the terms found. The labels of fold 0 are held out."""
     docs, held_out = _texts(spark, data_dir), _in_fold(0)
     model = toxicity.train_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
-    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted", "terms")
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "terms")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: whether it holds items of the benchmark, which ones, and how much of their questions and answers."""
+    """Per document: whether it holds benchmark items, which ones, and how much of their questions and answers."""
     items = decontamination.split_items(read_table(spark, data_dir, "benchmark"))
     return decontamination.flag_contaminated(_texts(spark, data_dir), items)
 
@@ -93,7 +95,7 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its counts, whether it fails the base rules, whether it is kept, and the adaptive rules it fails."""
+    """Per document: its counts, whether it fails the base rules, whether it is kept, and the other rules it fails."""
     verdicts = quality.assess_quality(read_table(spark, data_dir, "documents"))
     return verdicts.select("doc_id", *quality.COUNTS, "base_failed", "kept", "failed_rules")
 
@@ -131,7 +133,8 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def multilingual_vocabulary(spark: SparkSession, tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     """The production vocabulary. ``tokenizer_dir`` is a URI or a local folder, by default that in TOKENIZER_DIR."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return bpe.read_vocabulary(spark, f"{folder if '://' in folder else f'file://{Path(folder).resolve()}'}/{RANK_FILE}")
+    location = folder if "://" in folder else f"file://{Path(folder).resolve()}"
+    return bpe.read_vocabulary(spark, f"{location}/{RANK_FILE}")
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def write_archives(
     archive_bytes: int = ARCHIVE_BYTES,
     compression_level: int = 1,
 ) -> DataFrame:
-    """Write a record per row of ``pages`` (page_id, url, html) into ``folder``. Returns the manifest: archive, n_records.
+    """Write a record per row of ``pages`` (page_id, url, html) to ``folder``; returns the manifest: archive, n_records.
 
     Records are dated by the timestamps in ``time_column``, or else by ``crawl_time``, by default now. Of equal payloads
     of ``MIN_REVISIT_BYTES`` or more, that with the smallest page_id is a response and the others revisit it.
@@ -65,7 +65,8 @@ def write_archives(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = (batch.slice(start, 64) for batch in batches for start in range(0, len(batch), 64))
-        records = (warc_records.pack(*_record_of(page), compression_level) for part in slices for page in part.to_pylist())
+        unpacked = (_record_of(page) for part in slices for page in part.to_pylist())
+        records = (warc_records.pack(headers, block, compression_level) for headers, block in unpacked)
         for number, first in enumerate(records):
             archive = f"{location}/pages-{TaskContext.get().partitionId():06}-{number:03}.warc.gz"
             n_records = _write_archive(archive, chain([first], records), archive_bytes)
@@ -114,7 +115,8 @@ def _revisits(rows: DataFrame) -> DataFrame:
     original = F.min(F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "url", "seconds"))
     counted = digests.groupBy("digest").agg(original.alias("original"), F.count("*").alias("n"))
     originals = store(counted.where(F.col("n") > 1).drop("n"), "originals")
-    later = digests.join(broadcast_if_small(originals), "digest").where(~F.col("page_id").eqNullSafe(F.col("original.page_id")))
+    is_original = F.col("page_id").eqNullSafe(F.col("original.page_id"))
+    later = digests.join(broadcast_if_small(originals), "digest").where(~is_original)
     return later.select(F.struct("page_id", "digest").alias("identity"), "original").distinct()
 
 

@@ -31,7 +31,8 @@ def pack(headers: Mapping[str, object], block: bytes, level: int) -> bytes:
 
 
 def http_head(payload_bytes: int) -> bytes:
-    return b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d" % payload_bytes + _BLANK_LINE
+    lines = ["HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", f"Content-Length: {payload_bytes}"]
+    return "\r\n".join(lines).encode() + _BLANK_LINE
 
 
 def header_uri(url: str | None) -> str | None:
