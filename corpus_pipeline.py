@@ -58,7 +58,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the folder's documents. Each leaves a table of its name in ``output_dir``; returns the last."""
+    """Apply all stages to the folder's documents and return the last result. Each leaves a table in ``output_dir``."""
     folder = output_dir or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
