@@ -1,29 +1,25 @@
-"""Finding the top-term lists that overlap most, in work that is linear in the number of lists.
+"""Finding the top-term lists that overlap most, without pairing all lists that have a common term.
 
 A list is a row of run_id, topic and ``members``, its distinct term indices. ``lists`` is read more than once, so it
 should be materialized.
 
-Lists normally meet through the terms they share. But where both runs are very large, one common term would pair up
-nearly all their lists. There, lists meet through equal subsets of their terms instead, each with a single partner.
+Lists meet one by one only through rare terms, each of which leads to a bounded number of partners. For two lists that
+share no rare term, all that matters is their sets of common terms. So lists with equal such sets are collapsed, and
+each two sets meet once.
 """
 
-from collections.abc import Callable
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.cluster import materialize
 
-# A run with more topics than this is very large.
-MAX_PAIRED_TOPICS = 1_000
-# A list of n terms has 2 ** n subsets, so the rare one that is longer than this always goes by single terms.
-MAX_SUBSET_TERMS = 14
+# A term is common in a run if more of its lists than this hold it.
+MAX_RARE_LISTS = 32
 
 
 def greatest_overlaps(lists: DataFrame) -> DataFrame:
     """Per run in which two topics share any terms: run_id and the most that two share, ``shared``."""
-    pairs = _candidates(lists, "run_id", _by_largest_subsets).where(F.col("topic") != F.col("partner.topic"))
+    pairs = candidate_pairs(lists, "run_id").where(F.col("topic") != F.col("partner.topic"))
     return pairs.groupBy("run_id").agg(F.max("shared").alias("shared"))
 
 
@@ -34,64 +30,36 @@ def closest_topics(lists: DataFrame, against: str) -> DataFrame:
     """
     jaccard = F.col("shared") / (F.col("size") + F.col("partner.size") - F.col("shared"))
     closest = F.min_by("partner.topic", F.struct(-jaccard, "partner.topic"))
-    pairs = _candidates(lists, against, _by_subsets)
+    pairs = candidate_pairs(lists, against)
     return pairs.groupBy("run_id", "topic").agg(closest.alias("closest"), F.max(jaccard).alias("jaccard"))
 
 
-def _candidates(lists: DataFrame, against: str, by_subsets: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+def candidate_pairs(lists: DataFrame, against: str) -> DataFrame:
     """Pairs of a list (run_id, topic, size) and a ``partner`` (size, topic), with terms ``shared``.
 
     The best pairs are all there with their exact overlap. Others may be missing, or have theirs understated.
     """
-    size = F.size("members").alias("size")
-    probes = lists.select(F.col(against).alias("run"), "run_id", "topic", size, "members")
-    partners = lists.select(F.col("run_id").alias("run"), F.struct(size, "topic").alias("partner"), "members")
-    large = probes.groupBy("run_id", "run").count().where(F.col("count") > MAX_PAIRED_TOPICS)
-    if large.isEmpty():
-        return _by_terms(probes, partners)
-
-    both_large = large.select("run").intersect(large.select("run_id")).withColumn("crowded", F.lit(True))
-    probes, partners = (side.join(both_large, "run", "left") for side in (probes, partners))
-    crowded = F.col("crowded").isNotNull() & (F.size("members") <= MAX_SUBSET_TERMS)
-    return (
-        by_subsets(probes.where(crowded), partners.where(crowded))
-        .unionByName(_by_terms(probes.where(crowded), partners.where(~crowded)))
-        .unionByName(_by_terms(probes.where(~crowded), partners))
-    )
-
-
-def _by_terms(probes: DataFrame, partners: DataFrame) -> DataFrame:
-    probes, partners = (side.withColumn("term", F.explode("members")) for side in (probes, partners))
-    pairs = probes.join(partners, ["run", "term"]).groupBy("run_id", "topic", "size", "partner")
-    return pairs.agg(F.count("*").cast("int").alias("shared"))
-
-
-def _by_subsets(probes: DataFrame, partners: DataFrame, length: int | None = None) -> DataFrame:
-    """Of all partners that hold a subset, only the shortest, and among those the lowest, can be anyone's closest."""
-    holders = _subsets(partners, length).groupBy("run", "subset").agg(F.min("partner").alias("partner"))
-    met = _subsets(probes, length).join(holders, ["run", "subset"])
-    return met.select("run_id", "topic", "size", "partner", "shared")
-
-
-def _by_largest_subsets(probes: DataFrame, partners: DataFrame) -> DataFrame:
-    """Try subsets from the longest down. A run is done at the first length at which two of its topics meet."""
-    found = []
-    for length in range(probes.agg(F.max("size")).first()[0] or 1, 0, -1):
-        met = _by_subsets(probes, partners, length).where(F.col("topic") != F.col("partner.topic"))
-        found.append(materialize(met.dropDuplicates(["run_id"])))
-        done = found[-1].select(F.col("run_id").alias("run"))
-        probes, partners = (side.join(done, "run", "left_anti") for side in (probes, partners))
-        if probes.isEmpty():
-            break
-    return reduce(DataFrame.union, found)
-
-
-def _subsets(lists: DataFrame, length: int | None) -> DataFrame:
-    """A row per non-empty ``subset`` of a list, or per subset of this ``length``. ``shared`` is its number of terms."""
-    dealt = lists.where(F.size("members") > 0).repartition(lists.sparkSession.sparkContext.defaultParallelism)
-    masks = dealt.withColumn("members", F.sort_array("members").cast("array<string>")).withColumn(
-        "mask", F.explode(F.expr("sequence(1, shiftleft(1, size(members)) - 1)"))
-    )
-    chosen = (F.when(F.getbit("mask", F.lit(place)) == 1, F.get("members", place)) for place in range(MAX_SUBSET_TERMS))
-    subsets = masks.withColumns({"subset": F.concat_ws(" ", *chosen), "shared": F.bit_count("mask")})
-    return subsets if length is None else subsets.where(F.col("shared") == length)
+    size, term = F.size("members").alias("size"), F.explode("members").alias("term")
+    probes = lists.select(F.col(against).alias("run"), "run_id", "topic", size, "members", term)
+    partners = lists.select(F.col("run_id").alias("run"), F.struct(size, "topic").alias("partner"), "members", term)
+    common = materialize(partners.groupBy("run", "term").count().where(F.col("count") > MAX_RARE_LISTS).drop("count"))
+    by_rare_terms = _meet(probes, partners.join(common, ["run", "term"], "left_anti"))
+
+    def common_part(side: DataFrame, *keys: str) -> DataFrame:
+        held = side.join(common, ["run", "term"], "left_semi").groupBy("run", *keys)
+        return held.agg(F.sort_array(F.collect_list("term")).alias("members"))
+
+    parts = common_part(probes, "run_id", "topic", "size")
+    # Of partners that overlap a list equally, only the shortest, and among those the lowest, can be its closest.
+    holders = common_part(partners, "partner").groupBy("run", "members").agg(F.min("partner").alias("partner"))
+    met = _meet(parts.select("run", "members").distinct().select("*", term), holders.select("*", term))
+    best = met.where("is_first").groupBy("run", "members", "shared").agg(F.min("partner").alias("partner"))
+    columns = "run_id", "topic", "size", "partner", "shared"
+    return by_rare_terms.select(*columns).union(parts.join(best, ["run", "members"]).select(*columns))
+
+
+def _meet(probes: DataFrame, partners: DataFrame) -> DataFrame:
+    """Join by term. ``is_first`` marks the row of the lowest term that the two share."""
+    both = F.array_intersect("members", "partner_members")
+    met = probes.join(partners.withColumnRenamed("members", "partner_members"), ["run", "term"])
+    return met.withColumns({"shared": F.size(both), "is_first": F.array_min(both) == F.col("term")})
