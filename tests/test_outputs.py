@@ -69,6 +69,16 @@ def test_a_keyed_table_keeps_the_latest_rows_across_compaction(spark, table, tmp
     assert files.read_json(spark, f"{tmp_path}/_current.json") == [3, 4, 5]
 
 
+def test_few_changes_never_rewrite_the_base(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_LAYERS", 3)
+    expected = {f"key{number}": 0 for number in range(20)}
+    for change in [dict(expected), {"key1": 1}, {"key1": 2, "new": 2}, {"key3": 3}]:
+        table.upsert(entries(spark, **change))
+        expected |= change
+    assert_rows(table.read(), expected.items())
+    assert files.read_json(spark, f"{tmp_path}/_current.json") == [0, 3]
+
+
 def test_an_upsert_that_stops_before_its_commit_changes_nothing(spark, table, monkeypatch):
     table.upsert(entries(spark, a=1))
     with monkeypatch.context() as patched:

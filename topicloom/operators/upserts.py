@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom.cluster import broadcast_if_small, materialize
 from topicloom.sources.keyed_table import KeyedTable
 
 KEPT = "kept"
@@ -31,17 +32,24 @@ class MergedTable(KeyedTable):
             self.upsert(rows.withColumns(unchanged))
 
     def merge(self, changes: DataFrame) -> None:
-        """Apply the latest change per key. Only the changed rows are written, and only stored keys are shuffled."""
+        """Apply the latest change per key. Only the changed rows are written, and stored ones are filtered in place."""
         moment = F.struct(*self._order)
         payload = F.struct(*changes.drop(self.key).columns)
         latest = changes.groupBy(self.key).agg(F.max_by(payload, moment).alias("row")).select(self.key, "row.*")
-        stored = self.read().select(self.key, moment.alias("stored_moment"), F.col("action").alias("stored_action"))
+        changed = self.read().join(broadcast_if_small(changes.select(self.key)), self.key, "left_semi")
+        stored = changed.select(self.key, moment.alias("stored_moment"), F.col("action").alias("stored_action"))
         origin = F.col("stored_action")
         is_later = origin.isNull() | (origin == KEPT) | (moment > F.col("stored_moment"))
         action = F.when(origin.isin(KEPT, UPDATED), UPDATED).otherwise(INSERTED)
         self.upsert(latest.join(stored, self.key, "left").where(is_later).withColumn("action", action))
 
 
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per key, where rows with one key are equal. Only the keys, and the rows that repeat, are shuffled."""
+    repeated = broadcast_if_small(materialize(rows.groupBy(key).count().where(F.col("count") > 1).select(key)))
+    return rows.join(repeated, key, "left_anti").union(rows.join(repeated, key, "left_semi").distinct())
+
+
 def corpus_table(spark: SparkSession, path: str) -> MergedTable:
     """One text per review; of several export lines for a review, the one with the highest line_id wins."""
     schema = "review_id string, text string, line_id bigint, action string"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from topicloom.cluster import new_folder
 from topicloom.operators.run_history import clean_runs
-from topicloom.operators.upserts import corpus_table, statistics_table
+from topicloom.operators.upserts import corpus_table, statistics_table, without_copies
 from topicloom.sources import param_files, review_json, stats_csv
 from topicloom.sources.tables import read_table, read_texts, write_table
 
@@ -21,7 +21,7 @@ def upsert_reviews(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Refresh the stored corpus from the export lines: insert new reviews and replace edited ones."""
     output_dir = output_dir or new_folder(spark, "reviews")
     corpus = corpus_table(spark, f"{output_dir}/corpus")
-    corpus.start_with(read_table(spark, data_dir, "reviews").select("review_id", "text").distinct())
+    corpus.start_with(without_copies(read_table(spark, data_dir, "reviews").select("review_id", "text"), "review_id"))
     corpus.merge(review_json.load_documents(read_texts(spark, data_dir, "review_lines"), output_dir))
     return corpus.read()
 

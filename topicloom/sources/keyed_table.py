@@ -7,8 +7,10 @@ from pyspark.sql.types import StructType
 from topicloom.cluster import broadcast_if_small, materialize
 from topicloom.sources import files
 
-# Once a table has this many layers, the next upsert folds them into one.
+# Once a table has this many layers, the next upsert folds the later ones into one. The base is rewritten with them only
+# if they have this share of its rows, so that rewriting costs a bounded multiple of what changed.
 MAX_LAYERS = 16
+REWRITE_SHARE = 0.25
 
 
 class KeyedTable:
@@ -29,15 +31,7 @@ class KeyedTable:
         return bool(self._layers())
 
     def read(self) -> DataFrame:
-        layers = self._layers()
-        if not layers:
-            return self._spark.createDataFrame([], self._schema)
-        base = self._scan(layers[:1]).drop("layer")
-        if len(layers) == 1:
-            return base
-        changes = self._scan(layers[1:])
-        latest = changes.groupBy(self.key).agg(F.max_by(F.struct(*base.columns), "layer").alias("row"))
-        return self._overlay(base, changes.select(self.key), changes if len(layers) == 2 else latest.select("row.*"))
+        return self._combined(self._layers())
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert ``rows``, which have distinct keys, in place of the stored rows with those keys.
@@ -54,10 +48,21 @@ class KeyedTable:
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
         if len(layers) >= MAX_LAYERS:
             rows = materialize(rows)
-            rows, layers = self._overlay(self.read(), rows.select(self.key), rows), []
+            kept = int(self._scan(layers[1:]).count() < REWRITE_SHARE * self._scan(layers[:1]).count())
+            rows, layers = self._overlay(self._combined(layers[kept:]), rows.select(self.key), rows), layers[:kept]
         rows.write.parquet(self._folder(version), mode="overwrite")
         files.write_json(self._spark, f"{self._path}/_current.json", [*layers, version])
 
+    def _combined(self, layers: list[int]) -> DataFrame:
+        if not layers:
+            return self._spark.createDataFrame([], self._schema)
+        base = self._scan(layers[:1]).drop("layer")
+        if len(layers) == 1:
+            return base
+        changes = self._scan(layers[1:])
+        latest = changes.groupBy(self.key).agg(F.max_by(F.struct(*base.columns), "layer").alias("row"))
+        return self._overlay(base, changes.select(self.key), changes if len(layers) == 2 else latest.select("row.*"))
+
     def _overlay(self, base: DataFrame, keys: DataFrame, changes: DataFrame) -> DataFrame:
         unchanged = base.join(broadcast_if_small(keys), self.key, "left_anti")
         return changes.select(*base.columns).unionByName(unchanged)
