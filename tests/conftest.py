@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_rows import AWKWARD_TABLES
-from tests.tables import write_rows
+from tests.tables import read_rows, write_rows
 from topicloom.cluster import build_session
 from topicloom.sources.tables import SCHEMAS
 
@@ -68,6 +68,12 @@ def awkward(data_with: Callable[..., str]) -> str:
     return data_with(**AWKWARD_TABLES)
 
 
+@pytest.fixture(scope="session")
+def large_lexicon(data_with: Callable[..., str], tiny: str) -> str:
+    """``tiny`` with a lexicon that is padded with 200,000 made-up verbs."""
+    return data_with(word_tags=[*read_rows(tiny, "word_tags"), *((f"verb{number}", "VB") for number in range(200_000))])
+
+
 @pytest.fixture(params=["small", "awkward"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)

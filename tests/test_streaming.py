@@ -55,6 +55,26 @@ def test_a_batch_that_fails_before_its_output_is_not_lost(spark, awkward, tmp_pa
     assert_rows(counts, by_hand.vocabulary(by_hand.in_split(by_hand.reviews(awkward), "train")).items())
 
 
+@pytest.mark.parametrize("job", [corpus.stream_review_ingest, corpus.stream_term_counts, topics.stream_online_topics])
+def test_a_table_refuses_a_stream_with_a_new_checkpoint(spark, data_with, tmp_path, job):
+    data_dir = data_with(reviews=AWKWARD_TABLES["reviews"][:2])
+    job(spark, data_dir, str(tmp_path))
+    (tmp_path / "checkpoints").rename(tmp_path / "lost_checkpoints")
+    with pytest.raises(ValueError, match="another checkpoint"):
+        job(spark, data_dir, str(tmp_path))
+
+
+def test_streams_take_a_very_large_lexicon(spark, large_lexicon):
+    reviews, exported = by_hand.reviews(large_lexicon), by_hand.exported_reviews(large_lexicon)
+    ingested = corpus.stream_review_ingest(spark, large_lexicon).select("review_id", "terms")
+    assert_rows(ingested, [(review["review_id"], review["terms"]) for review in exported])
+    counts = corpus.stream_term_counts(spark, large_lexicon).drop("doc_freq")
+    assert_rows(counts, by_hand.vocabulary(by_hand.in_split(reviews, "train")).items())
+    dated = [review for review in by_hand.reviews(large_lexicon, distinct=True) if review["posted_at"]]
+    weeks = corpus.stream_vocabulary_drift(spark, large_lexicon).collect()
+    assert sum(week.tokens for week in weeks) == sum(len(review["terms"]) for review in dated)
+
+
 def test_ingest_quarantines_bad_lines_as_they_came(spark, awkward, tmp_path):
     accepted = {row.line_id for row in corpus.stream_review_ingest(spark, awkward, str(tmp_path)).collect()}
     quarantined = spark.read.parquet(f"{tmp_path}/lines").where("outcome = 'quarantined'")
@@ -80,5 +100,5 @@ def test_topics_are_learned_from_a_stream(spark, small, data_with, tmp_path, cut
 
     forget_last_commit(tmp_path)
     assert sorted(topics.stream_online_topics(spark, data_dir, str(tmp_path)).collect()) == rows
-    models = [TopicModel.load(spark, str(path)) for path in sorted(tmp_path.glob("models/*"))]
+    models = [TopicModel.load(spark, str(path)) for path in sorted(tmp_path.glob("models/batch=*"))]
     assert [model.iterations for model in models] == [20 * batches for batches in range(1, len(cuts) + 2)]

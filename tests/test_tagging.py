@@ -1,19 +1,26 @@
 """The noun taggers that look at context."""
 
+import re
+from collections import defaultdict
+from itertools import pairwise
+from statistics import mean
+
 import pytest
 
+from tests import by_hand
 from tests.awkward_rows import REVIEWS
 from tests.tables import assert_rows, read_rows
 from topicloom.operators.tagging import ExternalTagger, LearnedTagger
-from topicloom.plans.text_preparation import pretrained_noun_tagging, train_noun_tagger
+from topicloom.operators.terms import TermRule, default_stop_words
+from topicloom.plans.text_preparation import tag_review_nouns, train_noun_tagger
 from topicloom.sources.tables import frame_of, read_table
 
 
 @pytest.fixture(scope="module")
-def tagger(spark, small, tmp_path_factory) -> LearnedTagger:
+def tagger_path(spark, small, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("tagger")
     train_noun_tagger(spark, small, str(folder))
-    return LearnedTagger.load(spark, f"{folder}/tagger")
+    return f"{folder}/tagger"
 
 
 def test_every_word_outside_the_training_sentences_is_tagged(spark, data_dir):
@@ -38,7 +45,8 @@ def test_the_learned_tagger_makes_under_half_the_lexicons_errors_on_held_out_sen
     assert 2 * own_errors <= lexicon_errors and lexicon_errors > 0
 
 
-def test_a_sentence_is_tagged_the_same_whatever_its_neighbours(spark, small, tagger):
+def test_a_sentence_is_tagged_the_same_whatever_its_neighbours(spark, small, tagger_path):
+    tagger = LearnedTagger.load(spark, tagger_path)
     sentences = read_table(spark, small, "tagged_sentences").drop("tags")
     assert_rows(tagger.tag(sentences.repartition(7)), map(tuple, tagger.tag(sentences).collect()))
 
@@ -49,23 +57,45 @@ def test_a_tagger_without_training_sentences_still_answers(spark, tiny):
     assert untrained.tag(frame_of(spark, [{"words": ["kitten"]}], "words array<string>")).first().is_noun is False
 
 
-def test_context_decides_whether_a_word_is_kept(spark, data_with, tagger):
+def test_context_decides_whether_a_word_is_kept(spark, data_with, tagger_path):
     texts = ["You should visit the kitten.", "Our visit was sloppy! They had 3 violins.", None, "", "?"]
-    data_dir = data_with(reviews=[review | {"text": text} for review, text in zip(REVIEWS, texts)])
+    data_dir = data_with(reviews=[review | {"text": text} for review, text in zip(REVIEWS, texts)], tagged_sentences=[])
     expected = zip((review["review_id"] for review in REVIEWS), [["kitten"], ["visit", "violins"], [], [], []])
-    assert_rows(pretrained_noun_tagging(spark, data_dir, tagger), expected)
-
-
-def test_without_a_tagger_one_is_trained_and_every_review_is_tagged(spark, data_dir):
-    expected = [(row["review_id"],) for row in read_rows(data_dir, "reviews")]
-    assert_rows(pretrained_noun_tagging(spark, data_dir).where("nouns IS NOT NULL").select("review_id"), expected)
-
-
-def test_an_external_tagger_sees_whole_sentences_as_written(spark, data_with):
+    assert_rows(tag_review_nouns(spark, data_dir, tagger=tagger_path).select("review_id", "nouns"), expected)
+
+
+def test_nouns_are_tokens_at_their_positions_and_follow_lexicon_and_training(spark, data_dir, small):
+    reviews = {review["review_id"]: review for review in by_hand.reviews(data_dir)}
+    usually_noun = {row["word"]: "NN" in row["tag"] for row in read_rows(data_dir, "word_tags")}
+    taught = defaultdict(list)
+    for row in read_rows(data_dir, "tagged_sentences"):
+        for pair, tag in zip(pairwise(map(str.lower, row["words"])), (row["tags"] or [])[1:]):
+            taught[pair].append("NN" in tag)
+    contrary = {
+        pair for pair, seen in taught.items() if len(seen) >= 3 and usually_noun.get(pair[1], seen[0]) not in seen
+    }
+
+    rows = tag_review_nouns(spark, data_dir).collect()
+    assert len(rows) == len(read_rows(data_dir, "reviews"))
+    judged, follows_training = defaultdict(list), []
+    for row in rows:
+        review = reviews[row.review_id]
+        kept, words = review["kept"], re.findall(r"(?a)\w+|\S", (review["text"] or "").lower())
+        assert (row.tokens, row.nouns) == (len(kept), [kept[position] for position in row.positions])
+        tokens, positions = set(kept), set(row.positions)
+        for position, pair in enumerate(pair for pair in pairwise(["", *words]) if pair[1] in tokens):
+            judged[usually_noun.get(pair[1])].append(position in positions)
+            if pair in contrary:
+                follows_training.append((position in positions) == taught[pair][0])
+    if data_dir == small:
+        assert mean(judged[True]) >= 0.85 and mean(judged[False]) <= 0.10 and mean(follows_training) >= 0.70
+
+
+def test_an_external_tagger_sees_whole_sentences_as_written(spark):
     def after_an_article(sentences):
         return [["NNS" if before == "The" else "VB" for before in ["", *words[:-1]]] for words in sentences]
 
     texts = ["The Kittens chase the puppy. The there; The\n\nviolin. The Kittens", None]
-    data_dir = data_with(reviews=[review | {"text": text} for review, text in zip(REVIEWS, texts)])
-    nouns = pretrained_noun_tagging(spark, data_dir, ExternalTagger(lambda: after_an_article))
-    assert_rows(nouns.select("nouns"), [(["kittens", "kittens"],), ([],)])
+    rule = TermRule(default_stop_words(spark), tagger=ExternalTagger(lambda: after_an_article))
+    nouns = rule.terms(frame_of(spark, ({"text": text} for text in texts), "text string"))
+    assert_rows(nouns, [(["kittens", "kittens"],), ([],)])

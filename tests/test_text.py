@@ -8,10 +8,10 @@ from pyspark.ml.feature import RegexTokenizer, StopWordsRemover
 
 from tests import by_hand
 from tests.awkward_rows import TEXTS
-from tests.tables import assert_rows
+from tests.tables import assert_rows, read_rows
 from topicloom.functions.text import UNICODE_TOKEN, tokens
-from topicloom.operators import terms
-from topicloom.operators.terms import TermRule, WordList, default_stop_words, register_sql_functions
+from topicloom.operators.sql_functions import register_text_functions, register_vocabulary_functions
+from topicloom.operators.terms import TermRule, WordList, default_stop_words
 from topicloom.plans import text_preparation
 from topicloom.sources.tables import frame_of, read_table
 
@@ -45,10 +45,10 @@ def test_the_default_rule_equals_mllibs_tokenizer_and_stop_word_remover(spark, d
     assert TermRule(default_stop_words(spark)).terms(filtered).where("terms != filtered").isEmpty()
 
 
-def test_a_word_list_too_long_to_inline_gives_the_same_terms(spark, awkward, monkeypatch):
-    inlined = text_preparation.keep_nouns(spark, awkward).collect()
-    monkeypatch.setattr(terms, "MAX_INLINE_WORDS", 3)
-    assert_rows(text_preparation.keep_nouns(spark, awkward), map(tuple, inlined))
+def test_a_very_large_lexicon_filters_in_place(spark, large_lexicon):
+    nouns = text_preparation.keep_nouns(spark, large_lexicon).select("review_id", "nouns")
+    assert_rows(nouns, [(review["review_id"], review["terms"]) for review in by_hand.reviews(large_lexicon)])
+    assert not regex.search("Join|Generate|hashpartitioning|ExistingRDD", nouns._jdf.queryExecution().simpleString())
 
 
 @pytest.mark.parametrize("listed", [[], ["it's", "back\\slash", "') OR true --", "${env:HOME}", "line\nbreak", None]])
@@ -68,11 +68,35 @@ def test_the_placeholder_stands_in_only_where_nothing_but_stop_words_is_left(spa
 
 def test_the_rule_is_available_in_sql(spark, tiny):
     rule = TermRule.from_tables(spark, tiny)
-    register_sql_functions(spark, rule)
+    register_text_functions(spark, rule)
     staged = rule.stages(texts_frame(spark, TEXTS))
     assert staged.where("text_tokens(text) = tokens AND text_terms(text) = terms").count() == len(TEXTS)
 
 
+def test_a_full_vocabulary_is_available_in_sql(spark):
+    vocabulary = spark.range(262_144).selectExpr("'big' AS corpus", "int(id) AS term_index", "'w' || id AS term")
+    register_vocabulary_functions(spark, vocabulary)
+    words = spark.sql("SELECT index_words('big', array(262143, -1, 0, 262144)), index_words('other', array(0))").first()
+    assert tuple(words) == (["w262143", None, "w0", None], [None])
+
+
+def test_the_spelling_rule_keeps_most_nouns_and_drops_many_other_words(spark, data_dir, small):
+    tags = {row["word"]: "NN" in row["tag"] for row in read_rows(data_dir, "word_tags")}
+    kept = {review["review_id"]: review["kept"] for review in by_hand.reviews(data_dir)}
+    rows = text_preparation.default_noun_filter(spark, data_dir).collect()
+    nouns = {noun for row in rows for noun in row.nouns}
+    assert len(rows) == len(read_rows(data_dir, "reviews"))
+    for row in rows:
+        own = kept[row.review_id]
+        assert (row.tokens, row.nouns) == (len(own), [token for token in own if token in nouns])
+        assert row.lost_nouns == sum(tags.get(token) is True and token not in nouns for token in own)
+        assert row.kept_others == sum(tags.get(token) is False for token in row.nouns)
+    if data_dir == small:
+        listed = [tags.get(token) for row in rows for token in kept[row.review_id]]
+        assert sum(row.lost_nouns for row in rows) <= 0.10 * listed.count(True)
+        assert sum(row.kept_others for row in rows) <= 0.55 * listed.count(False)
+
+
 def test_the_usable_corpus_and_the_split_are_written(spark, awkward, tmp_path):
     reviews = by_hand.reviews(awkward)
     text_preparation.handle_empty_documents(spark, awkward, str(tmp_path))

@@ -41,6 +41,7 @@ def word_clues(sentences: pa.ListArray, lexicon: pa.Table) -> np.ndarray:
         [after],
         [second_before, before],
         [before, after],
+        [before, form],
     ]
     return np.array([_slots(kind, parts) for kind, parts in enumerate(clues)])
 

@@ -1,7 +1,7 @@
 """Expressions that turn text into tokens."""
 
+import json
 import re
-from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,11 +34,6 @@ def sql_string(value: str) -> str:
     return "'" + re.sub(r"([\\'{])", r"\\\1", value) + "'"
 
 
-def word_filter_sql(array: str, words: Iterable[str], keep: bool) -> str:
-    """SQL that keeps, or else drops, the elements of the column ``array`` that are among ``words``.
-
-    Spark turns the list into a hash set. As SQL text it reaches the JVM in one call, where ``isin`` takes one per word.
-    """
-    quoted = ", ".join(map(sql_string, sorted(words)))
-    listed = f"token IN ({quoted})" if quoted else "false"
-    return f"filter(`{array}`, token -> {'' if keep else 'NOT '}{listed})"
+def constant_sql(value: list | dict, data_type: str) -> str:
+    """SQL for a large constant. It is one token to the parser and one node to the analyzer, and is decoded once."""
+    return f"from_json({sql_string(json.dumps(value, separators=(',', ':')))}, '{data_type}')"

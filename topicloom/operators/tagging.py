@@ -1,5 +1,7 @@
 """Noun taggers that look at context: one learned on Spark from tagged sentences, and an adapter for any other."""
 
+import hashlib
+import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -43,6 +45,9 @@ class ExternalTagger:
 
     load: Callable[[], TagSentences]
 
+    def identity(self) -> str:
+        return f"{self.load.__module__}:{getattr(self.load, '__qualname__', '')}"
+
     def nouns(self, documents: DataFrame) -> DataFrame:
         load = self.load
 
@@ -100,6 +105,10 @@ class LearnedTagger:
         write_table(spark.createDataFrame(self.counts), path, "counts")
         write_table(spark.createDataFrame(self.lexicon), path, "lexicon")
 
+    def identity(self) -> str:
+        content = self.counts.sort_by("slot").to_pydict(), self.lexicon.sort_by("word").to_pydict()
+        return hashlib.sha256(repr(content).encode()).hexdigest()
+
     def tag(self, sentence_rows: DataFrame) -> DataFrame:
         """One row per element of ``words``: the other columns, ``position``, ``word`` and ``is_noun``."""
         classify = self._classifier(sentence_rows.sparkSession)
@@ -125,6 +134,21 @@ class LearnedTagger:
 
         return documents.withColumn("nouns", tagged_nouns(sentences()))
 
+    def judge_tokens(self, documents: DataFrame) -> DataFrame:
+        """Add ``is_noun``, aligned with the ``tokens`` of the text. A token is judged as the word that holds it."""
+        classify, token = self._classifier(documents.sparkSession), re.compile(ASCII_TOKEN, re.ASCII)
+
+        @F.arrow_udf("array<boolean>")
+        def token_flags(texts: pa.Array) -> pa.Array:
+            batch = texts.flatten()
+            words = batch.flatten().dictionary_encode()
+            n_tokens = np.array([len(token.findall(word.lower())) for word in words.dictionary.to_pylist()], int)
+            text_of_word = pc.list_parent_indices(texts).take(pc.list_parent_indices(batch)).to_numpy()
+            repeats = n_tokens[words.indices.to_numpy()]
+            return grouped(pa.array(classify(batch).repeat(repeats)), text_of_word.repeat(repeats), len(texts))
+
+        return documents.withColumn("is_noun", token_flags(sentences()))
+
     def _classifier(self, spark: SparkSession) -> Callable[[pa.ListArray], np.ndarray]:
         """A function for tasks that tells, for every word of a batch of sentences, whether it is a noun."""
         slots, nouns, others = (self.counts[name].to_numpy() for name in ("slot", "nouns", "others"))

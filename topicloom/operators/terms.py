@@ -1,5 +1,6 @@
 """From text to terms: tokenize, drop stop words, keep nouns."""
 
+import hashlib
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
@@ -8,59 +9,64 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.cluster import broadcast_if_small, materialize
-from topicloom.functions.text import ASCII_TOKEN, is_noun_tag, sql_string, tokens, word_filter_sql
+from topicloom.functions.spelling import looks_like_noun
+from topicloom.functions.text import ASCII_TOKEN, constant_sql, is_noun_tag, tokens
+from topicloom.operators.vocabulary import collect_words
 from topicloom.sources.tables import read_table
 
-# Word lists up to this length become part of the query plan; longer ones are joined.
-MAX_INLINE_WORDS = 50_000
 # What a document without tokens holds in placeholder mode.
 PLACEHOLDER = "na"
+_WORDS_PER_BUCKET = 4
 
 
 class WordList:
-    """A table with a column ``word``, used to filter arrays of tokens."""
+    """A table with a column ``word``, used to filter arrays of tokens where they lie, in batch jobs and streams alike.
+
+    The words are collected under a size check and become a constant hash table, which Spark broadcasts with the plan.
+    """
 
     def __init__(self, words: DataFrame) -> None:
         self.table = words.select("word").dropna()
 
-    @cached_property
-    def inline(self) -> list[str] | None:
-        """The words, or None if they are too many to inline. A single task reads just enough of them to tell."""
-        rows = self.table.coalesce(1).take(MAX_INLINE_WORDS + 1)
-        return [row.word for row in rows] if len(rows) <= MAX_INLINE_WORDS else None
+    def holds_sql(self, word: str) -> str:
+        """SQL that tells in constant time whether the expression ``word`` is listed."""
+        buckets, n_buckets = self._hash_table
+        return f"array_contains({buckets}[pmod(hash({word}), {n_buckets})], {word})"
 
     def remove(self, documents: DataFrame, source: str, target: str) -> DataFrame:
         """Set ``target`` to the array ``source`` without the listed words, keeping order and repeats."""
-        return self._filter(documents, source, target, keep=False)
+        return documents.withColumn(target, F.expr(f"filter(`{source}`, token -> NOT {self.holds_sql('token')})"))
 
     def keep(self, documents: DataFrame, source: str, target: str) -> DataFrame:
         """Set ``target`` to the listed words of the array ``source``, keeping order and repeats."""
-        return self._filter(documents, source, target, keep=True)
+        return documents.withColumn(target, F.expr(f"filter(`{source}`, token -> {self.holds_sql('token')})"))
 
-    def _filter(self, documents: DataFrame, source: str, target: str, keep: bool) -> DataFrame:
-        if self.inline is not None:
-            return documents.withColumn(target, F.expr(word_filter_sql(source, self.inline, keep)))
-        numbered = materialize(documents.withColumn("_row", F.monotonically_increasing_id()))
-        words = numbered.select("_row", F.posexplode(source).alias("position", "word"))
-        chosen = words.join(broadcast_if_small(self.table), "word", "left_semi" if keep else "left_anti")
-        in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
-        joined = numbered.join(chosen.groupBy("_row").agg(in_order.alias("_words")), "_row", "left")
-        return joined.withColumn(target, F.coalesce("_words", F.array())).drop("_row", "_words")
+    @cached_property
+    def _hash_table(self) -> tuple[str, int]:
+        hashed = collect_words(self.table.select("word", F.hash("word").alias("hash")).coalesce(1))
+        entries = sorted(set(zip(*hashed.to_pydict().values(), strict=True)))
+        buckets = [[] for _ in range(len(entries) // _WORDS_PER_BUCKET + 1)]
+        for word, number in entries:
+            buckets[number % len(buckets)].append(word)
+        return constant_sql(buckets, "array<array<string>>"), len(buckets)
 
 
 class NounTagger(Protocol):
     def nouns(self, documents: DataFrame) -> DataFrame:
         """Add ``nouns``: the words of ``text``, as written and in order, that are nouns in their context."""
 
+    def identity(self) -> str:
+        """A text that differs between taggers that may judge differently."""
+
 
 @dataclass(frozen=True, eq=False)
 class TermRule:
     """Which tokens of a text count as its terms.
 
     Nouns are chosen by the ``tagger`` if there is one, else by the lexicon ``word_tags`` (word, tag), under which
-    unlisted words stay; with neither, all words stay. With ``placeholder``, a document that has nothing but stop words
-    gets the single term ``na``. That is off by default, because it makes all such documents look alike to the model.
+    unlisted words stay, or ``by_spelling``; with none of these, all words stay. With ``placeholder``, a document that
+    has nothing but stop words gets the single term ``na``. That is off by default, because it makes all such documents
+    look alike to the model.
     """
 
     stop_words: DataFrame
@@ -68,6 +74,7 @@ class TermRule:
     tagger: NounTagger | None = None
     pattern: str = ASCII_TOKEN
     placeholder: bool = False
+    by_spelling: bool = False
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str, nouns_only: bool = True) -> "TermRule":
@@ -85,6 +92,12 @@ class TermRule:
             return self.stop_list
         return WordList(self.stop_words.select("word").union(self.word_tags.where(~is_noun_tag("tag")).select("word")))
 
+    def digest(self) -> str:
+        """Equal for two rules that are made of the same words, tagger and options."""
+        tagger = self.tagger.identity() if self.tagger is not None else None
+        parts = self.excluded.holds_sql("token"), tagger, self.pattern, self.placeholder, self.by_spelling
+        return hashlib.sha256(repr(parts).encode()).hexdigest()
+
     def terms(self, documents: DataFrame) -> DataFrame:
         """Replace ``text`` by ``terms``, in text order and with repeats."""
         if self.placeholder:
@@ -100,7 +113,8 @@ class TermRule:
     def _with_terms(self, documents: DataFrame, candidates: Column) -> DataFrame:
         if self.tagger is not None:
             documents, candidates = self.tagger.nouns(documents), tokens(F.array_join("nouns", " "), self.pattern)
-        return self.excluded.remove(documents.withColumn("terms", candidates).drop("nouns"), "terms", "terms")
+        listed = self.excluded.remove(documents.withColumn("terms", candidates).drop("nouns"), "terms", "terms")
+        return listed.withColumn("terms", F.filter("terms", looks_like_noun)) if self.by_spelling else listed
 
 
 def default_stop_words(spark: SparkSession, language: str = "english") -> DataFrame:
@@ -120,19 +134,5 @@ def explain_empty(staged: DataFrame) -> DataFrame:
     return staged.withColumns({"reason": F.when(empty, reason), "placeholder": F.when(empty, _placeholder())})
 
 
-def register_sql_functions(spark: SparkSession, rule: TermRule) -> None:
-    """Define ``text_tokens(text)`` and ``text_terms(text)`` for SQL users, as plain SQL functions."""
-    if rule.tagger is not None or rule.placeholder or rule.excluded.inline is None:
-        raise ValueError("only a rule made of short word lists can be stated as a SQL function")
-    lowered = "lower(coalesce(text, '') COLLATE UNICODE) COLLATE UTF8_BINARY"
-    definitions = {
-        "text_tokens(text STRING)": f"regexp_extract_all({lowered}, {sql_string(rule.pattern)}, 0)",
-        "keep_terms(tokens ARRAY<STRING>)": word_filter_sql("tokens", rule.excluded.inline, keep=False),
-        "text_terms(text STRING)": "keep_terms(text_tokens(text))",
-    }
-    for signature, body in definitions.items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS ARRAY<STRING> RETURN {body}")
-
-
 def _placeholder() -> Column:
     return F.when(F.size("kept") == 0, F.array(F.lit(PLACEHOLDER))).otherwise(F.array())

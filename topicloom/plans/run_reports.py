@@ -3,8 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.operators import run_history, topic_history
+from topicloom.operators.sql_functions import register_text_functions, register_vocabulary_functions
+from topicloom.operators.terms import TermRule
+from topicloom.operators.upserts import without_copies
+from topicloom.plans.inputs import review_texts
 from topicloom.sources.tables import read_table
 
+# Spark SQL, as a user would write it with this library's functions.
+TOPIC_MENTIONS = """
+WITH term_counts AS (
+    SELECT term, count(*) AS occurrences
+    FROM (SELECT text_terms(text) AS terms FROM {reviews}) LATERAL VIEW OUTER explode(terms) AS term
+    GROUP BY term
+),
+lists AS (
+    SELECT run_id, topic, index_words(corpus, term_indices) AS term_words
+    FROM (SELECT DISTINCT run_id, topic, corpus, term_indices FROM {run_topics})
+),
+listed AS (SELECT lists.*, word FROM lists LATERAL VIEW OUTER explode(array_distinct(term_words)) AS word)
+SELECT run_id, topic, term_words,
+       coalesce(sum(occurrences), 0) AS mentions,
+       CAST(count(word) - count(occurrences) AS INT) AS unseen_words
+FROM listed LEFT JOIN term_counts ON word = term
+GROUP BY run_id, topic, term_words
+"""
+
 
 def compare_optimizers(spark: SparkSession, data_dir: str) -> DataFrame:
     """EM against Online on speed and test perplexity, over runs with the same corpus, k and iterations."""
@@ -43,6 +66,14 @@ def decode_term_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_history.decode_indices(run_topics, read_table(spark, data_dir, "vocabularies"))
 
 
+def sql_topic_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the reviews mention each stored topic's words, by plain SQL that calls the library's functions."""
+    register_text_functions(spark, TermRule.from_tables(spark, data_dir))
+    register_vocabulary_functions(spark, read_table(spark, data_dir, "vocabularies"))
+    reviews = without_copies(review_texts(spark, data_dir, "review_id"), "review_id")
+    return spark.sql(TOPIC_MENTIONS, reviews=reviews, run_topics=read_table(spark, data_dir, "run_topics"))
+
+
 def topic_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How little each stored run's topics repeat one another's top terms."""
     return topic_history.diversity(read_table(spark, data_dir, "run_topics"))

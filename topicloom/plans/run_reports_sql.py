@@ -1,6 +1,6 @@
 """The reports on earlier runs, in DuckDB SQL."""
 
-from topicloom.plans.inputs_sql import CLEAN_RUNS
+from topicloom.plans.inputs_sql import CLEAN_RUNS, REVIEW_TERMS
 
 _LISTS = """
 lists AS (SELECT *, list_distinct(term_indices) AS members FROM (SELECT DISTINCT * FROM run_topics)),
@@ -127,3 +127,14 @@ SELECT corpus, term, count(*) AS lists, count(DISTINCT run_id) AS runs, count(*)
 FROM firsts JOIN corpora USING (corpus)
 GROUP BY corpus, term, all_lists
 HAVING 10 * count(*) >= all_lists"""
+
+SQL_TOPIC_MENTIONS = f"""
+WITH {REVIEW_TERMS},
+counts AS (
+    SELECT term, count(*) AS n FROM terms WHERE doc IN (SELECT min(doc) FROM docs GROUP BY review_id) GROUP BY term
+),
+lists AS ({DECODE_TERM_INDICES})
+SELECT run_id, topic, term_words,
+       coalesce(sum(n), 0)::BIGINT AS mentions, (len(list_distinct(term_words)) - count(n))::INT AS unseen_words
+FROM lists LEFT JOIN counts ON list_contains(term_words, term)
+GROUP BY run_id, topic, term_words"""

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from topicloom.cluster import new_folder
 from topicloom.functions.buckets import split_bucket, split_name
-from topicloom.functions.text import UNICODE_TOKEN, tokens
+from topicloom.functions.spelling import looks_like_noun
+from topicloom.functions.text import UNICODE_TOKEN, is_noun_tag, tokens
 from topicloom.operators.corpus_profiles import funnel
 from topicloom.operators.splits import with_split
 from topicloom.operators.tagging import LearnedTagger, rule_accuracy
-from topicloom.operators.terms import NounTagger, TermRule, WordList, explain_empty
+from topicloom.operators.terms import TermRule, WordList, explain_empty
 from topicloom.plans.inputs import review_texts
 from topicloom.sources.tables import read_table, read_texts, write_table
 
@@ -51,17 +52,44 @@ def keep_nouns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pretrained_noun_tagging(spark: SparkSession, data_dir: str, tagger: NounTagger | None = None) -> DataFrame:
-    """Each review's nouns as a statistical tagger labels them in their sentences, without stop words.
+def default_noun_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review's nouns by the built-in spelling rule, and how often that departs from the lexicon either way."""
+    rule = TermRule(read_table(spark, data_dir, "stop_words"), by_spelling=True)
+    word_tags = read_table(spark, data_dir, "word_tags")
+    staged = rule.stages(review_texts(spark, data_dir, "review_id"))
+    staged = WordList(word_tags.where(is_noun_tag("tag"))).keep(staged, "kept", "listed_nouns")
+    staged = WordList(word_tags.where(~is_noun_tag("tag"))).keep(staged, "terms", "kept_others")
+    return staged.select(
+        "review_id",
+        F.size("kept").alias("tokens"),
+        F.col("terms").alias("nouns"),
+        F.size(F.filter("listed_nouns", lambda token: ~looks_like_noun(token))).alias("lost_nouns"),
+        F.size("kept_others").alias("kept_others"),
+    )
+
 
-    Pass a saved ``LearnedTagger``, or an ``ExternalTagger`` around any other. Without one, a tagger is first trained
-    on the table ``tagged_sentences``.
+def tag_review_nouns(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tagger: str | None = None
+) -> DataFrame:
+    """Each review's nouns as a learned tagger judges them in their sentences, with their positions among its tokens.
+
+    ``tagger`` is the path of a saved tagger. Without it, one is learned from ``tagged_sentences`` and saved as
+    ``tagger`` in ``output_dir``. Stop words count neither as tokens nor as nouns.
     """
     if tagger is None:
+        tagger = f"{output_dir or new_folder(spark, 'tagging')}/tagger"
         tagged = read_texts(spark, data_dir, "tagged_sentences").where(F.col("tags").isNotNull())
-        tagger = LearnedTagger.train(tagged, read_table(spark, data_dir, "word_tags"))
-    rule = TermRule(read_table(spark, data_dir, "stop_words"), tagger=tagger)
-    return rule.terms(review_texts(spark, data_dir, "review_id")).withColumnRenamed("terms", "nouns")
+        LearnedTagger.train(tagged, read_table(spark, data_dir, "word_tags")).save(spark, tagger)
+    judged = LearnedTagger.load(spark, tagger).judge_tokens(review_texts(spark, data_dir, "review_id"))
+    is_stop_word = WordList(read_table(spark, data_dir, "stop_words")).holds_sql("pair.token")
+    paired = judged.select("review_id", F.arrays_zip(tokens().alias("token"), "is_noun").alias("pairs"))
+    kept = paired.withColumn("pairs", F.expr(f"filter(pairs, pair -> NOT {is_stop_word})"))
+    return kept.select(
+        "review_id",
+        F.size("pairs").alias("tokens"),
+        F.filter("pairs", lambda pair: pair["is_noun"])["token"].alias("nouns"),
+        F.array_compact(F.transform("pairs", lambda pair, place: F.when(pair["is_noun"], place))).alias("positions"),
+    )
 
 
 def noun_rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

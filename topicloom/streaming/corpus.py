@@ -7,9 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from topicloom.cluster import new_folder
 from topicloom.functions.buckets import TRAIN, split_name
 from topicloom.operators.splits import with_split
-from topicloom.operators.terms import TermRule
-from topicloom.operators.vectors import count_known
-from topicloom.operators.vocabulary import collect_vocabulary, term_and_document_counts
+from topicloom.operators.terms import TermRule, WordList
+from topicloom.operators.vocabulary import term_and_document_counts
 from topicloom.plans.inputs import SAVED_CORPUS
 from topicloom.sources.keyed_table import KeyedTable
 from topicloom.sources.review_json import ACCEPTED, parse_lines, with_outcome
@@ -29,7 +28,7 @@ def stream_review_ingest(spark: SparkSession, data_dir: str, output_dir: str | N
     parsed = with_outcome(parse_lines(stream_table(spark, data_dir, "review_lines")))
     lines = with_split(TermRule.from_tables(spark, data_dir).terms(parsed))
     writer = lines.writeStream.format("parquet").partitionBy("outcome")
-    catch_up(spark, writer.options(path=f"{output_dir}/lines", checkpointLocation=f"{output_dir}/checkpoints/lines"))
+    catch_up(spark, writer.option("path", f"{output_dir}/lines"), output_dir, "lines")
     stored = spark.read.schema(lines.schema).parquet(f"{output_dir}/lines")
     return stored.where(F.col("outcome") == ACCEPTED).select("line_id", "review_id", "split", "terms")
 
@@ -40,7 +39,7 @@ def stream_term_counts(spark: SparkSession, data_dir: str, output_dir: str | Non
     train = stream_table(spark, data_dir, "reviews").where(split_name() == TRAIN).select("text")
     counts = term_and_document_counts(TermRule.from_tables(spark, data_dir).terms(train))
     table = KeyedTable(spark, f"{output_dir}/term_counts", "term", "term string, term_count bigint, doc_freq bigint")
-    catch_up(spark, _upserting(counts, table, f"{output_dir}/checkpoints/term_counts"))
+    catch_up(spark, _upserting(counts, table), output_dir, "term_counts")
     return table.read()
 
 
@@ -63,9 +62,10 @@ def stream_vocabulary_drift(
             "text",
         )
     )
-    vocabulary = collect_vocabulary(read_vocabulary(spark, data_dir, corpus))
-    counted = count_known(TermRule.from_tables(spark, data_dir).terms(reviews), vocabulary)
-    unknown_tokens = F.sum(F.col("tokens") - F.col("known_tokens"))
+    vocabulary = WordList(read_vocabulary(spark, data_dir, corpus).select(F.col("term").alias("word")))
+    judged = vocabulary.remove(TermRule.from_tables(spark, data_dir).terms(reviews), "terms", "unknown")
+    counted = judged.withColumns({"tokens": F.size("terms"), "unknown": F.size("unknown")}).drop("terms")
+    unknown_tokens = F.sum("unknown")
     weeks = (
         first_arrivals(counted, "review_id")
         .groupBy("week_start")
@@ -78,11 +78,10 @@ def stream_vocabulary_drift(
         )
     )
     table = KeyedTable(spark, f"{output_dir}/weekly_drift", "week_start", weeks.schema.toDDL())
-    catch_up(spark, _upserting(weeks, table, f"{output_dir}/checkpoints/weekly_drift"))
+    catch_up(spark, _upserting(weeks, table), output_dir, "weekly_drift")
     return table.read()
 
 
-def _upserting(aggregate: DataFrame, table: KeyedTable, checkpoint: str) -> DataStreamWriter:
+def _upserting(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Write just the groups that a batch changed. The table ignores a batch that it already holds."""
-    changes = aggregate.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return changes.foreachBatch(table.upsert)
+    return aggregate.writeStream.outputMode("update").foreachBatch(table.upsert)

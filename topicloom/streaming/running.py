@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from topicloom.sources import files
+
 # The state has an entry per review or per term, too many for the heap. These apply unless the session sets its own.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -28,9 +30,23 @@ def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
             spark.conf.unset(key)
 
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
-    """Process all that has arrived since the stream's checkpoint, and stop."""
-    start(spark, writer.trigger(availableNow=True)).awaitTermination()
+def catch_up(spark: SparkSession, writer: DataStreamWriter, output_dir: str, table: str) -> None:
+    """Bring ``table`` up to date with all that has arrived since its checkpoint in ``checkpoints/<table>``, and stop.
+
+    A table skips the batch numbers that it has seen. A stream with a new checkpoint counts from 0 again and would lose
+    its first batches, so the table remembers its stream's id and refuses any other.
+    """
+    checkpoint, owner_path = f"{output_dir}/checkpoints/{table}", f"{output_dir}/{table}/_stream.json"
+    owner = files.read_json(spark, owner_path)
+    if owner and owner["id"] != (files.read_json(spark, f"{checkpoint}/metadata") or {}).get("id"):
+        raise ValueError(f"{output_dir}/{table} was written from another checkpoint; restore it, or use a new folder")
+    query = start(spark, writer.option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    try:
+        if not owner:
+            files.write_json(spark, owner_path, {"id": str(query.id)})
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def first_arrivals(rows: DataFrame, key: str) -> DataFrame:

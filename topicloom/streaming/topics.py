@@ -32,7 +32,7 @@ def stream_topic_scoring(
         "review_id", "tokens", leading_topic(mix).alias("topic"), F.array_max(mix).alias("top_share")
     )
     writer = first_arrivals(labels, "review_id").writeStream.format("parquet")
-    catch_up(spark, writer.options(path=f"{output_dir}/labels", checkpointLocation=f"{output_dir}/checkpoints/labels"))
+    catch_up(spark, writer.option("path", f"{output_dir}/labels"), output_dir, "labels")
     return spark.read.schema(labels.schema).parquet(f"{output_dir}/labels")
 
 
@@ -44,7 +44,7 @@ def stream_online_topics(
     vocabulary = collect_vocabulary(read_vocabulary(spark, data_dir, corpus))
     learner = StreamLearner(spark, f"{output_dir}/models", vocabulary, RunSettings.usual(ONLINE, k, MINI_BATCHES))
     writer = stream_table(spark, data_dir, "reviews").select("review_id", "text").writeStream
-    catch_up(spark, writer.option("checkpointLocation", f"{output_dir}/checkpoints/models").foreachBatch(learner.learn))
+    catch_up(spark, writer.foreachBatch(learner.learn), output_dir, "models")
     return term_probabilities(learner.latest().terms(spark))
 
 
