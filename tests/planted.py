@@ -37,7 +37,9 @@ def training_set(documents: DataFrame) -> TrainingSet:
 def write_job_inputs(folder: Path, *runs: dict) -> tuple[str, str]:
     """An export with two empty documents and two broken lines, and a parameter file with these runs."""
     rows = [*reviews(), {"review_id": "no-text"}, {"review_id": "no-terms", "text": "They were there"}]
-    (folder / "reviews.json").write_text("\n".join([*map(json.dumps, rows), '{"review_id": "cut', '{"text": "no id"}']))
+    lines = [*map(json.dumps, rows), '{"review_id": "cut', '{"text": "no id"}']
+    if not (folder / "reviews.json").exists():
+        (folder / "reviews.json").write_text("\n".join(lines))
     defaults = {"alpha": "1.5", "beta": "1.1", "k": "3", "iterations": "2"}
     entries = [defaults | {"runid": number} | run for number, run in enumerate(runs, 1)]
     (folder / "params.json").write_text(json.dumps({"params": entries}))

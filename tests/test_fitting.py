@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from tests import planted
-from topicloom.fitting import EmFit, em, fit_model, start_fit, tally, training_set
+from topicloom import cluster, model
+from topicloom.fitting import EmFit, fit_model, sharded, slabs, start_fit, tally, training_set
 from topicloom.fitting.mllib import estimator, fit_with_mllib, from_mllib, ml_features
 from topicloom.model import TopicModel
 from topicloom.operators.evaluation import bound_by_split, heldout_perplexity, likelihood_by_split
@@ -58,22 +59,53 @@ def test_a_fit_is_no_worse_than_mllibs(documents, train, settings, fitted):
 def test_likelihoods_are_the_quantities_that_mllib_reports(train, settings):
     features = ml_features(train.vectors, len(train.vocabulary)).checkpoint()
     theirs = estimator(replace(settings, iterations=25)).fit(features)
-    model, vectors = from_mllib(theirs, train.vocabulary, settings), train.vectors.selectExpr("*", "'train' AS split")
+    topics, vectors = from_mllib(theirs, train.vocabulary, settings), train.vectors.selectExpr("*", "'train' AS split")
     if settings.optimizer == EM:
-        ours, expected = likelihood_by_split(vectors, model), theirs.trainingLogLikelihood()
+        ours, expected = likelihood_by_split(vectors, topics), theirs.trainingLogLikelihood()
     else:
-        ours, expected = bound_by_split(vectors, model), theirs.logLikelihood(features)
+        ours, expected = bound_by_split(vectors, topics), theirs.logLikelihood(features)
     assert ours.first().log_likelihood == pytest.approx(expected, rel=1e-4)
 
 
 def test_partitioning_a_sharded_sum_and_a_cache_on_disk_change_nothing(documents, settings, fitted, monkeypatch):
     monkeypatch.setattr(training_set, "task_count", lambda cells, cores: 5)
     monkeypatch.setattr(tally, "MAX_COLLECTED_BYTES", 1)
-    monkeypatch.setattr(em, "MAX_HEAP_BYTES", 0)
+    monkeypatch.setattr(slabs, "MAX_HEAP_BYTES", 0)
     with planted.training_set(documents.repartition(3, "batch")) as train:
         assert_same_model(fit_model(train, settings), fitted)
 
 
+def test_a_sharded_model_is_fitted_resumed_and_scored_alike(spark, train, settings, tmp_path, monkeypatch):
+    settings = replace(settings, iterations=3)
+    monkeypatch.setattr(model, "START_BLOCK_NUMBERS", 30)
+    in_memory, vectors = fit_model(train, settings), train.vectors.selectExpr("*", "'train' AS split")
+    expected = (likelihood_by_split if settings.optimizer == EM else bound_by_split)(vectors, in_memory).first()
+
+    monkeypatch.setattr(cluster, "MAX_ARRAY_BROADCAST_BYTES", 1)
+    monkeypatch.setattr(sharded, "BLOCK_NUMBERS", 150)
+    with start_fit(train, settings, str(tmp_path / "checkpoints")) as stopped:
+        stopped.run_to(2)
+        stopped.checkpoint()
+    in_shards = fit_model(train, settings, str(tmp_path / "checkpoints"))
+    in_shards.save(spark, str(tmp_path / "model"))
+    assert_same_model(TopicModel.load(spark, str(tmp_path / "model")), in_memory)
+    top_words = [topic["term_words"] for topic in in_memory.top_terms()]
+    assert [row.term_words for row in sorted(in_shards.topics(spark).collect())] == top_words
+    scored = sharded.evaluate_sharded(vectors, in_shards, str(tmp_path)).first()
+    assert (scored.tokens, scored.log_likelihood) == pytest.approx((expected.tokens, expected.log_likelihood))
+
+
+def test_em_stores_terms_once_and_moves_only_the_shares(spark, train, tmp_path):
+    with start_fit(train, RunSettings.usual(EM, k=3), str(tmp_path)) as fit:
+        for iterations in (1, 2):
+            fit.run_to(iterations)
+            fit.checkpoint()
+        plan = fit._documents()._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("InMemoryRelation")]
+    [mixes], [_] = tmp_path.glob("*/iteration-*/mixes"), tmp_path.glob("*/slabs-*")
+    assert spark.read.parquet(str(mixes)).columns == ["task", "slab", "mixes"]
+
+
 def test_a_stopped_fit_goes_on_from_its_checkpoint(train, settings, fitted, tmp_path, monkeypatch):
     with start_fit(train, settings, str(tmp_path)) as stopped:
         stopped.run_to(12)
@@ -107,6 +139,7 @@ def test_em_survives_the_loss_of_everything_cached(spark, train):
 
 
 def test_a_fit_keeps_one_checkpoint_and_leaves_nothing_cached(spark, train, settings, tmp_path):
+    train.lay_out([settings.optimizer])[0].count()
     cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
     with start_fit(train, settings, str(tmp_path)) as fit:
         fit.run_to(21)

@@ -1,6 +1,7 @@
 """What keeps the jobs sound on a large cluster: plan shapes, size checks and the paths that only large data takes."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -10,7 +11,8 @@ from pyspark.sql import DataFrame
 from tests.tables import assert_matches_sql
 from topicloom import cluster
 from topicloom.functions.text import ASCII_TOKEN
-from topicloom.operators import overlaps
+from topicloom.operators import overlaps, topic_history
+from topicloom.operators.upserts import without_copies
 from topicloom.plans import (
     corpus_reports,
     loading,
@@ -24,6 +26,9 @@ from topicloom.plans import (
     topic_reports_sql,
     vocabularies,
 )
+from topicloom.plans.prepared_corpus import tokenized_reviews
+from topicloom.settings import OPTIMIZERS
+from topicloom.sources.tables import read_table
 
 
 @pytest.fixture
@@ -45,7 +50,8 @@ def plan_of(frame: DataFrame) -> str:
         (text_preparation.tokenize_reviews, 0, "review_id,text"),
         (text_preparation.remove_stop_words, 0, "review_id,text"),
         (text_preparation.keep_nouns, 0, "review_id,text"),
-        (text_preparation.pretrained_noun_tagging, 0, "review_id,text"),
+        (text_preparation.default_noun_filter, 0, "review_id,text"),
+        (text_preparation.tag_review_nouns, 0, "review_id,text"),
         (text_preparation.preprocessing_funnel, 2, "review_id,text"),
         (vocabularies.doc_term_counts, 1, "review_id,text"),
         (corpus_reports.approx_vocabulary_size, 2, "review_id,text"),
@@ -94,7 +100,7 @@ def test_a_side_that_is_too_large_to_broadcast_is_shuffled(large, tiny, monkeypa
     assert_matches_sql(result, sql, tiny)
 
 
-@pytest.mark.parametrize(("paired_topics", "subset_terms"), [(0, 14), (2, 4)])
+@pytest.mark.parametrize("rare_lists", [0, 2])
 @pytest.mark.parametrize(
     ("job", "sql"),
     [
@@ -103,14 +109,40 @@ def test_a_side_that_is_too_large_to_broadcast_is_shuffled(large, tiny, monkeypa
     ],
     ids=["diversity", "stability"],
 )
-def test_runs_too_large_to_pair_get_the_same_overlaps(
-    spark, data_dir, monkeypatch, job, sql, paired_topics, subset_terms
-):
-    monkeypatch.setattr(overlaps, "MAX_PAIRED_TOPICS", paired_topics)
-    monkeypatch.setattr(overlaps, "MAX_SUBSET_TERMS", subset_terms)
+def test_overlaps_do_not_depend_on_which_terms_count_as_common(spark, data_dir, monkeypatch, job, sql, rare_lists):
+    monkeypatch.setattr(overlaps, "MAX_RARE_LISTS", rare_lists)
     assert_matches_sql(job(spark, data_dir), sql, data_dir)
 
 
+def test_one_common_term_does_not_pair_all_topics(spark):
+    # Every list has the term 0, and shares one more with the next list.
+    indices = "CAST(array_prepend(sequence(18 * id + 1, 18 * id + 19), 0) AS ARRAY<INT>) AS term_indices"
+    lists = spark.range(5000).selectExpr("1L AS run_id", "CAST(id AS INT) AS topic", indices)
+    assert overlaps.candidate_pairs(lists.withColumnRenamed("term_indices", "members"), "run_id").count() < 25 * 5000
+    assert topic_history.diversity(lists).first().max_overlap == 2
+
+
+def test_the_sample_reads_the_text_once_and_does_not_shuffle_by_it(large, small):
+    plan = plan_of(model_quality.sampled_log_perplexity(large, small))
+    assert plan.count("FileScan") == 1 and not re.search(r"hashpartitioning\([^)]*text", plan)
+
+
+def test_only_repeated_reviews_are_shuffled_to_drop_copies(large, small):
+    plan = plan_of(without_copies(read_table(large, small, "reviews").select("review_id", "text"), "review_id"))
+    single, repeated = plan.split("Exchange hashpartitioning")
+    assert "LeftAnti" in single and "LeftSemi" in repeated
+
+
+def test_a_prepared_corpus_reads_only_its_partitions_and_leaves_nothing(spark, tiny, capsys):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("*"))
+    with tokenized_reviews(spark, tiny) as reviews, reviews.prepared(OPTIMIZERS, size=3) as corpus:
+        corpus.test.explain("formatted")
+        filters = re.search(r"PartitionFilters: \[(.*)", capsys.readouterr().out)[1]
+        assert "= test" in filters and "<= 3" in filters
+    assert set(shared.rglob("*")) <= before
+
+
 def test_a_run_finds_its_predecessor_across_partitions(large, data_dir):
     large.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     assert_matches_sql(run_reports.topic_stability(large, data_dir), run_reports_sql.TOPIC_STABILITY, data_dir)

@@ -1,26 +1,23 @@
 """How jobs use the cluster: the session, shared storage, lineage cuts and size-checked broadcasts."""
 
 import gc
-import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, inheritable_thread_target
+from pyspark import Broadcast, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from topicloom.sources.files import OwnFolder
+
 # The most that goes to every executor: as the small side of a join, and as the arrays of a vocabulary or a model.
 MAX_JOIN_BROADCAST_BYTES = 128 << 20
 MAX_ARRAY_BROADCAST_BYTES = 512 << 20
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 
 def build_session(
     name: str = "topicloom", master: str | None = None, config: Mapping[str, str] | None = None
@@ -32,13 +29,16 @@ def build_session(
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may do without ``spark.checkpoint.dir``."""
+    """The folder that every executor can reach. Only a local session may do without ``spark.checkpoint.dir``.
+
+    That one works in a folder of the session's own, which Spark removes when the session ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] not in ("local", "local-cluster"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="topicloom-")
+        folder = f"{SparkFiles.getRootDirectory()}/shared"
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -49,6 +49,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/topicloom/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """The path of a new folder on shared storage, which is removed when the ``with`` block ends."""
+    folder = OwnFolder(spark, shared_folder(spark), purpose)
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, into shared storage, where it outlives any executor."""
     shared_folder(frame.sparkSession)
@@ -88,19 +98,3 @@ def map_batches(
         return work(batches)
 
     return frame.mapInArrow(run, schema)
-
-
-def side_by_side(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], tasks_each: int
-) -> list[Result]:
-    """Apply ``work``, whose Spark jobs have ``tasks_each`` tasks, to enough items at a time to keep all cores busy.
-
-    Work that fills the cluster by itself runs one item after the other. Results come in the order of the items.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    pool = ThreadPoolExecutor(1 + cores // tasks_each if tasks_each < cores else 1)
-    try:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in futures]
-    finally:
-        pool.shutdown(cancel_futures=True)

@@ -1,22 +1,31 @@
 """Distributed LDA fits by MAP expectation-maximisation and by online variational Bayes."""
 
+from topicloom import cluster
 from topicloom.fitting.em import EmFit
 from topicloom.fitting.online import OnlineFit, Schedule
 from topicloom.fitting.resumable import ResumableFit
+from topicloom.fitting.sharded import ShardedFit
 from topicloom.fitting.training_set import TrainingSet
-from topicloom.model import TopicModel
+from topicloom.model import Model, TopicModel
 from topicloom.settings import EM, RunSettings
 
-__all__ = ["EmFit", "OnlineFit", "ResumableFit", "Schedule", "TrainingSet", "fit_model", "start_fit"]
+__all__ = ["EmFit", "OnlineFit", "ResumableFit", "Schedule", "TrainingSet", "can_broadcast", "fit_model", "start_fit"]
+
+
+def can_broadcast(train: TrainingSet, settings: RunSettings) -> bool:
+    """Whether the run's model is small enough to be sent to every executor. Otherwise it is sharded by term."""
+    return 8 * len(train.vocabulary) * settings.k <= cluster.MAX_ARRAY_BROADCAST_BYTES
 
 
 def start_fit(train: TrainingSet, settings: RunSettings, checkpoint_dir: str | None = None) -> ResumableFit:
     """A fit from a random start, for callers that want to look at it on the way."""
+    if not can_broadcast(train, settings):
+        return ShardedFit(train, settings, checkpoint_dir)
     optimizer = EmFit if settings.optimizer == EM else OnlineFit
     return optimizer(train, TopicModel.random(train.vocabulary, settings), checkpoint_dir)
 
 
-def fit_model(train: TrainingSet, settings: RunSettings, checkpoint_dir: str | None = None) -> TopicModel:
+def fit_model(train: TrainingSet, settings: RunSettings, checkpoint_dir: str | None = None) -> Model:
     """Fit a model. After a stop, the same call with the same ``checkpoint_dir`` goes on from the last checkpoint."""
     with start_fit(train, settings, checkpoint_dir) as fit:
         model = fit.run_to(settings.iterations)

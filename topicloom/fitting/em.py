@@ -3,8 +3,8 @@
 An iteration divides every token among the topics in proportion to its document's share times P(term|topic). A
 document's new shares are its topic totals plus alpha - 1, and a term's new weights are its topic totals plus beta - 1.
 
-Documents stay in their partitions, with their shares beside them. Only the model goes out and only its sums come
-back, so no document is ever shuffled again.
+Terms and counts are stored once and stay with their tasks. An iteration stores only the documents' new shares; the
+model goes out, and only its sums come back.
 """
 
 from collections.abc import Iterator
@@ -12,36 +12,30 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, StorageLevel
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from topicloom.cluster import broadcast_array, map_batches
 from topicloom.fitting.resumable import ResumableFit
-from topicloom.fitting.slabs import SLAB_SCHEMA, slab_bytes, unpack_slabs
+from topicloom.fitting.slabs import MIX_SCHEMA, SLAB_FILES, SLAB_KEY, cached_slabs, storage_for, unpack_slabs
 from topicloom.fitting.tally import TALLY_SCHEMA, Tally, add_up, shard_count
 from topicloom.fitting.training_set import TrainingSet
 from topicloom.functions.aggregates import total
 from topicloom.functions.mixtures import add_term_factors, log_scores, shares, token_ratios, topic_totals
 from topicloom.model import TopicModel
+from topicloom.sources import files
 
-# A task's slabs are cached in memory up to this size. Larger ones go to local disk, where they cannot crowd the heap.
-MAX_HEAP_BYTES = 32 << 20
-
-# An iteration's output has two kinds of rows: the slabs with their new shares, and each task's tally.
-_STEP_SCHEMA = pa.unify_schemas([SLAB_SCHEMA, TALLY_SCHEMA])
-# Slab rows are large and opaque: dictionaries and statistics are no use, and small row groups keep readers lean.
-_SLAB_FILES = {
-    "parquet.enable.dictionary": False,
-    "parquet.column.statistics.enabled": False,
-    "parquet.block.size": 16 << 20,
-}
+# An iteration's output has two kinds of rows: each slab's new shares, and each task's tally.
+_STEP_SCHEMA = pa.unify_schemas([MIX_SCHEMA, TALLY_SCHEMA])
 
 
 class EmFit(ResumableFit):
     """Between checkpoints, the latest shares are cached on the executors.
 
     A lost partition is worked out again from the last checkpoint, which is why the models since then stay broadcast.
+    Shares fit only the slabs that they were made for, so lasting checkpoints share one copy of those.
     """
 
     def __init__(self, train: TrainingSet, start: TopicModel, checkpoint_dir: str | None = None) -> None:
@@ -49,37 +43,64 @@ class EmFit(ResumableFit):
             raise ValueError("EM needs a model whose alpha and beta are above 1")
         super().__init__(train, start, checkpoint_dir)
         self._slabs = train.slabs
-        task_bytes = slab_bytes(train.documents, train.cells, start.k) / train.tasks
-        self._storage = StorageLevel.MEMORY_AND_DISK_DESER if task_bytes <= MAX_HEAP_BYTES else StorageLevel.DISK_ONLY
+        self._mixes: DataFrame | None = None
+        self._slab_copy: files.OwnFolder | None = None
+        self._storage = storage_for(8 * start.k * train.documents / train.tasks)
         self._cached: list[DataFrame] = []
         self._broadcasts: list[Broadcast] = []
 
+    def __exit__(self, *error: object) -> None:
+        super().__exit__(*error)
+        if self._slabs is not self.train.slabs:
+            self._slabs.unpersist()
+
     def measure(self) -> tuple[float, float]:
         """The corpus's log likelihood under the current shares and topics, and the objective that EM raises."""
         model = self.model
-        by_slab = _likelihoods(self._slabs, self._broadcast(model.probabilities), model.alpha)
+        by_slab = _likelihoods(self._documents(), self._broadcast(model.probabilities), model.alpha)
         log_likelihood, share_prior = by_slab.agg(total("log_likelihood"), total("share_prior")).collect()[0]
         topic_prior = (model.beta - 1) * float(np.log(model.probabilities).sum())
         return log_likelihood, log_likelihood + share_prior + topic_prior
 
+    def discard_checkpoint(self) -> None:
+        super().discard_checkpoint()
+        if self._slab_copy is not None:
+            self._slab_copy.remove()
+            self._slab_copy = None
+
+    def _documents(self) -> DataFrame:
+        if self._mixes is None:
+            return self._slabs.withColumn("mixes", F.lit(None).cast("binary"))
+        mixes = self._mixes.repartitionById(self.train.tasks, "task")
+        return self._slabs.join(mixes.hint("merge"), SLAB_KEY, "left")
+
     def _step(self) -> TopicModel:
         model, probabilities = self.model, self.model.probabilities
         shards = shard_count(self.train.tasks, probabilities)
-        output = _divide_tokens(self._slabs, self._broadcast(probabilities), model.alpha, shards)
+        output = _divide_tokens(self._documents(), self._broadcast(probabilities), model.alpha, shards)
         self._cached.append(output.persist(self._storage))
         tally = add_up(output.where("shard IS NOT NULL"), probabilities.shape, shards)
-        self._slabs = output.where("shard IS NULL")
+        self._mixes = output.where("shard IS NULL").select(*MIX_SCHEMA.names)
         if len(self._cached) > 1:
             self._cached.pop(0).unpersist()
         return replace(model, weights=probabilities * tally.factors + (model.beta - 1))
 
     def _save_documents(self, path: str) -> None:
-        self._slabs.select(*SLAB_SCHEMA.names).write.options(**_SLAB_FILES).parquet(f"{path}/documents")
-        self._load_documents(path)
+        if self._scratch is None:
+            if self._slab_copy is None:
+                self._slab_copy = files.OwnFolder(self.train.spark, self.folder, "slabs")
+                self._slabs.write.options(**SLAB_FILES).parquet(self._slab_copy.path)
+            files.write_json(self.train.spark, f"{path}/slabs.json", self._slab_copy.path.rpartition("/")[2])
+        self._mixes.write.options(**SLAB_FILES).parquet(f"{path}/mixes")
+        self._load_mixes(path)
 
     def _load_documents(self, path: str) -> None:
-        stored = self.train.spark.read.schema(from_arrow_schema(SLAB_SCHEMA)).parquet(f"{path}/documents")
-        self._slabs = stored.coalesce(self.train.tasks)
+        train, name = self.train, files.read_json(self.train.spark, f"{path}/slabs.json")
+        self._slabs = cached_slabs(train.spark, f"{self.folder}/{name}", train.tasks, train.cells)
+        self._load_mixes(path)
+
+    def _load_mixes(self, path: str) -> None:
+        self._mixes = self._slabs.sparkSession.read.schema(from_arrow_schema(MIX_SCHEMA)).parquet(f"{path}/mixes")
         self._release()
 
     def _release(self) -> None:
@@ -103,9 +124,8 @@ def _divide_tokens(slabs: DataFrame, probabilities: Broadcast, alpha: np.ndarray
                 ratios = token_ratios(weights, counts, mixes)
                 add_term_factors(tally.factors, terms, ratios, mixes)
                 updated.append(shares(topic_totals(weights, ratios, mixes) + (alpha - 1)).tobytes())
-            columns = [batch["documents"], batch["terms"], batch["counts"], pa.array(updated, pa.binary())]
             blanks = [pa.nulls(len(batch), field.type) for field in TALLY_SCHEMA]
-            yield pa.record_batch(columns + blanks, _STEP_SCHEMA)
+            yield pa.record_batch([batch["task"], batch["slab"], pa.array(updated, pa.binary()), *blanks], _STEP_SCHEMA)
         yield tally.rows(shards, _STEP_SCHEMA)
 
     return map_batches(slabs, divide, from_arrow_schema(_STEP_SCHEMA))

@@ -20,7 +20,7 @@ from topicloom.fitting.tally import TALLY_SCHEMA, Tally, add_up, shard_count
 from topicloom.fitting.training_set import TrainingSet
 from topicloom.functions.bags import Bags
 from topicloom.functions.dirichlet import expected_log, newton_step
-from topicloom.functions.mixtures import add_term_factors, posterior_parameters, token_ratios
+from topicloom.functions.mixtures import MIX_STEPS, add_term_factors, posterior_parameters, token_ratios
 from topicloom.model import TopicModel
 from topicloom.settings import MINI_BATCHES
 
@@ -30,19 +30,22 @@ class Schedule:
     """How the online optimizer learns.
 
     Update t has the step size ``(offset + t) ** -decay``. The default offset suits a random start, which should be
-    forgotten quickly; a trained model wants a large one. A document's topics are refined ``document_steps`` times, or
-    until no topic's total moves by more than ``tolerance``. If the training set is only a ``corpus_share`` of what the
-    model stands for, as a stream's latest batch is, its totals count for that much more and its steps for that much
-    less.
+    forgotten quickly; a trained model wants a large one. A document's topics are refined until no topic's total moves
+    by more than ``tolerance``, unless ``document_steps`` fixes a smaller number. If the training set is only a
+    ``corpus_share`` of what the model stands for, as a stream's latest batch is, its totals count for that much more
+    and its steps for that much less.
     """
 
     offset: float = 16.0
     decay: float = 0.51
-    document_steps: int = 50
-    tolerance: float = 0.01
+    document_steps: int = MIX_STEPS
+    tolerance: float = 0.001
     learn_alpha: bool = True
     corpus_share: float = 1.0
 
+    def rate(self, updates_done: int) -> float:
+        return self.corpus_share * (self.offset + updates_done + 1) ** -self.decay
+
 
 class OnlineFit(ResumableFit):
     """The model is the whole state, so an update depends on nothing that an executor holds."""
@@ -59,13 +62,12 @@ class OnlineFit(ResumableFit):
         tally = self._tally(model.iterations % MINI_BATCHES, scores)
         if not tally.documents:
             return model
-        rate = schedule.corpus_share * (schedule.offset + model.iterations + 1) ** -schedule.decay
+        rate = schedule.rate(model.iterations)
         target = model.beta + MINI_BATCHES / schedule.corpus_share * scores * tally.factors
         model = replace(model, weights=(1 - rate) * model.weights + rate * target)
         if not schedule.learn_alpha:
             return model
-        alpha = model.alpha + rate * newton_step(model.alpha, tally.mean_log_shares)
-        return replace(model, alpha=alpha) if (alpha > 0).all() else model
+        return replace(model, alpha=updated_alpha(model.alpha, tally.mean_log_shares, rate))
 
     def _tally(self, batch: int, scores: np.ndarray) -> Tally:
         vectors = self.train.mini_batches.where(f"batch = {batch}").coalesce(self.train.batch_tasks)
@@ -78,6 +80,12 @@ class OnlineFit(ResumableFit):
             shared.destroy()
 
 
+def updated_alpha(alpha: np.ndarray, mean_log_shares: np.ndarray, rate: float) -> np.ndarray:
+    """A part of a Newton step towards the prior that explains a mini-batch best, unless that leaves a prior's range."""
+    moved = alpha + rate * newton_step(alpha, mean_log_shares)
+    return moved if (moved > 0).all() else alpha
+
+
 def _infer_topics(
     vectors: DataFrame, scores: Broadcast, alpha: np.ndarray, schedule: Schedule, shards: int
 ) -> DataFrame:

@@ -11,7 +11,7 @@ import numpy as np
 
 from topicloom.cluster import shared_folder
 from topicloom.fitting.training_set import TrainingSet
-from topicloom.model import TopicModel
+from topicloom.model import Model
 from topicloom.settings import CHECKPOINT_INTERVAL
 from topicloom.sources import files
 
@@ -28,11 +28,12 @@ class ResumableFit(ABC):
     ``checkpoint_dir`` they go to the cluster's shared folder, and are removed at the end of the block.
     """
 
-    def __init__(self, train: TrainingSet, start: TopicModel, checkpoint_dir: str | None, *settings: object) -> None:
+    def __init__(self, train: TrainingSet, start: Model, checkpoint_dir: str | None, *settings: object) -> None:
         self.train = train
         self.model = replace(start, iterations=0)
         identity = (train.documents, train.checksum, start.optimizer, start.alpha.tolist(), start.beta, *settings)
-        digest = hashlib.sha256(repr(identity).encode() + start.weights.tobytes()).hexdigest()[:20]
+        content = [repr(identity).encode(), *(array.tobytes() for array in start.arrays.values())]
+        digest = hashlib.sha256(b"".join(content)).hexdigest()[:20]
         self._scratch = None if checkpoint_dir else files.OwnFolder(train.spark, shared_folder(train.spark), "fit")
         self.folder = self._scratch.path if self._scratch else f"{checkpoint_dir}/fit-{digest}"
         self._saved_iterations = 0
@@ -46,7 +47,7 @@ class ResumableFit(ABC):
         if self._scratch:
             self._scratch.remove()
 
-    def run_to(self, iterations: int) -> TopicModel:
+    def run_to(self, iterations: int) -> Model:
         """Go on until this many iterations are done, skipping those that a checkpoint already covers."""
         if not self._scratch:
             self._resume(iterations)
@@ -63,9 +64,10 @@ class ResumableFit(ABC):
         target = files.OwnFolder(self.train.spark, self.folder, f"iteration-{self.model.iterations:06d}")
         self._save_documents(target.path)
         content = io.BytesIO()
-        np.savez(content, weights=self.model.weights, alpha=self.model.alpha)
+        np.savez(content, **self.model.arrays)
         files.write_bytes(self.train.spark, f"{target.path}/{_MODEL_FILE}", content.getvalue())
-        self.discard_checkpoint()
+        if self._own_checkpoint is not None:
+            self._own_checkpoint.remove()
         self._own_checkpoint, self._saved_iterations = target, self.model.iterations
         log.info("checkpoint after %d iterations in %s", self.model.iterations, target.path)
 
@@ -86,7 +88,7 @@ class ResumableFit(ABC):
                 log.info("resuming after %d iterations from %s", iterations, path)
 
     @abstractmethod
-    def _step(self) -> TopicModel:
+    def _step(self) -> Model:
         """The model after one more iteration."""
 
     def _save_documents(self, path: str) -> None:

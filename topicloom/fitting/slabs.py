@@ -1,20 +1,32 @@
 """Slabs as table rows: a few hundred documents of similar length per row, as raw arrays.
 
-EM passes every document to Python and back in every iteration. In this form that is a copy of bytes, where array
-columns would be converted element by element.
+EM passes every document to Python in every iteration. In this form that is a copy of bytes, where array columns would
+be converted element by element.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from topicloom.functions.bags import Bags
 
-# ``mixes`` holds the documents' topic shares. It is null before the first iteration, which stands for even shares.
-SLAB_SCHEMA = pa.schema({"documents": pa.int32(), "terms": pa.binary(), "counts": pa.binary(), "mixes": pa.binary()})
+# A slab is named by the task that works on it and a number. Its documents' topic shares are stored apart, by that name.
+SLAB_KEY = ["task", "slab"]
+SLAB_SCHEMA = pa.schema({"documents": pa.int32(), "terms": pa.binary(), "counts": pa.binary()})
+MIX_SCHEMA = pa.schema({"task": pa.int32(), "slab": pa.int64(), "mixes": pa.binary()})
+# Slab rows are large and opaque: dictionaries and statistics are no use, and small row groups keep readers lean.
+SLAB_FILES = {
+    "parquet.enable.dictionary": False,
+    "parquet.column.statistics.enabled": False,
+    "parquet.block.size": 16 << 20,
+}
+# What a task caches stays in memory up to this size. More goes to local disk, where it cannot crowd the heap.
+MAX_HEAP_BYTES = 32 << 20
 
 
 def pack_slabs(vectors: DataFrame) -> DataFrame:
@@ -32,17 +44,31 @@ def pack_slabs(vectors: DataFrame) -> DataFrame:
             ]
             yield pa.RecordBatch.from_pylist(slabs, SLAB_SCHEMA)
 
-    return vectors.mapInArrow(pack, from_arrow_schema(SLAB_SCHEMA))
+    slabs = vectors.mapInArrow(pack, from_arrow_schema(SLAB_SCHEMA))
+    return slabs.withColumns({"task": F.spark_partition_id(), "slab": F.monotonically_increasing_id()})
 
 
-def slab_bytes(documents: int, cells: int, k: int) -> int:
-    """About the size of these documents as slabs: five bytes for a cell's term and count, and eight for a share."""
-    return 5 * cells + 8 * k * documents
+def cached_slabs(spark: SparkSession, path: str, tasks: int, cells: int) -> DataFrame:
+    """Stored slabs, cached by task and sorted, so that a join with their shares moves and sorts only the shares.
+
+    They get a session without adaptive execution, which would make three jobs of each iteration.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", tasks)
+    schema = from_arrow_schema(SLAB_SCHEMA).add("task", "integer").add("slab", "long")
+    stored = session.read.schema(schema).parquet(path)
+    # A cell takes four bytes for its term, and mostly one for its count.
+    return stored.repartitionById(tasks, "task").sortWithinPartitions(*SLAB_KEY).persist(storage_for(5 * cells / tasks))
+
+
+def storage_for(task_bytes: float) -> StorageLevel:
+    return StorageLevel.MEMORY_AND_DISK_DESER if task_bytes <= MAX_HEAP_BYTES else StorageLevel.DISK_ONLY
 
 
 def unpack_slabs(batch: pa.RecordBatch, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Each row's ``(terms, counts, mixes)``."""
-    for documents, terms, counts, mixes in zip(*batch.select(SLAB_SCHEMA.names).columns):
+    """Each row's ``(terms, counts, mixes)``. Null mixes, as before the first iteration, stand for even shares."""
+    for documents, terms, counts, mixes in zip(*batch.select([*SLAB_SCHEMA.names, "mixes"]).columns):
         terms = np.frombuffer(terms.as_buffer(), np.int32).reshape(documents.as_py(), -1)
         counts = np.frombuffer(counts.as_buffer(), f"u{counts.as_buffer().size // terms.size}")
         mixes = np.frombuffer(mixes.as_buffer()) if mixes.is_valid else np.full(len(terms) * k, 1 / k)

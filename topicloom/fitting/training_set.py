@@ -10,9 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.cluster import materialize, shared_folder
-from topicloom.fitting.slabs import pack_slabs
+from topicloom.cluster import shared_folder
+from topicloom.fitting.slabs import SLAB_FILES, cached_slabs, pack_slabs
 from topicloom.functions.aggregates import total
+from topicloom.functions.text import ASCII_TOKEN
 from topicloom.operators.vectors import count_vectors
 from topicloom.settings import EM, MINI_BATCHES
 from topicloom.sources.files import OwnFolder
@@ -32,7 +33,7 @@ class TrainingSet:
     set in a ``with`` block, which removes its tables.
     """
 
-    def __init__(self, vectors: DataFrame, vocabulary: pa.Table) -> None:
+    def __init__(self, vectors: DataFrame, vocabulary: pa.Table, folder: OwnFolder | None = None) -> None:
         columns = ["batch", "term_indices", "term_counts"]
         length = F.size("term_indices")
         self.spark = vectors.sparkSession
@@ -44,29 +45,38 @@ class TrainingSet:
         cores = self.spark.sparkContext.defaultParallelism
         self.tasks = task_count(self.cells, cores)
         self.batch_tasks = max(min(self.tasks, cores), self.tasks // MINI_BATCHES)
-        self._folder = OwnFolder(self.spark, shared_folder(self.spark), "training")
+        self._folder = folder or OwnFolder(self.spark, shared_folder(self.spark), "training")
+        self.folder = self._folder.path
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error: object) -> None:
+        if "slabs" in vars(self):
+            self.slabs.unpersist()
         self._folder.remove()
 
     @classmethod
-    def encode(cls, documents: DataFrame, vocabulary: pa.Table) -> "TrainingSet":
+    def encode(cls, documents: DataFrame, vocabulary: pa.Table, pattern: str = ASCII_TOKEN) -> "TrainingSet":
         """Encode documents that have ``text`` or ``terms``, and their mini-batch number ``batch``."""
-        return cls(materialize(count_vectors(documents, vocabulary)), vocabulary)
+        folder = OwnFolder(documents.sparkSession, shared_folder(documents.sparkSession), "training")
+        vectors = write_table(count_vectors(documents, vocabulary, pattern), folder.path, "counts")
+        return cls(vectors, vocabulary, folder)
 
     @cached_property
     def slabs(self) -> DataFrame:
         """For EM, which reads everything in every iteration: the documents packed into slabs."""
-        return materialize(pack_slabs(self.vectors.drop("batch").repartition(self.tasks)))
+        path = f"{self.folder}/slabs"
+        pack_slabs(self.vectors.drop("batch").repartition(self.tasks)).write.options(**SLAB_FILES).parquet(path)
+        slabs = cached_slabs(self.spark, path, self.tasks, self.cells)
+        slabs.count()
+        return slabs
 
     @cached_property
     def mini_batches(self) -> DataFrame:
         """For the online optimizer: a table partitioned by ``batch``, so that an update reads only its own part."""
         dealt = self.vectors.repartition(self.batch_tasks)
-        return write_table(dealt, self._folder.path, "vectors", partition_by="batch")
+        return write_table(dealt, self.folder, "vectors", partition_by="batch")
 
     def lay_out(self, optimizers: Iterable[str]) -> list[DataFrame]:
         """Store the layouts for these optimizers now, so that no fit's time includes them."""

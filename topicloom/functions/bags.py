@@ -7,12 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from topicloom.functions.text import MIN_TOKEN_LENGTH
-
 # A slab's topic weights should stay in the processor's cache, and little of a slab should be padding.
 SLAB_CELLS = 8192
 SLAB_PADDING = 1024
-_IS_WORD_BYTE = bytes(bytes([value]).isalnum() or value == ord("_") for value in range(256))
+# With more topics than this, a slab has fewer cells in proportion.
+SLAB_TOPICS = 64
 
 
 class Bags(NamedTuple):
@@ -40,17 +39,17 @@ class Bags(NamedTuple):
         """The number of term occurrences in each document."""
         return np.diff(np.append(0, self.counts.cumsum())[self.offsets])
 
-    def slabs(self, rows: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def slabs(self, rows: np.ndarray | None = None, k: int = 1) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Yield ``(rows, terms, counts)``: documents of similar length, padded with zero counts to a rectangle.
 
         Every document with terms comes whole in exactly one slab. ``rows`` selects some of the documents.
         """
-        lengths = np.diff(self.offsets)
+        lengths, max_cells = np.diff(self.offsets), SLAB_CELLS * SLAB_TOPICS // max(k, SLAB_TOPICS)
         rows = np.flatnonzero(lengths) if rows is None else rows[lengths[rows] > 0]
         waiting = rows[np.argsort(-lengths[rows], kind="stable")]
         while len(waiting):
             width = lengths[waiting[0]]
-            padding = (width - lengths[waiting[: max(1, SLAB_CELLS // width)]]).cumsum()
+            padding = (width - lengths[waiting[: max(1, max_cells // width)]]).cumsum()
             taken, waiting = np.split(waiting, [padding.searchsorted(SLAB_PADDING, side="right")])
             filled = np.arange(width) < lengths[taken, None]
             cells = self.offsets[taken, None] + np.arange(width) * filled
@@ -84,22 +83,6 @@ class Occurrences(NamedTuple):
         )
 
 
-def ascii_tokens(lower_case_texts: pa.StringArray) -> pa.ListArray:
-    """What ``text.tokens`` gives, for a task that needs the tokens in Python anyway.
-
-    Sending it the text and cutting that up here takes a quarter of the time of sending it arrays of tokens.
-    """
-    padded = pc.binary_join_element_wise("", lower_case_texts.cast(pa.string()).fill_null(""), "", " ")
-    _, text_starts, content = padded.buffers()
-    text_starts = np.frombuffer(text_starts, np.int32, len(padded) + 1)
-    in_word = np.frombuffer(content.to_pybytes().translate(_IS_WORD_BYTE), bool, text_starts[-1])
-    # Every text begins and ends with a space, so the edges alternate between the start of a word and its end.
-    edges = np.append(np.flatnonzero(in_word[1:] != in_word[:-1]) + 1, len(in_word)).astype(np.int32)
-    pieces = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), content)
-    long_words = 2 * np.flatnonzero(np.diff(edges)[::2] >= MIN_TOKEN_LENGTH)
-    return pa.ListArray.from_arrays(edges[long_words].searchsorted(text_starts), pieces.take(long_words))
-
-
 def grouped(values: pa.Array, rows: np.ndarray, count: int) -> pa.ListArray:
     """``count`` lists, where ``values[i]`` goes to list ``rows[i]``. The rows must be ascending."""
     return pa.ListArray.from_arrays(pa.array(rows.searchsorted(np.arange(count + 1)), pa.int32()), values)

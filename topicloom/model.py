@@ -1,5 +1,6 @@
 """A topic model, its stored form, and its random starting point."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 from topicloom.functions.bags import SLAB_CELLS, matrix_to_arrow
 from topicloom.functions.dirichlet import digamma
 from topicloom.functions.mixtures import shares
+from topicloom.functions.text import ASCII_TOKEN
 from topicloom.operators.vocabulary import collect_vocabulary
 from topicloom.settings import EM, SEED, TOP_TERMS, USUAL_PRIORS, RunSettings
 from topicloom.sources import files
@@ -20,17 +22,62 @@ from topicloom.sources.tables import frame_of, write_table
 START_CONCENTRATION = 10.0
 # What a random start gives every term in every topic, on top of its part of the count.
 START_WEIGHT = 1.0
+START_BLOCK_NUMBERS = 1 << 20
 # A saved model's settings lie among its terms, so that replacing those also takes away the old settings.
 SETTINGS_FILE = "terms/_settings.json"
 
 
+class Model(ABC):
+    """What a fit gives, whether its weights are held in memory or spread over the cluster."""
+
+    vocabulary: pa.Table
+    optimizer: str
+    alpha: np.ndarray
+    beta: float
+    iterations: int
+    seed: int
+    pattern: str
+
+    @property
+    def k(self) -> int:
+        return len(self.alpha)
+
+    @property
+    @abstractmethod
+    def arrays(self) -> dict[str, np.ndarray]:
+        """The fields held in memory that change during a fit."""
+
+    @abstractmethod
+    def terms(self, spark: SparkSession) -> DataFrame:
+        """The vocabulary with each term's ``weights``."""
+
+    @abstractmethod
+    def topics(self, spark: SparkSession, count: int = TOP_TERMS) -> DataFrame:
+        """Per topic, the likeliest terms as aligned term_indices, term_weights (probabilities) and term_words."""
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the table ``terms`` and then the settings, whose presence marks the model as complete."""
+        terms = write_table(self.terms(spark), path, "terms")
+        settings = {
+            "optimizer": self.optimizer,
+            "k": self.k,
+            "alpha": self.alpha.tolist(),
+            "beta": self.beta,
+            "iterations": self.iterations,
+            "seed": self.seed,
+            "pattern": self.pattern,
+            "schema": terms.schema.jsonValue(),
+        }
+        files.write_json(spark, f"{path}/{SETTINGS_FILE}", settings)
+
+
 @dataclass(frozen=True, eq=False)
-class TopicModel:
+class TopicModel(Model):
     """Topic weights with their vocabulary and priors. The size is vocabulary times k, whatever the corpus.
 
     Row i of ``weights`` belongs to row i of ``vocabulary`` (term_index, term and, after a fit, term_count). The
     weights are smoothed token counts for EM and Dirichlet parameters for the online optimizer. ``iterations`` counts
-    those of the fit that made the model.
+    those of the fit that made the model, and ``pattern`` is how that fit cut text into tokens.
     """
 
     vocabulary: pa.Table
@@ -40,6 +87,7 @@ class TopicModel:
     beta: float
     iterations: int = 0
     seed: int = SEED
+    pattern: str = ASCII_TOKEN
 
     @classmethod
     def random(cls, vocabulary: pa.Table, settings: RunSettings) -> "TopicModel":
@@ -48,9 +96,9 @@ class TopicModel:
         Every topic thus begins near the corpus frequencies. From flat topics, the first ones to pick up the common
         terms take over all documents, and the others never recover.
         """
-        generator = np.random.default_rng(settings.seed)
-        division = generator.dirichlet(np.full(settings.k, START_CONCENTRATION), len(vocabulary))
-        weights = START_WEIGHT + vocabulary["term_count"].to_numpy()[:, None] * division
+        span = start_block_terms(settings.k)
+        blocks = enumerate(np.split(vocabulary["term_count"].to_numpy(), range(span, len(vocabulary), span)))
+        weights = np.concatenate([random_weights(counts, settings.k, settings.seed, block) for block, counts in blocks])
         alpha = np.full(settings.k, settings.alpha, dtype=float)
         return cls(vocabulary, weights, settings.optimizer, alpha, settings.beta, seed=settings.seed)
 
@@ -72,7 +120,7 @@ class TopicModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TopicModel":
-        settings = _settings(spark, path)
+        settings = saved_settings(spark, path)
         table = collect_vocabulary(saved_terms(spark, path))
         return cls(
             table.drop_columns("weights"),
@@ -82,25 +130,12 @@ class TopicModel:
             settings["beta"],
             settings["iterations"],
             settings["seed"],
+            settings["pattern"],
         )
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the table ``terms`` and then the settings, whose presence marks the model as complete."""
-        terms = write_table(self.terms(spark), path, "terms")
-        settings = {
-            "optimizer": self.optimizer,
-            "k": self.k,
-            "alpha": self.alpha.tolist(),
-            "beta": self.beta,
-            "iterations": self.iterations,
-            "seed": self.seed,
-            "schema": terms.schema.jsonValue(),
-        }
-        files.write_json(spark, f"{path}/{SETTINGS_FILE}", settings)
-
     @property
-    def k(self) -> int:
-        return self.weights.shape[1]
+    def arrays(self) -> dict[str, np.ndarray]:
+        return {"weights": self.weights, "alpha": self.alpha}
 
     @property
     def probabilities(self) -> np.ndarray:
@@ -108,22 +143,13 @@ class TopicModel:
         return shares(self.weights, axis=0)
 
     def expected_scores(self) -> tuple[np.ndarray, np.ndarray]:
-        """exp(E[ln P(term|topic)]) with the weights as Dirichlet parameters, in a form that cannot underflow.
-
-        Returns each term's scores divided by the greatest of them, and the logarithm of that divisor.
-        """
-        # Blocks that fit the processor's cache go several times faster than the whole matrix.
-        blocks = np.array_split(self.weights, 1 + self.weights.size // SLAB_CELLS)
-        logarithms = np.concatenate([digamma(block) for block in blocks]) - digamma(self.weights.sum(axis=0))
-        peaks = logarithms.max(axis=1)
-        return np.exp(logarithms - peaks[:, None]), peaks
+        return expected_scores(self.weights, self.weights.sum(axis=0))
 
     def terms(self, spark: SparkSession) -> DataFrame:
-        """The vocabulary with each term's ``weights``."""
         return spark.createDataFrame(self.vocabulary.append_column("weights", matrix_to_arrow(self.weights)))
 
     def top_terms(self, count: int = TOP_TERMS) -> Iterator[dict]:
-        """Per topic, the likeliest terms as aligned term_indices, term_weights (probabilities) and term_words."""
+        """The rows of ``topics``."""
         for topic, probabilities in enumerate(self.probabilities.T):
             top = np.argsort(-probabilities, kind="stable")[:count]
             listed = self.vocabulary.take(top).to_pydict()
@@ -135,11 +161,32 @@ class TopicModel:
             }
 
     def topics(self, spark: SparkSession, count: int = TOP_TERMS) -> DataFrame:
-        """``top_terms`` as a DataFrame."""
         schema = "topic int, term_indices array<int>, term_weights array<double>, term_words array<string>"
         return frame_of(spark, self.top_terms(count), schema)
 
 
+def start_block_terms(k: int) -> int:
+    """A random start is drawn in blocks of this many terms, so that it is the same whether or not it is sharded."""
+    return max(1, START_BLOCK_NUMBERS // k)
+
+
+def random_weights(term_counts: np.ndarray, k: int, seed: int, block: int) -> np.ndarray:
+    generator = np.random.Generator(np.random.PCG64(seed).jumped(block))
+    return START_WEIGHT + term_counts[:, None] * generator.dirichlet(np.full(k, START_CONCENTRATION), len(term_counts))
+
+
+def expected_scores(weights: np.ndarray, topic_totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """exp(E[ln P(term|topic)]) with the weights as Dirichlet parameters, in a form that cannot underflow.
+
+    Returns each term's scores divided by the greatest of them, and the logarithm of that divisor.
+    """
+    # Blocks that fit the processor's cache go several times faster than the whole matrix.
+    blocks = np.array_split(weights, 1 + weights.size // SLAB_CELLS)
+    logarithms = np.concatenate([digamma(block) for block in blocks]) - digamma(topic_totals)
+    peaks = logarithms.max(axis=1)
+    return np.exp(logarithms - peaks[:, None]), peaks
+
+
 def is_saved(spark: SparkSession, path: str) -> bool:
     """Whether there is a complete model at ``path``."""
     return files.exists(spark, f"{path}/{SETTINGS_FILE}")
@@ -147,14 +194,14 @@ def is_saved(spark: SparkSession, path: str) -> bool:
 
 def saved_terms(spark: SparkSession, path: str) -> DataFrame:
     """The term table of a saved model."""
-    return spark.read.schema(StructType.fromJson(_settings(spark, path)["schema"])).parquet(f"{path}/terms")
+    return spark.read.schema(StructType.fromJson(saved_settings(spark, path)["schema"])).parquet(f"{path}/terms")
 
 
-def _settings(spark: SparkSession, path: str) -> dict:
+def saved_settings(spark: SparkSession, path: str) -> dict:
     settings = files.read_json(spark, f"{path}/{SETTINGS_FILE}")
     if settings is None:
         raise FileNotFoundError(f"no complete model at {path}")
-    return settings
+    return {"pattern": ASCII_TOKEN} | settings
 
 
 def _matrix(rows: pa.ChunkedArray, k: int) -> np.ndarray:

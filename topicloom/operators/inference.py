@@ -31,11 +31,11 @@ def infer_mixes(documents: DataFrame, model: TopicModel) -> DataFrame:
 
     def score(batch: pa.RecordBatch) -> list[pa.Array]:
         bags = encoder.bags(batch)
-        mixes = _mixes(bags, probabilities.value, alpha)
-        likelihoods = _log_likelihoods(bags, probabilities.value, mixes)
+        mixes = bag_mixes(bags, probabilities.value, alpha)
+        likelihoods = bag_likelihoods(bags, probabilities.value, mixes)
         return [pa.array(bags.tokens, pa.int32()), matrix_to_arrow(mixes), pa.array(likelihoods)]
 
-    return replace_content(documents, "tokens int, mix array<double>, log_likelihood double", score)
+    return replace_content(documents, "tokens int, mix array<double>, log_likelihood double", score, model.pattern)
 
 
 def leading_topic(mix: Column | str = "mix") -> Column:
@@ -49,7 +49,9 @@ def complete_documents(documents: DataFrame, models: Sequence[TopicModel]) -> Da
     ``scored_tokens`` and ``log_likelihood`` have an element per model. Only P(term|topic) is taken from a model, so the
     results are comparable across optimizers and priors.
     """
-    spark = documents.sparkSession
+    spark, pattern = documents.sparkSession, models[0].pattern
+    if any(model.pattern != pattern for model in models):
+        raise ValueError("models that cut text into different tokens cannot be compared")
     shared = [(Encoder(spark, model.vocabulary), broadcast_array(spark, model.probabilities)) for model in models]
 
     def score(batch: pa.RecordBatch) -> list[pa.Array]:
@@ -57,46 +59,48 @@ def complete_documents(documents: DataFrame, models: Sequence[TopicModel]) -> Da
         terms = terms_of(batch)
         for place, (encoder, probabilities) in enumerate(shared):
             observed, scored = (half.bags() for half in encoder.occurrences(terms).halves())
-            mixes = _mixes(observed, probabilities.value, NEUTRAL_ALPHA)
+            mixes = bag_mixes(observed, probabilities.value, NEUTRAL_ALPHA)
             tokens[:, place] = scored.tokens
-            likelihoods[:, place] = _log_likelihoods(scored, probabilities.value, mixes)
+            likelihoods[:, place] = bag_likelihoods(scored, probabilities.value, mixes)
         return [matrix_to_arrow(tokens), matrix_to_arrow(likelihoods)]
 
-    return replace_content(documents, "scored_tokens array<int>, log_likelihood array<double>", score)
+    return replace_content(documents, "scored_tokens array<int>, log_likelihood array<double>", score, pattern)
 
 
-def bound_documents(documents: DataFrame, model: TopicModel, steps: int, tolerance: float) -> DataFrame:
-    """Each document's ``tokens`` and the variational ``bound`` on its log likelihood.
-
-    The bound is tightened ``steps`` times, or until no topic's token total moves by more than ``tolerance``.
-    """
+def bound_documents(documents: DataFrame, model: TopicModel, steps: int) -> DataFrame:
+    """Each document's ``tokens`` and the variational ``bound`` on its log likelihood, tightened ``steps`` times."""
     encoder = Encoder(documents.sparkSession, model.vocabulary)
     scores, log_peaks = (broadcast_array(documents.sparkSession, part) for part in model.expected_scores())
     alpha = model.alpha
 
     def score(batch: pa.RecordBatch) -> list[pa.Array]:
         bags = encoder.bags(batch)
-        bounds = np.zeros(bags.documents)
-        for rows, terms, counts in bags.slabs():
-            weights = scores.value.take(terms, axis=0)
-            posterior = posterior_parameters(weights, counts, alpha, steps, tolerance)
-            fit = log_scores(weights, counts, np.exp(expected_log(posterior)))
-            bounds[rows] = fit + (counts * log_peaks.value[terms]).sum(axis=1) - divergence(posterior, alpha)
+        bounds = bag_bounds(bags, scores.value, log_peaks.value, alpha, steps)
         return [pa.array(bags.tokens, pa.int32()), pa.array(bounds)]
 
-    return replace_content(documents, "tokens int, bound double", score)
+    return replace_content(documents, "tokens int, bound double", score, model.pattern)
+
+
+def bag_bounds(bags: Bags, scores: np.ndarray, log_peaks: np.ndarray, alpha: np.ndarray, steps: int) -> np.ndarray:
+    bounds = np.zeros(bags.documents)
+    for rows, terms, counts in bags.slabs(k=len(alpha)):
+        weights = scores.take(terms, axis=0)
+        posterior = posterior_parameters(weights, counts, alpha, steps, tolerance=0.0)
+        fit = log_scores(weights, counts, np.exp(expected_log(posterior)))
+        bounds[rows] = fit + (counts * log_peaks[terms]).sum(axis=1) - divergence(posterior, alpha)
+    return bounds
 
 
-def _mixes(bags: Bags, probabilities: np.ndarray, alpha: float | np.ndarray) -> np.ndarray:
+def bag_mixes(bags: Bags, probabilities: np.ndarray, alpha: float | np.ndarray) -> np.ndarray:
     k = probabilities.shape[1]
     mixes = np.full((bags.documents, k), 1 / k)
-    for rows, terms, counts in bags.slabs():
+    for rows, terms, counts in bags.slabs(k=k):
         mixes[rows] = most_probable_mix(probabilities.take(terms, axis=0), counts, alpha)
     return mixes
 
 
-def _log_likelihoods(bags: Bags, probabilities: np.ndarray, mixes: np.ndarray) -> np.ndarray:
+def bag_likelihoods(bags: Bags, probabilities: np.ndarray, mixes: np.ndarray) -> np.ndarray:
     likelihoods = np.zeros(bags.documents)
-    for rows, terms, counts in bags.slabs():
+    for rows, terms, counts in bags.slabs(k=mixes.shape[1]):
         likelihoods[rows] = log_scores(probabilities.take(terms, axis=0), counts, mixes[rows])
     return likelihoods

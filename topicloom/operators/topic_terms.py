@@ -1,6 +1,7 @@
 """What the topics of models are about.
 
-``models`` is a table of model, term_index, term and weights; ``documents`` have a ``text``.
+``models`` is a table of model, term_index, term and weights; ``documents`` have a ``text``, which is cut into
+tokens by the ``pattern`` that the models were fitted with.
 """
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from topicloom.cluster import broadcast_if_small, materialize
 from topicloom.functions.aggregates import total
 from topicloom.functions.assignment import cheapest_pairing
-from topicloom.functions.text import tokens
+from topicloom.functions.text import ASCII_TOKEN, tokens
 from topicloom.operators.terms import WordList
 from topicloom.operators.vocabulary import term_rows
 from topicloom.settings import TOP_TERMS
@@ -38,9 +39,11 @@ def describe_topics(models: DataFrame, count: int = TOP_TERMS) -> DataFrame:
     )
 
 
-def distinctive_terms(models: DataFrame, documents: DataFrame, count: int = TOP_TERMS) -> DataFrame:
+def distinctive_terms(
+    models: DataFrame, documents: DataFrame, count: int = TOP_TERMS, pattern: str = ASCII_TOKEN
+) -> DataFrame:
     """Per model and topic, the terms of greatest relevance: likely in the topic, but not merely common everywhere."""
-    occurrences = term_rows(documents.select(tokens().alias("terms")))
+    occurrences = term_rows(documents.select(tokens("text", pattern).alias("terms")))
     listed = occurrences.join(broadcast_if_small(models.select("term")), "term", "left_semi")
     seen = materialize(models.join(listed.groupBy("term").agg(F.count("*").alias("term_count")), "term"))
     model_tokens = seen.groupBy("model").agg(F.sum("term_count").alias("tokens"))
@@ -52,7 +55,7 @@ def distinctive_terms(models: DataFrame, documents: DataFrame, count: int = TOP_
     return scaled.select(*_TOPIC, "rank", "term", "term_count", relevance.alias("relevance"))
 
 
-def coherence(models: DataFrame, documents: DataFrame, count: int = TOP_TERMS) -> DataFrame:
+def coherence(models: DataFrame, documents: DataFrame, count: int = TOP_TERMS, pattern: str = ASCII_TOKEN) -> DataFrame:
     """Per model and topic, the UMass and NPMI coherence of its top terms, and how many of them no document holds."""
     # Each top term is paired with itself, which yields its own document count, and with the terms ranked below it.
     ranked = describe_topics(models, count).select(
@@ -60,7 +63,8 @@ def coherence(models: DataFrame, documents: DataFrame, count: int = TOP_TERMS) -
     )
     from_here = F.slice("term_words", F.col("position") + 1, count)
     pairs = materialize(ranked.select(*_TOPIC, "upper", F.explode(from_here).alias("lower")))
-    counted = pairs.join(_documents_with_both(pairs, documents), ["upper", "lower"], "left").fillna({"both": 0})
+    together = _documents_with_both(pairs, documents, pattern)
+    counted = pairs.join(together, ["upper", "lower"], "left").fillna({"both": 0})
 
     alone, both = F.col("upper") == F.col("lower"), F.col("both")
     own_count = F.max(F.when(alone, both.cast("double")))
@@ -133,7 +137,7 @@ def _root_probabilities(totals: list[float]) -> Column:
     return F.transform(_probabilities(totals), lambda probability: F.sqrt(probability))
 
 
-def _documents_with_both(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+def _documents_with_both(pairs: DataFrame, documents: DataFrame, pattern: str) -> DataFrame:
     """upper, lower, both: how many documents hold both terms, for just the given pairs.
 
     A document is cut down to the listed terms it holds, and each of those looks up its own partners. So no document is
@@ -141,7 +145,7 @@ def _documents_with_both(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """
     partners = pairs.groupBy("upper").agg(F.collect_set("lower").alias("partners"))
     listed = WordList(pairs.select(F.col("upper").alias("word")).distinct())
-    held = listed.keep(documents.select(tokens().alias("held")), "held", "held")
+    held = listed.keep(documents.select(tokens("text", pattern).alias("held")), "held", "held")
     held = held.withColumn("held", F.array_distinct("held"))
     found = held.select("held", F.explode_outer("held").alias("upper")).join(broadcast_if_small(partners), "upper")
     together = found.select("upper", F.explode(F.array_intersect("partners", "held")).alias("lower"))

@@ -3,13 +3,14 @@
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from topicloom.cluster import broadcast_array, map_batches
-from topicloom.functions.bags import Bags, Occurrences, ascii_tokens
-from topicloom.functions.text import lower_case
+from topicloom.functions.bags import Bags, Occurrences
+from topicloom.functions.text import ASCII_TOKEN, tokens
 
 # A document's content is its ``text`` (every token counts), its ``terms`` in text order, or its count vector.
 CONTENT_COLUMNS = ("text", "terms", "term_indices", "term_counts")
@@ -32,13 +33,19 @@ class Encoder:
 
 
 def terms_of(batch: pa.RecordBatch) -> pa.ListArray:
-    return batch["terms"] if "terms" in batch.schema.names else ascii_tokens(batch["text"])
+    return batch["terms"] if "terms" in batch.schema.names else pc.split_pattern(batch["text"], " ")
 
 
 def replace_content(
-    documents: DataFrame, fields: str | StructType, compute: Callable[[pa.RecordBatch], Sequence[pa.Array]]
+    documents: DataFrame,
+    fields: str | StructType,
+    compute: Callable[[pa.RecordBatch], Sequence[pa.Array]],
+    pattern: str = ASCII_TOKEN,
 ) -> DataFrame:
-    """Replace the documents' content by ``fields``, which ``compute`` works out for one Arrow batch at a time."""
+    """Replace the documents' content by ``fields``, which ``compute`` works out for one Arrow batch at a time.
+
+    A ``text`` is cut by ``pattern``. Its tokens reach Python as one string, which is much cheaper than an array.
+    """
     others = documents.drop(*CONTENT_COLUMNS).schema
     schema = StructType(others.fields + (StructType.fromDDL(fields) if isinstance(fields, str) else fields).fields)
     carried, names = others.names, schema.names
@@ -48,17 +55,17 @@ def replace_content(
             yield pa.record_batch([*batch.select(carried).columns, *compute(batch)], names=names)
 
     if "text" in documents.columns:
-        documents = documents.withColumn("text", lower_case("text"))
+        documents = documents.withColumn("text", F.concat_ws(" ", tokens("text", pattern)))
     return map_batches(documents, replace, schema)
 
 
-def count_vectors(documents: DataFrame, vocabulary: pa.Table) -> DataFrame:
+def count_vectors(documents: DataFrame, vocabulary: pa.Table, pattern: str = ASCII_TOKEN) -> DataFrame:
     """Replace the content by ascending ``term_indices`` and aligned ``term_counts``. Unknown terms are ignored.
 
     The indices are positions in ``vocabulary``, which are its term_index if that runs from 0 without gaps.
     """
     encoder = Encoder(documents.sparkSession, vocabulary)
-    return replace_content(documents, VECTOR_FIELDS, lambda batch: encoder.bags(batch).to_arrow())
+    return replace_content(documents, VECTOR_FIELDS, lambda batch: encoder.bags(batch).to_arrow(), pattern)
 
 
 def document_terms(documents: DataFrame, vocabulary: pa.Table, key: str = "review_id") -> DataFrame:
@@ -75,10 +82,3 @@ def document_terms(documents: DataFrame, vocabulary: pa.Table, key: str = "revie
 
     vectors = replace_content(documents, "term_index array<int>, n array<int>", encode)
     return vectors.distinct().select(key, F.inline(F.arrays_zip("term_index", "n")))
-
-
-def count_known(documents: DataFrame, vocabulary: pa.Table) -> DataFrame:
-    """Replace ``terms`` by their number, ``tokens``, and the number of them in the vocabulary, ``known_tokens``."""
-    encoder = Encoder(documents.sparkSession, vocabulary)
-    sized = documents.withColumn("tokens", F.size("terms"))
-    return replace_content(sized, "known_tokens int", lambda batch: [pa.array(encoder.bags(batch).tokens, pa.int32())])

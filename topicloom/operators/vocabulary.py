@@ -4,8 +4,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicloom.cluster import materialize
+from topicloom.cluster import materialize, scratch_folder
 from topicloom.settings import VOCABULARY_LIMIT
+from topicloom.sources.tables import write_table
 
 # Up to this many distinct terms are ranked as they are; more are first narrowed down by their counts.
 MAX_RANKED_TERMS = 4_000_000
@@ -64,7 +65,8 @@ def build_vocabulary(
 
 def fit_vocabulary(documents: DataFrame, limit: int = VOCABULARY_LIMIT) -> pa.Table:
     """The vocabulary that a fit encodes these documents with: term_index, term, term_count."""
-    return collect_vocabulary(rank_terms(materialize(term_counts(documents)), limit))
+    with scratch_folder(documents.sparkSession, "vocabulary") as folder:
+        return collect_vocabulary(rank_terms(write_table(term_counts(documents), folder, "counts"), limit))
 
 
 def extend_vocabulary(saved: DataFrame, documents: DataFrame, limit: int = VOCABULARY_LIMIT) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from topicloom.cluster import spread
 from topicloom.functions.buckets import split_name
-from topicloom.model import TopicModel, saved_terms
+from topicloom.functions.text import ASCII_TOKEN
+from topicloom.model import TopicModel, saved_settings, saved_terms
 from topicloom.operators.terms import TermRule
 from topicloom.settings import EM
 from topicloom.sources.tables import read_table
@@ -48,6 +49,11 @@ def saved_model(spark: SparkSession, data_dir: str, model: str, optimizer: str =
     return TopicModel.from_terms(model_terms(spark, data_dir, model), optimizer)
 
 
+def model_pattern(spark: SparkSession, model: str | None) -> str:
+    """The token pattern that a saved model was fitted with."""
+    return saved_settings(spark, model)["pattern"] if model and _is_path(model) else ASCII_TOKEN
+
+
 def model_name(model: str) -> str:
     return model.rstrip("/").rpartition("/")[2]
 

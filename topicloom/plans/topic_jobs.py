@@ -12,7 +12,7 @@ from topicloom.operators.terms import TermRule
 from topicloom.plans.features import Features
 from topicloom.plans.sweep import TopicJob
 from topicloom.settings import EM, ONLINE
-from topicloom.sources.param_files import FINAL_FILES, TUNING_FILES, export_file
+from topicloom.sources.param_files import FINAL_FILES, TUNING_FILES, checked_runs, export_file
 from topicloom.sources.review_json import read_export, write_export
 from topicloom.sources.tables import frame_of, read_table
 
@@ -61,9 +61,11 @@ def prepare_count_vectors(spark: SparkSession, data_dir: str, output_dir: str |
 def archived_job(
     spark: SparkSession, data_dir: str, output_dir: str | None, optimizer: str, file_name: str, evaluate: bool = False
 ) -> TopicJob:
-    """The job for the table ``review_lines`` and one file of the table ``param_files``."""
+    """The job for the table ``review_lines`` and one file of the table ``param_files``, which is checked first."""
     output_dir = output_dir or new_folder(spark, "job")
-    params_path = export_file(read_table(spark, data_dir, "param_files"), file_name, output_dir)
+    param_files = read_table(spark, data_dir, "param_files")
+    checked_runs(param_files, file_name)
+    params_path = export_file(param_files, file_name, output_dir)
     data_path = write_export(read_table(spark, data_dir, "review_lines"), output_dir)
     stats_path, rule = f"{output_dir}/statistics.csv", TermRule.from_tables(spark, data_dir)
     return TopicJob(spark, optimizer, data_path, stats_path, output_dir, params_path, rule, evaluate)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.cluster import new_folder
 from topicloom.operators import topic_terms
-from topicloom.plans.inputs import EM_MODEL, ONLINE_MODEL, model_terms, review_texts
+from topicloom.plans.inputs import EM_MODEL, ONLINE_MODEL, model_pattern, model_terms, review_texts
 from topicloom.sources.topic_json import read_topics_by_model, write_topics_by_model
 
 
@@ -26,12 +26,14 @@ def describe_topics(
 
 def topic_coherence(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """How well each saved topic's top words belong together, by their co-occurrence in the reviews."""
-    return topic_terms.coherence(model_terms(spark, data_dir, model), review_texts(spark, data_dir))
+    terms, reviews = model_terms(spark, data_dir, model), review_texts(spark, data_dir)
+    return topic_terms.coherence(terms, reviews, pattern=model_pattern(spark, model))
 
 
 def distinctive_topic_terms(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Each saved topic's terms ranked against corpus frequency, so that words common everywhere don't hide it."""
-    return topic_terms.distinctive_terms(model_terms(spark, data_dir, model), review_texts(spark, data_dir))
+    terms, reviews = model_terms(spark, data_dir, model), review_texts(spark, data_dir)
+    return topic_terms.distinctive_terms(terms, reviews, pattern=model_pattern(spark, model))
 
 
 def align_optimizer_topics(

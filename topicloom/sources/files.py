@@ -1,5 +1,6 @@
 """Small single files (markers, settings, parameter files) on any file system that Spark can reach."""
 
+import hashlib
 import json
 import uuid
 from typing import Any
@@ -28,6 +29,16 @@ def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     return sorted(name for name in names if name.startswith(prefix))
 
 
+def listing_digest(spark: SparkSession, pattern: str) -> str:
+    """A digest of the name, size and time of each file or folder that matches, by which a changed input is noticed."""
+    system, location = _locate(spark, pattern)
+    entries = sorted(
+        (entry.getPath().toString(), system.getContentSummary(entry.getPath()).getLength(), entry.getModificationTime())
+        for entry in system.globStatus(location) or []
+    )
+    return hashlib.sha256(repr(entries).encode()).hexdigest()
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes | None:
     """The file's content, or None if there is no such file."""
     system, location = _locate(spark, path)

@@ -32,11 +32,16 @@ _LOSSLESS_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False
 
 
 def write_stats_file(spark: SparkSession, path: str, records: Sequence[Mapping[str, Any]]) -> None:
-    """Write the records of one sweep or study, one per fit, as a single CSV file with a header."""
+    """Write the records of one sweep or study, one per fit, as a single CSV file with a header.
+
+    The numbers of a list share one cell, with spaces between them.
+    """
     text = io.StringIO()
     writer = csv.DictWriter(text, fieldnames=list(records[0]), lineterminator="\n")
     writer.writeheader()
-    writer.writerows(records)
+    for record in records:
+        lists = {name: " ".join(map(str, value)) for name, value in record.items() if isinstance(value, list)}
+        writer.writerow({**record, **lists})
     files.write_bytes(spark, path, text.getvalue().encode())
 
 

@@ -58,7 +58,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", STREAM_BATCH_BYTES).parquet(pattern)
 
 
-def write_table(frame: DataFrame, output_dir: str, name: str, partition_by: str | None = None) -> DataFrame:
+def write_table(frame: DataFrame, output_dir: str, name: str, partition_by: str | list[str] | None = None) -> DataFrame:
     """Write ``frame`` as the Parquet table ``name`` in ``output_dir``, and return what was written."""
     path = f"{output_dir}/{name}"
     writer = frame.write.option("partitionOverwriteMode", "static")
