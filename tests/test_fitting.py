@@ -7,7 +7,7 @@ import pytest
 
 from tests import planted
 from topicloom import cluster, model
-from topicloom.fitting import EmFit, fit_model, sharded, slabs, start_fit, tally, training_set
+from topicloom.fitting import EmFit, em, fit_model, sharded, slabs, start_fit, tally, training_set
 from topicloom.fitting.mllib import estimator, fit_with_mllib, from_mllib, ml_features
 from topicloom.model import TopicModel
 from topicloom.operators.evaluation import bound_by_split, heldout_perplexity, likelihood_by_split
@@ -35,6 +35,12 @@ def fitted(train, settings):
     return fit_model(train, settings)
 
 
+@pytest.fixture
+def shuffled_shares(monkeypatch):
+    """EM as it runs on a large corpus."""
+    monkeypatch.setattr(em, "MAX_BROADCAST_SHARE_BYTES", 0)
+
+
 def assert_same_model(ours: TopicModel, theirs: TopicModel) -> None:
     np.testing.assert_allclose(ours.weights, theirs.weights, rtol=1e-8)
     np.testing.assert_allclose(ours.alpha, theirs.alpha, rtol=1e-8)
@@ -67,6 +73,7 @@ def test_likelihoods_are_the_quantities_that_mllib_reports(train, settings):
     assert ours.first().log_likelihood == pytest.approx(expected, rel=1e-4)
 
 
+@pytest.mark.usefixtures("shuffled_shares")
 def test_partitioning_a_sharded_sum_and_a_cache_on_disk_change_nothing(documents, settings, fitted, monkeypatch):
     monkeypatch.setattr(training_set, "task_count", lambda cells, cores: 5)
     monkeypatch.setattr(tally, "MAX_COLLECTED_BYTES", 1)
@@ -95,17 +102,19 @@ def test_a_sharded_model_is_fitted_resumed_and_scored_alike(spark, train, settin
     assert (scored.tokens, scored.log_likelihood) == pytest.approx((expected.tokens, expected.log_likelihood))
 
 
+@pytest.mark.usefixtures("shuffled_shares")
 def test_em_stores_terms_once_and_moves_only_the_shares(spark, train, tmp_path):
     with start_fit(train, RunSettings.usual(EM, k=3), str(tmp_path)) as fit:
         for iterations in (1, 2):
             fit.run_to(iterations)
             fit.checkpoint()
-        plan = fit._documents()._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan[: plan.index("InMemoryRelation")]
+        plan = fit._map_documents(lambda batches: batches, "task int")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Exchange" not in plan[: plan.index("InMemoryRelation")]
     [mixes], [_] = tmp_path.glob("*/iteration-*/mixes"), tmp_path.glob("*/slabs-*")
     assert spark.read.parquet(str(mixes)).columns == ["task", "slab", "mixes"]
 
 
+@pytest.mark.usefixtures("shuffled_shares")
 def test_a_stopped_fit_goes_on_from_its_checkpoint(train, settings, fitted, tmp_path, monkeypatch):
     with start_fit(train, settings, str(tmp_path)) as stopped:
         stopped.run_to(12)
@@ -129,6 +138,7 @@ def test_checkpoints_of_other_settings_or_data_are_not_used(spark, train, settin
     assert len({fit.folder for fit in fits}) == len(fits)
 
 
+@pytest.mark.usefixtures("shuffled_shares")
 def test_em_survives_the_loss_of_everything_cached(spark, train):
     settings = RunSettings.usual(EM, k=3, iterations=14)
     with start_fit(train, settings) as fit:
@@ -138,6 +148,7 @@ def test_em_survives_the_loss_of_everything_cached(spark, train):
         assert_same_model(fit.run_to(14), fit_model(train, settings))
 
 
+@pytest.mark.usefixtures("shuffled_shares")
 def test_a_fit_keeps_one_checkpoint_and_leaves_nothing_cached(spark, train, settings, tmp_path):
     train.lay_out([settings.optimizer])[0].count()
     cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())

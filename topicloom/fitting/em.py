@@ -7,15 +7,19 @@ Terms and counts are stored once and stay with their tasks. An iteration stores
 model goes out, and only its sums come back.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import replace
+from io import BytesIO
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from topicloom.cluster import broadcast_array, map_batches
 from topicloom.fitting.resumable import ResumableFit
@@ -27,8 +31,12 @@ from topicloom.functions.mixtures import add_term_factors, log_scores, shares, t
 from topicloom.model import TopicModel
 from topicloom.sources import files
 
+# Shares of up to this size in all are broadcast like the model, which saves a stage. Larger ones are joined.
+MAX_BROADCAST_SHARE_BYTES = 8 << 20
+
 # An iteration's output has two kinds of rows: each slab's new shares, and each task's tally.
 _STEP_SCHEMA = pa.unify_schemas([MIX_SCHEMA, TALLY_SCHEMA])
+_Work = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 class EmFit(ResumableFit):
@@ -43,9 +51,12 @@ class EmFit(ResumableFit):
             raise ValueError("EM needs a model whose alpha and beta are above 1")
         super().__init__(train, start, checkpoint_dir)
         self._slabs = train.slabs
-        self._mixes: DataFrame | None = None
+        self._mixes: DataFrame | pa.Table = MIX_SCHEMA.empty_table()
         self._slab_copy: files.OwnFolder | None = None
-        self._storage = storage_for(8 * start.k * train.documents / train.tasks)
+        self._shards = shard_count(train.tasks, start.weights)
+        share_bytes = 8 * start.k * train.documents
+        self._broadcasts_shares = share_bytes <= MAX_BROADCAST_SHARE_BYTES and self._shards == 1
+        self._storage = storage_for(share_bytes / train.tasks)
         self._cached: list[DataFrame] = []
         self._broadcasts: list[Broadcast] = []
 
@@ -57,7 +68,8 @@ class EmFit(ResumableFit):
     def measure(self) -> tuple[float, float]:
         """The corpus's log likelihood under the current shares and topics, and the objective that EM raises."""
         model = self.model
-        by_slab = _likelihoods(self._documents(), self._broadcast(model.probabilities), model.alpha)
+        work = _likelihoods(self._broadcast(model.probabilities), model.alpha)
+        by_slab = self._map_documents(work, "log_likelihood double, share_prior double")
         log_likelihood, share_prior = by_slab.agg(total("log_likelihood"), total("share_prior")).collect()[0]
         topic_prior = (model.beta - 1) * float(np.log(model.probabilities).sum())
         return log_likelihood, log_likelihood + share_prior + topic_prior
@@ -68,22 +80,38 @@ class EmFit(ResumableFit):
             self._slab_copy.remove()
             self._slab_copy = None
 
-    def _documents(self) -> DataFrame:
-        if self._mixes is None:
-            return self._slabs.withColumn("mixes", F.lit(None).cast("binary"))
-        mixes = self._mixes.repartitionById(self.train.tasks, "task")
-        return self._slabs.join(mixes.hint("merge"), SLAB_KEY, "left")
+    def _map_documents(self, work: _Work, schema: StructType | str) -> DataFrame:
+        """Apply ``work`` to the slabs with their current ``mixes``."""
+        if isinstance(self._mixes, DataFrame):
+            mixes = self._mixes.repartitionById(self.train.tasks, "task")
+            return map_batches(self._slabs.join(mixes.hint("merge"), SLAB_KEY, "left"), work, schema)
+        shared = self._broadcast(self._mixes)
+
+        def with_mixes(batch: pa.RecordBatch) -> pa.RecordBatch:
+            places = pc.index_in(batch["slab"], shared.value["slab"])
+            return batch.append_column("mixes", shared.value["mixes"].combine_chunks().take(places))
+
+        return map_batches(self._slabs, lambda batches: work(map(with_mixes, batches)), schema)
 
     def _step(self) -> TopicModel:
         model, probabilities = self.model, self.model.probabilities
-        shards = shard_count(self.train.tasks, probabilities)
-        output = _divide_tokens(self._documents(), self._broadcast(probabilities), model.alpha, shards)
+        divide = _token_divider(self._broadcast(probabilities), model.alpha, self._shards)
+        output = self._map_documents(divide, from_arrow_schema(_STEP_SCHEMA))
+        tally = self._collect(output) if self._broadcasts_shares else self._cache(output)
+        return replace(model, weights=probabilities * tally.factors + (model.beta - 1))
+
+    def _cache(self, output: DataFrame) -> Tally:
         self._cached.append(output.persist(self._storage))
-        tally = add_up(output.where("shard IS NOT NULL"), probabilities.shape, shards)
+        tally = add_up(output.where("shard IS NOT NULL"), self.model.weights.shape, self._shards)
         self._mixes = output.where("shard IS NULL").select(*MIX_SCHEMA.names)
         if len(self._cached) > 1:
             self._cached.pop(0).unpersist()
-        return replace(model, weights=probabilities * tally.factors + (model.beta - 1))
+        return tally
+
+    def _collect(self, output: DataFrame) -> Tally:
+        rows, is_tally = output.toArrow(), pc.field("shard").is_valid()
+        self._mixes = rows.filter(~is_tally).select(MIX_SCHEMA.names)
+        return Tally(*self.model.weights.shape).add_rows(rows.filter(is_tally).to_batches())
 
     def _save_documents(self, path: str) -> None:
         if self._scratch is None:
@@ -91,8 +119,14 @@ class EmFit(ResumableFit):
                 self._slab_copy = files.OwnFolder(self.train.spark, self.folder, "slabs")
                 self._slabs.write.options(**SLAB_FILES).parquet(self._slab_copy.path)
             files.write_json(self.train.spark, f"{path}/slabs.json", self._slab_copy.path.rpartition("/")[2])
-        self._mixes.write.options(**SLAB_FILES).parquet(f"{path}/mixes")
-        self._load_mixes(path)
+        if isinstance(self._mixes, DataFrame):
+            self._mixes.write.options(**SLAB_FILES).parquet(f"{path}/mixes")
+            self._load_mixes(path)
+        else:
+            content = BytesIO()
+            pq.write_table(self._mixes, content)
+            files.write_bytes(self.train.spark, f"{path}/mixes/part-0.parquet", content.getvalue())
+            self._release()
 
     def _load_documents(self, path: str) -> None:
         train, name = self.train, files.read_json(self.train.spark, f"{path}/slabs.json")
@@ -114,7 +148,7 @@ class EmFit(ResumableFit):
         return self._broadcasts[-1]
 
 
-def _divide_tokens(slabs: DataFrame, probabilities: Broadcast, alpha: np.ndarray, shards: int) -> DataFrame:
+def _token_divider(probabilities: Broadcast, alpha: np.ndarray, shards: int) -> _Work:
     def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tally = Tally(*probabilities.value.shape)
         for batch in batches:
@@ -128,10 +162,10 @@ def _divide_tokens(slabs: DataFrame, probabilities: Broadcast, alpha: np.ndarray
             yield pa.record_batch([batch["task"], batch["slab"], pa.array(updated, pa.binary()), *blanks], _STEP_SCHEMA)
         yield tally.rows(shards, _STEP_SCHEMA)
 
-    return map_batches(slabs, divide, from_arrow_schema(_STEP_SCHEMA))
+    return divide
 
 
-def _likelihoods(slabs: DataFrame, probabilities: Broadcast, alpha: np.ndarray) -> DataFrame:
+def _likelihoods(probabilities: Broadcast, alpha: np.ndarray) -> _Work:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         log_likelihood = share_prior = 0.0
         for batch in batches:
@@ -140,4 +174,4 @@ def _likelihoods(slabs: DataFrame, probabilities: Broadcast, alpha: np.ndarray)
                 share_prior += ((alpha - 1) * np.log(mixes)).sum()
         yield pa.record_batch({"log_likelihood": [log_likelihood], "share_prior": [share_prior]})
 
-    return map_batches(slabs, measure, "log_likelihood double, share_prior double")
+    return measure
