@@ -28,6 +28,8 @@ LAYOUTS = {
     "wrapped in a form": f"<form><div class='has-sidebar'><div>{STORY}</div><aside>{NOISE}</aside></div></form>",
     "unread": f"<title>{NOISE}</title><script>'</p><p>{NOISE}'</script><!-- {NOISE} -->{STORY}<p hidden>{NOISE}",
     "no script": f"<div><noscript><div><p>{NOISE}</p></div>{NOISE}</noscript>{STORY}</div>",
+    "prose outside main": f"<ul>{LINKS}</ul><div>{NOISE}</div><main><div>{STORY}</div></main>",
+    "misleading class": f"<article class=comments-open>{STORY}</article><div id=comments>{f'<p>{NOISE}' * 9}</div>",
     "deep": "<div>" * 5000 + STORY,
 }
 

@@ -108,7 +108,8 @@ def _select(nodes: dict[int, Node], masses: dict[int, Mass]) -> set[int]:
     # Where the page marks out the article around the core, its short parts belong to it and nothing outside does.
     article = next((number for number in path if nodes[number].tag == "article"), None)
     chosen = {path[0] if article is None else article}
-    trunk = set(path[1:]) if article is None else set()
+    outermost = next((number for number in path if _is_main(nodes[number])), 0)
+    trunk = {number for number in path[1:] if number >= outermost and article is None}
     for number, node in nodes.items():
         mass = masses[number]
         mostly_links = 2 * mass.link_chars > mass.chars
@@ -127,7 +128,7 @@ def _without_furniture(nodes: list[Node]) -> dict[int, Node]:
     """The nodes, by number, that are neither furniture nor within it."""
     chars = [len(node.text.strip()) for node in nodes]
     has_title = [node.tag == "h1" for node in nodes]
-    has_main = [node.tag == "main" for node in nodes]
+    has_main = list(map(_is_main, nodes))
     has_prose = [node.tag == "p" for node in nodes]
     for number in range(len(nodes) - 1, 0, -1):
         if nodes[number].is_read:
@@ -143,18 +144,23 @@ def _without_furniture(nodes: list[Node]) -> dict[int, Node]:
             continue
         # Some sites wrap the whole page in a form, or name a wrapper after the sidebar that it holds as well.
         wraps_page = has_main[number] or (has_title[number] and has_prose[number] and 2 * chars[number] > chars[0])
-        if node.parent in article_heads or (_is_furniture(node) and not wraps_page):
+        is_story = node.tag == "article" and has_title[number]
+        if node.parent in article_heads or (_is_furniture(node) and not wraps_page and not is_story):
             # Of an article's own header, the title stays.
             if not (node.parent in in_article and has_title[number]):
                 continue
             if node.tag != "h1":
                 article_heads.add(number)
-        if node.tag in ("article", "main") or node.parent in in_article:
+        if node.tag == "article" or _is_main(node) or node.parent in in_article:
             in_article.add(number)
         kept[number] = node
     return kept
 
 
+def _is_main(node: Node) -> bool:
+    return node.tag == "main" or node.attributes.get("role") == "main"
+
+
 def _is_hidden(node: Node) -> bool:
     attributes = node.attributes
     return bool(attributes) and (
