@@ -49,6 +49,8 @@ def test_pages_come_back_with_revisits_for_repeated_payloads(spark, tmp_path):
     assert {record.headers["warc-date"] for record in records} == {"2024-01-02T00:00:00Z"}
     archives = list(tmp_path.glob("my crawl/*.warc.gz"))
     assert len(archives) == manifest.count() > 2
+    with pytest.raises(FileExistsError):
+        warc.write_archives(pages, f"{tmp_path}/my crawl")
     assert all(gzip.decompress(path.read_bytes()).startswith(b"WARC/1.1\r\nWARC-Type: warcinfo") for path in archives)
 
 

@@ -54,6 +54,8 @@ def write_archives(
     written whole, other columns are ignored, and an empty table gives no archive.
     """
     spark = pages.sparkSession
+    if files.exists(spark, f"{folder}/manifest/_SUCCESS"):
+        raise FileExistsError(f"{folder} already holds the archives of a crawl")
     default_time = F.lit(int((crawl_time or datetime.now(UTC)).timestamp())).cast("long")
     seconds = F.coalesce(F.unix_seconds(time_column), default_time) if time_column else default_time
     payload = or_empty("html").cast("binary")
