@@ -87,3 +87,11 @@ def test_control_strings_and_odd_rows_are_read_back(spark):
     assert_rows(chat_digests(turns).drop("formatted_chars", "n_windows"), expected)
     assert turns.where(chat.escape(F.col("text")).rlike(r"<\||</s>|\[INST\]|<<SYS>>")).isEmpty()
     assert_rows(chat_digests(turns.limit(0)), [])
+
+
+def test_the_texts_of_conversations_that_fit_a_block_are_shuffled_once(spark, monkeypatch):
+    monkeypatch.setattr(chat, "BLOCK_TURNS", 4)
+    rows = [(n_turns, turn, "user", "hello") for n_turns in (1, 4, 5, 9) for turn in range(n_turns)]
+    blocks = chat.format_chat_blocks(table(spark, "conversations", rows))
+    assert_rows(blocks.select("conv_id", "is_whole"), [(1, True), (4, True), *[(5, False)] * 2, *[(9, False)] * 3])
+    assert blocks.where("is_whole")._jdf.queryExecution().simpleString().count("Exchange hashpartitioning") == 1

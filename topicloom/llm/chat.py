@@ -4,13 +4,15 @@ A window holds whole turns: the conversation's system turn, a little history, an
 sums of the turns' tokens decide where it starts and ends. Only new assistant turns are under the loss mask, so each is
 learned exactly once, however often it is repeated as history.
 
-Conversations are numbered and packed in blocks of ``BLOCK_TURNS``, so a very long one is spread over many tasks.
+Conversations are packed in blocks of ``BLOCK_TURNS``. One that fits a block is gathered by a single shuffle. Longer
+ones, which are found from the ids alone, are numbered in sections first, and so are spread over many tasks.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicloom.llm.tables import or_empty
+from topicloom.cluster import broadcast_if_small
+from topicloom.llm.tables import or_empty, store
 
 # A turn is written as START role SEPARATOR text END.
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
@@ -21,6 +23,7 @@ ESCAPES = (
     ("<", r"\||/?s>|</?SYS>>", "&lt;"),
     ("[", r"/?INST\]", "&#91;"),
 )
+BUDGET, HISTORY_TURNS, HISTORY_TOKENS = 1024, 2, 384
 BLOCK_TURNS = 512
 # The three markers and the role.
 TEMPLATE_TOKENS = 4
@@ -30,9 +33,9 @@ _TOKEN = r"[\p{IsLatin}\p{IsCyrillic}\p{IsGreek}]{1,4}|\p{N}{1,3}|[^ ]| {2,8}"
 
 def format_chats(
     turns: DataFrame,
-    budget: int = 1024,
-    history_turns: int = 2,
-    history_tokens: int = 384,
+    budget: int = BUDGET,
+    history_turns: int = HISTORY_TURNS,
+    history_tokens: int = HISTORY_TOKENS,
     text_tokens: Column | None = None,
 ) -> DataFrame:
     """Pack ``turns`` (conv_id, turn, role, text) into windows of at most ``budget`` tokens.
@@ -47,6 +50,18 @@ def format_chats(
     without a turn come last. Ties go by role, then text, and repeated rows all stay. Other columns are ignored, and an
     empty table gives an empty result.
     """
+    blocks = format_chat_blocks(turns, budget, history_turns, history_tokens, text_tokens)
+    return blocks.select("conv_id", F.inline("windows"))
+
+
+def format_chat_blocks(
+    turns: DataFrame,
+    budget: int = BUDGET,
+    history_turns: int = HISTORY_TURNS,
+    history_tokens: int = HISTORY_TOKENS,
+    text_tokens: Column | None = None,
+) -> DataFrame:
+    """The ``windows`` of ``format_chats``, listed in order per block. ``is_whole`` marks a conv_id's only block."""
     if budget < 1 or history_tokens < 0 or not 0 <= history_turns < BLOCK_TURNS:
         raise ValueError(f"need a positive budget, and a history of 0 to {BLOCK_TURNS - 1} turns")
     rows = turns.select(
@@ -56,7 +71,11 @@ def format_chats(
         or_empty("text").alias("text"),
         (F.lit(None) if text_tokens is None else text_tokens).cast("long").alias("tokens"),
     )
-    blocks = _blocks(_numbered(rows), history_turns)
+    counted = rows.groupBy("conversation").count()
+    long = broadcast_if_small(store(counted.where(F.col("count") > BLOCK_TURNS).drop("count"), "long_conversations"))
+    whole = _whole_blocks(rows.join(long, "conversation", "left_anti"))
+    split = _split_blocks(_numbered(rows.join(long, "conversation", "left_semi")), history_turns)
+    blocks = whole.unionByName(split).withColumn("sums", _prefix_sums(F.col("turns.tokens")))
     held, sums, n_system = F.col("turns"), F.col("sums"), F.col("n_system")
 
     def cut(span: Column) -> Column:
@@ -68,17 +87,18 @@ def format_chats(
             (F.least(n_system, span["start"]) + span["fresh"] - span["start"]).alias("n_repeated"),
         )
 
-    spans = _spans(budget, history_turns, history_tokens)
-    windows = blocks.select("conversation.conv_id", F.inline(F.transform(spans, cut)))
-    return windows.select(
-        "conv_id",
-        "first_turn",
-        F.concat_ws("", F.transform("turns", _render)).alias("text"),
-        "n_tokens",
-        "n_repeated",
-        _loss_spans(F.col("turns"), F.col("first_turn")).alias("loss_spans"),
-        (F.col("n_tokens") > budget).alias("over_budget"),
-    )
+    def write(window: Column) -> Column:
+        return F.struct(
+            window["first_turn"].alias("first_turn"),
+            F.concat_ws("", F.transform(window["turns"], _render)).alias("text"),
+            window["n_tokens"].alias("n_tokens"),
+            window["n_repeated"].alias("n_repeated"),
+            _loss_spans(window["turns"], window["first_turn"]).alias("loss_spans"),
+            (window["n_tokens"] > budget).alias("over_budget"),
+        )
+
+    windows = F.transform(F.transform(_spans(budget, history_turns, history_tokens), cut), write)
+    return blocks.select("conversation.conv_id", "is_whole", windows.alias("windows"))
 
 
 def escape(text: Column) -> Column:
@@ -126,18 +146,27 @@ def _numbered(rows: DataFrame) -> DataFrame:
     return placed.withColumn("place", F.col("n_before") + F.row_number().over(section) - 1)
 
 
-def _blocks(numbered: DataFrame, history_turns: int) -> DataFrame:
-    """A row per block: its escaped turns, led by n_borrowed of earlier blocks, and the prefix sums of their tokens."""
+def _whole_blocks(rows: DataFrame) -> DataFrame:
+    """The block of each conversation that needs only one, in the form of ``_split_blocks``."""
+    ordered = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull(), "turn", "role", "text", "tokens")))
+    return rows.groupBy("conversation").agg(ordered.alias("rows")).select(
+        "conversation",
+        F.transform(F.transform("rows", _escaped), _counted).alias("turns"),
+        (F.col("rows")[0]["role"] == "system").cast("int").alias("n_system"),
+        F.lit(0).alias("n_borrowed"),
+        F.lit(True).alias("is_whole"),
+    )
+
+
+def _split_blocks(numbered: DataFrame, history_turns: int) -> DataFrame:
+    """A row per block: its escaped turns with their tokens, led by n_borrowed of earlier blocks."""
     own, last = (F.expr(f"({place}) div {BLOCK_TURNS}") for place in ("place", "n_turns - 1"))
     as_history = F.least(F.expr(f"(place + {history_turns}) div {BLOCK_TURNS}"), last)
     is_system = (F.col("place") == 0) & (F.col("role") == "system")
-    text = escape(F.col("text"))
-    tokens = F.coalesce("tokens", F.regexp_count(text, F.lit(_TOKEN))) + TEMPLATE_TOKENS
-    role = escape(F.col("role"))
     dealt = numbered.select(
         "conversation",
         F.explode(F.sequence(own, F.when(is_system, last).otherwise(as_history))).alias("block"),
-        F.struct("place", role.alias("role"), text.alias("text"), tokens.alias("tokens")).alias("turn"),
+        _counted(_escaped(F.struct("role", "text", "tokens"), F.col("place"))).alias("turn"),
         is_system.alias("is_system"),
     )
     blocks = dealt.groupBy("conversation", "block").agg(
@@ -145,9 +174,22 @@ def _blocks(numbered: DataFrame, history_turns: int) -> DataFrame:
         F.count_if("is_system").cast("int").alias("n_system"),
         F.count_if(F.col("turn.place") < F.col("block") * BLOCK_TURNS).cast("int").alias("n_borrowed"),
     )
+    return blocks.drop("block").withColumn("is_whole", F.lit(False))
+
+
+def _escaped(row: Column, place: Column) -> Column:
+    role, text = (escape(row[name]).alias(name) for name in ("role", "text"))
+    return F.struct(place.cast("long").alias("place"), role, text, row["tokens"].alias("tokens"))
+
+
+def _counted(turn: Column) -> Column:
+    tokens = F.coalesce(turn["tokens"], F.regexp_count(turn["text"], F.lit(_TOKEN)))
+    return turn.withField("tokens", tokens + TEMPLATE_TOKENS)
+
+
+def _prefix_sums(tokens: Column) -> Column:
     zero = F.array(F.lit(0).cast("long"))
-    sums = F.aggregate("turns.tokens", zero, lambda sums, tokens: F.array_append(sums, F.element_at(sums, -1) + tokens))
-    return blocks.withColumn("sums", sums)
+    return F.aggregate(tokens, zero, lambda sums, more: F.array_append(sums, F.element_at(sums, -1) + more))
 
 
 def _spans(budget: int, history_turns: int, history_tokens: int) -> Column:

@@ -105,14 +105,21 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
     SHA-256 cannot be computed in parts, so this audit, unlike the formatting, holds each conversation in one row.
     """
-    turns_read = chat.parse_turns(F.col("text"))
-    new_turns = F.filter(turns_read, lambda _, place: place >= F.col("n_repeated"))
-    lines = F.transform(new_turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    loss = F.concat_ws("", chat.loss_texts(F.col("text"), F.col("loss_spans")))
-    conversations = chat.format_chats(turns).groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("first_turn", lines.alias("lines"), loss.alias("loss")))).alias("windows"),
-        F.sum(F.length("text")).alias("formatted_chars"),
-    )
+
+    def read(window: Column) -> Column:
+        new_turns = F.filter(chat.parse_turns(window["text"]), lambda _, place: place >= window["n_repeated"])
+        lines = F.transform(new_turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+        return F.struct(
+            window["first_turn"].alias("first_turn"),
+            lines.alias("lines"),
+            F.concat_ws("", chat.loss_texts(window["text"], window["loss_spans"])).alias("loss"),
+            F.length(window["text"]).alias("n_chars"),
+        )
+
+    blocks = chat.format_chat_blocks(turns).withColumn("windows", F.transform("windows", read))
+    in_order = F.sort_array(F.flatten(F.collect_list("windows"))).alias("windows")
+    rejoined = blocks.where(~F.col("is_whole")).groupBy("conv_id").agg(in_order)
+    conversations = blocks.where("is_whole").drop("is_whole").unionByName(rejoined)
     all_lines, all_loss = F.flatten("windows.lines"), F.concat_ws("", "windows.loss")
     return conversations.select(
         "conv_id",
@@ -120,7 +127,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         _sha256(F.concat_ws("", all_lines)).alias("turns_sha256"),
         F.length(all_loss).cast("long").alias("loss_chars"),
         _sha256(all_loss).alias("loss_sha256"),
-        "formatted_chars",
+        F.aggregate("windows.n_chars", F.lit(0).cast("long"), lambda total, n: total + n).alias("formatted_chars"),
         F.size("windows").cast("long").alias("n_windows"),
     )
 
