@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from tests import planted
-from topicloom import cluster, model
-from topicloom.fitting import EmFit, em, fit_model, sharded, slabs, start_fit, tally, training_set
+from topicloom import cluster, model, sharded_model
+from topicloom.fitting import EmFit, em, fit_model, slabs, start_fit, tally, training_set
 from topicloom.fitting.mllib import estimator, fit_with_mllib, from_mllib, ml_features
 from topicloom.model import TopicModel
 from topicloom.operators.evaluation import bound_by_split, heldout_perplexity, likelihood_by_split
@@ -86,19 +86,21 @@ def test_a_sharded_model_is_fitted_resumed_and_scored_alike(spark, train, settin
     settings = replace(settings, iterations=3)
     monkeypatch.setattr(model, "START_BLOCK_NUMBERS", 30)
     in_memory, vectors = fit_model(train, settings), train.vectors.selectExpr("*", "'train' AS split")
-    expected = (likelihood_by_split if settings.optimizer == EM else bound_by_split)(vectors, in_memory).first()
+    by_split = likelihood_by_split if settings.optimizer == EM else bound_by_split
+    expected = by_split(vectors, in_memory).first()
 
-    monkeypatch.setattr(cluster, "MAX_ARRAY_BROADCAST_BYTES", 1)
-    monkeypatch.setattr(sharded, "BLOCK_NUMBERS", 150)
+    monkeypatch.setattr(cluster, "MAX_ARRAY_BROADCAST_BYTES", in_memory.weights.nbytes - 1)
+    monkeypatch.setattr(sharded_model, "BLOCK_NUMBERS", 150)
     with start_fit(train, settings, str(tmp_path / "checkpoints")) as stopped:
         stopped.run_to(2)
         stopped.checkpoint()
     in_shards = fit_model(train, settings, str(tmp_path / "checkpoints"))
+    assert isinstance(in_shards, sharded_model.ShardedModel)
     in_shards.save(spark, str(tmp_path / "model"))
     assert_same_model(TopicModel.load(spark, str(tmp_path / "model")), in_memory)
     top_words = [topic["term_words"] for topic in in_memory.top_terms()]
     assert [row.term_words for row in sorted(in_shards.topics(spark).collect())] == top_words
-    scored = sharded.evaluate_sharded(vectors, in_shards, str(tmp_path)).first()
+    scored = by_split(vectors, in_shards).first()
     assert (scored.tokens, scored.log_likelihood) == pytest.approx((expected.tokens, expected.log_likelihood))
 
 

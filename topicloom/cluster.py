@@ -78,6 +78,11 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if size <= MAX_JOIN_BROADCAST_BYTES else frame
 
 
+def fits_broadcast(weights: int) -> bool:
+    """Whether a model of so many weights may be sent to every executor. A larger one is sharded by term."""
+    return 8 * weights <= MAX_ARRAY_BROADCAST_BYTES
+
+
 def broadcast_array(spark: SparkSession, array: np.ndarray | pa.Array | pa.Table) -> Broadcast:
     """Broadcast a vocabulary or a topic matrix. Its size follows from the settings, not from the corpus."""
     if array.nbytes > MAX_ARRAY_BROADCAST_BYTES:

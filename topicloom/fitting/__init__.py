@@ -1,28 +1,32 @@
 """Distributed LDA fits by MAP expectation-maximisation and by online variational Bayes."""
 
-from topicloom import cluster
+from topicloom.cluster import fits_broadcast
 from topicloom.fitting.em import EmFit
 from topicloom.fitting.online import OnlineFit, Schedule
 from topicloom.fitting.resumable import ResumableFit
-from topicloom.fitting.sharded import ShardedFit
+from topicloom.fitting.sharded import ShardedFit, random_start
 from topicloom.fitting.training_set import TrainingSet
 from topicloom.model import Model, TopicModel
 from topicloom.settings import EM, RunSettings
+from topicloom.sharded_model import ShardedModel
 
-__all__ = ["EmFit", "OnlineFit", "ResumableFit", "Schedule", "TrainingSet", "can_broadcast", "fit_model", "start_fit"]
+__all__ = ["EmFit", "OnlineFit", "ResumableFit", "Schedule", "TrainingSet", "continue_fit", "fit_model", "start_fit"]
 
 
-def can_broadcast(train: TrainingSet, settings: RunSettings) -> bool:
-    """Whether the run's model is small enough to be sent to every executor. Otherwise it is sharded by term."""
-    return 8 * len(train.vocabulary) * settings.k <= cluster.MAX_ARRAY_BROADCAST_BYTES
+def continue_fit(
+    train: TrainingSet, start: Model, optimizer: str, checkpoint_dir: str | None = None, schedule: Schedule = Schedule()
+) -> ResumableFit:
+    """A fit that goes on from a model of any size. Only the online optimizer follows the ``schedule``."""
+    if isinstance(start, ShardedModel):
+        return ShardedFit(train, start, optimizer, checkpoint_dir, schedule)
+    return EmFit(train, start, checkpoint_dir) if optimizer == EM else OnlineFit(train, start, checkpoint_dir, schedule)
 
 
 def start_fit(train: TrainingSet, settings: RunSettings, checkpoint_dir: str | None = None) -> ResumableFit:
     """A fit from a random start, for callers that want to look at it on the way."""
-    if not can_broadcast(train, settings):
-        return ShardedFit(train, settings, checkpoint_dir)
-    optimizer = EmFit if settings.optimizer == EM else OnlineFit
-    return optimizer(train, TopicModel.random(train.vocabulary, settings), checkpoint_dir)
+    in_memory = fits_broadcast(len(train.vocabulary) * settings.k)
+    start = TopicModel.random(train.vocabulary, settings) if in_memory else random_start(train, settings)
+    return continue_fit(train, start, settings.optimizer, checkpoint_dir)
 
 
 def fit_model(train: TrainingSet, settings: RunSettings, checkpoint_dir: str | None = None) -> Model:

@@ -27,7 +27,7 @@ from topicloom.fitting.tally import TALLY_SCHEMA, Tally, add_up, shard_count
 from topicloom.fitting.training_set import TrainingSet
 from topicloom.functions.aggregates import total
 from topicloom.functions.mixtures import add_term_factors, log_scores, shares, token_ratios, topic_totals
-from topicloom.model import TopicModel
+from topicloom.model import Model, TopicModel
 from topicloom.sources import files
 
 # Shares of up to this size in all are broadcast like the model, which saves a stage. Larger ones are joined.
@@ -46,8 +46,7 @@ class EmFit(ResumableFit):
     """
 
     def __init__(self, train: TrainingSet, start: TopicModel, checkpoint_dir: str | None = None) -> None:
-        if min(start.alpha.min(), start.beta) <= 1:
-            raise ValueError("EM needs a model whose alpha and beta are above 1")
+        check_em_priors(start)
         super().__init__(train, start, checkpoint_dir)
         self._slabs = train.slabs
         self._mixes: DataFrame | pa.Table = MIX_SCHEMA.empty_table()
@@ -147,6 +146,11 @@ class EmFit(ResumableFit):
         return self._broadcasts[-1]
 
 
+def check_em_priors(model: Model) -> None:
+    if min(model.alpha.min(), model.beta) <= 1:
+        raise ValueError("EM needs a model whose alpha and beta are above 1")
+
+
 def _token_divider(probabilities: Broadcast, alpha: np.ndarray, shards: int) -> _Work:
     def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tally = Tally(*probabilities.value.shape)

@@ -1,111 +1,105 @@
 """Both optimizers for models that are too large to broadcast. The arithmetic, and so the result, is the same.
 
-The model is a table with a row per term. Documents are cut into blocks, and a join brings each block the rows of just
-its own terms. What the blocks find is added up by term. No machine holds more than a block's part of the model, and
-only the k topic totals pass through the application.
+Each block of documents is worked on with the model's rows for just its own terms, and what the blocks find is added up
+by term. Only the k topic totals pass through the application.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.cluster import map_batches
+from topicloom.fitting.em import check_em_priors
 from topicloom.fitting.online import Schedule, updated_alpha
 from topicloom.fitting.resumable import ResumableFit
 from topicloom.fitting.training_set import TrainingSet
+from topicloom.functions.aggregates import total
 from topicloom.functions.bags import Bags, matrix_to_arrow
-from topicloom.functions.dirichlet import digamma, expected_log, log_gamma
-from topicloom.functions.mixtures import add_term_factors, posterior_parameters, shares, token_ratios, topic_totals
-from topicloom.functions.text import ASCII_TOKEN
-from topicloom.model import Model, expected_scores, random_weights, start_block_terms
-from topicloom.operators.evaluation import BOUND_STEPS
-from topicloom.operators.inference import bag_bounds, bag_likelihoods, bag_mixes
-from topicloom.operators.topic_terms import describe_topics
-from topicloom.settings import EM, MINI_BATCHES, SEED, TOP_TERMS, RunSettings
+from topicloom.functions.dirichlet import expected_log
+from topicloom.functions.mixtures import (
+    add_term_factors,
+    log_scores,
+    posterior_parameters,
+    shares,
+    token_ratios,
+    topic_totals,
+)
+from topicloom.model import expected_scores, random_weights, start_block_terms
+from topicloom.settings import EM, MINI_BATCHES, RunSettings
+from topicloom.sharded_model import ROWS, BlockWork, ShardedModel, column_sums, in_blocks
 from topicloom.sources.files import OwnFolder
 from topicloom.sources.tables import write_table
 
-# The most numbers, of its terms and its documents together, that a block needs.
-BLOCK_NUMBERS = 1 << 23
-_ROWS = "key bigint, values array<double>"
 
-# From a block's documents, its terms, the documents over those terms, the terms' weights, and the block's stored mixes.
-_Work = Callable[[pa.Table, np.ndarray, Bags, np.ndarray, np.ndarray], pa.Table]
-
-
-@dataclass(frozen=True, eq=False)
-class ShardedModel(Model):
-    """A ``TopicModel`` whose weights are the table ``rows``: key, a place in the vocabulary, and its k values."""
-
-    vocabulary: pa.Table
-    rows: DataFrame
-    totals: np.ndarray
-    optimizer: str
-    alpha: np.ndarray
-    beta: float
-    iterations: int = 0
-    seed: int = SEED
-    pattern: str = ASCII_TOKEN
-
-    @property
-    def arrays(self) -> dict[str, np.ndarray]:
-        return {"totals": self.totals, "alpha": self.alpha}
-
-    def terms(self, spark: SparkSession) -> DataFrame:
-        keyed = spark.createDataFrame(self.vocabulary.append_column("key", pa.array(np.arange(len(self.vocabulary)))))
-        return self.rows.join(keyed, "key").select(*self.vocabulary.column_names, F.col("values").alias("weights"))
-
-    def topics(self, spark: SparkSession, count: int = TOP_TERMS) -> DataFrame:
-        return describe_topics(self.terms(spark).withColumn("model", F.lit("")), count).drop("model")
+def random_start(train: TrainingSet, settings: RunSettings) -> ShardedModel:
+    """The weights of ``TopicModel.random``, drawn on the executors."""
+    folder = OwnFolder(train.spark, train.folder, "start").path
+    rows = write_table(_random_rows(train, settings), folder, "model")
+    priors = settings.optimizer, np.full(settings.k, settings.alpha, dtype=float), settings.beta
+    return ShardedModel(train.vocabulary, rows, column_sums(rows), folder, *priors, seed=settings.seed)
 
 
 class ShardedFit(ResumableFit):
-    """A fit from a random start. Each iteration is stored, and its model can be used as long as the training set."""
-
-    def __init__(self, train: TrainingSet, settings: RunSettings, checkpoint_dir: str | None = None) -> None:
-        self._latest = OwnFolder(train.spark, train.folder, "iteration")
-        rows = write_table(_random_rows(train, settings), self._latest.path, "model")
-        alpha = np.full(settings.k, settings.alpha, dtype=float)
-        priors = settings.optimizer, alpha, settings.beta
-        start = ShardedModel(train.vocabulary, rows, _sum(rows), *priors, seed=settings.seed)
-        super().__init__(train, start, checkpoint_dir, Schedule())
+    """Each iteration is stored. The latest model can be used for as long as the training set."""
+
+    def __init__(
+        self,
+        train: TrainingSet,
+        start: ShardedModel,
+        optimizer: str,
+        checkpoint_dir: str | None = None,
+        schedule: Schedule = Schedule(),
+    ) -> None:
+        if optimizer == EM:
+            check_em_priors(start)
+        super().__init__(train, start, checkpoint_dir, schedule)
+        self._optimizer, self._schedule = optimizer, schedule
+        self._latest: OwnFolder | None = None
         self._block_folder = OwnFolder(train.spark, train.folder, "blocks")
-        blocks = _in_blocks(train.mini_batches, settings.k)
+        blocks = in_blocks(train.mini_batches, start.k)
         self._blocks = write_table(blocks, self._block_folder.path, "vectors", partition_by="batch")
-        self._mixes = rows.limit(0)
+        self._mixes = start.rows.limit(0)
+
+    def measure(self) -> tuple[float, float]:
+        """As ``EmFit.measure``."""
+        model, totals, alpha = self.model, self.model.totals, self.model.alpha
+        schema = "log_likelihood double, share_prior double"
+        by_block = model.apply(self._blocks, _likelihood_work(totals, alpha), schema, self._mixes)
+        log_likelihood, share_prior = by_block.agg(total("log_likelihood"), total("share_prior")).collect()[0]
+        topic_prior = (model.beta - 1) * model.sum_of(lambda weights: np.log(weights / totals))
+        return log_likelihood, log_likelihood + share_prior + topic_prior
 
     def _step(self) -> ShardedModel:
-        model, schedule = self.model, Schedule()
-        if model.optimizer == EM:
+        model, schedule = self.model, self._schedule
+        if self._optimizer == EM:
             blocks, work, rate, scale, prior = self._blocks, _em_work(model), 1.0, 1, model.beta - 1
         else:
-            blocks, work = self._blocks.where(F.col("batch") == model.iterations % MINI_BATCHES), _online_work(model)
-            rate, scale, prior = schedule.rate(model.iterations), MINI_BATCHES, model.beta
-        if blocks.isEmpty():
-            return model
+            blocks = self._blocks.where(F.col("batch") == model.iterations % MINI_BATCHES)
+            if blocks.isEmpty():
+                return model
+            work, rate = _online_work(model, schedule), schedule.rate(model.iterations)
+            scale, prior = MINI_BATCHES / schedule.corpus_share, model.beta
         folder = OwnFolder(self.train.spark, self.train.folder, "iteration")
-        found = _apply(blocks, model.rows, self._mixes, work, f"kind string, {_ROWS}")
+        found = model.apply(blocks, work, f"kind string, {ROWS}", self._mixes)
         found = write_table(found, folder.path, "found", partition_by="kind")
         tokens, self._mixes, sums = (
             found.where(F.col("kind") == kind).drop("kind") for kind in ("tokens", "mixes", "sums")
         )
 
-        parts = tokens.withColumn("factor", F.lit(rate * scale))
-        if rate < 1:
-            parts = parts.union(model.rows.withColumn("factor", F.lit(1 - rate)))
+        # The old rows take part even with no weight, so that terms which the corpus lacks keep their place.
+        old = model.rows.withColumn("factor", F.lit(1 - rate))
+        parts = tokens.withColumn("factor", F.lit(rate * scale)).union(old)
         rows = write_table(_add_by_term(parts, model.k, rate * prior), folder.path, "model")
-        self._latest.remove()
+        if self._latest is not None:
+            self._latest.remove()
         self._latest = folder
-        model = replace(model, rows=rows, totals=_sum(rows))
-        if model.optimizer == EM:
+        model = replace(model, rows=rows, totals=column_sums(rows), folder=folder.path)
+        if self._optimizer == EM or not schedule.learn_alpha:
             return model
-        documents, *log_shares = _sum(sums)
+        documents, *log_shares = column_sums(sums)
         return replace(model, alpha=updated_alpha(model.alpha, np.array(log_shares) / documents, rate))
 
     def _save_documents(self, path: str) -> None:
@@ -113,7 +107,7 @@ class ShardedFit(ResumableFit):
         write_table(self._mixes, path, "mixes")
 
     def _load_documents(self, path: str) -> None:
-        reader = self.train.spark.read.schema(_ROWS)
+        reader = self.train.spark.read.schema(ROWS)
         rows, self._mixes = reader.parquet(f"{path}/model"), reader.parquet(f"{path}/mixes")
         self.model = replace(self.model, rows=rows)
 
@@ -121,34 +115,12 @@ class ShardedFit(ResumableFit):
         self._block_folder.remove()
 
 
-def evaluate_sharded(vectors: DataFrame, model: ShardedModel, folder: str) -> DataFrame:
-    """Per split, as ``likelihood_by_split`` for EM and ``bound_by_split`` for Online. ``folder`` takes the blocks."""
-    optimizer, totals, alpha = model.optimizer, model.totals, model.alpha
-
-    def score(documents: pa.Table, terms: np.ndarray, bags: Bags, weights: np.ndarray, _: np.ndarray) -> pa.Table:
-        if optimizer == EM:
-            figures = bag_likelihoods(bags, weights / totals, bag_mixes(bags, weights / totals, alpha))
-        else:
-            figures = bag_bounds(bags, *expected_scores(weights, totals), alpha, BOUND_STEPS)
-        return pa.table({"split": documents["split"], "tokens": bags.tokens, "log_likelihood": figures})
-
-    blocks = write_table(_in_blocks(vectors.where(F.size("term_indices") > 0), model.k), folder, "scored_blocks")
-    schema = "split string, tokens bigint, log_likelihood double"
-    scored = _apply(blocks, model.rows, model.rows.limit(0), score, schema)
-    log_likelihood = F.sum("log_likelihood") - (0.0 if optimizer == EM else _topics_divergence(model))
-    return scored.groupBy("split").agg(
-        F.sum("tokens").alias("tokens"),
-        log_likelihood.alias("log_likelihood"),
-        (-log_likelihood / F.sum("tokens")).alias("log_perplexity"),
-    )
-
-
-def _em_work(model: ShardedModel) -> _Work:
+def _em_work(model: ShardedModel) -> BlockWork:
     totals, alpha = model.totals, model.alpha
 
     def divide(documents: pa.Table, terms: np.ndarray, bags: Bags, weights: np.ndarray, stored: np.ndarray) -> pa.Table:
         probabilities, factors = weights / totals, np.zeros_like(weights)
-        mixes = stored.reshape(-1, len(alpha)).copy() if len(stored) else np.ones((bags.documents, len(alpha)))
+        mixes = _stored_mixes(stored, bags.documents, len(alpha))
         for rows, cells, counts in bags.slabs(k=len(alpha)):
             own, mix = probabilities.take(cells, axis=0), mixes[rows]
             ratios = token_ratios(own, counts, mix)
@@ -160,8 +132,25 @@ def _em_work(model: ShardedModel) -> _Work:
     return divide
 
 
-def _online_work(model: ShardedModel) -> _Work:
-    totals, alpha, steps, tolerance = model.totals, model.alpha, Schedule().document_steps, Schedule().tolerance
+def _likelihood_work(totals: np.ndarray, alpha: np.ndarray) -> BlockWork:
+    def measure(_: pa.Table, terms: np.ndarray, bags: Bags, weights: np.ndarray, stored: np.ndarray) -> pa.Table:
+        probabilities, mixes = weights / totals, _stored_mixes(stored, bags.documents, len(alpha))
+        log_likelihood = sum(
+            log_scores(probabilities.take(cells, axis=0), counts, mixes[rows]).sum()
+            for rows, cells, counts in bags.slabs(k=len(alpha))
+        )
+        return pa.table({"log_likelihood": [log_likelihood], "share_prior": [((alpha - 1) * np.log(mixes)).sum()]})
+
+    return measure
+
+
+def _stored_mixes(stored: np.ndarray, documents: int, k: int) -> np.ndarray:
+    """Before the first iteration nothing is stored, and shares are even."""
+    return stored.reshape(documents, k).copy() if len(stored) else np.full((documents, k), 1 / k)
+
+
+def _online_work(model: ShardedModel, schedule: Schedule) -> BlockWork:
+    totals, alpha, steps, tolerance = model.totals, model.alpha, schedule.document_steps, schedule.tolerance
 
     def infer(documents: pa.Table, terms: np.ndarray, bags: Bags, weights: np.ndarray, _: np.ndarray) -> pa.Table:
         scores, factors, sums = expected_scores(weights, totals)[0], np.zeros_like(weights), np.zeros(len(alpha))
@@ -176,44 +165,6 @@ def _online_work(model: ShardedModel) -> _Work:
     return infer
 
 
-def _apply(blocks: DataFrame, model_rows: DataFrame, mixes: DataFrame, work: _Work, schema: str) -> DataFrame:
-    """Run ``work`` on each block. A term is asked for once per block, so a common one is no hotter than others."""
-
-    def run(documents: pa.Table, received: pa.Table) -> pa.Table:
-        documents, received = documents.sort_by("place"), received.sort_by("key")
-        is_term = received["key"].is_valid()
-        terms = received["key"].drop_null().to_numpy()
-        weights = pc.list_flatten(received["values"].filter(is_term)).to_numpy().reshape(len(terms), -1)
-        stored = pc.list_flatten(received["values"].filter(pc.invert(is_term))).to_numpy()
-        bags = Bags.from_arrow(*(documents[name].combine_chunks() for name in ("term_indices", "term_counts")))
-        return work(documents, terms, bags._replace(terms=terms.searchsorted(bags.terms)), weights, stored)
-
-    term = F.explode(F.col("term_indices").cast("array<bigint>"))
-    requests = blocks.select(F.col("block").alias("asker"), term.alias("key")).distinct()
-    received = requests.join(model_rows, "key").unionByName(mixes.toDF("asker", "values"), allowMissingColumns=True)
-    return blocks.groupBy("block").cogroup(received.groupBy("asker")).applyInArrow(run, schema)
-
-
-def _in_blocks(vectors: DataFrame, k: int) -> DataFrame:
-    """Add ``block`` and the document's ``place`` in it. Batches are halved until their parts are small enough."""
-    max_rows = BLOCK_NUMBERS // k
-
-    def halves(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        if len(batch) > 1 and len(batch) + pc.count_distinct(batch["term_indices"].flatten()).as_py() > max_rows:
-            yield from halves(batch[: len(batch) // 2])
-            yield from halves(batch[len(batch) // 2 :])
-        else:
-            yield batch
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (block for batch in batches for block in halves(batch))
-        for number, block in enumerate(blocks, TaskContext.get().partitionId() << 32):
-            numbered = block.append_column("block", pa.repeat(number, len(block)))
-            yield numbered.append_column("place", pa.array(np.arange(len(block))))
-
-    return map_batches(vectors, cut, f"{vectors.schema.toDDL()}, block bigint, place bigint")
-
-
 def _random_rows(train: TrainingSet, settings: RunSettings) -> DataFrame:
     k, seed = settings.k, settings.seed
 
@@ -224,7 +175,7 @@ def _random_rows(train: TrainingSet, settings: RunSettings) -> DataFrame:
 
     keys = np.arange(len(train.vocabulary))
     terms = pa.table({"key": keys, "part": keys // start_block_terms(k), "term_count": train.vocabulary["term_count"]})
-    return train.spark.createDataFrame(terms).groupBy("part").applyInArrow(draw, _ROWS)
+    return train.spark.createDataFrame(terms).groupBy("part").applyInArrow(draw, ROWS)
 
 
 def _add_by_term(parts: DataFrame, k: int, constant: float) -> DataFrame:
@@ -241,28 +192,9 @@ def _add_by_term(parts: DataFrame, k: int, constant: float) -> DataFrame:
         keys = key[0].as_py() * span + np.flatnonzero(seen)
         yield pa.record_batch({"key": keys, "values": matrix_to_arrow(sums[seen])})
 
-    return parts.withColumn("part", F.expr(f"key div {span}")).groupBy("part").applyInArrow(add, _ROWS)
-
-
-def _topics_divergence(model: ShardedModel) -> float:
-    """The summed Kullback-Leibler divergence of the topics' Dirichlet distributions from their prior."""
-    totals, beta, n_terms = model.totals, np.array(model.beta), len(model.vocabulary)
-
-    def by_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            weights = batch["values"].flatten().to_numpy().reshape(-1, len(totals))
-            part = (weights - beta) * (digamma(weights) - digamma(totals)) - log_gamma(weights) + log_gamma(beta)
-            yield pa.record_batch({"values": [[part.sum()]]})
-
-    [of_terms] = _sum(map_batches(model.rows, by_terms, "values array<double>"))
-    return float(of_terms + (log_gamma(totals) - log_gamma(n_terms * beta)).sum())
+    return parts.withColumn("part", F.expr(f"key div {span}")).groupBy("part").applyInArrow(add, ROWS)
 
 
 def _rows(kind: str, keys: np.ndarray, values: np.ndarray) -> pa.Table:
     by_key = matrix_to_arrow(values.reshape(len(keys), -1))
     return pa.table({"kind": pa.repeat(kind, len(keys)), "key": keys, "values": by_key})
-
-
-def _sum(rows: DataFrame) -> np.ndarray:
-    sums = rows.select(F.posexplode("values")).groupBy("pos").sum("col").collect()
-    return np.array([total for _, total in sorted(sums)])

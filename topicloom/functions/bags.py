@@ -69,6 +69,14 @@ class Occurrences(NamedTuple):
         rows = pc.list_parent_indices(tokens).filter(positions.is_valid())
         return cls(len(tokens), rows.to_numpy(), positions.drop_null().to_numpy())
 
+    @classmethod
+    def from_cells(cls, cells: Bags) -> "Occurrences":
+        return cls(cells.documents, np.repeat(np.arange(cells.documents), np.diff(cells.offsets)), cells.terms)
+
+    def cells(self) -> Bags:
+        """A cell per token, in text order, so that tokens can travel like count vectors."""
+        return Bags(self.rows.searchsorted(np.arange(self.documents + 1)), self.terms, np.ones_like(self.terms))
+
     def bags(self) -> Bags:
         cells, counts = np.unique(self.rows.astype(np.int64) << 32 | self.terms, return_counts=True)
         offsets = (cells >> 32).searchsorted(np.arange(self.documents + 1))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from topicloom.functions.bags import SLAB_CELLS, matrix_to_arrow
-from topicloom.functions.dirichlet import digamma
+from topicloom.functions.dirichlet import digamma, divergence
 from topicloom.functions.mixtures import shares
 from topicloom.functions.text import ASCII_TOKEN
 from topicloom.operators.vocabulary import collect_vocabulary
@@ -55,6 +55,10 @@ class Model(ABC):
     def topics(self, spark: SparkSession, count: int = TOP_TERMS) -> DataFrame:
         """Per topic, the likeliest terms as aligned term_indices, term_weights (probabilities) and term_words."""
 
+    @abstractmethod
+    def topics_divergence(self) -> float:
+        """The summed Kullback-Leibler divergence of the topics' Dirichlet distributions from their prior."""
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the table ``terms`` and then the settings, whose presence marks the model as complete."""
         terms = write_table(self.terms(spark), path, "terms")
@@ -164,6 +168,9 @@ class TopicModel(Model):
         schema = "topic int, term_indices array<int>, term_weights array<double>, term_words array<string>"
         return frame_of(spark, self.top_terms(count), schema)
 
+    def topics_divergence(self) -> float:
+        return float(divergence(self.weights.T, np.full(len(self.weights), self.beta)).sum())
+
 
 def start_block_terms(k: int) -> int:
     """A random start is drawn in blocks of this many terms, so that it is the same whether or not it is sharded."""

@@ -1,10 +1,11 @@
-"""Scoring documents under a fixed model. Each document is scored where it lies, so nothing is shuffled.
+"""Scoring documents under a fixed model.
 
 All functions replace the documents' content (``text``, ``terms`` or a count vector) by their results and keep the other
-columns. Terms that the model doesn't list are ignored. They work on streams too.
+columns. Terms that the model doesn't list are ignored. A model in memory is broadcast, so nothing is shuffled and
+streams can be scored too; a sharded one is joined to blocks of documents, with the same results.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,30 +13,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.cluster import broadcast_array
-from topicloom.functions.bags import Bags, matrix_to_arrow
+from topicloom.functions.bags import Bags, Occurrences, matrix_to_arrow
 from topicloom.functions.dirichlet import divergence, expected_log
 from topicloom.functions.mixtures import log_scores, most_probable_mix, posterior_parameters
-from topicloom.model import TopicModel
-from topicloom.operators.vectors import Encoder, replace_content, terms_of
+from topicloom.model import Model, TopicModel, expected_scores
+from topicloom.operators.vectors import VECTOR_FIELDS, Encoder, count_vectors, replace_content, terms_of
+from topicloom.sharded_model import ShardedModel
 
 # The prior for most probable mixes where the model's own is unsuitable: a most probable mix needs alpha above 1, and
 # a comparison of models needs the same prior for all.
 NEUTRAL_ALPHA = 1.5
+_COMPLETION = "scored_tokens array<int>, log_likelihood array<double>"
 
 
-def infer_mixes(documents: DataFrame, model: TopicModel) -> DataFrame:
+def infer_mixes(documents: DataFrame, model: Model) -> DataFrame:
     """Each document's ``tokens``, its most probable topic ``mix`` (even without tokens), and its ``log_likelihood``."""
-    encoder = Encoder(documents.sparkSession, model.vocabulary)
-    probabilities = broadcast_array(documents.sparkSession, model.probabilities)
     alpha = model.alpha if (model.alpha > 1).all() else NEUTRAL_ALPHA
 
-    def score(batch: pa.RecordBatch) -> list[pa.Array]:
-        bags = encoder.bags(batch)
-        mixes = bag_mixes(bags, probabilities.value, alpha)
-        likelihoods = bag_likelihoods(bags, probabilities.value, mixes)
+    def score(bags: Bags, probabilities: np.ndarray) -> list[pa.Array]:
+        mixes = bag_mixes(bags, probabilities, alpha)
+        likelihoods = bag_likelihoods(bags, probabilities, mixes)
         return [pa.array(bags.tokens, pa.int32()), matrix_to_arrow(mixes), pa.array(likelihoods)]
 
-    return replace_content(documents, "tokens int, mix array<double>, log_likelihood double", score, model.pattern)
+    fields = "tokens int, mix array<double>, log_likelihood double"
+    return _score(documents, model, lambda weights, totals: [weights / totals], score, fields)
 
 
 def leading_topic(mix: Column | str = "mix") -> Column:
@@ -58,27 +59,33 @@ def complete_documents(documents: DataFrame, models: Sequence[TopicModel]) -> Da
         tokens, likelihoods = np.zeros((len(batch), len(shared)), np.int32), np.zeros((len(batch), len(shared)))
         terms = terms_of(batch)
         for place, (encoder, probabilities) in enumerate(shared):
-            observed, scored = (half.bags() for half in encoder.occurrences(terms).halves())
-            mixes = bag_mixes(observed, probabilities.value, NEUTRAL_ALPHA)
-            tokens[:, place] = scored.tokens
-            likelihoods[:, place] = bag_likelihoods(scored, probabilities.value, mixes)
+            tokens[:, place], likelihoods[:, place] = _completion(encoder.occurrences(terms), probabilities.value)
         return [matrix_to_arrow(tokens), matrix_to_arrow(likelihoods)]
 
-    return replace_content(documents, "scored_tokens array<int>, log_likelihood array<double>", score, pattern)
+    return replace_content(documents, _COMPLETION, score, pattern)
+
+
+def complete_in_blocks(documents: DataFrame, model: ShardedModel) -> DataFrame:
+    """``complete_documents`` for one sharded model."""
+    encoder, totals = Encoder(documents.sparkSession, model.vocabulary), model.totals
+
+    def encode(batch: pa.RecordBatch) -> list[pa.Array]:
+        return encoder.occurrences(terms_of(batch)).cells().to_arrow()
 
+    def score(cells: Bags, weights: np.ndarray) -> list[pa.Array]:
+        return [matrix_to_arrow(part[:, None]) for part in _completion(Occurrences.from_cells(cells), weights / totals)]
 
-def bound_documents(documents: DataFrame, model: TopicModel, steps: int) -> DataFrame:
+    return model.score(replace_content(documents, VECTOR_FIELDS, encode, model.pattern), _COMPLETION, score)
+
+
+def bound_documents(documents: DataFrame, model: Model, steps: int) -> DataFrame:
     """Each document's ``tokens`` and the variational ``bound`` on its log likelihood, tightened ``steps`` times."""
-    encoder = Encoder(documents.sparkSession, model.vocabulary)
-    scores, log_peaks = (broadcast_array(documents.sparkSession, part) for part in model.expected_scores())
     alpha = model.alpha
 
-    def score(batch: pa.RecordBatch) -> list[pa.Array]:
-        bags = encoder.bags(batch)
-        bounds = bag_bounds(bags, scores.value, log_peaks.value, alpha, steps)
-        return [pa.array(bags.tokens, pa.int32()), pa.array(bounds)]
+    def score(bags: Bags, scores: np.ndarray, log_peaks: np.ndarray) -> list[pa.Array]:
+        return [pa.array(bags.tokens, pa.int32()), pa.array(bag_bounds(bags, scores, log_peaks, alpha, steps))]
 
-    return replace_content(documents, "tokens int, bound double", score, model.pattern)
+    return _score(documents, model, expected_scores, score, "tokens int, bound double")
 
 
 def bag_bounds(bags: Bags, scores: np.ndarray, log_peaks: np.ndarray, alpha: np.ndarray, steps: int) -> np.ndarray:
@@ -104,3 +111,30 @@ def bag_likelihoods(bags: Bags, probabilities: np.ndarray, mixes: np.ndarray) ->
     for rows, terms, counts in bags.slabs(k=mixes.shape[1]):
         likelihoods[rows] = log_scores(probabilities.take(terms, axis=0), counts, mixes[rows])
     return likelihoods
+
+
+def _completion(occurrences: Occurrences, probabilities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    observed, scored = (half.bags() for half in occurrences.halves())
+    return scored.tokens, bag_likelihoods(scored, probabilities, bag_mixes(observed, probabilities, NEUTRAL_ALPHA))
+
+
+def _score(
+    documents: DataFrame,
+    model: Model,
+    per_term: Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]],
+    score: Callable[..., list[pa.Array]],
+    fields: str,
+) -> DataFrame:
+    """Call ``score`` with documents as bags, and the arrays that ``per_term`` makes of weights and topic totals."""
+    if isinstance(model, ShardedModel):
+        vectors, totals = count_vectors(documents, model.vocabulary, model.pattern), model.totals
+        return model.score(vectors, fields, lambda bags, weights: score(bags, *per_term(weights, totals)))
+
+    spark = documents.sparkSession
+    encoder = Encoder(spark, model.vocabulary)
+    shared = [broadcast_array(spark, array) for array in per_term(model.weights, model.weights.sum(axis=0))]
+
+    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
+        return score(encoder.bags(batch), *(array.value for array in shared))
+
+    return replace_content(documents, fields, compute, model.pattern)

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from topicloom.cluster import spread
 from topicloom.functions.buckets import split_name
 from topicloom.functions.text import ASCII_TOKEN
-from topicloom.model import TopicModel, saved_settings, saved_terms
+from topicloom.model import Model, saved_settings, saved_terms
 from topicloom.operators.terms import TermRule
 from topicloom.settings import EM
+from topicloom.sharded_model import model_of_terms, open_model
 from topicloom.sources.tables import read_table
 
 # The saved models and the saved vocabulary that jobs use unless they are given others.
@@ -42,11 +43,11 @@ def model_terms(spark: SparkSession, data_dir: str, model: str | None = None) ->
     return models if model is None else models.where(F.col("model") == model)
 
 
-def saved_model(spark: SparkSession, data_dir: str, model: str, optimizer: str = EM) -> TopicModel:
+def saved_model(spark: SparkSession, data_dir: str, model: str, optimizer: str = EM) -> Model:
     """A saved model. The table ``model_terms`` keeps no priors, so its models get the usual ones of ``optimizer``."""
     if _is_path(model):
-        return TopicModel.load(spark, model)
-    return TopicModel.from_terms(model_terms(spark, data_dir, model), optimizer)
+        return open_model(spark, model)
+    return model_of_terms(model_terms(spark, data_dir, model), optimizer)
 
 
 def model_pattern(spark: SparkSession, model: str | None) -> str:

@@ -10,30 +10,40 @@ from pyspark.sql import functions as F
 from topicloom.cluster import new_folder, spread
 from topicloom.fitting import OnlineFit, Schedule, TrainingSet
 from topicloom.functions.buckets import mini_batch
-from topicloom.model import START_WEIGHT, TopicModel, is_saved
+from topicloom.model import START_WEIGHT, Model, TopicModel, is_saved
 from topicloom.operators.inference import infer_mixes, leading_topic
 from topicloom.operators.topic_terms import term_probabilities
 from topicloom.operators.vocabulary import collect_vocabulary
 from topicloom.plans.inputs import EM_MODEL, SAVED_CORPUS, saved_model
 from topicloom.settings import MINI_BATCHES, ONLINE, RunSettings
 from topicloom.sources import files
-from topicloom.sources.tables import read_vocabulary, stream_table
+from topicloom.sources.tables import read_vocabulary, stream_table, write_table
 from topicloom.streaming.running import catch_up, first_arrivals
 
+_LABELS = "review_id string, tokens int, topic int, top_share double"
+
 
 def stream_topic_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = EM_MODEL
 ) -> DataFrame:
-    """Label arriving reviews with their leading topic, appending each to the table ``labels`` exactly once."""
+    """Label arriving reviews with their leading topic, appending each to the table ``labels`` exactly once.
+
+    A sharded model is joined to one batch at a time, and each batch's labels are a partition of the table.
+    """
     output_dir = output_dir or new_folder(spark, "labels")
+    path, topics = f"{output_dir}/labels", saved_model(spark, data_dir, model)
     reviews = stream_table(spark, data_dir, "reviews").select("review_id", "text")
-    mix = F.when(F.col("tokens") > 0, F.col("mix"))
-    labels = infer_mixes(reviews, saved_model(spark, data_dir, model)).select(
-        "review_id", "tokens", leading_topic(mix).alias("topic"), F.array_max(mix).alias("top_share")
-    )
-    writer = first_arrivals(labels, "review_id").writeStream.format("parquet")
-    catch_up(spark, writer.option("path", f"{output_dir}/labels"), output_dir, "labels")
-    return spark.read.schema(labels.schema).parquet(f"{output_dir}/labels")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        write_table(_labels(batch, topics), path, f"batch={batch_id}")
+
+    if isinstance(topics, TopicModel):
+        labels = first_arrivals(_labels(reviews, topics), "review_id")
+        writer = labels.writeStream.format("parquet").option("path", path)
+    else:
+        writer = first_arrivals(reviews, "review_id").writeStream.foreachBatch(write_batch)
+    catch_up(spark, writer, output_dir, "labels")
+    return spark.read.schema(_LABELS).parquet(path).drop("batch")
 
 
 def stream_online_topics(
@@ -93,3 +103,10 @@ class StreamLearner:
 
     def _counted(self, counts: np.ndarray) -> pa.Table:
         return self.vocabulary.append_column("term_count", pa.array(counts))
+
+
+def _labels(reviews: DataFrame, model: Model) -> DataFrame:
+    mix = F.when(F.col("tokens") > 0, F.col("mix"))
+    return infer_mixes(reviews, model).select(
+        "review_id", "tokens", leading_topic(mix).alias("topic"), F.array_max(mix).alias("top_share")
+    )
