@@ -60,6 +60,13 @@ def test_very_long_pre_tokens_and_all_kinds_of_characters(vocabulary):
     assert bpe.encode_texts(pa.array(texts), vocabulary).to_pylist() == tiktoken_ids(vocabulary, texts)
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}+", r"\p{N}+", r"\s+"])
+def test_every_code_point_is_of_the_same_kind_as_in_tiktoken(kind):
+    vocabulary = bpe.Vocabulary.from_ranks({token: rank for rank, token in enumerate(BYTES)}, kind)
+    texts = ["".join(map(chr, (*range(0xD800), *range(0xE000, 0x110000))))]
+    assert np.array_equal(bpe.encode_texts(pa.array(texts), vocabulary).values, tiktoken_ids(vocabulary, texts)[0])
+
+
 def test_odd_rows_make_the_round_trip(spark, vocabulary):
     ids, texts = zip(*odd_rows())
     docs = table(spark, "documents", odd_rows(), clashing=["token_ids", "decoded"])

@@ -6,6 +6,8 @@ the queue. No pre-token is ever rescanned, so one of a million bytes costs no mo
 """
 
 import base64
+from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +27,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Several times the largest published vocabulary; it bounds what is broadcast.
 MAX_TOKENS = 1 << 21
 _NONE = -1
+# A code point that Unicode will never assign.
+_UNASSIGNED = "\uffff"
 
 
 class Vocabulary(NamedTuple):
@@ -99,8 +103,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
-    split = regex.compile(vocabulary.pattern).findall
-    pieces = [pa.array(split(text or "", concurrent=False), pa.binary()) for text in texts.to_pylist()]
+    pieces = [pa.array(own, pa.binary()) for own in _pre_tokens(texts.fill_null(""), vocabulary.pattern)]
     coded = pa.concat_arrays(pieces).dictionary_encode()
     ids_by_piece = _encode_pieces(coded.dictionary, vocabulary).take(coded.indices)
     text_offsets = ids_by_piece.offsets.take(offsets_of(np.array([len(own) for own in pieces])))
@@ -120,6 +123,29 @@ def _share(frame: DataFrame, vocabulary: Vocabulary) -> Broadcast:
     return frame.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 
 
+def _pre_tokens(texts: pa.Array, pattern: str) -> Iterator[list[str]]:
+    """Each text's matches of ``pattern``, to which the newest characters look unassigned, as they do in tiktoken."""
+    splitter, (any_newest, stand_ins) = regex.compile(pattern), _newest_characters()
+    has_newest = pc.match_substring_regex(texts, any_newest).to_pylist()
+    for text, needs_stand_ins in zip(texts.to_pylist(), has_newest, strict=True):
+        if needs_stand_ins:
+            yield [text[match.start() : match.end()] for match in splitter.finditer(text.translate(stand_ins))]
+        else:
+            yield splitter.findall(text, concurrent=False)
+
+
+@cache
+def _newest_characters() -> tuple[str, dict[int, str]]:
+    """A pattern for the letters, marks and digits that only ``regex`` knows, and a table that makes them unassigned.
+
+    ``regex`` follows a later Unicode version than tiktoken. Arrow follows the same one, and so can tell them apart.
+    """
+    everything = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    known = pa.array(regex.findall(r"[\p{L}\p{M}\p{N}]", everything))
+    newest = "".join(known.filter(pc.invert(pc.utf8_is_printable(known))).to_pylist())
+    return f"[{_UNASSIGNED}{newest}]", dict.fromkeys(map(ord, newest), _UNASSIGNED)
+
+
 def _encode_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     chain = _Chain(pieces, vocabulary)
     while chain.queue:
