@@ -62,7 +62,7 @@ def with_phrases(seed: int) -> str:
 def test_scores_are_those_of_the_plain_version(spark, training):
     rows = [*odd_rows(), *((seed, with_phrases(seed)) for seed in range(140, 170))]
     tree, plain = train_suffix_tree(documents(spark, training, clashing=["count"])), PlainTree(training)
-    scores = score_texts(table(spark, "documents", rows, clashing=["score", "variant", "tokens"]), tree)
+    scores = score_texts(table(spark, "documents", rows, clashing=["score", "variant", "tokens", "row", "rare"]), tree)
     assert_rows(scores, [(doc_id, *plain.figures(text)) for doc_id, text in rows])
     assert (tree.n_tokens, tree.n_distinct) == (plain.n_tokens, len(plain.tokens))
     if not training:

@@ -6,8 +6,10 @@ significantly from what its longest retained suffix predicts. A token is scored
 suffix of the words before it.
 
 All counts are exact and cover all training texts. A sequence counts as frequent from a share ``min_probability`` of the
-tokens, so a level of the tree cannot hold more than ``1 / min_probability`` of them and is safe to broadcast. Frequent
-words are looked up there; only the rare ones, none of which can be a hot key in training, are joined.
+tokens, so a level of the tree cannot hold more than ``1 / min_probability`` of them and is safe to broadcast.
+
+Scoring reads the texts once. Frequent words are looked up in the tree; only the rare ones are joined, once per text
+that has them. None is a hot key in training, and adaptive execution splits one that is so in other texts.
 """
 
 import math
@@ -16,12 +18,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.llm.slabs import derive, find, map_slabs, offsets_of
 from topicloom.llm.tables import store
-from topicloom.llm.words import places_in, spaced_words
+from topicloom.llm.words import Words, places_in, spaced_words
 
 # The token that ends every text. No word is empty.
 END = ""
@@ -86,48 +88,48 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     not seen in training are all one unknown token. A null text is empty, and long ones are scored whole. Every row
     gives one row, also with a null or repeated id. Other columns are ignored, and an empty table gives an empty result.
     """
-    texts, total = docs.select("doc_id", F.hash("text").alias("variant"), "text"), tree.total
-    shared = docs.sparkSession.sparkContext.broadcast((tree.frequent, [tuple(level) for level in tree.levels]))
+    by_tree = _score_by_tree(docs.select("doc_id", "text"), tree)
+    texts = store(by_tree.withColumn("row", F.monotonically_increasing_id()), "tree_scores")
+    known = texts.select("row", F.inline("rare")).join(tree.counts, "token")
+    lift = F.col("times") * F.log10(1 + F.col("count") / PSEUDO_COUNT)
+    by_table = known.groupBy("row").agg(F.sum("times").alias("n_rare"), F.sum(lift).alias("lift"))
+    base_score = F.col("base_score") + F.coalesce("lift", F.lit(0.0))
+    return texts.join(by_table, "row", "left").select(
+        "doc_id",
+        "n_tokens",
+        (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
+        base_score.alias("base_score"),
+        (base_score + F.col("gain")).alias("score"),
+    )
+
+
+def _score_by_tree(texts: DataFrame, tree: SuffixTree) -> DataFrame:
+    """Score each text as if all but the frequent tokens were unknown, and list those others as ``rare``."""
+    shared = texts.sparkSession.sparkContext.broadcast((tree.frequent, [tuple(level) for level in tree.levels]))
+    total = tree.total
 
-    def by_tree(slab: pa.Array) -> list[np.ndarray]:
+    def score(slab: pa.Array) -> list:
         frequent, levels = shared.value
-        tokens, offsets = _tokens(slab, frequent)
-        gains = np.zeros(len(tokens))
-        for level, (contexts, sequences) in zip(map(Level._make, levels), _walk(tokens, offsets, levels), strict=False):
+        tokens = _tokens(slab)
+        places, offsets = places_in(frequent["token"], tokens.values), tokens.offsets
+        gains = np.zeros(len(places))
+        for level, (contexts, sequences) in zip(map(Level._make, levels), _walk(places, offsets, levels), strict=False):
             escapes = np.append(level.escapes, 0)[contexts]
             gains += np.where(sequences >= 0, np.append(level.gains, 0)[sequences], escapes)
-        by_root = np.append(np.log10((frequent["count"].to_numpy() + PSEUDO_COUNT) / total), 0)[tokens]
-        sums = (np.add.reduceat(values, offsets[:-1]) for values in ((tokens >= 0).astype(int), by_root, gains))
-        return [np.ones(len(slab), int), np.diff(offsets), *sums]
-
-    def rare_words(slab: pa.Array) -> list[pa.Array]:
-        words = spaced_words(slab)
-        is_rare = places_in(shared.value[0]["token"], words.values) < 0
-        return [pa.ListArray.from_arrays(offsets_of(is_rare)[words.offsets], words.values.filter(is_rare))]
-
-    figures = "copies bigint, n_tokens bigint, n_known bigint, base_score double, gain double"
-    rare = derive(texts, "text", rare_words, "tokens array<string>", _SLAB_BYTES)
-    if tree.frequent["token"][:1].to_pylist() != [END]:
-        rare = rare.withColumn("tokens", F.array_append("tokens", END))
-    counted = rare.select("doc_id", "variant", F.explode("tokens").alias("token")).join(tree.counts, "token", "left")
-    by_table = counted.select(
-        "doc_id",
-        "variant",
-        F.col("count").isNotNull().cast("long").alias("n_known"),
-        F.log10((F.coalesce("count", F.lit(0)) + PSEUDO_COUNT) / total).alias("base_score"),
-    )
-    parts = derive(texts, "text", by_tree, figures, _SLAB_BYTES).unionByName(by_table, allowMissingColumns=True)
+        by_root = np.log10((np.append(frequent["count"].to_numpy(), 0) + PSEUDO_COUNT) / total)[places]
+        sums = (np.add.reduceat(values, offsets[:-1]) for values in ((places >= 0).astype(int), by_root, gains))
+        return [tokens.lengths, *sums, _tallies(tokens, places < 0)]
 
-    def per_copy(name: str) -> Column:
-        return F.sum(name) / F.sum("copies")
+    figures = "n_tokens bigint, n_frequent bigint, base_score double, gain double"
+    return derive(texts, "text", score, f"{figures}, rare array<struct<token:string,times:int>>", _SLAB_BYTES)
 
-    scores = parts.groupBy("doc_id", "variant").agg(
-        F.sum("copies").alias("copies"),
-        *(per_copy(name).cast("long").alias(name) for name in ("n_tokens", "n_known")),
-        per_copy("base_score").alias("base_score"),
-        (per_copy("base_score") + per_copy("gain")).alias("score"),
-    )
-    return scores.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("variant", "copies")
+
+def _tallies(tokens: Words, wanted: np.ndarray) -> pa.Array:
+    """Per text: each of its wanted tokens once, with the number of times that it occurs."""
+    coded = tokens.values.filter(wanted).dictionary_encode()
+    pairs, times = np.unique(tokens.rows[wanted] << 32 | coded.indices.to_numpy(), return_counts=True)
+    entries = pa.StructArray.from_arrays([coded.dictionary.take(pairs & 0xFFFFFFFF), times], ["token", "times"])
+    return pa.ListArray.from_arrays(offsets_of(np.bincount(pairs >> 32, minlength=len(tokens.lengths))), entries)
 
 
 class _Estimates(NamedTuple):
@@ -177,8 +179,8 @@ def _count_sequences(texts: DataFrame, tree: SuffixTree) -> DataFrame:
 
     def count(slab: pa.Array) -> list:
         frequent, levels = shared.value
-        tokens, offsets = _tokens(slab, frequent)
-        sequences = tokens
+        values, offsets = _tokens(slab)
+        sequences = tokens = places_in(frequent["token"], values)
         for _, sequences in _walk(tokens, offsets, levels):
             pass
         contexts = _contexts(sequences, offsets)
@@ -188,11 +190,12 @@ def _count_sequences(texts: DataFrame, tree: SuffixTree) -> DataFrame:
     return _summed(texts, count, "key bigint")
 
 
-def _tokens(texts: pa.Array, frequent: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The places of all words and ends among the frequent tokens, or -1; and where each text starts."""
+def _tokens(texts: pa.Array) -> Words:
+    """The words of each text, followed by its end."""
     words = spaced_words(texts)
-    places = places_in(frequent["token"], pa.chunked_array([words.values, pa.array([END], words.values.type)]))
-    return np.insert(places[:-1], words.offsets[1:], places[-1]), words.offsets + np.arange(len(words.offsets))
+    order = np.insert(np.arange(len(words.values)), words.offsets[1:], len(words.values))
+    values = pa.concat_arrays([words.values, pa.array([END], words.values.type)])
+    return Words(values.take(order), words.offsets + np.arange(len(words.offsets)))
 
 
 def _walk(tokens: np.ndarray, offsets: np.ndarray, levels: list[tuple]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
