@@ -71,6 +71,15 @@ def test_altered_leaks_are_flagged_and_clean_texts_stay(spark, items):
     assert_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_a_short_question_or_answer_is_found_without_the_long_rest_of_its_item(spark):
+    short, long = ([sentence((least, extra), least + extra) for extra in range(24)] for least in (10, 50))
+    rows = [(number, *[short[number], long[number]][:: 1 if number % 2 else -1]) for number in range(24)]
+    items = spark.createDataFrame(rows, "item_id bigint, question string, answer string")
+    texts = [f"{sentence(number, 3 * number)} {part} {sentence('after', 40)}" for number, part in enumerate(short)]
+    found = find_leaks(documents(spark, texts), items).select("key.doc_id", "item_id", "question_overlap")
+    assert_rows(found, [(number, number, float(number % 2)) for number in range(24)])
+
+
 def test_empty_tables_have_no_leaks(spark, items):
     assert_rows(flag_contaminated(documents(spark, []), items), [])
     assert_rows(find_leaks(documents(spark, ITEMS), items.limit(0)), [])

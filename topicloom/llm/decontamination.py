@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.cluster import broadcast_if_small
-from topicloom.llm.slabs import map_slabs, offsets_of, sorted_set
+from topicloom.llm.slabs import map_slabs, offsets_of, ranges, sorted_set
 from topicloom.llm.tables import or_empty, row_key, store, without
 from topicloom.llm.wand import Index
-from topicloom.llm.words import places_in, plain_words
+from topicloom.llm.words import Words, places_in, plain_words
 
 SEGMENT_WORDS = 32
 # Passages start so many words apart, and overlap by a segment.
@@ -105,7 +105,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRu
 
 
 def _search(texts: DataFrame, table: pa.Table, rule: LeakRule) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast([tuple(part) for part in _index(table)])
+    shared = texts.sparkSession.sparkContext.broadcast([tuple(part) for part in _index(table, rule.min_words)])
 
     def search(slab: pa.RecordBatch) -> list:
         items, index = _Items(*shared.value[0]), Index(*shared.value[1])
@@ -115,7 +115,7 @@ def _search(texts: DataFrame, table: pa.Table, rule: LeakRule) -> DataFrame:
     return map_slabs(texts, "text", search, f"key {texts.schema['key'].dataType.simpleString()}, {_LEAKS}")
 
 
-def _index(table: pa.Table) -> tuple[_Items, Index]:
+def _index(table: pa.Table, min_words: int) -> tuple[_Items, Index]:
     ids, questions, answers = (column.combine_chunks() for column in table.sort_by("item_id").columns)
     words = plain_words(pc.binary_join_element_wise(questions, answers, " "))
     coded = words.values.dictionary_encode()
@@ -124,8 +124,26 @@ def _index(table: pa.Table) -> tuple[_Items, Index]:
     place = np.arange(len(terms)) - words.offsets[item]
     segment = offsets_of(n_segments)[item] + place * n_segments[item] // words.lengths[item]
     item_of_segment = np.repeat(np.arange(len(ids)), n_segments)
-    items = _Items(ids, coded.dictionary, terms, words.offsets, plain_words(questions).lengths, item_of_segment)
-    return items, Index.of(terms, segment, len(coded.dictionary), len(item_of_segment))
+
+    question_words = plain_words(questions).lengths
+    item_of_part, starts, lengths = _short_parts(words, question_words, min_words)
+    indexed = np.append(terms, terms[ranges(starts, lengths)])
+    segment = np.append(segment, len(item_of_segment) + np.repeat(np.arange(len(lengths)), lengths))
+    item_of_segment = np.append(item_of_segment, item_of_part)
+    items = _Items(ids, coded.dictionary, terms, words.offsets, question_words, item_of_segment)
+    return items, Index.of(indexed, segment, len(coded.dictionary), len(item_of_segment))
+
+
+def _short_parts(words: Words, question_words: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
+    """The item, start and length of each question or answer that needs a segment of its own.
+
+    Such a part is long enough to be a leak by itself, but may be too small a share of the segment that it lies in.
+    """
+    item = np.tile(np.arange(len(question_words)), 2)
+    starts = np.append(words.offsets[:-1], words.offsets[:-1] + question_words)
+    lengths = np.append(question_words, words.lengths - question_words)
+    is_short = (lengths >= min_words) & (lengths < np.minimum(words.lengths[item], SEGMENT_WORDS))
+    return item[is_short], starts[is_short], lengths[is_short]
 
 
 def _leaks(texts: pa.Array, items: _Items, index: Index, rule: LeakRule) -> Iterator[tuple]:
