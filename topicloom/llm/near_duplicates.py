@@ -8,7 +8,8 @@
    members need no comparing among themselves; the others meet every member in some tile, unless too many of their
    shingles are theirs alone. So a million near copies, or a million texts with one passage in common, cost linear work.
 
-No bucket is capped and no candidate dropped. Only the sets of documents that share a bucket are ever shuffled.
+No bucket is capped and no candidate dropped. Only the sets of documents that share a bucket are ever shuffled, and
+only the result stays on shared storage.
 """
 
 import numpy as np
@@ -18,12 +19,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.cluster import broadcast_if_small
+from topicloom.cluster import broadcast_if_small, new_folder
 from topicloom.llm.components import connected_components
 from topicloom.llm.minmax_hash import Banding, band_keys, shingle_sets
 from topicloom.llm.set_links import link_sets
 from topicloom.llm.slabs import derive, offsets_of
-from topicloom.llm.tables import store, without
+from topicloom.llm.tables import store, temporary_tables, without
+from topicloom.sources.tables import write_table
 
 TILE_SHINGLES = 1 << 19
 # Each document weighs this much besides its shingles, so that a tile holds about a thousand at most.
@@ -46,7 +48,30 @@ def near_duplicate_groups(
     if not 0 < percent <= 100 or width < 1 or not 0 < miss_chance < 1:
         raise ValueError("need a percentage from 1 to 100, a positive width, and a chance between 0 and 1")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketches = store(_sketch(texts, width, Banding.for_similarity(percent / 100, miss_chance)), "sketches")
+    with temporary_tables(docs.sparkSession):
+        groups = _groups(texts, percent, width, Banding.for_similarity(percent / 100, miss_chance), tile_shingles)
+        return write_table(groups, new_folder(docs.sparkSession, "llm"), "groups")
+
+
+def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
+    """One row of each group of ``near_duplicate_groups``, with all its columns; rows without an id all stay.
+
+    If the kept id has several rows, that with the smallest hash of all its values stays.
+    """
+    groups = near_duplicate_groups(docs, percent, width).where(F.col("doc_id").isNotNull())
+    counted = groups.groupBy("doc_id", "kept").count()
+    special = store(counted.where(~F.col("kept") | (F.col("count") > 1)), "dropped_or_repeated")
+    once = without(docs, F.col("doc_id"), special.select("doc_id"))
+    repeated = special.where("kept").select("doc_id")
+    if repeated.isEmpty():
+        return once
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(broadcast_if_small(repeated), "doc_id", "left_semi")
+    chosen = rows.groupBy("doc_id").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    return once.union(chosen.select("row.*"))
+
+
+def _groups(texts: DataFrame, percent: int, width: int, banding: Banding, tile_shingles: int) -> DataFrame:
+    sketches = store(_sketch(texts, width, banding), "sketches")
     copies, originals = _split_copies(sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()))
 
     buckets = store(_shared_buckets(originals), "buckets")
@@ -69,23 +94,6 @@ def near_duplicate_groups(
     return grouped.select("doc_id", "n_shingles", component, F.col("root").isNull().alias("kept"))
 
 
-def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
-    """One row of each group of ``near_duplicate_groups``, with all its columns; rows without an id all stay.
-
-    If the kept id has several rows, that with the smallest hash of all its values stays.
-    """
-    groups = near_duplicate_groups(docs, percent, width).where(F.col("doc_id").isNotNull())
-    counted = groups.groupBy("doc_id", "kept").count()
-    special = store(counted.where(~F.col("kept") | (F.col("count") > 1)), "dropped_or_repeated")
-    once = without(docs, F.col("doc_id"), special.select("doc_id"))
-    repeated = special.where("kept").select("doc_id")
-    if repeated.isEmpty():
-        return once
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(broadcast_if_small(repeated), "doc_id", "left_semi")
-    chosen = rows.groupBy("doc_id").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
-    return once.union(chosen.select("row.*"))
-
-
 def _sketch(texts: DataFrame, width: int, banding: Banding) -> DataFrame:
     def sketch(slab: pa.Array) -> list:
         sets = shingle_sets(slab, width)

@@ -1,9 +1,14 @@
 """The input tables of a data folder, and intermediate tables on shared storage."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.cluster import broadcast_if_small, new_folder
+from topicloom.cluster import broadcast_if_small, new_folder, scratch_folder
 from topicloom.sources.tables import write_table
 
 SCHEMAS = {
@@ -14,6 +19,8 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
@@ -21,7 +28,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def store(frame: DataFrame, name: str) -> DataFrame:
     """Compute ``frame`` once into a Parquet table under ``spark.checkpoint.dir``, where it outlives any executor."""
-    return write_table(frame, new_folder(frame.sparkSession, "llm"), name)
+    scratch = _scratch.get()
+    folder = f"{scratch}/{uuid.uuid4().hex}" if scratch else new_folder(frame.sparkSession, "llm")
+    return write_table(frame, folder, name)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """What operators ``store`` within the block is removed when it ends, so write their results out before that."""
+    with scratch_folder(spark, "llm") as folder:
+        outer = _scratch.set(folder)
+        try:
+            yield
+        finally:
+            _scratch.reset(outer)
 
 
 def or_empty(column: str) -> Column:
