@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.llm.rows import table
 from tests.tables import assert_rows
 from topicloom.llm import capture_index, loser_tree, warc, warc_records
+from topicloom.sources.tables import write_table
 
 SHARED = "<p>é</p>\r\n\r\nWARC/1.1\r\n" * 10
 PAGES = [
@@ -54,6 +55,21 @@ def test_pages_come_back_with_revisits_for_repeated_payloads(spark, tmp_path):
     assert all(gzip.decompress(path.read_bytes()).startswith(b"WARC/1.1\r\nWARC-Type: warcinfo") for path in archives)
 
 
+def test_a_late_second_attempt_leaves_the_committed_archives_alone(spark, tmp_path, monkeypatch):
+    writes = []
+    monkeypatch.setattr(warc, "write_table", lambda frame, *place: writes.append(frame) or write_table(frame, *place))
+    manifest = warc.write_archives(table(spark, "pages", PAGES[-4:]), str(tmp_path))
+    committed = {path: path.stat().st_mtime_ns for path in tmp_path.glob("*.warc.gz")}
+    writes[0].collect()
+    assert committed and all(path.stat().st_mtime_ns == written for path, written in committed.items())
+    assert_rows(warc.read_captures(manifest).select("page_id"), [page[:1] for page in PAGES[-4:]])
+
+
+def test_sparks_schemes_for_s3_become_arrows():
+    assert warc.arrow_uri("s3a://example/crawl") == warc.arrow_uri("s3n://example/crawl") == "s3://example/crawl"
+    assert warc.arrow_uri("hdfs://example/s3a://crawl") == "hdfs://example/s3a://crawl"
+
+
 def test_a_damaged_archive_is_noticed():
     record = warc_records.pack({"WARC-Type": "resource"}, b"content" * 50, level=1)
     # Corrupted on purpose: cut short, and with a wrong checksum.

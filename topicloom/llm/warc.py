@@ -1,10 +1,12 @@
 """Writing pages as WARC archives, with revisit records for repeated payloads, and reading the archives back.
 
 Tasks stream their pages into ``.warc.gz`` files on any file system that Arrow can reach. A file gets its name only once
-it is whole, and the manifest lists only files of task attempts that Spark committed, so lost executors do no harm.
+it is whole, and each task attempt has names of its own, so one that was given up for lost cannot replace the files of
+its successor. The manifest lists only files of attempts that Spark committed: read by it, not by listing the folder.
 """
 
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -69,8 +71,9 @@ def write_archives(
         slices = (batch.slice(start, 64) for batch in batches for start in range(0, len(batch), 64))
         unpacked = (_record_of(page) for part in slices for page in part.to_pylist())
         records = (warc_records.pack(headers, block, compression_level) for headers, block in unpacked)
+        task = TaskContext.get()
         for number, first in enumerate(records):
-            archive = f"{location}/pages-{TaskContext.get().partitionId():06}-{number:03}.warc.gz"
+            archive = f"{location}/pages-{task.partitionId():06}-{task.taskAttemptId()}-{number:03}.warc.gz"
             n_records = _write_archive(archive, chain([first], records), archive_bytes)
             yield pa.record_batch({"archive": [archive], "n_records": [n_records]})
 
@@ -89,7 +92,7 @@ def read_captures(manifest: DataFrame, with_payload: bool = False) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         captures, size = [], 0
         for archive in (name for batch in batches for name in batch["archive"].to_pylist()):
-            system, path = FileSystem.from_uri(archive)
+            system, path = FileSystem.from_uri(arrow_uri(archive))
             with system.open_input_stream(path, compression=None, buffer_size=_BATCH_BYTES) as stream:
                 for offset, length, record in warc_records.scan(stream):
                     if record.headers["warc-type"] in ("response", "revisit"):
@@ -105,11 +108,16 @@ def read_captures(manifest: DataFrame, with_payload: bool = False) -> DataFrame:
 
 def fetch_record(archive: str, offset: int, length: int) -> Record:
     """One record, by its place in the capture index."""
-    system, path = FileSystem.from_uri(archive)
+    system, path = FileSystem.from_uri(arrow_uri(archive))
     with system.open_input_file(path) as file:
         return next(warc_records.scan(BytesIO(file.read_at(length, offset))))[2]
 
 
+def arrow_uri(uri: str) -> str:
+    """A location as Arrow names it. Spark's own schemes for S3, ``s3a`` and ``s3n``, are unknown there."""
+    return re.sub(r"^s3[an]://", "s3://", uri)
+
+
 def _revisits(rows: DataFrame) -> DataFrame:
     """The identity of each page that repeats another's payload, and that ``original``."""
     large = rows.where(F.octet_length("payload") >= MIN_REVISIT_BYTES)
@@ -157,7 +165,7 @@ def _date(page: dict) -> str:
 
 def _write_archive(archive: str, records: Iterator[bytes], archive_bytes: int) -> int:
     """Take records until they run out or the file is full. Returns their number."""
-    system, path = FileSystem.from_uri(archive)
+    system, path = FileSystem.from_uri(arrow_uri(archive))
     folder, _, name = path.rpartition("/")
     draft, n_records = f"{folder}/.{name}.{uuid.uuid4().hex}", 0
     info = {
