@@ -19,12 +19,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.cluster import broadcast_if_small, new_folder
+from topicloom.cluster import broadcast_if_small
 from topicloom.llm.components import connected_components
 from topicloom.llm.minmax_hash import Banding, band_keys, shingle_sets
 from topicloom.llm.set_links import link_sets
 from topicloom.llm.slabs import derive, offsets_of
-from topicloom.llm.tables import store, temporary_tables, without
+from topicloom.llm.tables import store, table_folder, temporary_tables, without
 from topicloom.sources.tables import write_table
 
 TILE_SHINGLES = 1 << 19
@@ -48,9 +48,10 @@ def near_duplicate_groups(
     if not 0 < percent <= 100 or width < 1 or not 0 < miss_chance < 1:
         raise ValueError("need a percentage from 1 to 100, a positive width, and a chance between 0 and 1")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    folder = table_folder(docs.sparkSession)
     with temporary_tables(docs.sparkSession):
         groups = _groups(texts, percent, width, Banding.for_similarity(percent / 100, miss_chance), tile_shingles)
-        return write_table(groups, new_folder(docs.sparkSession, "llm"), "groups")
+        return write_table(groups, folder, "groups")
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:

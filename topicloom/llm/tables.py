@@ -28,9 +28,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def store(frame: DataFrame, name: str) -> DataFrame:
     """Compute ``frame`` once into a Parquet table under ``spark.checkpoint.dir``, where it outlives any executor."""
+    return write_table(frame, table_folder(frame.sparkSession), name)
+
+
+def table_folder(spark: SparkSession) -> str:
+    """An unused folder on shared storage. Within ``temporary_tables``, it is removed with the innermost block."""
     scratch = _scratch.get()
-    folder = f"{scratch}/{uuid.uuid4().hex}" if scratch else new_folder(frame.sparkSession, "llm")
-    return write_table(frame, folder, name)
+    return f"{scratch}/{uuid.uuid4().hex}" if scratch else new_folder(spark, "llm")
 
 
 @contextmanager
