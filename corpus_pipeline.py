@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from topicloom.cluster import new_folder
 from topicloom.llm import bpe, decontamination, near_duplicates, pii, quality
 from topicloom.llm.queries import multilingual_vocabulary
-from topicloom.llm.tables import or_empty, read_table
+from topicloom.llm.tables import or_empty, read_table, temporary_tables
 from topicloom.sources.tables import write_table
 
 
@@ -58,9 +58,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the folder's documents and return the last result. Each leaves a table in ``output_dir``."""
+    """Apply all stages to the folder's documents and return the last result.
+
+    Each stage leaves its table in ``output_dir``; what it stored on the way is removed before the next one starts.
+    """
     folder = output_dir or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), folder, name)
+        with temporary_tables(spark):
+            docs = write_table(stage(spark, docs, sf_dir), folder, name)
     return docs
