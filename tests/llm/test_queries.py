@@ -14,6 +14,7 @@ from tests.llm.test_near_duplicates import groups_by_all_pairs
 from tests.llm.test_pii import spans_by_definition
 from tests.llm.test_quality import counts_by_definition
 from tests.llm.test_suffix_tree import PlainTree
+from tests.llm.test_tables import stored_tables
 from tests.tables import assert_rows, read_rows
 from topicloom.llm import queries
 from topicloom.llm.pii_patterns import KINDS
@@ -93,7 +94,9 @@ def test_page_main_text(spark, small):
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tiny, texts, tmp_path):
+    before = stored_tables(spark)
     result = corpus_pipeline.run(spark, tiny, str(tmp_path))
+    assert stored_tables(spark) == before
     stages = [spark.read.parquet(f"{tmp_path}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.columns == ["doc_id", "text", "lang", "source", "n_chars"] for stage in stages)
     sound, distinct, clean, masked = ({row.doc_id: row.text for row in stage.collect()} for stage in stages)
