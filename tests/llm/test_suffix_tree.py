@@ -47,6 +47,19 @@ class PlainTree:
         return len(tokens), len(tokens) - tokens.count(None), score(0), score(self.depth)
 
 
+class PlainTreeOfFrequentContexts(PlainTree):
+    """Only contexts with a share ``min_probability`` of the tokens are candidates."""
+
+    def __init__(self, texts: list[str | None], min_probability: float) -> None:
+        super().__init__(texts)
+        self.min_seen = min_probability * self.n_tokens
+
+    def _distribution(self, context: tuple[str, ...]) -> dict[str | None, float]:
+        if context and self.counts[context] < self.min_seen:
+            return self.distribution(context[1:])
+        return super()._distribution(context)
+
+
 def with_phrases(seed: int) -> str:
     """Random words among phrases whose last word follows only from the three before it."""
     rng = random.Random(seed)
@@ -69,6 +82,28 @@ def test_scores_are_those_of_the_plain_version(spark, training):
         assert_rows(score_texts(documents(spark, []), tree), [])
 
 
+def test_a_frequent_context_predicts_words_that_are_each_a_small_share_of_the_corpus(spark):
+    training = [*["ripe apple", "ripe pear", "ripe plum"] * 30, *["filler " * 9] * 73]
+    tree = train_suffix_tree(documents(spark, training), min_probability=0.05)
+    plain, texts = PlainTreeOfFrequentContexts(training, 0.05), ["ripe pear", "ripe filler", "ripe unseen"]
+    assert plain.distribution(("ripe",))["pear"] > 0.3
+    assert_rows(score_texts(documents(spark, texts), tree), [(i, *plain.figures(text)) for i, text in enumerate(texts)])
+
+
+@pytest.mark.parametrize("min_probability", [0.004, 0.02, 0.06])
+def test_min_probability_selects_contexts_but_not_their_continuations_at_any_depth(spark, min_probability):
+    def varied(seed: int) -> str:
+        rng = random.Random(seed)
+        words = with_phrases(seed).split()
+        return " ".join(f"{word}{rng.randrange(6)}" if word in ("fox", "whale") else word for word in words)
+
+    training, rows = list(map(varied, range(150))), [*odd_rows(), *((seed, varied(seed)) for seed in range(140, 170))]
+    tree = train_suffix_tree(documents(spark, training), min_probability=min_probability)
+    plain = PlainTreeOfFrequentContexts(training, min_probability)
+    scores = score_texts(table(spark, "documents", rows), tree)
+    assert_rows(scores, [(doc_id, *plain.figures(text)) for doc_id, text in rows])
+
+
 def test_only_telling_contexts_are_retained_and_they_predict_held_out_text():
     independent = PlainTree([" ".join(random.Random(0).choices("abcdef", k=3000))])
     root = independent.distribution(())

@@ -6,10 +6,12 @@ significantly from what its longest retained suffix predicts. A token is scored
 suffix of the words before it.
 
 All counts are exact and cover all training texts. A sequence counts as frequent from a share ``min_probability`` of the
-tokens, so a level of the tree cannot hold more than ``1 / min_probability`` of them and is safe to broadcast.
+tokens, so a level cannot hold more than ``1 / min_probability`` of them. That share selects the candidates, but not
+what may follow them: their continuations are counted and tested as tables, however small a share of the corpus each is.
 
-Scoring reads the texts once. Frequent words are looked up in the tree; only the rare ones are joined, once per text
-that has them. None is a hot key in training, and adaptive execution splits one that is so in other texts.
+Scoring reads the texts once. The frequent sequences are the tree's head, which is broadcast. The other words and
+continuations are its tail, which is joined, once per text that has them. None of those is a hot key in the training
+texts, and adaptive execution splits one that is so in other texts.
 """
 
 import math
@@ -18,9 +20,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicloom.cluster import broadcast_if_small
 from topicloom.llm.slabs import derive, find, map_slabs, offsets_of
 from topicloom.llm.tables import store
 from topicloom.llm.words import Words, places_in, spaced_words
@@ -30,6 +34,8 @@ END = ""
 PSEUDO_COUNT = 0.5
 MIN_PROBABILITY = 1e-7
 _SLAB_BYTES = 8 << 20
+# The lower half of a key is a frequent token's place, or this. Only then does the column ``token`` spell it out.
+_RARE = 0xFFFFFFFF
 
 
 class Level(NamedTuple):
@@ -40,11 +46,12 @@ class Level(NamedTuple):
 
     keys: np.ndarray  # context << 32 | token, ascending; a context is numbered by its place in the level above
     gains: np.ndarray  # per key
-    escapes: np.ndarray  # per context: for all tokens without a key
+    escapes: np.ndarray  # per context: for all tokens that have no key here and are not in the tail
+    has_tail: np.ndarray  # per context
 
 
 class SuffixTree(NamedTuple):
-    counts: DataFrame  # token, count: all that were seen in training
+    tail: DataFrame  # key, token, lift: log10 of the factor over the escape, or at the root over an unknown word
     n_tokens: int
     n_distinct: int
     frequent: pa.Table  # token, count
@@ -61,23 +68,29 @@ def train_suffix_tree(
 ) -> SuffixTree:
     """Learn from the column ``text``, in one pass for the words and one per level.
 
-    A retained context's counts are smoothed by ``smoothing`` imaginary tokens that follow its suffix's distribution.
+    Whatever the size of the corpus, a token that follows a context ``min_count`` times has an estimate of its own; the
+    others share the rest of the context's count as its suffix predicts. A retained context's counts are smoothed by
+    ``smoothing`` imaginary tokens that follow its suffix's distribution.
     A null text is empty and has only its end. Repeated rows count each time. Without rows, the tree is only a root.
     """
     if min_probability < MIN_PROBABILITY or smoothing <= 0:
         raise ValueError(f"min_probability must be at least {MIN_PROBABILITY}, and smoothing positive")
-    texts = docs.select("text")
+    texts, count = docs.select("text"), F.col("count")
     counts = store(_summed(texts, _count_tokens, "token string"), "token_counts")
     n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    is_frequent = F.col("count") >= max(min_count, math.ceil(min_probability * n_tokens))
-    tree = SuffixTree(counts, n_tokens, n_distinct, counts.where(is_frequent).toArrow().sort_by("token"), [])
+    is_frequent = count >= max(min_count, math.ceil(min_probability * n_tokens))
+    rare = counts.where(~is_frequent).select(
+        F.lit(_RARE).alias("key"), "token", F.log10(1 + count / PSEUDO_COUNT).alias("lift")
+    )
+    tree = SuffixTree(rare, n_tokens, n_distinct, counts.where(is_frequent).toArrow().sort_by("token"), [])
 
     seen = tree.frequent["count"].to_numpy()
-    above = _Estimates(seen, (seen + PSEUDO_COUNT) / tree.total, np.zeros(len(seen), np.int64), np.arange(len(seen)))
-    while len(tree.levels) < max_depth and len(above.keys):
-        sequences = _count_sequences(texts, tree).where(is_frequent).toArrow().sort_by("key")
-        level, above = _grow(above, sequences["key"].to_numpy(), sequences["count"].to_numpy(), smoothing, n_tokens)
-        tree = tree._replace(levels=[*tree.levels, level])
+    candidates = _Candidates(np.arange(len(seen)), seen, np.zeros(len(seen), np.int64))
+    above = _root_estimates(counts.where(count >= min_count), tree)
+    while len(tree.levels) < max_depth and len(candidates.keys):
+        counted = _with_contexts(_count_continuations(texts, tree).where(count >= min_count), candidates)
+        continuations = store(counted.join(above, ["suffix", "token"]), "continuations")
+        tree, candidates, above = _grow(tree, candidates, continuations, is_frequent, smoothing)
     return tree
 
 
@@ -90,82 +103,157 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     """
     by_tree = _score_by_tree(docs.select("doc_id", "text"), tree)
     texts = store(by_tree.withColumn("row", F.monotonically_increasing_id()), "tree_scores")
-    known = texts.select("row", F.inline("rare")).join(tree.counts, "token")
-    lift = F.col("times") * F.log10(1 + F.col("count") / PSEUDO_COUNT)
-    by_table = known.groupBy("row").agg(F.sum("times").alias("n_rare"), F.sum(lift).alias("lift"))
-    base_score = F.col("base_score") + F.coalesce("lift", F.lit(0.0))
+    known = texts.select("row", F.inline("wanted")).join(tree.tail, ["key", "token"])
+    at_root, lift = F.col("key") == _RARE, F.col("times") * F.col("lift")
+    by_table = known.groupBy("row").agg(
+        F.sum(F.when(at_root, F.col("times"))).alias("n_rare"),
+        F.sum(F.when(at_root, lift)).alias("root_lift"),
+        F.sum(F.when(~at_root, lift)).alias("context_lift"),
+    )
+    base_score = F.col("base_score") + F.coalesce("root_lift", F.lit(0.0))
     return texts.join(by_table, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         base_score.alias("base_score"),
-        (base_score + F.col("gain")).alias("score"),
+        (base_score + F.col("gain") + F.coalesce("context_lift", F.lit(0.0))).alias("score"),
     )
 
 
 def _score_by_tree(texts: DataFrame, tree: SuffixTree) -> DataFrame:
-    """Score each text as if all but the frequent tokens were unknown, and list those others as ``rare``."""
+    """Score each text as if the tree had no tail, and list what is to be looked up there as ``wanted``."""
     shared = texts.sparkSession.sparkContext.broadcast((tree.frequent, [tuple(level) for level in tree.levels]))
     total = tree.total
 
     def score(slab: pa.Array) -> list:
-        frequent, levels = shared.value
+        frequent, levels = shared.value[0], list(map(Level._make, shared.value[1]))
         tokens = _tokens(slab)
         places, offsets = places_in(frequent["token"], tokens.values), tokens.offsets
-        gains = np.zeros(len(places))
-        for level, (contexts, sequences) in zip(map(Level._make, levels), _walk(places, offsets, levels), strict=False):
+        gains, rare = np.zeros(len(places)), np.flatnonzero(places < 0)
+        wanted = [(rare, np.zeros(len(rare), np.int64))]
+        for depth, (contexts, sequences) in enumerate(_walk(places, offsets, levels)):
+            level = levels[depth]
             escapes = np.append(level.escapes, 0)[contexts]
             gains += np.where(sequences >= 0, np.append(level.gains, 0)[sequences], escapes)
+            lacking = np.flatnonzero(np.append(level.has_tail, False)[contexts] & (sequences < 0))
+            wanted.append((lacking, contexts[lacking] + _n_contexts(levels[:depth])))
         by_root = np.log10((np.append(frequent["count"].to_numpy(), 0) + PSEUDO_COUNT) / total)[places]
         sums = (np.add.reduceat(values, offsets[:-1]) for values in ((places >= 0).astype(int), by_root, gains))
-        return [tokens.lengths, *sums, _tallies(tokens, places < 0)]
+        return [tokens.lengths, *sums, _tallies(tokens, places, *map(np.concatenate, zip(*wanted, strict=True)))]
 
     figures = "n_tokens bigint, n_frequent bigint, base_score double, gain double"
-    return derive(texts, "text", score, f"{figures}, rare array<struct<token:string,times:int>>", _SLAB_BYTES)
+    lookups = "wanted array<struct<key:bigint,token:string,times:int>>"
+    return derive(texts, "text", score, f"{figures}, {lookups}", _SLAB_BYTES)
+
+
+def _n_contexts(levels: list[Level]) -> int:
+    """How many contexts the root and these levels have. The tail numbers them through, with the root as 0."""
+    return 1 + sum(len(level.escapes) for level in levels)
+
 
+def _tallies(tokens: Words, places: np.ndarray, wanted: np.ndarray, contexts: np.ndarray) -> pa.Array:
+    """Per text: each pair of a context and the ``wanted`` token after it once, with the number of its occurrences."""
+    numbers, halves, spellings = _numbered(tokens.values, places)
+    coded = pa.array(contexts << 32 | numbers[wanted]).dictionary_encode()
+    tallied, times = np.unique(tokens.rows[wanted] << 32 | coded.indices.to_numpy(), return_counts=True)
+    pairs = coded.dictionary.to_numpy()[tallied & 0xFFFFFFFF]
+    entries = pa.StructArray.from_arrays([*_keyed(pairs, halves, spellings), times], ["key", "token", "times"])
+    return pa.ListArray.from_arrays(offsets_of(np.bincount(tallied >> 32, minlength=len(tokens.lengths))), entries)
 
-def _tallies(tokens: Words, wanted: np.ndarray) -> pa.Array:
-    """Per text: each of its wanted tokens once, with the number of times that it occurs."""
-    coded = tokens.values.filter(wanted).dictionary_encode()
-    pairs, times = np.unique(tokens.rows[wanted] << 32 | coded.indices.to_numpy(), return_counts=True)
-    entries = pa.StructArray.from_arrays([coded.dictionary.take(pairs & 0xFFFFFFFF), times], ["token", "times"])
-    return pa.ListArray.from_arrays(offsets_of(np.bincount(pairs >> 32, minlength=len(tokens.lengths))), entries)
 
+def _numbered(values: pa.Array, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """A number for each token that holds within its slab, and per number the lower half of a key and a ``token``."""
+    n_frequent, rare = int(places.max(initial=-1)) + 1, values.filter(places < 0).dictionary_encode()
+    numbers = places.copy()
+    numbers[places < 0] = n_frequent + rare.indices.to_numpy()
+    halves = np.append(np.arange(n_frequent), np.full(len(rare.dictionary), _RARE))
+    return numbers, halves, pa.concat_arrays([pa.repeat(pa.scalar("", values.type), n_frequent), rare.dictionary])
 
-class _Estimates(NamedTuple):
-    """What the next level needs to know about the frequent sequences of this one."""
 
+def _keyed(pairs: np.ndarray, halves: np.ndarray, spellings: pa.Array) -> list:
+    """The ``key`` and ``token`` of each context << 32 | number."""
+    numbers = pairs & 0xFFFFFFFF
+    return [pairs - numbers + halves[numbers], spellings.take(numbers)]
+
+
+class _Candidates(NamedTuple):
+    """The contexts that the next level tests: the frequent sequences of this one."""
+
+    keys: np.ndarray
     counts: np.ndarray
-    probabilities: np.ndarray  # of the last token, after the others
     suffixes: np.ndarray  # the place, in the level above, of the sequence without its first token
-    keys: np.ndarray
 
 
-def _grow(
-    above: _Estimates, keys: np.ndarray, counts: np.ndarray, smoothing: float, n_tokens: int
-) -> tuple[Level, _Estimates]:
-    """Test and smooth the contexts of one length. Their tokens without a key are pooled into one escape class."""
-    context, token = keys >> 32, keys & 0xFFFFFFFF
-    suffixes = find(above.keys, above.suffixes[context] << 32 | token)
+def _root_estimates(counts: DataFrame, tree: SuffixTree) -> DataFrame:
+    """What the root expects of each token, under the key by which the first level refers to it."""
+    shared, total = counts.sparkSession.sparkContext.broadcast(tree.frequent), tree.total
 
-    def per_context(values: np.ndarray | None) -> np.ndarray:
-        return np.bincount(context, values, len(above.keys))
+    def estimate(slab: pa.RecordBatch) -> list:
+        places = places_in(shared.value["token"], slab["token"])
+        expected = (slab["count"].to_numpy() + PSEUDO_COUNT) / total
+        return [np.where(places < 0, _RARE, places), pc.if_else(places < 0, slab["token"], ""), expected]
 
-    expected, seen = above.probabilities[suffixes], above.counts
-    escaped, expected_escape = seen - per_context(counts), np.maximum(1 - per_context(expected), 1e-15)
+    return map_slabs(counts, "token", estimate, "suffix bigint, token string, expected double")
+
+
+def _with_contexts(counted: DataFrame, candidates: _Candidates) -> DataFrame:
+    """Add each continuation's context, how often that was ``seen``, and its key without the first token."""
+    shared = counted.sparkSession.sparkContext.broadcast((candidates.counts, candidates.suffixes))
+
+    def add(slab: pa.RecordBatch) -> list:
+        (seen, suffixes), keys = shared.value, slab["key"].to_numpy()
+        contexts = keys >> 32
+        return [*slab.columns, contexts, seen[contexts], suffixes[contexts] << 32 | keys & 0xFFFFFFFF]
+
+    schema = "key bigint, token string, count bigint, context bigint, seen bigint, suffix bigint"
+    return map_slabs(counted, "token", add, schema)
+
+
+def _retained(continuations: DataFrame, is_frequent: Column, smoothing: float, n_tokens: int) -> DataFrame:
+    """context, escape and has_tail of those that pass the test. Tokens without a row are one escape class."""
+    count, seen = F.col("count"), F.col("seen")
+    contexts = continuations.groupBy("context", "seen").agg(
+        F.count("*").alias("n_estimates"),
+        (seen - F.sum(count)).alias("escaped"),
+        F.greatest(1 - F.sum("expected"), F.lit(1e-15)).alias("expected_escape"),
+        F.sum(count * F.log(count / (seen * F.col("expected")))).alias("divergence"),
+        F.bool_or(~is_frequent).alias("has_tail"),
+    )
+    escaped, expected_escape = F.col("escaped"), F.col("expected_escape")
     # The Kullback-Leibler divergence times the count, against the description length of the context's parameters.
-    divergence = per_context(counts * np.log(counts / (seen[context] * expected)))
-    divergence = divergence + escaped * np.log(np.maximum(escaped, 1) / (seen * expected_escape))
-    retained = divergence > (per_context(None) + 1) * math.log(n_tokens + 1) / 2
+    divergence = F.col("divergence") + escaped * F.log(F.greatest(escaped, F.lit(1)) / (seen * expected_escape))
+    return contexts.where(divergence > (F.col("n_estimates") + 1) * math.log(n_tokens + 1) / 2).select(
+        "context", ((escaped / expected_escape + smoothing) / (seen + smoothing)).alias("escape"), "has_tail"
+    )
+
 
-    factors = np.where(retained[context], (counts / expected + smoothing) / (seen[context] + smoothing), 1)
-    escapes = np.where(retained, (escaped / expected_escape + smoothing) / (seen + smoothing), 1)
-    return Level(keys, np.log10(factors), np.log10(escapes)), _Estimates(counts, expected * factors, suffixes, keys)
+def _grow(
+    tree: SuffixTree, candidates: _Candidates, continuations: DataFrame, is_frequent: Column, smoothing: float
+) -> tuple[SuffixTree, _Candidates, DataFrame]:
+    """Test and smooth the contexts of one length. Returns the deeper tree, its candidates, and what it expects."""
+    retained = store(_retained(continuations, is_frequent, smoothing, tree.n_tokens), "retained_contexts")
+    is_retained, expected = F.col("escape").isNotNull(), F.col("expected")
+    factor = F.when(is_retained, (F.col("count") / expected + smoothing) / (F.col("seen") + smoothing)).otherwise(1.0)
+    judged = continuations.join(broadcast_if_small(retained), "context", "left")
+    tail = judged.where(is_retained & ~is_frequent).select(
+        F.col("key") + (_n_contexts(tree.levels) << 32), "token", F.log10(factor / F.col("escape"))
+    )
+    head = judged.where(is_frequent).select("key", "count", "suffix", F.log10(factor)).toArrow().sort_by("key")
+    keys, counts, suffixes, gains = (column.to_numpy() for column in head.columns)
+
+    contexts, factors, tails = (column.to_numpy() for column in retained.toArrow().columns)
+    escapes, has_tail = np.zeros(len(candidates.keys)), np.zeros(len(candidates.keys), bool)
+    escapes[contexts], has_tail[contexts] = np.log10(factors), tails
+    return (
+        tree._replace(tail=tree.tail.union(tail), levels=[*tree.levels, Level(keys, gains, escapes, has_tail)]),
+        _Candidates(keys, counts, find(candidates.keys, suffixes)),
+        judged.select(F.col("key").alias("suffix"), "token", (expected * factor).alias("expected")),
+    )
 
 
 def _summed(texts: DataFrame, count: Callable[[pa.Array], list], key: str) -> DataFrame:
     partial = map_slabs(texts, "text", lambda slab: count(slab["text"]), f"{key}, count bigint", _SLAB_BYTES)
-    return partial.groupBy(partial.columns[0]).agg(F.sum("count").alias("count"))
+    return partial.groupBy(partial.columns[:-1]).agg(F.sum("count").alias("count"))
 
 
 def _count_tokens(texts: pa.Array) -> list:
@@ -173,8 +261,8 @@ def _count_tokens(texts: pa.Array) -> list:
     return [pa.concat_arrays([words, pa.array([END], words.type)]), np.append(counts, len(texts))]
 
 
-def _count_sequences(texts: DataFrame, tree: SuffixTree) -> DataFrame:
-    """Count the next level's candidates: a sequence can be frequent only if it is so without either end."""
+def _count_continuations(texts: DataFrame, tree: SuffixTree) -> DataFrame:
+    """key, token and count of everything that follows the next level's candidates."""
     shared = texts.sparkSession.sparkContext.broadcast((tree.frequent, [(level.keys,) for level in tree.levels]))
 
     def count(slab: pa.Array) -> list:
@@ -184,10 +272,11 @@ def _count_sequences(texts: DataFrame, tree: SuffixTree) -> DataFrame:
         for _, sequences in _walk(tokens, offsets, levels):
             pass
         contexts = _contexts(sequences, offsets)
-        both = (contexts >= 0) & (sequences >= 0)
-        return np.unique(contexts[both] << 32 | tokens[both], return_counts=True)
+        numbers, halves, spellings = _numbered(values, tokens)
+        pairs, counts = np.unique((contexts << 32 | numbers)[contexts >= 0], return_counts=True)
+        return [*_keyed(pairs, halves, spellings), counts]
 
-    return _summed(texts, count, "key bigint")
+    return _summed(texts, count, "key bigint, token string")
 
 
 def _tokens(texts: pa.Array) -> Words:
