@@ -80,6 +80,17 @@ def test_a_short_question_or_answer_is_found_without_the_long_rest_of_its_item(s
     assert_rows(found, [(number, number, float(number % 2)) for number in range(24)])
 
 
+def test_thirteen_consecutive_words_are_a_leak_from_any_place_of_a_long_item_and_twelve_are_not(spark):
+    words = prose("long item", 300)
+    rows = [(7, " ".join(words[:260]), " ".join(words[260:]))]
+    items = spark.createDataFrame(rows, "item_id bigint, question string, answer string")
+    excerpts = [(start, length) for length in (13, 12) for start in range(301 - length)]
+    texts = [" ".join(["x"] * start + words[start:][:length] + ["x"] * (start % 2)) for start, length in excerpts]
+    texts += [" ".join(words[:7]), " ".join(words[7:14])]
+    found = find_leaks(documents(spark, texts), items).where("bm25_share > 0 and bm25_share < 1")
+    assert_rows(found.select("key.doc_id", "item_id"), [(start, 7) for start in range(288)])
+
+
 def test_empty_tables_have_no_leaks(spark, items):
     assert_rows(flag_contaminated(documents(spark, []), items), [])
     assert_rows(find_leaks(documents(spark, ITEMS), items.limit(0)), [])

@@ -3,6 +3,8 @@
 Items are indexed in segments short enough to lie wholly within some passage, and every passage of every text is a
 query. For each item retrieved, the words around the passage are compared with its question and its answer in order, so
 that a text which merely has the same vocabulary stays. Case and punctuation play no part. Texts are not shuffled.
+
+A verbatim run may be any small share of a segment's score, so items are also retrieved by the hashes of their runs.
 """
 
 import math
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.cluster import broadcast_if_small
-from topicloom.llm.slabs import map_slabs, offsets_of, ranges, sorted_set
+from topicloom.llm.slabs import find, map_slabs, offsets_of, ranges, sorted_set
 from topicloom.llm.tables import or_empty, row_key, store, without
 from topicloom.llm.wand import Index
 from topicloom.llm.words import Words, places_in, plain_words
@@ -28,6 +30,7 @@ SEGMENT_WORDS = 32
 PASSAGE_STRIDE = 64
 # The text of the items in one index. A larger benchmark takes several indexes, and a pass over the texts for each.
 INDEX_BYTES = 16 << 20
+_HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 _LEAKS = "item_id bigint, bm25_share double, question_overlap double, answer_overlap double"
 
 
@@ -38,6 +41,7 @@ class LeakRule:
     A passage must reach ``min_bm25_share`` of a segment's own score. Then ``min_overlap`` of the whole item, or
     ``min_part_overlap`` of its question or of its answer, must be found, and that must be ``min_words`` at least. A
     shorter item must be found whole; one of fewer than ``run_words`` cannot be told from chance and is never reported.
+    A text with ``verbatim_words`` consecutive words of an item holds it too, whatever the score and the item's size.
     """
 
     min_bm25_share: float = 0.5
@@ -45,6 +49,7 @@ class LeakRule:
     min_overlap: float = 0.5
     min_part_overlap: float = 0.8
     min_words: int = 10
+    verbatim_words: int = 13
 
 
 class _Items(NamedTuple):
@@ -54,6 +59,8 @@ class _Items(NamedTuple):
     offsets: np.ndarray
     question_words: np.ndarray
     item_of_segment: np.ndarray
+    run_hashes: np.ndarray  # Of all runs of verbatim_words, ascending.
+    run_segments: np.ndarray  # Where each of them starts.
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
@@ -105,7 +112,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRu
 
 
 def _search(texts: DataFrame, table: pa.Table, rule: LeakRule) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast([tuple(part) for part in _index(table, rule.min_words)])
+    shared = texts.sparkSession.sparkContext.broadcast([tuple(part) for part in _index(table, rule)])
 
     def search(slab: pa.RecordBatch) -> list:
         items, index = _Items(*shared.value[0]), Index(*shared.value[1])
@@ -115,7 +122,7 @@ def _search(texts: DataFrame, table: pa.Table, rule: LeakRule) -> DataFrame:
     return map_slabs(texts, "text", search, f"key {texts.schema['key'].dataType.simpleString()}, {_LEAKS}")
 
 
-def _index(table: pa.Table, min_words: int) -> tuple[_Items, Index]:
+def _index(table: pa.Table, rule: LeakRule) -> tuple[_Items, Index]:
     ids, questions, answers = (column.combine_chunks() for column in table.sort_by("item_id").columns)
     words = plain_words(pc.binary_join_element_wise(questions, answers, " "))
     coded = words.values.dictionary_encode()
@@ -126,11 +133,15 @@ def _index(table: pa.Table, min_words: int) -> tuple[_Items, Index]:
     item_of_segment = np.repeat(np.arange(len(ids)), n_segments)
 
     question_words = plain_words(questions).lengths
-    item_of_part, starts, lengths = _short_parts(words, question_words, min_words)
+    item_of_part, starts, lengths = _short_parts(words, question_words, rule.min_words)
     indexed = np.append(terms, terms[ranges(starts, lengths)])
     segment = np.append(segment, len(item_of_segment) + np.repeat(np.arange(len(lengths)), lengths))
     item_of_segment = np.append(item_of_segment, item_of_part)
-    items = _Items(ids, coded.dictionary, terms, words.offsets, question_words, item_of_segment)
+
+    run_starts, hashes = _runs(terms, item, rule.verbatim_words)
+    order = hashes.argsort()
+    runs = hashes[order], segment[run_starts[order]]
+    items = _Items(ids, coded.dictionary, terms, words.offsets, question_words, item_of_segment, *runs)
     return items, Index.of(indexed, segment, len(coded.dictionary), len(item_of_segment))
 
 
@@ -146,6 +157,30 @@ def _short_parts(words: Words, question_words: np.ndarray, min_words: int) -> tu
     return item[is_short], starts[is_short], lengths[is_short]
 
 
+def _runs(terms: np.ndarray, rows: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The start and a hash of every run of so many known terms within a row."""
+    unknown = offsets_of(terms < 0)
+    starts = np.flatnonzero(unknown[length:] == unknown[:-length])
+    starts = starts[rows[starts] == rows[starts + length - 1]]
+    hashes = np.zeros(len(starts), np.uint64)
+    for shift in range(length):
+        hashes = hashes * _HASH_BASE + terms[starts + shift].astype(np.uint64)
+    return starts, hashes
+
+
+def _sharing_runs(words: Words, terms: np.ndarray, first_passage: np.ndarray, items: _Items, length: int) -> np.ndarray:
+    """passage << 32 | segment, wherever runs with the same hash start in both."""
+    rows = words.rows
+    starts, hashes = _runs(terms, rows, length)
+    is_shared = find(items.run_hashes, hashes) >= 0
+    starts, hashes = starts[is_shared], hashes[is_shared]
+    passages = first_passage[rows[starts]] + (starts - words.offsets[rows[starts]]) // PASSAGE_STRIDE
+    firsts, ends = (items.run_hashes.searchsorted(hashes, side).tolist() for side in ("left", "right"))
+    hits = set(zip(passages.tolist(), firsts, ends, strict=True))
+    pairs = (passage << 32 | sorted_set(items.run_segments[first:end]) for passage, first, end in hits)
+    return sorted_set(np.concatenate([passages[:0], *pairs]))
+
+
 def _leaks(texts: pa.Array, items: _Items, index: Index, rule: LeakRule) -> Iterator[tuple]:
     """The row, the item's number, and the figures of the best match, for each text and item that it holds."""
     words = plain_words(texts)
@@ -160,9 +195,17 @@ def _leaks(texts: pa.Array, items: _Items, index: Index, rule: LeakRule) -> Iter
     in_overlap = (passage > 0) & (place < SEGMENT_WORDS)
     pairs = sorted_set(np.concatenate([pairs, pairs[in_overlap] - (1 << 32)]))
 
+    def retrieved() -> Iterator[tuple[int, int, float, bool]]:
+        for hit in index.search(pairs >> 32, pairs & 0xFFFFFFFF, rule.min_bm25_share):
+            yield *hit, True
+        for hit in _sharing_runs(words, terms, first_passage, items, rule.verbatim_words).tolist():
+            query, segment = divmod(hit, 1 << 32)
+            asked = pairs[slice(*pairs.searchsorted([query << 32, (query + 1) << 32]))] & 0xFFFFFFFF
+            yield query, segment, index.score(asked, segment), False
+
     best: dict[tuple[int, int], tuple] = {}
     row_of_passage = np.repeat(np.arange(len(texts)), n_passages)
-    for query, segment, share in index.search(pairs >> 32, pairs & 0xFFFFFFFF, rule.min_bm25_share):
+    for query, segment, share, by_score in retrieved():
         row, number = int(row_of_passage[query]), int(items.item_of_segment[segment])
         item = items.terms[items.offsets[number] : items.offsets[number + 1]]
         start, reach = (query - first_passage[row]) * PASSAGE_STRIDE, 2 * len(item) + SEGMENT_WORDS
@@ -170,7 +213,8 @@ def _leaks(texts: pa.Array, items: _Items, index: Index, rule: LeakRule) -> Iter
         around = text[max(start - reach, 0) : start + PASSAGE_STRIDE + reach]
         found = _found_in(item.tolist(), around.tolist(), rule.run_words)
         parts = np.split(found, [items.question_words[number]])
-        if _is_leak(found, parts, rule) and (found.sum(), share) > best.get((row, number), (0, 0))[:2]:
+        is_leak = _is_leak(found, parts, rule) if by_score else _shares_run(item, around, rule.verbatim_words)
+        if is_leak and (found.sum(), share) > best.get((row, number), (0, 0))[:2]:
             best[row, number] = found.sum(), share, *(part.mean() if len(part) else None for part in parts)
     return ((*pair, *figures[1:]) for pair, figures in best.items())
 
@@ -188,6 +232,10 @@ def _found_in(item: list[int], text: list[int], run_words: int) -> np.ndarray:
     return found
 
 
+def _shares_run(item: np.ndarray, text: np.ndarray, length: int) -> bool:
+    return _found_in(item.tolist(), text.tolist(), length).any()
+
+
 def _is_leak(found: np.ndarray, parts: list[np.ndarray], rule: LeakRule) -> bool:
     if found.sum() >= max(min(rule.min_words, len(found)), rule.min_overlap * len(found)):
         return True

@@ -62,6 +62,11 @@ class Index(NamedTuple):
             for cell, entry, score in self._wand(cells[live], blocks[live], threshold - _ROUNDING):
                 yield first + cell // n_blocks, entry, score
 
+    def score(self, terms: np.ndarray, entry: int) -> float:
+        """The score of one entry for a query of these distinct terms."""
+        places = find(self.postings, terms * self.n_entries + entry)
+        return float(self.impacts[places[places >= 0]].sum())
+
     def _wand(self, cells: np.ndarray, blocks: np.ndarray, threshold: float) -> Iterator[tuple[int, int, float]]:
         """WAND in all cells in lockstep. A cell is a query within a block, and has a cursor for each of its terms."""
         cursors = self.block_starts[blocks]
