@@ -89,6 +89,30 @@ def test_control_strings_and_odd_rows_are_read_back(spark):
     assert_rows(chat_digests(turns.limit(0)), [])
 
 
+def test_split_conversations_are_digested_without_being_gathered_in_one_row(spark, monkeypatch):
+    monkeypatch.setattr(chat, "BLOCK_TURNS", 4)
+    sizes = {None: 9, 1: 30, 2: 5, 3: 4}
+    rows = [(conv_id, turn, "assistant", f"é{turn}") for conv_id, size in sizes.items() for turn in range(size)]
+    turns = table(spark, "conversations", rows[::-1])
+
+    def figures(size: int) -> tuple:
+        lines, loss = ("".join(form.format(turn) for turn in range(size)) for form in ("assistant\né{}\n", "é{}"))
+        of_lines, of_loss = (hashlib.sha256(text.encode()).hexdigest() for text in (lines, loss))
+        windows = [range(max(first - 2, 0), min(first + 4, size)) for first in range(0, size, 4)]
+        written = (f"{chat.START}assistant{chat.SEPARATOR}é{turn}{chat.END}" for own in windows for turn in own)
+        return size, of_lines, len(loss), of_loss, sum(map(len, written)), len(windows)
+
+    digests = chat_digests(turns)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        assert_rows(digests, [(conv_id, *figures(size)) for conv_id, size in sizes.items()])
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    gathering = r"keys=\[conv_id#\d+L\], functions=\[collect_list"
+    assert not re.search(gathering, digests._jdf.queryExecution().simpleString())
+    assert "InArrow" not in chat_digests(turns.where("conv_id = 3"))._jdf.queryExecution().simpleString()
+
+
 def test_the_texts_of_conversations_that_fit_a_block_are_shuffled_once(spark, monkeypatch):
     monkeypatch.setattr(chat, "BLOCK_TURNS", 4)
     rows = [(n_turns, turn, "user", "hello") for n_turns in (1, 4, 5, 9) for turn in range(n_turns)]

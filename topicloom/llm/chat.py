@@ -71,8 +71,7 @@ def format_chat_blocks(
         or_empty("text").alias("text"),
         (F.lit(None) if text_tokens is None else text_tokens).cast("long").alias("tokens"),
     )
-    counted = rows.groupBy("conversation").count()
-    long = broadcast_if_small(store(counted.where(F.col("count") > BLOCK_TURNS).drop("count"), "long_conversations"))
+    long = broadcast_if_small(store(long_conversations(turns), "long_conversations"))
     whole = _whole_blocks(rows.join(long, "conversation", "left_anti"))
     split = _split_blocks(_numbered(rows.join(long, "conversation", "left_semi")), history_turns)
     blocks = whole.unionByName(split).withColumn("sums", _prefix_sums(F.col("turns.tokens")))
@@ -101,6 +100,12 @@ def format_chat_blocks(
     return blocks.select("conversation.conv_id", "is_whole", windows.alias("windows"))
 
 
+def long_conversations(turns: DataFrame) -> DataFrame:
+    """Each ``conversation`` (a struct of its conv_id) that takes several blocks. Only the ids are read."""
+    counted = turns.groupBy(F.struct("conv_id").alias("conversation")).count()
+    return counted.where(F.col("count") > BLOCK_TURNS).drop("count")
+
+
 def escape(text: Column) -> Column:
     for character, followed_by, escaped in ESCAPES:
         text = F.regexp_replace(text, rf"\{character}(?={followed_by})", escaped)

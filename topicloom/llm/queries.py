@@ -1,12 +1,19 @@
 """Each operator applied to its whole table in a data folder, with digests in place of bulky outputs."""
 
+import hashlib
 import os
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from topicloom.cluster import new_folder, spread
+from topicloom.cluster import map_batches, new_folder, spread
 from topicloom.llm import (
     bpe,
     capture_index,
@@ -103,7 +110,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations and read the windows back. Per conversation: digests of its turns and of its loss text.
 
-    SHA-256 cannot be computed in parts, so this audit, unlike the formatting, holds each conversation in one row.
+    Spark's SHA-256 needs its whole input in one row. So conversations of several blocks, and only those, are streamed
+    through Python's, a window at a time.
     """
 
     def read(window: Column) -> Column:
@@ -117,11 +125,8 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         )
 
     blocks = chat.format_chat_blocks(turns).withColumn("windows", F.transform("windows", read))
-    in_order = F.sort_array(F.flatten(F.collect_list("windows"))).alias("windows")
-    rejoined = blocks.where(~F.col("is_whole")).groupBy("conv_id").agg(in_order)
-    conversations = blocks.where("is_whole").drop("is_whole").unionByName(rejoined)
     all_lines, all_loss = F.flatten("windows.lines"), F.concat_ws("", "windows.loss")
-    return conversations.select(
+    whole = blocks.where("is_whole").select(
         "conv_id",
         F.size(all_lines).cast("long").alias("n_turns"),
         _sha256(F.concat_ws("", all_lines)).alias("turns_sha256"),
@@ -130,6 +135,9 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         F.aggregate("windows.n_chars", F.lit(0).cast("long"), lambda total, n: total + n).alias("formatted_chars"),
         F.size("windows").cast("long").alias("n_windows"),
     )
+    if chat.long_conversations(turns).isEmpty():
+        return whole
+    return whole.union(_streamed_digests(blocks.where(~F.col("is_whole")), whole.schema))
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +152,36 @@ def multilingual_vocabulary(spark: SparkSession, tokenizer_dir: str | None = Non
     return bpe.read_vocabulary(spark, f"{location}/{RANK_FILE}")
 
 
+def _streamed_digests(blocks: DataFrame, schema: StructType) -> DataFrame:
+    """The rows of ``chat_digests`` for split conversations. The sort may spill, and Python holds one batch."""
+    # No block is empty, but for a plain inline Spark adds a filter for that, which packs all windows again.
+    windows = blocks.select("conv_id", F.inline_outer("windows")).select(
+        "conv_id",
+        "first_turn",
+        F.concat_ws("", "lines").cast("binary").alias("lines"),
+        F.col("loss").cast("binary").alias("loss"),
+        F.size("lines").alias("n_turns"),
+        F.length("loss").alias("loss_chars"),
+        F.col("n_chars").alias("formatted_chars"),
+        F.lit(1).alias("n_windows"),
+    )
+    arrow_schema = to_arrow_schema(schema)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for conv_id, own in groupby(rows, itemgetter("conv_id")):
+            lines, loss = hashlib.sha256(), hashlib.sha256()
+            sums = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_windows"), 0)
+            for window in own:
+                lines.update(window["lines"])
+                loss.update(window["loss"])
+                sums = {name: total + window[name] for name, total in sums.items()}
+            row = {"conv_id": conv_id, "turns_sha256": lines.hexdigest(), "loss_sha256": loss.hexdigest(), **sums}
+            yield pa.RecordBatch.from_pylist([row], arrow_schema)
+
+    return map_batches(windows.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn"), digest, schema)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
