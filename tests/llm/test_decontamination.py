@@ -91,6 +91,18 @@ def test_thirteen_consecutive_words_are_a_leak_from_any_place_of_a_long_item_and
     assert_rows(found.select("key.doc_id", "item_id"), [(start, 7) for start in range(288)])
 
 
+def test_partial_leaks_and_their_scores_do_not_depend_on_how_the_benchmark_is_split(spark, items):
+    edited = [" ".join(word if place % 6 else "changed" for place, word in enumerate(item.split())) for item in ITEMS]
+    docs = documents(spark, edited)
+    in_one = find_leaks(docs, items).collect()
+    assert len(in_one) > 20 and all(leak.bm25_share < 1 for leak in in_one)
+    assert_rows(find_leaks(docs, items, index_bytes=8000), map(tuple, in_one))
+
+
+def test_items_without_words_give_an_index_that_finds_nothing(spark, items):
+    assert_rows(find_leaks(documents(spark, ITEMS), items.where("item_id in (90, 91)"), index_bytes=6), [])
+
+
 def test_empty_tables_have_no_leaks(spark, items):
     assert_rows(flag_contaminated(documents(spark, []), items), [])
     assert_rows(find_leaks(documents(spark, ITEMS), items.limit(0)), [])

@@ -5,9 +5,13 @@ query. For each item retrieved, the words around the passage are compared with i
 that a text which merely has the same vocabulary stays. Case and punctuation play no part. Texts are not shuffled.
 
 A verbatim run may be any small share of a segment's score, so items are also retrieved by the hashes of their runs.
+
+Executors index a large benchmark in shares, all weighted by the statistics of the whole. One share at a time is
+broadcast and searched, so neither the memory needed nor the result depends on their number.
 """
 
 import math
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -16,20 +20,24 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.cluster import broadcast_if_small
 from topicloom.llm.slabs import find, map_slabs, offsets_of, ranges, sorted_set
-from topicloom.llm.tables import or_empty, row_key, store, without
-from topicloom.llm.wand import Index
+from topicloom.llm.tables import or_empty, row_key, store, table_folder, temporary_tables, without
+from topicloom.llm.wand import Collection, Index
 from topicloom.llm.words import Words, places_in, plain_words
+from topicloom.sources.tables import write_table
 
 SEGMENT_WORDS = 32
 # Passages start so many words apart, and overlap by a segment.
 PASSAGE_STRIDE = 64
 # The text of the items in one index. A larger benchmark takes several indexes, and a pass over the texts for each.
 INDEX_BYTES = 16 << 20
+# An index is stored in rows of so many bytes, which keeps the batches of Parquet's reader small.
+_PIECE_BYTES = 4 << 10
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 _LEAKS = "item_id bigint, bm25_share double, question_overlap double, answer_overlap double"
 
@@ -83,11 +91,22 @@ def find_leaks(
     """
     parts = (or_empty(part).alias(part) for part in ("question", "answer"))
     items = items.select(F.col("item_id").cast("long"), *parts).distinct()
-    size = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()[0] or 1
-    n_indexes = math.ceil(size / index_bytes)
-    number = F.pmod(F.xxhash64(*items.columns), F.lit(n_indexes))
     texts = docs.select(row_key("text").alias("key"), "text")
-    found = (_search(texts, items.where(number == own).toArrow(), rule) for own in range(n_indexes))
+    spark, found = docs.sparkSession, []
+    folder = table_folder(spark)
+    with temporary_tables(spark):
+        size = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()[0] or 0
+        if not size:
+            return spark.createDataFrame([], _leak_schema(texts))
+        n_indexes = math.ceil(size / index_bytes)
+        dealt = store(items.withColumn("share", F.pmod(F.xxhash64(*items.columns), F.lit(n_indexes))), "items")
+        indexes = write_table(_indexes(dealt, rule), table_folder(spark), "indexes", "share")
+        for (share,) in dealt.select("share").distinct().collect():
+            shared = _broadcast_index(indexes.where(F.col("share") == share))
+            try:
+                found.append(write_table(_search(texts, shared, rule), folder, f"leaks_{share}"))
+            finally:
+                shared.destroy()
     return reduce(DataFrame.union, found)
 
 
@@ -111,19 +130,63 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRu
     return without(docs, row_key("text"), store(find_leaks(docs, items, rule).select("key").distinct(), "leaks"))
 
 
-def _search(texts: DataFrame, table: pa.Table, rule: LeakRule) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast([tuple(part) for part in _index(table, rule)])
+def _indexes(items: DataFrame, rule: LeakRule) -> DataFrame:
+    """share, place and piece: the pickled index of each share of the items."""
+
+    def count(table: pa.Table) -> pa.Table:
+        own, terms, segments = _segmented(table, rule)
+        n_holding = np.bincount(sorted_set(terms << 32 | segments) >> 32, minlength=len(own.vocabulary))
+        # Every segment counts as holding the empty term, so that its row has the totals.
+        return pa.table({
+            "share": pa.repeat(table["share"][0], len(n_holding) + 1),
+            "term": pa.concat_arrays([own.vocabulary.cast(pa.string()), pa.array([""])]),
+            "n_holding": np.append(n_holding, len(own.item_of_segment)),
+            "n_words": np.append(np.zeros_like(n_holding), len(terms)),
+        })
+
+    counted = items.groupBy("share").applyInArrow(count, "share bigint, term string, n_holding bigint, n_words bigint")
+    counted = store(counted, "share_terms")
+    totals = counted.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("n_holding", "n_words")))
+    _, n_segments, n_words = totals.where(F.col("term") == "").first()
+    frequencies = counted.select("share", "term").join(totals.drop("n_words"), "term")
+
+    def build(table: pa.Table, holding: pa.Table) -> pa.Table:
+        own, terms, segments = _segmented(table, rule)
+        n_holding = holding["n_holding"].to_numpy()[places_in(holding["term"].combine_chunks(), own.vocabulary)]
+        collection = Collection(n_segments, n_words, n_holding)
+        index = Index.of(terms, segments, len(own.vocabulary), len(own.item_of_segment), collection)
+        pickled = pickle.dumps([tuple(own), tuple(index)], pickle.HIGHEST_PROTOCOL)
+        places = np.arange(0, len(pickled), _PIECE_BYTES)
+        buffers = [None, pa.py_buffer(np.append(places, len(pickled))), pa.py_buffer(pickled)]
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(places), buffers).cast(pa.binary())
+        return pa.table({"share": pa.repeat(table["share"][0], len(places)), "place": places, "piece": pieces})
+
+    shares = items.groupBy("share").cogroup(frequencies.groupBy("share"))
+    return shares.applyInArrow(build, "share bigint, place bigint, piece binary")
+
+
+def _broadcast_index(pieces: DataFrame) -> Broadcast:
+    in_order = pieces.select("place", "piece").toArrow().sort_by("place")
+    return pieces.sparkSession.sparkContext.broadcast(pickle.loads(b"".join(in_order["piece"].to_pylist())))
+
+
+def _leak_schema(texts: DataFrame) -> str:
+    return f"key {texts.schema['key'].dataType.simpleString()}, {_LEAKS}"
+
 
+def _search(texts: DataFrame, shared: Broadcast, rule: LeakRule) -> DataFrame:
     def search(slab: pa.RecordBatch) -> list:
         items, index = _Items(*shared.value[0]), Index(*shared.value[1])
         rows, numbers, *figures = list(zip(*_leaks(slab["text"], items, index, rule), strict=True)) or [[]] * 5
         return [slab["key"].take(np.array(rows, int)), items.ids.take(np.array(numbers, int)), *figures]
 
-    return map_slabs(texts, "text", search, f"key {texts.schema['key'].dataType.simpleString()}, {_LEAKS}")
+    return map_slabs(texts, "text", search, _leak_schema(texts))
 
 
-def _index(table: pa.Table, rule: LeakRule) -> tuple[_Items, Index]:
-    ids, questions, answers = (column.combine_chunks() for column in table.sort_by("item_id").columns)
+def _segmented(table: pa.Table, rule: LeakRule) -> tuple[_Items, np.ndarray, np.ndarray]:
+    """The items of one share, and the term and the segment of every word to be indexed."""
+    table = table.select(["item_id", "question", "answer"]).sort_by("item_id")
+    ids, questions, answers = (column.combine_chunks() for column in table.columns)
     words = plain_words(pc.binary_join_element_wise(questions, answers, " "))
     coded = words.values.dictionary_encode()
     terms, item = coded.indices.to_numpy().astype(np.int64), words.rows
@@ -142,7 +205,7 @@ def _index(table: pa.Table, rule: LeakRule) -> tuple[_Items, Index]:
     order = hashes.argsort()
     runs = hashes[order], segment[run_starts[order]]
     items = _Items(ids, coded.dictionary, terms, words.offsets, question_words, item_of_segment, *runs)
-    return items, Index.of(indexed, segment, len(coded.dictionary), len(item_of_segment))
+    return items, indexed, segment
 
 
 def _short_parts(words: Words, question_words: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:

@@ -22,6 +22,14 @@ _CELLS = 1 << 18
 _ROUNDING = 1e-9
 
 
+class Collection(NamedTuple):
+    """What BM25 needs to know about all entries, also those in other indexes."""
+
+    n_entries: int
+    n_words: int
+    n_holding: np.ndarray  # Per term of this index: the entries that hold it.
+
+
 class Index(NamedTuple):
     n_entries: int
     postings: np.ndarray  # term * n_entries + entry, ascending
@@ -32,13 +40,16 @@ class Index(NamedTuple):
     block_maxima: np.ndarray
 
     @classmethod
-    def of(cls, terms: np.ndarray, entries: np.ndarray, n_terms: int, n_entries: int) -> "Index":
-        """Index the occurrences of terms in entries, both numbered from 0."""
+    def of(
+        cls, terms: np.ndarray, entries: np.ndarray, n_terms: int, n_entries: int, whole: Collection | None = None
+    ) -> "Index":
+        """Index the occurrences of terms in entries, both numbered from 0. They may be a part of a larger ``whole``."""
         postings, frequency = np.unique(terms * n_entries + entries, return_counts=True)
         term, entry = np.divmod(postings, max(n_entries, 1))
-        length, n_holding = np.bincount(entries, minlength=n_entries), np.bincount(term, minlength=n_terms)
-        idf = np.log1p((n_entries - n_holding + 0.5) / (n_holding + 0.5))
-        damping = K1 * (1 - B + B * length[entry] * n_entries / max(len(entries), 1))
+        length = np.bincount(entries, minlength=n_entries)
+        whole = whole or Collection(n_entries, len(entries), np.bincount(term, minlength=n_terms))
+        idf = np.log1p((whole.n_entries - whole.n_holding + 0.5) / (whole.n_holding + 0.5))
+        damping = K1 * (1 - B + B * length[entry] * whole.n_entries / max(whole.n_words, 1))
         weight = idf[term] * frequency * (K1 + 1) / (frequency + damping)
         impacts = weight / np.bincount(entry, weight)[entry]
 
