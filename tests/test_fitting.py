@@ -7,7 +7,7 @@ import pytest
 
 from tests import planted
 from topicloom import cluster, model, sharded_model
-from topicloom.fitting import EmFit, em, fit_model, slabs, start_fit, tally, training_set
+from topicloom.fitting import EmFit, em, fit_model, resident, slabs, start_fit, tally, training_set
 from topicloom.fitting.mllib import estimator, fit_with_mllib, from_mllib, ml_features
 from topicloom.model import TopicModel
 from topicloom.operators.evaluation import bound_by_split, heldout_perplexity, likelihood_by_split
@@ -110,8 +110,15 @@ def test_em_stores_terms_once_and_moves_only_the_shares(spark, train, tmp_path):
         for iterations in (1, 2):
             fit.run_to(iterations)
             fit.checkpoint()
-        plan = fit._map_documents(lambda batches: batches, "task int")._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin" in plan and "Exchange" not in plan[: plan.index("InMemoryRelation")]
+        deal, moved = resident._deal, []
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(resident, "_deal", lambda records, count: moved.append(records) or deal(records, count))
+            fit.run_to(3)
+            kinds = [{kind for _, (kind, *_) in records.collect()} for records in moved]
+            fit.checkpoint()
+            kinds += [{kind for _, (kind, *_) in records.collect()} for records in moved[len(kinds) :]]
+    # An iteration moves weights and counts. Only a checkpoint moves the shares, and nothing moves the documents.
+    assert kinds == [{resident._WEIGHTS}, {resident._COUNTS}, {resident._MIXES}, {resident._WEIGHTS}]
     [mixes], [_] = tmp_path.glob("*/iteration-*/mixes"), tmp_path.glob("*/slabs-*")
     assert spark.read.parquet(str(mixes)).columns == ["task", "slab", "mixes"]
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.cluster import new_folder, spread
-from topicloom.fitting import OnlineFit, Schedule, TrainingSet
+from topicloom.fitting import Schedule, TrainingSet, continue_fit
 from topicloom.functions.buckets import mini_batch
 from topicloom.model import START_WEIGHT, Model, TopicModel, is_saved
 from topicloom.operators.inference import infer_mixes, leading_topic
@@ -97,7 +97,7 @@ class StreamLearner:
         # the model has not met a footing in every topic.
         fresh = TopicModel.random(self._counted(arrived), self.settings).weights - START_WEIGHT
         start = replace(model, vocabulary=self._counted(counts), weights=model.weights + fresh)
-        with OnlineFit(train, start, schedule=Schedule(corpus_share=arrived.sum() / counts.sum())) as fit:
+        with continue_fit(train, start, ONLINE, schedule=Schedule(corpus_share=arrived.sum() / counts.sum())) as fit:
             updated = fit.run_to(self.settings.iterations)
         return replace(updated, iterations=model.iterations + updated.iterations)
 
