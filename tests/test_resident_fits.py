@@ -29,6 +29,21 @@ def train(documents):
         yield prepared
 
 
+@pytest.fixture(scope="module")
+def broad(spark):
+    """3,000 made-up documents that share out a vocabulary of 60,000 terms."""
+    terms = np.arange(60_000, dtype=np.int32)
+    vocabulary = pa.table({"term_index": terms, "term": terms.astype(str), "term_count": np.ones(len(terms), int)})
+    vectors = spark.range(0, 3000, 1, 2).selectExpr(
+        "CAST(id % 20 AS INT) AS batch",
+        "CAST(sequence(20 * id, 20 * id + 19) AS ARRAY<INT>) AS term_indices",
+        "array_repeat(1, 20) AS term_counts",
+    )
+    with TrainingSet(vectors, vocabulary) as prepared:
+        prepared.lay_out(OPTIMIZERS)
+        yield prepared
+
+
 def test_the_application_does_not_hold_hundreds_of_topics_over_a_large_vocabulary(spark):
     terms = np.arange(30_000, dtype=np.int32)
     vocabulary = pa.table({"term_index": terms, "term": terms.astype(str), "term_count": np.ones(len(terms), int)})
@@ -78,3 +93,14 @@ def test_row_groups_stay_small_when_large_rows_follow_small_ones(spark, tmp_path
     [stored] = map(pq.read_metadata, tmp_path.glob("mixes/*.parquet"))
     sizes = [stored.row_group(group).total_byte_size for group in range(stored.num_row_groups)]
     assert max(sizes) < 1.2 * SLAB_FILES["parquet.block.size"]
+
+
+@pytest.mark.parametrize("optimizer", OPTIMIZERS)
+def test_the_iterations_between_checkpoints_are_one_job(spark, broad, optimizer):
+    context, group = spark.sparkContext, f"one-job-{optimizer}"
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        fit_model(broad, RunSettings.usual(optimizer, iterations=5))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup(group)) == 1
