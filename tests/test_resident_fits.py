@@ -1,9 +1,13 @@
 """Fits whose state stays on the executors: the same models, and little traffic to the application."""
 
+import pickle
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import RDD, SparkContext
 
 from tests import planted
 from tests.test_fitting import assert_same_model
@@ -44,6 +48,26 @@ def broad(spark):
         yield prepared
 
 
+@pytest.fixture
+def traffic(spark, broad, monkeypatch) -> list[int]:
+    """The sizes of all that the application collects or broadcasts."""
+    sizes, frame = [], type(spark.range(0))
+    collect, to_arrow, broadcast = RDD.collect, frame.toArrow, SparkContext.broadcast
+
+    def noted(value):
+        sizes.append(len(pickle.dumps(value)))
+        return value
+
+    monkeypatch.setattr(RDD, "collect", lambda records: noted(collect(records)))
+    monkeypatch.setattr(frame, "toArrow", lambda rows: noted(to_arrow(rows)))
+    monkeypatch.setattr(SparkContext, "broadcast", lambda context, value: broadcast(context, noted(value)))
+    return sizes
+
+
+def assert_passed(traffic: list[int], model: TopicModel, times: int = 1) -> None:
+    assert sum(traffic) == pytest.approx(times * model.weights.nbytes, rel=0.01)
+
+
 def test_the_application_does_not_hold_hundreds_of_topics_over_a_large_vocabulary(spark):
     terms = np.arange(30_000, dtype=np.int32)
     vocabulary = pa.table({"term_index": terms, "term": terms.astype(str), "term_count": np.ones(len(terms), int)})
@@ -104,3 +128,8 @@ def test_the_iterations_between_checkpoints_are_one_job(spark, broad, optimizer)
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     assert len(context.statusTracker().getJobIdsForGroup(group)) == 1
+
+
+@pytest.mark.parametrize("k", [5, 20])
+def test_an_em_model_reaches_the_application_once(broad, traffic, k):
+    assert_passed(traffic, fit_model(broad, RunSettings.usual(EM, k, iterations=3)))
