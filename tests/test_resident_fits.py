@@ -133,3 +133,7 @@ def test_the_iterations_between_checkpoints_are_one_job(spark, broad, optimizer)
 @pytest.mark.parametrize("k", [5, 20])
 def test_an_em_model_reaches_the_application_once(broad, traffic, k):
     assert_passed(traffic, fit_model(broad, RunSettings.usual(EM, k, iterations=3)))
+
+
+def test_a_lasting_checkpoint_adds_no_traffic(broad, traffic, tmp_path):
+    assert_passed(traffic, fit_model(broad, RunSettings.usual(EM, iterations=11), str(tmp_path)))
