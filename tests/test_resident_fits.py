@@ -137,3 +137,13 @@ def test_an_em_model_reaches_the_application_once(broad, traffic, k):
 
 def test_a_lasting_checkpoint_adds_no_traffic(broad, traffic, tmp_path):
     assert_passed(traffic, fit_model(broad, RunSettings.usual(EM, iterations=11), str(tmp_path)))
+
+
+def test_the_executors_write_a_checkpoints_weights(spark, broad, tmp_path):
+    with start_fit(broad, RunSettings.usual(EM), str(tmp_path)) as fit:
+        model = fit.run_to(1)
+        fit.checkpoint()
+    [marker] = tmp_path.rglob("model.npz")
+    assert marker.stat().st_size < 1000
+    stored = spark.read.parquet(str(marker.with_name("weights")))
+    assert stored.selectExpr("sum(length(weights))").first()[0] == model.weights.nbytes
