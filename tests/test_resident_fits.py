@@ -147,3 +147,10 @@ def test_the_executors_write_a_checkpoints_weights(spark, broad, tmp_path):
     assert marker.stat().st_size < 1000
     stored = spark.read.parquet(str(marker.with_name("weights")))
     assert stored.selectExpr("sum(length(weights))").first()[0] == model.weights.nbytes
+
+
+def test_the_shares_of_many_documents_never_reach_the_application(spark, broad, traffic):
+    vectors = spark.range(30_000).selectExpr("0 AS batch", "array(0, 1) AS term_indices", "array(2, 1) AS term_counts")
+    with TrainingSet(vectors, broad.vocabulary.slice(0, 2)) as many:
+        fit_model(many, RunSettings.usual(EM, k=5, iterations=2))
+    assert sum(traffic) < 2000
