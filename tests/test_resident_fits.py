@@ -18,7 +18,7 @@ from topicloom.fitting.sharded import ShardedFit
 from topicloom.fitting.slabs import SLAB_FILES
 from topicloom.model import TopicModel
 from topicloom.plans.models import em_long_run
-from topicloom.settings import EM, OPTIMIZERS, RunSettings
+from topicloom.settings import EM, ONLINE, OPTIMIZERS, RunSettings
 from topicloom.sharded_model import ShardedModel
 
 
@@ -172,3 +172,7 @@ def test_a_long_run_on_the_executors_equals_the_plain_version(spark, tiny, shuff
     texts = by_hand.encoded((review["tokens"] for review in by_hand.reviews(tiny)), terms)
     assert_rows(em_long_run(spark, tiny, rounds=20, sitting=10), by_hand.em_rounds(texts, weights, 20)[1][9::10])
     assert shuffles
+
+
+def test_an_online_model_reaches_the_application_once(broad, traffic):
+    assert_passed(traffic, fit_model(broad, RunSettings.usual(ONLINE, k=5, iterations=3)))
