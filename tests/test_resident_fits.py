@@ -176,3 +176,10 @@ def test_a_long_run_on_the_executors_equals_the_plain_version(spark, tiny, shuff
 
 def test_an_online_model_reaches_the_application_once(broad, traffic):
     assert_passed(traffic, fit_model(broad, RunSettings.usual(ONLINE, k=5, iterations=3)))
+
+
+@pytest.mark.parametrize("optimizer", OPTIMIZERS)
+def test_each_look_at_a_fit_fetches_the_model_once(broad, traffic, optimizer):
+    with start_fit(broad, RunSettings.usual(optimizer)) as fit:
+        models = [fit.run_to(iterations) for iterations in (1, 4, 4)]
+    assert_passed(traffic, models[-1], times=2)
