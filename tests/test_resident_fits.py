@@ -183,3 +183,13 @@ def test_each_look_at_a_fit_fetches_the_model_once(broad, traffic, optimizer):
     with start_fit(broad, RunSettings.usual(optimizer)) as fit:
         models = [fit.run_to(iterations) for iterations in (1, 4, 4)]
     assert_passed(traffic, models[-1], times=2)
+
+
+@pytest.mark.parametrize("optimizer", OPTIMIZERS)
+def test_a_fit_on_the_executors_equals_one_in_the_application(train, optimizer, monkeypatch):
+    settings = RunSettings.usual(optimizer, k=3, iterations=22)
+    expected = fit_model(train, settings)
+    monkeypatch.setattr(tally, "MAX_COLLECTED_BYTES", 0)
+    with start_fit(train, settings) as fit:
+        assert isinstance(fit, resident.ResidentFit)
+        assert_same_model(fit.run_to(settings.iterations), expected)
