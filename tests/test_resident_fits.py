@@ -193,3 +193,12 @@ def test_a_fit_on_the_executors_equals_one_in_the_application(train, optimizer,
     with start_fit(train, settings) as fit:
         assert isinstance(fit, resident.ResidentFit)
         assert_same_model(fit.run_to(settings.iterations), expected)
+
+
+def test_a_resumed_fit_fetches_only_its_last_model(broad, traffic, tmp_path):
+    settings = RunSettings.usual(EM, k=5)
+    with start_fit(broad, settings, str(tmp_path)) as stopped:
+        stopped.run_to(1)
+        stopped.checkpoint()
+    traffic.clear()
+    assert_passed(traffic, fit_model(broad, replace(settings, iterations=3), str(tmp_path)))
