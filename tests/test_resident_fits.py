@@ -202,3 +202,13 @@ def test_a_resumed_fit_fetches_only_its_last_model(broad, traffic, tmp_path):
         stopped.checkpoint()
     traffic.clear()
     assert_passed(traffic, fit_model(broad, replace(settings, iterations=3), str(tmp_path)))
+
+
+def test_what_an_iteration_shuffles_does_not_grow_with_the_documents(spark, broad, shuffles):
+    def shuffled_bytes(count: int) -> int:
+        vectors = spark.range(count).selectExpr("0 AS batch", "array(0) AS term_indices", "array(2) AS term_counts")
+        with TrainingSet(vectors, broad.vocabulary.slice(0, 2)) as own, start_fit(own, RunSettings.usual(EM)) as fit:
+            fit.run_to(2)
+            return sum(len(pickle.dumps(records.collect())) for records in shuffles[-2:])
+
+    assert shuffled_bytes(20_000) == shuffled_bytes(200) > 0
