@@ -10,9 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import by_hand
-from topicloom.functions import dirichlet
+from topicloom.functions import dirichlet, mixtures
 from topicloom.functions.assignment import cheapest_pairing
-from topicloom.functions.bags import SLAB_CELLS, Occurrences
+from topicloom.functions.bags import SLAB_CELLS, Bags, Occurrences
 from topicloom.functions.mixtures import most_probable_mix
 
 repeatable = settings(deadline=None, database=None, derandomize=True)
@@ -64,3 +64,17 @@ def test_a_most_probable_mix_is_where_the_gradient_is_level(alpha, longest, cont
     gradient = (weights * (counts / (weights * mix[:, None]).sum(axis=2))[..., None]).sum(axis=1) + (alpha - 1) / mix
     np.testing.assert_allclose(mix.sum(axis=1), 1)
     np.testing.assert_allclose(gradient / gradient[:, :1], 1, rtol=2e-5)
+
+
+@pytest.mark.parametrize("steps", [30, mixtures.MIX_STEPS])
+def test_slow_documents_go_on_together_and_end_where_they_would_alone(steps, monkeypatch):
+    generator, alpha, passes = np.random.default_rng(5), np.full(10, 0.1), []
+    scores = generator.gamma(0.3, size=(500, 10))
+    bags = Bags(np.arange(4001) * 20, generator.integers(500, size=80_000), np.ones(80_000, np.int32))
+    monkeypatch.setattr(mixtures, "digamma", lambda totals: passes.append(len(totals)) or dirichlet.digamma(totals))
+    together, passes_together = mixtures.bag_posteriors(bags, scores, alpha, steps, 0.001), len(passes)
+    for rows, terms, counts in bags.slabs():
+        alone = mixtures.posterior_parameters(scores[terms], counts, alpha, steps, 0.001)
+        np.testing.assert_allclose(together[rows], alone, rtol=1e-9)
+    if steps == mixtures.MIX_STEPS:
+        assert 2 * passes_together < len(passes) - passes_together

@@ -20,7 +20,7 @@ from topicloom.fitting.tally import TALLY_SCHEMA, Tally, can_collect
 from topicloom.fitting.training_set import TrainingSet
 from topicloom.functions.bags import Bags
 from topicloom.functions.dirichlet import expected_log, newton_step
-from topicloom.functions.mixtures import MIX_STEPS, TermFactors, posterior_parameters, token_ratios
+from topicloom.functions.mixtures import MIX_STEPS, TermFactors, bag_posteriors, token_ratios
 from topicloom.model import Model, TopicModel
 from topicloom.settings import MINI_BATCHES
 
@@ -94,10 +94,9 @@ def infer_bags(
     bags: Bags, scores: np.ndarray, alpha: np.ndarray, steps: int, tolerance: float, factors: TermFactors
 ) -> np.ndarray:
     """Add the documents' tokens to ``factors``. Returns their number, and the sums of their expected ln shares."""
-    overall = np.zeros(1 + len(alpha))
+    overall, posteriors = np.zeros(1 + len(alpha)), bag_posteriors(bags, scores, alpha, steps, tolerance)
     for rows, terms, counts in bags.slabs(k=len(alpha)):
-        weights = scores.take(terms, axis=0)
-        log_shares = expected_log(posterior_parameters(weights, counts, alpha, steps, tolerance))
+        weights, log_shares = scores.take(terms, axis=0), expected_log(posteriors[rows])
         mixes = np.exp(log_shares)
         factors.add(terms, token_ratios(weights, counts, mixes), mixes)
         overall += np.append(len(rows), log_shares.sum(axis=0))

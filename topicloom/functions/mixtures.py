@@ -140,6 +140,30 @@ def posterior_parameters(
     return _settle(weights, counts, update, steps, tolerance)
 
 
+def bag_posteriors(bags: Bags, scores: np.ndarray, alpha: np.ndarray, steps: int, tolerance: float) -> np.ndarray:
+    """``posterior_parameters`` for any number of documents, where ``scores`` has the weights of every term.
+
+    A few documents need ten times the usual steps. Those that still move are put into new slabs every few steps, so
+    that they go on together and not each in an almost empty slab.
+    """
+    result, moving, done = np.ones((bags.documents, len(alpha))), np.diff(bags.offsets) > 0, 0
+    while done < steps and moving.any():
+        stretch = min(max(6, done // 3), steps - done)
+        for rows, terms, counts in bags.slabs(np.flatnonzero(moving), len(alpha)):
+            weights, counts, totals, active = scores.take(terms, axis=0), 1.0 * counts, result[rows], moving[rows]
+            for _ in range(stretch):
+                mix = np.exp(digamma(totals))
+                updated = alpha + topic_totals(weights, token_ratios(weights, counts, mix), mix)
+                moved = (np.abs(updated - totals) > tolerance).any(axis=1)
+                np.copyto(totals, updated, where=active[:, None])
+                active &= moved
+                if not active.any():
+                    break
+            result[rows], moving[rows] = totals, active
+        done += stretch
+    return result
+
+
 def _newton_step(weights: np.ndarray, counts: np.ndarray, totals: np.ndarray, prior: float | np.ndarray) -> np.ndarray:
     """Move towards the maximum of ``summed ln score + prior * ln(totals) - totals``, which is concave in the totals.
 
