@@ -75,6 +75,11 @@ def test_decoding_shuffles_only_the_lists_and_only_once(large, small):
     assert plan_of(run_reports.decode_term_indices(large, small)).count("Exchange hashpartitioning") == 1
 
 
+def test_topic_lists_are_not_shuffled_by_their_words(large, small):
+    plan = plan_of(run_reports.sql_topic_mentions(large, small))
+    assert "SortMergeJoin" not in plan and "hashpartitioning(word" not in plan
+
+
 def test_filters_reach_the_scan(large, small):
     assert "GreaterThanOrEqual(stars,1)" in plan_of(mix_reports.topic_star_ratings(large, small))
 

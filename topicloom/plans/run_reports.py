@@ -9,22 +9,24 @@ from topicloom.operators.upserts import without_copies
 from topicloom.plans.inputs import review_texts
 from topicloom.sources.tables import read_table
 
-# Spark SQL, as a user would write it with this library's functions.
+# Spark SQL, as a user would write it with this library's functions. A list holds only words of the vocabularies, whose
+# size index_words has checked. So their counts are broadcast, and no list is shuffled by its words.
 TOPIC_MENTIONS = """
 WITH term_counts AS (
     SELECT term, count(*) AS occurrences
     FROM (SELECT text_terms(text) AS terms FROM {reviews}) LATERAL VIEW OUTER explode(terms) AS term
     GROUP BY term
 ),
+word_counts AS (SELECT * FROM term_counts LEFT SEMI JOIN (SELECT /*+ BROADCAST */ term FROM {words}) USING (term)),
 lists AS (
     SELECT run_id, topic, index_words(corpus, term_indices) AS term_words
     FROM (SELECT DISTINCT run_id, topic, corpus, term_indices FROM {run_topics})
 ),
 listed AS (SELECT lists.*, word FROM lists LATERAL VIEW OUTER explode(array_distinct(term_words)) AS word)
-SELECT run_id, topic, term_words,
+SELECT /*+ BROADCAST(word_counts) */ run_id, topic, term_words,
        coalesce(sum(occurrences), 0) AS mentions,
        CAST(count(word) - count(occurrences) AS INT) AS unseen_words
-FROM listed LEFT JOIN term_counts ON word = term
+FROM listed LEFT JOIN word_counts ON word = term
 GROUP BY run_id, topic, term_words
 """
 
@@ -69,9 +71,10 @@ def decode_term_indices(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_topic_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the reviews mention each stored topic's words, by plain SQL that calls the library's functions."""
     register_text_functions(spark, TermRule.from_tables(spark, data_dir))
-    register_vocabulary_functions(spark, read_table(spark, data_dir, "vocabularies"))
+    vocabularies, run_topics = read_table(spark, data_dir, "vocabularies"), read_table(spark, data_dir, "run_topics")
+    register_vocabulary_functions(spark, vocabularies)
     reviews = without_copies(review_texts(spark, data_dir, "review_id"), "review_id")
-    return spark.sql(TOPIC_MENTIONS, reviews=reviews, run_topics=read_table(spark, data_dir, "run_topics"))
+    return spark.sql(TOPIC_MENTIONS, reviews=reviews, run_topics=run_topics, words=vocabularies)
 
 
 def topic_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
