@@ -9,6 +9,7 @@ import pytest
 
 from tests.llm.rows import documents, odd_rows, table, words_of
 from tests.tables import assert_rows
+from topicloom.llm import bloom, suffix_tree
 from topicloom.llm.suffix_tree import END, score_texts, train_suffix_tree
 
 
@@ -114,3 +115,15 @@ def test_only_telling_contexts_are_retained_and_they_predict_held_out_text():
     assert all(sum(plain.distribution(context[:3]).values()) == pytest.approx(1) for context in contexts)
     _, _, base_score, score = map(sum, zip(*(plain.figures(with_phrases(seed)) for seed in range(200, 250))))
     assert 0.7 * base_score < score < 0
+
+
+def test_unknown_words_stay_out_of_the_join_and_a_crowded_filter_changes_no_score(spark, monkeypatch):
+    training, text = list(map(with_phrases, range(150))), " ".join(f"rare{number}" for number in range(5000))
+    tree, expected = train_suffix_tree(documents(spark, training)), [(0, *PlainTree(training).figures(text))]
+    store, stored = suffix_tree.store, []
+    monkeypatch.setattr(suffix_tree, "store", lambda frame, name: stored.append(store(frame, name)) or stored[-1])
+    assert_rows(score_texts(documents(spark, [text]), tree), expected)
+    assert len(stored[-1].first().wanted) < 500
+    monkeypatch.setattr(bloom, "MAX_CELLS", 1)
+    monkeypatch.setattr(suffix_tree, "MAX_HASHED_ROWS", 0)
+    assert_rows(score_texts(documents(spark, [text]), tree), expected)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from topicloom.cluster import map_batches
 
-SLAB_SIZE = 4 << 20
+SLAB_SIZE = 2 << 20
 
 
 def map_slabs(
@@ -79,7 +79,13 @@ def _map(frame: DataFrame, column: str, work: Callable, schema: StructType, size
                 columns = zip(work(batch.slice(start, end - start)), arrow_schema.types, strict=True)
                 yield pa.record_batch([_typed(values, kind) for values, kind in columns], schema=arrow_schema)
 
-    return map_batches(frame, run, schema)
+    def run_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        # Workers outlive their tasks and take turns, so each would otherwise keep as much memory as it ever needed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return map_batches(frame, run_and_release, schema)
 
 
 def _typed(values: Sequence, kind: pa.DataType) -> pa.Array:

@@ -11,10 +11,12 @@ what may follow them: their continuations are counted and tested as tables, howe
 
 Scoring reads the texts once. The frequent sequences are the tree's head, which is broadcast. The other words and
 continuations are its tail, which is joined, once per text that has them. None of those is a hot key in the training
-texts, and adaptive execution splits one that is so in other texts.
+texts, and adaptive execution splits one that is so in other texts. Most of what the head lacks is not in the tail
+either; a Bloom filter keeps that out of the join.
 """
 
 import math
+import zlib
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -25,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.cluster import broadcast_if_small
+from topicloom.llm.bloom import build_filter, may_hold, scrambled
 from topicloom.llm.slabs import derive, find, map_slabs, offsets_of
 from topicloom.llm.tables import store
 from topicloom.llm.words import Words, places_in, spaced_words
@@ -33,7 +36,10 @@ from topicloom.llm.words import Words, places_in, spaced_words
 END = ""
 PSEUDO_COUNT = 0.5
 MIN_PROBABILITY = 1e-7
-_SLAB_BYTES = 8 << 20
+# Scoring keeps some twenty numbers per token at once, so it takes smaller slabs than counting does.
+_COUNTING_SLAB_BYTES, _SCORING_SLAB_BYTES = 4 << 20, 2 << 20
+# With up to so many rows of the tail per partition, the lookups go to a hash table and need no sorting.
+MAX_HASHED_ROWS = 1_000_000
 # The lower half of a key is a frequent token's place, or this. Only then does the column ``token`` spell it out.
 _RARE = 0xFFFFFFFF
 
@@ -101,9 +107,13 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     not seen in training are all one unknown token. A null text is empty, and long ones are scored whole. Every row
     gives one row, also with a null or repeated id. Other columns are ignored, and an empty table gives an empty result.
     """
-    by_tree = _score_by_tree(docs.select("doc_id", "text"), tree)
+    tail_rows = tree.tail.count()
+    in_tail = build_filter(tree.tail.select("key", "token"), tail_rows, "token", _tail_hashes)
+    by_tree = _score_by_tree(docs.select("doc_id", "text"), tree, in_tail)
     texts = store(by_tree.withColumn("row", F.monotonically_increasing_id()), "tree_scores")
-    known = texts.select("row", F.inline("wanted")).join(tree.tail, ["key", "token"])
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tail = tree.tail.hint("shuffle_hash") if tail_rows <= partitions * MAX_HASHED_ROWS else tree.tail
+    known = texts.select("row", F.inline("wanted")).join(tail, ["key", "token"])
     at_root, lift = F.col("key") == _RARE, F.col("times") * F.col("lift")
     by_table = known.groupBy("row").agg(
         F.sum(F.when(at_root, F.col("times"))).alias("n_rare"),
@@ -120,9 +130,9 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     )
 
 
-def _score_by_tree(texts: DataFrame, tree: SuffixTree) -> DataFrame:
+def _score_by_tree(texts: DataFrame, tree: SuffixTree, in_tail: np.ndarray) -> DataFrame:
     """Score each text as if the tree had no tail, and list what is to be looked up there as ``wanted``."""
-    shared = texts.sparkSession.sparkContext.broadcast((tree.frequent, [tuple(level) for level in tree.levels]))
+    shared = texts.sparkSession.sparkContext.broadcast((tree.frequent, list(map(tuple, tree.levels)), in_tail))
     total = tree.total
 
     def score(slab: pa.Array) -> list:
@@ -130,20 +140,43 @@ def _score_by_tree(texts: DataFrame, tree: SuffixTree) -> DataFrame:
         tokens = _tokens(slab)
         places, offsets = places_in(frequent["token"], tokens.values), tokens.offsets
         gains, rare = np.zeros(len(places)), np.flatnonzero(places < 0)
-        wanted = [(rare, np.zeros(len(rare), np.int64))]
+        numbers, halves, spellings = _numbered(tokens.values, places)
+        checksums = _checksums(spellings)
+
+        def promising(own: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            after = numbers[own]
+            kept = may_hold(shared.value[2], _hashes(contexts << 32 | halves[after], checksums[after]))
+            return own[kept], contexts[kept] << 32 | after[kept]
+
+        wanted = [promising(rare, np.zeros(len(rare), np.int64))]
         for depth, (contexts, sequences) in enumerate(_walk(places, offsets, levels)):
             level = levels[depth]
             escapes = np.append(level.escapes, 0)[contexts]
             gains += np.where(sequences >= 0, np.append(level.gains, 0)[sequences], escapes)
             lacking = np.flatnonzero(np.append(level.has_tail, False)[contexts] & (sequences < 0))
-            wanted.append((lacking, contexts[lacking] + _n_contexts(levels[:depth])))
+            wanted.append(promising(lacking, contexts[lacking] + _n_contexts(levels[:depth])))
         by_root = np.log10((np.append(frequent["count"].to_numpy(), 0) + PSEUDO_COUNT) / total)[places]
         sums = (np.add.reduceat(values, offsets[:-1]) for values in ((places >= 0).astype(int), by_root, gains))
-        return [tokens.lengths, *sums, _tallies(tokens, places, *map(np.concatenate, zip(*wanted, strict=True)))]
+        positions, pairs = map(np.concatenate, zip(*wanted, strict=True))
+        return [tokens.lengths, *sums, _tallies(tokens, positions, pairs, halves, spellings)]
 
     figures = "n_tokens bigint, n_frequent bigint, base_score double, gain double"
     lookups = "wanted array<struct<key:bigint,token:string,times:int>>"
-    return derive(texts, "text", score, f"{figures}, {lookups}", _SLAB_BYTES)
+    return derive(texts, "text", score, f"{figures}, {lookups}", _SCORING_SLAB_BYTES)
+
+
+def _tail_hashes(slab: pa.RecordBatch) -> np.ndarray:
+    return _hashes(slab["key"].to_numpy(), _checksums(slab["token"]))
+
+
+def _hashes(keys: np.ndarray, checksums: np.ndarray) -> np.ndarray:
+    return scrambled(scrambled(keys) ^ checksums)
+
+
+def _checksums(tokens: pa.Array) -> np.ndarray:
+    coded = tokens.cast(pa.large_binary()).dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    return np.fromiter(map(zlib.crc32, distinct), np.uint64, len(distinct))[coded.indices.to_numpy()]
 
 
 def _n_contexts(levels: list[Level]) -> int:
@@ -151,10 +184,9 @@ def _n_contexts(levels: list[Level]) -> int:
     return 1 + sum(len(level.escapes) for level in levels)
 
 
-def _tallies(tokens: Words, places: np.ndarray, wanted: np.ndarray, contexts: np.ndarray) -> pa.Array:
+def _tallies(tokens: Words, wanted: np.ndarray, pairs: np.ndarray, halves: np.ndarray, spellings: pa.Array) -> pa.Array:
     """Per text: each pair of a context and the ``wanted`` token after it once, with the number of its occurrences."""
-    numbers, halves, spellings = _numbered(tokens.values, places)
-    coded = pa.array(contexts << 32 | numbers[wanted]).dictionary_encode()
+    coded = pa.array(pairs).dictionary_encode()
     tallied, times = np.unique(tokens.rows[wanted] << 32 | coded.indices.to_numpy(), return_counts=True)
     pairs = coded.dictionary.to_numpy()[tallied & 0xFFFFFFFF]
     entries = pa.StructArray.from_arrays([*_keyed(pairs, halves, spellings), times], ["key", "token", "times"])
@@ -252,7 +284,7 @@ def _grow(
 
 
 def _summed(texts: DataFrame, count: Callable[[pa.Array], list], key: str) -> DataFrame:
-    partial = map_slabs(texts, "text", lambda slab: count(slab["text"]), f"{key}, count bigint", _SLAB_BYTES)
+    partial = map_slabs(texts, "text", lambda slab: count(slab["text"]), f"{key}, count bigint", _COUNTING_SLAB_BYTES)
     return partial.groupBy(partial.columns[:-1]).agg(F.sum("count").alias("count"))
 
 
