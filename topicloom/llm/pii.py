@@ -21,6 +21,7 @@ from topicloom.llm.lstm_crf import Weights
 from topicloom.llm.pii_examples import SURROUNDINGS, made_up_value
 from topicloom.llm.pii_patterns import KINDS, Span, base_spans, is_plausible
 from topicloom.llm.slabs import derive, map_slabs, offsets_of
+from topicloom.llm.tables import store
 
 WINDOW, OVERLAP = 256, 32
 STRIDE = WINDOW - OVERLAP
@@ -47,7 +48,8 @@ def label_by_patterns(docs: DataFrame, max_docs: int = 2000) -> DataFrame:
     def label(slab: pa.RecordBatch) -> list:
         return [slab["text"], [base_spans(text or "") for text in slab["text"].to_pylist()]]
 
-    return map_slabs(sample, "text", label, f"text string, {_SPANS}")
+    # Stored, or each task of the training would need two Python workers, which then stay alive beside each other.
+    return store(map_slabs(sample, "text", label, f"text string, {_SPANS}"), "labelled")
 
 
 def train_tagger(labelled: DataFrame, max_examples: int = 4000, steps: int = 400, seed: int = 0) -> Weights:
