@@ -62,6 +62,13 @@ def test_a_fit_is_no_worse_than_mllibs(documents, train, settings, fitted):
     assert ours <= 1.01 * theirs
 
 
+def test_mllibs_em_cuts_its_lineage_early_and_finds_the_same_topics(train):
+    features, settings = ml_features(train.vectors, len(train.vocabulary)).checkpoint(), RunSettings.usual(EM, 3, 4)
+    early, late = estimator(settings).fit(features), estimator(settings).setCheckpointInterval(10).fit(features)
+    assert len(early.getCheckpointFiles()) > len(late.getCheckpointFiles()) == 0
+    np.testing.assert_allclose(early.topicsMatrix().toArray(), late.topicsMatrix().toArray(), rtol=1e-10)
+
+
 def test_likelihoods_are_the_quantities_that_mllib_reports(train, settings):
     features = ml_features(train.vectors, len(train.vocabulary)).checkpoint()
     theirs = estimator(replace(settings, iterations=25)).fit(features)
