@@ -212,3 +212,26 @@ def test_what_an_iteration_shuffles_does_not_grow_with_the_documents(spark, broa
             return sum(len(pickle.dumps(records.collect())) for records in shuffles[-2:])
 
     assert shuffled_bytes(20_000) == shuffled_bytes(200) > 0
+
+
+def bytes_of(shuffles: list[RDD]) -> int:
+    return sum(records.map(lambda record: len(pickle.dumps(record))).sum() for records in shuffles)
+
+
+def test_terms_of_a_single_task_are_not_shuffled_between_iterations(broad, shuffles):
+    with start_fit(broad, RunSettings.usual(EM, k=20)) as fit:
+        model = fit.run_to(2)
+        *_, counts, weights, last_counts = shuffles
+        assert bytes_of([counts, weights]) < 0.05 * model.weights.nbytes
+        assert bytes_of([last_counts]) > model.weights.nbytes
+    np.testing.assert_allclose(model.weights.sum(axis=1), 1 + 20 * 0.1)
+
+
+@pytest.mark.parametrize(("read_ahead", "shared"), [(16, 1), (15, 2)])
+def test_a_task_keeps_terms_only_if_it_can_read_past_its_shares(read_ahead, shared, monkeypatch):
+    monkeypatch.setattr(resident, "READ_AHEAD_BYTES", read_ahead)
+    terms, ones = np.arange(2), np.ones((2, 2))
+    weights, slab = (terms, 1, ones, ones[0], ones[0]), (0, terms[None], ones[:1])
+    task = resident._Task([(0, (resident._WEIGHTS, 0, weights)), (0, (resident._DOCUMENTS, 0, slab))], 2)
+    [(_, (_, _, content))] = task.counts(0, ones, task.factors(), np.zeros(3))
+    assert content[1] == shared

@@ -2,7 +2,8 @@
 
 Documents, with their topic shares, are dealt to tasks once and stay there. The weights are dealt to shards by term. In
 an iteration, one shuffle brings each task the weights of just its own terms, and another takes their token counts back.
-The application sees the weights only when a caller asks for the model.
+EM leaves a term that occurs in a single task with that task, as most of a vocabulary is such rare terms. The
+application sees the weights only when a caller asks for the model.
 
 This uses pair RDDs, because they keep their partitioning through Python code where DataFrames would be shuffled again.
 """
@@ -53,8 +54,9 @@ _WEIGHTS, _DOCUMENTS, _MIXES, _COUNTS = range(4)
 class ResidentFit(ResumableFit):
     """Shard ``s`` has the terms ``s``, ``s + shards``, ... as one record (weights, totals, alpha, askers).
 
-    ``askers`` names, per mini-batch and task, the terms that its documents hold. A lost partition is worked out again
-    from the last checkpoint. The weights of ``model`` are current whenever ``run_to`` has returned.
+    ``askers`` has, per mini-batch and task, (terms, shared, known): the terms that its documents hold, of which the
+    first ``shared`` occur elsewhere too and the first ``known`` have current weights in the shard. A lost partition is
+    worked out again from the last checkpoint. The weights of ``model`` are current whenever ``run_to`` has returned.
     """
 
     def __init__(
@@ -85,7 +87,7 @@ class ResidentFit(ResumableFit):
 
     def _begin(self) -> None:
         """Deal out the starting weights, unless a checkpoint has taken their place."""
-        if self._state is not None:
+        if self._iterations:
             return
         model, shards = self.model, self._shards
         if isinstance(model, TopicModel):
@@ -100,6 +102,7 @@ class ResidentFit(ResumableFit):
         if self._documents is None:
             self._documents = self._keep(_deal(self._pack_documents(), self._tasks), 5 * self.train.cells / self._tasks)
             askers = _deal(map_partitions(self._documents, _term_lister(terms, shards)), shards)
+            askers = map_partitions(askers, _shared_first(shards), in_place=True)
             self._askers = self._keep(askers, 4 * self.train.cells / shards)
         dealt = _deal(map_partitions(packed, _weight_splitter(len(alpha), shards)), shards)
         state = map_partitions(self._askers.union(dealt), _shard_builder(terms, shards, totals, alpha), in_place=True)
@@ -113,24 +116,30 @@ class ResidentFit(ResumableFit):
 
         def hand_out(shard: int, records: Iterable[tuple]) -> Iterator[tuple]:
             for weights, totals, alpha, askers in records:
-                for task, terms in askers.get(batch, {}).items():
-                    yield task, (_WEIGHTS, shard, (terms, weights.take(terms // shards, axis=0), totals, alpha))
+                for task, (terms, shared, known) in askers.get(batch, {}).items():
+                    own = weights.take(terms[:known] // shards, axis=0)
+                    yield task, (_WEIGHTS, shard, (terms, shared, own, totals, alpha))
 
-        return _deal(map_partitions(self._state, hand_out), self._tasks).union(documents)
+        return _deal(map_partitions(self._current(whole=False), hand_out), self._tasks).union(documents)
 
-    def _advance(self, state: RDD, cached: RDD, cached_bytes: int) -> None:
+    def _current(self, whole: bool) -> RDD:
+        """The shards after the last iteration. Unless ``whole``, they need hold only what the next one asks of them."""
+        return self._state
+
+    def _advance(self, state: RDD | None, cached: RDD, cached_bytes: int) -> None:
         """Note one more iteration and what it caches. No job runs until enough of them are waiting."""
         self._state = state
         self._iterations.append([cached])
         if len(self._iterations) * cached_bytes > MAX_PENDING_BYTES * self._tasks:
-            self._settle().count()
+            self._settle(whole=False).count()
             self._forget(keep=1)
 
-    def _settle(self) -> RDD:
+    def _settle(self, whole: bool = True) -> RDD:
         """The shards, cached for more than one use."""
-        if not self._state.is_cached:
-            self._iterations[-1].append(_cached(self._state, self._model_bytes / self._shards))
-        return self._state
+        state = self._current(whole)
+        if not state.is_cached:
+            self._iterations[-1].append(_cached(state, self._model_bytes / self._shards))
+        return state
 
     def _gather(self) -> Model:
         model = self.model
@@ -159,7 +168,7 @@ class ResidentFit(ResumableFit):
         return self.train.spark.createDataFrame(map_partitions(self._settle(), pack), schema, verifySchema=False)
 
     def _arrays(self) -> dict[str, np.ndarray]:
-        totals, alpha = self._state.map(lambda shard: shard[1:3]).collect()[0]
+        totals, alpha = self._settle().map(lambda shard: shard[1:3]).collect()[0]
         return {"totals": totals, "alpha": alpha}
 
     def _save(self, path: str) -> dict[str, np.ndarray]:
@@ -198,13 +207,18 @@ class ResidentFit(ResumableFit):
 
 
 class ResidentEmFit(ResidentFit):
-    """The documents' shares leave their task only for a checkpoint."""
+    """The documents' shares leave their task only for a checkpoint.
+
+    A task's private terms are those that no other task has. Their counts are their new weights, but for the prior, so
+    they go to the shards only when the whole model is wanted.
+    """
 
     def __init__(self, train: TrainingSet, start: Model, checkpoint_dir: str | None = None) -> None:
         check_em_priors(start)
         super().__init__(train, start, checkpoint_dir, train.tasks)
         self._slabs = FitSlabs(train, self.folder)
         self._mixes: RDD | None = None
+        self._partial: RDD | None = None
 
     def __exit__(self, *error: object) -> None:
         super().__exit__(*error)
@@ -212,17 +226,17 @@ class ResidentEmFit(ResidentFit):
 
     def measure(self) -> tuple[float, float]:
         """As ``EmFit.measure``."""
-        terms = len(self.model.vocabulary)
+        terms, beta = len(self.model.vocabulary), self.model.beta
 
         def measure(_: int, records: Iterable[tuple]) -> Iterator[np.ndarray]:
-            task = _Task(records, terms)
+            task = _Task(records, terms, beta - 1)
             for _, cells, counts, mixes in task.slabs():
                 log_likelihood = log_scores(task.weights.take(cells, axis=0), counts, mixes / task.totals).sum()
                 yield np.array([log_likelihood, ((task.alpha - 1) * np.log(mixes)).sum()])
 
         log_likelihood, share_prior = map_partitions(self._task_records(), measure).fold(np.zeros(2), np.add).tolist()
-        log_probabilities = self._state.map(lambda shard: float(np.log(shard[0] / shard[1]).sum())).sum()
-        return log_likelihood, log_likelihood + share_prior + (self.model.beta - 1) * log_probabilities
+        log_probabilities = self._settle().map(lambda shard: float(np.log(shard[0] / shard[1]).sum())).sum()
+        return log_likelihood, log_likelihood + share_prior + (beta - 1) * log_probabilities
 
     def discard_checkpoint(self) -> None:
         super().discard_checkpoint()
@@ -240,11 +254,24 @@ class ResidentEmFit(ResidentFit):
         records = self._with_weights(self._documents)
         return records if self._mixes is None else records.union(self._mixes)
 
+    def _current(self, whole: bool) -> RDD:
+        def send(_: int, records: Iterable[tuple]) -> Iterator[tuple]:
+            for shard, (_, task, (tokens, shared, sums)) in [record for record in records if record[1][0] == _COUNTS]:
+                yield shard, (_COUNTS, task, (tokens if whole else tokens[:shared], shared, sums))
+
+        if self._state is None or (whole and self._state is self._partial):
+            update = _em_updater(len(self.model.vocabulary), self._shards, self.model.alpha, self.model.beta)
+            counts = _deal(map_partitions(self._mixes, send), self._shards)
+            self._state = map_partitions(self._askers.union(counts), update)
+            self._partial = None if whole else self._state
+        return self._state
+
     def _step(self) -> Model:
-        terms, share_bytes = len(self.model.vocabulary), 8 * self.model.k * self.train.documents
+        terms, beta = len(self.model.vocabulary), self.model.beta
+        share_bytes = 8 * self.model.k * self.train.documents
 
         def divide(number: int, records: Iterable[tuple]) -> Iterator[tuple]:
-            task = _Task(records, terms)
+            task = _Task(records, terms, beta - 1)
             if not task.documents:
                 return
             probabilities, factors = np.divide(task.weights, task.totals, out=task.weights), task.factors()
@@ -254,10 +281,7 @@ class ResidentEmFit(ResidentFit):
 
         found = map_partitions(self._task_records(), divide, in_place=True)
         self._mixes = _cached(found, (share_bytes + self._model_bytes) / self._tasks)
-        counts = map_partitions(found, lambda _, records: (record for record in records if record[1][0] == _COUNTS))
-        update = _em_updater(terms, self._shards, self.model.alpha, self.model.beta)
-        state = map_partitions(self._askers.union(_deal(counts, self._shards)), update)
-        self._advance(state, found, share_bytes + self._model_bytes)
+        self._advance(None, found, share_bytes + self._model_bytes)
         return self.model
 
     def _save_documents(self, path: str) -> None:
@@ -348,13 +372,17 @@ class ResidentOnlineFit(ResidentFit):
 
 
 class _Task:
-    """What a task has received: the ``weights`` of its terms and its ``documents``, and for EM their shares."""
+    """What a task has received: the ``weights`` of its terms and its ``documents``, and for EM their shares.
+
+    A shard lists the task's shared terms first. Where it sends no weights for the rest, these are the task's own last
+    counts plus ``smoothing``.
+    """
 
     # The online optimizer infers about this many cells side by side.
     BAG_CELLS = 1 << 20
 
-    def __init__(self, records: Iterable[tuple], n_terms: int) -> None:
-        pieces, self.documents, self._rest = {}, [], iter(records)
+    def __init__(self, records: Iterable[tuple], n_terms: int, smoothing: float = 0.0) -> None:
+        pieces, last_counts, self.documents, self._rest = {}, {}, [], iter(records)
         mixes, mix_bytes = deque(), 0
         for record in self._rest:
             kind, key, content = record[1]
@@ -362,6 +390,8 @@ class _Task:
                 pieces[key] = content
             elif kind == _DOCUMENTS:
                 self.documents.append((key, content[1:]))
+            elif kind == _COUNTS:
+                last_counts[record[0]] = content[0]
             elif kind == _MIXES:
                 mixes.append(record)
                 if (mix_bytes := mix_bytes + content.nbytes) > READ_AHEAD_BYTES:
@@ -369,10 +399,20 @@ class _Task:
         self._rest = chain((mixes.popleft() for _ in range(len(mixes))), self._rest)
         if pieces:
             self._senders = sorted(pieces)
-            terms, weights, totals, alphas = zip(*map(pieces.get, self._senders))
-            self.weights, self.totals, self.alpha = np.concatenate(weights), totals[0], alphas[0]
-            self._ends, self._places = np.cumsum([len(own) for own in terms]), np.zeros(n_terms, np.intp)
+            terms, shared, weights, totals, alphas = zip(*map(pieces.get, self._senders))
+            self.totals, self.alpha, lengths = totals[0], alphas[0], [len(own) for own in terms]
+            # The last counts come after the shares, so a task that cannot read that far ahead shares all its terms.
+            self._shared = lengths if self._share_bytes() > READ_AHEAD_BYTES else shared
+            self._ends, self._places = np.cumsum(lengths), np.zeros(n_terms, np.intp)
+            self.weights = np.empty((self._ends[-1], len(self.alpha)))
             self._places[np.concatenate(terms)] = np.arange(len(self.weights))
+            for shard, sent, own in zip(self._senders, weights, np.split(self.weights, self._ends[:-1])):
+                own[: len(sent)] = sent
+                if len(sent) < len(own):
+                    np.add(last_counts.pop(shard)[len(sent) :], smoothing, out=own[len(sent) :])
+
+    def _share_bytes(self) -> int:
+        return 8 * len(self.alpha) * sum(len(terms) for _, (terms, *_) in self.documents)
 
     def factors(self) -> TermFactors:
         return TermFactors(np.zeros(self.weights.shape))
@@ -398,12 +438,12 @@ class _Task:
             yield Bags(np.append(0, lengths.cumsum()), self._places.take(terms), counts)
 
     def counts(self, task: int, scores: np.ndarray, factors: TermFactors, overall: np.ndarray) -> Iterator[tuple]:
-        """For each shard: the token counts of its terms, in the order in which it sent them, and the task's sums."""
+        """For each shard: its terms' token counts in its order, how many of them are shared, and the task's sums."""
         tokens = factors.finish()
         tokens *= scores
         sums = np.append(tokens.sum(axis=0), overall)
-        for shard, own in zip(self._senders, np.split(tokens, self._ends[:-1])):
-            yield shard, (_COUNTS, task, (own, sums))
+        for shard, shared, own in zip(self._senders, self._shared, np.split(tokens, self._ends[:-1])):
+            yield shard, (_COUNTS, task, (own, shared, sums))
 
 
 def _deal(records: RDD, partitions: int) -> RDD:
@@ -458,6 +498,17 @@ def _shard_builder(n_terms: int, shards: int, totals: np.ndarray, alpha: np.ndar
     return build
 
 
+def _shared_first(shards: int) -> Callable:
+    def order(shard: int, records: Iterable[tuple]) -> Iterator[tuple]:
+        askers = {key: terms for _, (_, key, terms) in records}
+        holders = np.bincount(np.concatenate([np.zeros(0, np.int32), *askers.values()]) // shards)
+        for key, terms in askers.items():
+            shared = holders[terms // shards] > 1
+            yield shard, (_DOCUMENTS, key, (np.append(terms[shared], terms[~shared]), int(shared.sum()), len(terms)))
+
+    return order
+
+
 def _em_updater(n_terms: int, shards: int, alpha: np.ndarray, beta: float) -> Callable:
     """The new weights owe nothing to the old ones, so a shard needs only its askers and their counts."""
 
@@ -465,8 +516,9 @@ def _em_updater(n_terms: int, shards: int, alpha: np.ndarray, beta: float) -> Ca
         weights, askers, by_task = np.full((len(range(shard, n_terms, shards)), len(alpha)), beta - 1.0), {}, {}
         for _, (kind, key, content) in records:
             if kind == _COUNTS:
-                tokens, by_task[key] = content
-                weights[askers[key] // shards] += tokens
+                (tokens, shared, by_task[key]), terms = content, askers[key][0]
+                weights[terms[: len(tokens)] // shards] += tokens
+                askers[key] = terms, shared, len(tokens)
             else:
                 askers[key[1]] = content
         yield weights, (beta - 1) * n_terms + _sum_of_tasks(by_task, len(alpha))[0], alpha, {0: askers}
@@ -483,8 +535,8 @@ def _online_updater(n_terms: int, shards: int, beta: float, schedule: Schedule,
         old, totals, alpha, askers = next(records)
         weights, by_task = (1 - rate) * old + rate * beta, {}
         for _, (_, task, content) in records:
-            tokens, by_task[task] = content
-            weights[askers[batch][task] // shards] += rate * scale * tokens
+            tokens, _, by_task[task] = content
+            weights[askers[batch][task][0] // shards] += rate * scale * tokens
         by_topic, documents, log_shares = _sum_of_tasks(by_task, len(alpha))
         if not documents:
             yield old, totals, alpha, askers
