@@ -15,7 +15,7 @@ from tests.test_fitting import assert_same_model
 from topicloom import cluster, fitting
 from topicloom.fitting import TrainingSet, em, fit_model, resident, start_fit, tally, training_set
 from topicloom.fitting.sharded import ShardedFit
-from topicloom.fitting.slabs import SLAB_FILES
+from topicloom.fitting.slabs import SLAB_FILES, slab_arrays
 from topicloom.model import TopicModel
 from topicloom.plans.models import em_long_run
 from topicloom.settings import EM, ONLINE, OPTIMIZERS, RunSettings
@@ -235,3 +235,19 @@ def test_a_task_keeps_terms_only_if_it_can_read_past_its_shares(read_ahead, shar
     task = resident._Task([(0, (resident._WEIGHTS, 0, weights)), (0, (resident._DOCUMENTS, 0, slab))], 2)
     [(_, (_, _, content))] = task.counts(0, ones, task.factors(), np.zeros(3))
     assert content[1] == shared
+
+
+def test_documents_with_the_same_rare_term_meet_in_one_task(spark, broad):
+    """All 3,000 made-up documents have term 0, every third has term 1, and the others share a term with one more."""
+    vectors = spark.range(0, 3000, 1, 2).selectExpr(
+        "0 AS batch",
+        "array(0, CAST(IF(id % 3 = 0, 1, 2 + id DIV 3) AS INT)) AS term_indices",
+        "array(1, 1) AS term_counts",
+    )
+    with TrainingSet(vectors, broad.vocabulary.slice(0, 1002)) as paired:
+        tokens = np.zeros((paired.tasks, 1002), int)
+        for row in paired.slabs.collect():
+            np.add.at(tokens[row.task], *slab_arrays(row.documents, row.terms, row.counts))
+    assert tokens.sum(axis=0).tolist() == [3000, 1000] + [2] * 1000
+    assert tokens[:, 2:].max(axis=0).tolist() == [2] * 1000
+    np.testing.assert_allclose(tokens[:, :2], [[1500, 500]] * 2, rtol=0.01)

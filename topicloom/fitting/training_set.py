@@ -23,6 +23,8 @@ from topicloom.sources.tables import write_table
 # size, so it should have enough cells to be worth that, and few enough to be cached in one piece.
 MIN_TASK_CELLS = 125_000
 MAX_TASK_CELLS = 32_000_000
+# A term is rare if it has at most this many tokens per document of one task.
+RARE_TERM_SHARE = 0.01
 
 
 class TrainingSet:
@@ -67,7 +69,7 @@ class TrainingSet:
     def slabs(self) -> DataFrame:
         """For EM, which reads everything in every iteration: the documents packed into slabs."""
         path = f"{self.folder}/slabs"
-        pack_slabs(self.vectors.drop("batch").repartition(self.tasks)).write.options(**SLAB_FILES).parquet(path)
+        pack_slabs(self._dealt_by_rare_terms()).write.options(**SLAB_FILES).parquet(path)
         slabs = cached_slabs(self.spark, path, self.tasks, self.cells)
         slabs.count()
         return slabs
@@ -84,12 +86,31 @@ class TrainingSet:
 
     def term_counts(self) -> np.ndarray:
         """The tokens of each vocabulary term in these documents."""
-        cells = self.vectors.select(F.inline(F.arrays_zip("term_indices", "term_counts")).alias("term", "count"))
-        terms, sums = cells.groupBy("term").sum("count").toArrow().columns
+        terms, sums = self._tokens_by_term().toArrow().columns
         counts = np.zeros(len(self.vocabulary), np.int64)
         counts[terms.to_numpy()] = sums.to_numpy()
         return counts
 
+    def _tokens_by_term(self) -> DataFrame:
+        cells = self.vectors.select(F.inline(F.arrays_zip("term_indices", "term_counts")).alias("term", "count"))
+        return cells.groupBy("term").agg(F.sum("count").alias("tokens"))
+
+    def _dealt_by_rare_terms(self) -> DataFrame:
+        """The vectors in ``tasks`` partitions, with those together that have the same rarest term, singles aside.
+
+        EM exchanges a term's weights between all tasks that have it, so a rare term is cheapest in a single task. Being
+        rare, it cannot overload that task. Documents without such a term are dealt in turn.
+        """
+        vectors, most = self.vectors.drop("batch"), RARE_TERM_SHARE * self.documents / self.tasks
+        if most < 2:
+            return vectors.repartition(self.tasks)
+        last = [F.max(F.when(F.col("tokens") > bound, F.col("term")).otherwise(-1)) for bound in (most, 1)]
+        last_common, last_repeated = self._tokens_by_term().agg(*last).collect()[0]
+        rare = F.filter("term_indices", lambda term: term.between(last_common + 1, last_repeated))
+        turn = F.monotonically_increasing_id() % (1 << 33) + F.spark_partition_id()
+        task = (F.coalesce(F.array_max(rare), turn) % self.tasks).cast("int")
+        return vectors.withColumn("task", task).repartitionById(self.tasks, "task").drop("task")
+
 
 def task_count(cells: int, cores: int) -> int:
     """Tasks per iteration: a few for a small corpus, and whole waves over all cores for a large one."""
