@@ -124,8 +124,8 @@ def test_em_stores_terms_once_and_moves_only_the_shares(spark, train, tmp_path):
             kinds = [{kind for _, (kind, *_) in records.collect()} for records in moved]
             fit.checkpoint()
             kinds += [{kind for _, (kind, *_) in records.collect()} for records in moved[len(kinds) :]]
-    # An iteration moves weights and counts. Only a checkpoint moves the shares, and nothing moves the documents.
-    assert kinds == [{resident._WEIGHTS}, {resident._COUNTS}, {resident._MIXES}, {resident._WEIGHTS}]
+    # An iteration moves weights and counts. The shares move only into a checkpoint, and nothing moves the documents.
+    assert kinds == [{resident._WEIGHTS}, {resident._COUNTS}]
     [mixes], [_] = tmp_path.glob("*/iteration-*/mixes"), tmp_path.glob("*/slabs-*")
     assert spark.read.parquet(str(mixes)).columns == ["task", "slab", "mixes"]
 

@@ -251,3 +251,24 @@ def test_documents_with_the_same_rare_term_meet_in_one_task(spark, broad):
     assert tokens.sum(axis=0).tolist() == [3000, 1000] + [2] * 1000
     assert tokens[:, 2:].max(axis=0).tolist() == [2] * 1000
     np.testing.assert_allclose(tokens[:, :2], [[1500, 500]] * 2, rtol=0.01)
+
+
+@pytest.mark.parametrize("optimizer", OPTIMIZERS)
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_a_checkpoint_is_shuffled_only_if_its_folder_is_not_mounted(train, optimizer, is_mounted, request, monkeypatch):
+    settings = RunSettings.usual(optimizer, k=3, iterations=4)
+    expected, shuffles = fit_model(train, settings), request.getfixturevalue("shuffles")
+    monkeypatch.setattr(tally, "MAX_COLLECTED_BYTES", 0)
+    if not is_mounted:
+        monkeypatch.setattr(resident, "mounted", lambda spark, path: None)
+    with start_fit(train, settings) as fit:
+        fit.run_to(2)
+        shuffles.clear()
+        fit.checkpoint()
+        assert bool(shuffles) != is_mounted
+        assert_same_model(fit.run_to(4), expected)
+
+
+def test_a_missing_checkpoint_file_is_an_error(tmp_path):
+    with pytest.raises(FileNotFoundError, match="partition 3"):
+        list(resident._own_rows(str(tmp_path), 3))

@@ -14,9 +14,11 @@ from collections import defaultdict, deque
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import replace
 from itertools import chain
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -33,7 +35,7 @@ from topicloom.functions.mixtures import TermFactors, divide_tokens, log_scores
 from topicloom.model import Model, TopicModel, expected_scores, start_block_terms
 from topicloom.settings import MINI_BATCHES
 from topicloom.sharded_model import ROWS
-from topicloom.sources.files import OwnFolder
+from topicloom.sources.files import OwnFolder, mounted
 from topicloom.sources.tables import write_table
 
 # A shard holds at most the first size of weights. There are more shards while each would exchange over the second.
@@ -105,9 +107,12 @@ class ResidentFit(ResumableFit):
             askers = map_partitions(askers, _shared_first(shards), in_place=True)
             self._askers = self._keep(askers, 4 * self.train.cells / shards)
         dealt = _deal(map_partitions(packed, _weight_splitter(len(alpha), shards)), shards)
-        state = map_partitions(self._askers.union(dealt), _shard_builder(terms, shards, totals, alpha), in_place=True)
+        self._start_from(self._askers.union(dealt), _shard_builder(terms, shards, totals, alpha))
+
+    def _start_from(self, records: RDD, build: Callable) -> None:
+        state = map_partitions(records, build, in_place=True)
         self._forget(keep=0)
-        self._state = _cached(state, self._model_bytes / shards)
+        self._state = _cached(state, self._model_bytes / self._shards)
         self._iterations.append([self._state])
 
     def _with_weights(self, documents: RDD, batch: int = 0) -> RDD:
@@ -145,7 +150,7 @@ class ResidentFit(ResumableFit):
         model = self.model
         if isinstance(model, TopicModel):
             weights, parts = np.empty(model.weights.shape), self._settle().map(lambda shard: shard[:3]).collect()
-            for shard, (own, _, _) in enumerate(parts):
+            for shard, (own, _, _) in enumerate(parts[: self._shards]):
                 weights[shard :: self._shards] = own
             return replace(model, weights=weights, alpha=parts[0][2])
         folder = OwnFolder(self.train.spark, self.train.folder, "iteration")
@@ -172,10 +177,21 @@ class ResidentFit(ResumableFit):
         return {"totals": totals, "alpha": alpha}
 
     def _save(self, path: str) -> dict[str, np.ndarray]:
+        """The fit goes on from the files. In a mounted folder, each partition reads its own back without a shuffle."""
         self._packed_weights().write.options(**SLAB_FILES, compression="none").parquet(f"{path}/weights")
         arrays = self._arrays()
         self._save_documents(path)
-        self._load_weights(path, arrays)
+        if folder := mounted(self.train.spark, f"{path}/weights"):
+            terms, shards = len(self.model.vocabulary), self._shards
+            split, build = _weight_splitter(self.model.k, shards), _shard_builder(terms, shards, **arrays)
+
+            def read_back(shard: int, askers: Iterable[tuple]) -> Iterator[tuple]:
+                stored = _own_rows(folder, shard) if _shard_terms(shard, terms, shards) else ()
+                return build(shard, chain(askers, split(shard, stored)))
+
+            self._start_from(self._askers, read_back)
+        else:
+            self._load_weights(path, arrays)
         return arrays
 
     def _load(self, path: str, arrays: dict[str, np.ndarray]) -> None:
@@ -288,12 +304,23 @@ class ResidentEmFit(ResidentFit):
         def pack(_: int, records: Iterable[tuple]) -> Iterator[tuple]:
             return ((task, slab, mixes.tobytes()) for task, (kind, slab, mixes) in records if kind == _MIXES)
 
+        def read_back(task: int, documents: Iterable[tuple]) -> Iterator[tuple]:
+            waiting = {slab: len(terms) for _, (_, slab, (_, terms, _)) in documents}
+            for _, slab, mixes in _own_rows(folder, task) if waiting else ():
+                yield task, (_MIXES, slab, np.frombuffer(mixes).reshape(waiting.pop(slab), -1))
+            if waiting:
+                raise FileNotFoundError(f"{folder} lacks some shares of task {task}")
+
+        folder = mounted(self.train.spark, f"{path}/mixes")
         if self._scratch is None:
             self._slabs.save(path)
         rows, schema = map_partitions(self._mixes, pack), from_arrow_schema(MIX_SCHEMA)
         mixes = self.train.spark.createDataFrame(rows, schema, verifySchema=False)
         mixes.write.options(**SLAB_FILES, compression="none").parquet(f"{path}/mixes")
-        self._load_mixes(path)
+        if folder:
+            self._mixes = map_partitions(self._documents, read_back, in_place=True)
+        else:
+            self._load_mixes(path)
 
     def _load_documents(self, path: str) -> None:
         self._slabs.load(path)
@@ -459,6 +486,21 @@ def _cached(records: RDD, partition_bytes: float) -> RDD:
     return records.persist(StorageLevel.MEMORY_AND_DISK if in_memory else StorageLevel.DISK_ONLY)
 
 
+def _own_rows(folder: str, partition: int) -> Iterator[tuple]:
+    """The rows that one partition wrote to a mounted Parquet folder, a row group at a time."""
+    parts = sorted(Path(folder).glob(f"part-{partition:05d}-*"))
+    if not parts:
+        raise FileNotFoundError(f"{folder} lacks the files of partition {partition}")
+    for part in parts:
+        with pq.ParquetFile(part) as stored:
+            for group in range(stored.num_row_groups):
+                yield from zip(*stored.read_row_group(group, use_threads=False).to_pydict().values())
+
+
+def _shard_terms(partition: int, n_terms: int, shards: int) -> int:
+    return len(range(partition, n_terms, shards)) if partition < shards else 0
+
+
 def _term_lister(n_terms: int, shards: int) -> Callable:
     """Every shard hears from every task with documents, so that all shards later get the same sums."""
 
@@ -487,7 +529,7 @@ def _weight_splitter(k: int, shards: int) -> Callable:
 
 def _shard_builder(n_terms: int, shards: int, totals: np.ndarray, alpha: np.ndarray) -> Callable:
     def build(shard: int, records: Iterable[tuple]) -> Iterator[tuple]:
-        weights, askers = np.zeros((len(range(shard, n_terms, shards)), len(alpha))), {}
+        weights, askers = np.zeros((_shard_terms(shard, n_terms, shards), len(alpha))), {}
         for _, (kind, key, content) in records:
             if kind == _WEIGHTS:
                 weights[key // shards] = content
@@ -513,7 +555,7 @@ def _em_updater(n_terms: int, shards: int, alpha: np.ndarray, beta: float) -> Ca
     """The new weights owe nothing to the old ones, so a shard needs only its askers and their counts."""
 
     def update(shard: int, records: Iterable[tuple]) -> Iterator[tuple]:
-        weights, askers, by_task = np.full((len(range(shard, n_terms, shards)), len(alpha)), beta - 1.0), {}, {}
+        weights, askers, by_task = np.full((_shard_terms(shard, n_terms, shards), len(alpha)), beta - 1.0), {}, {}
         for _, (kind, key, content) in records:
             if kind == _COUNTS:
                 (tokens, shared, by_task[key]), terms = content, askers[key][0]

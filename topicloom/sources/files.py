@@ -22,6 +22,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return _locate(spark, path)[1].toUri().toString()
 
 
+def mounted(spark: SparkSession, path: str) -> str | None:
+    """The path as the operating system knows it, or None if it is on a store that only Spark's readers may reach."""
+    location = _locate(spark, path)[1].toUri()
+    return location.getPath() if location.getScheme() == "file" else None
+
+
 def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """The sorted names of a folder's entries that start with ``prefix``; none if there is no such folder."""
     system, location = _locate(spark, folder)
