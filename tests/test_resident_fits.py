@@ -272,3 +272,14 @@ def test_a_checkpoint_is_shuffled_only_if_its_folder_is_not_mounted(train, optim
 def test_a_missing_checkpoint_file_is_an_error(tmp_path):
     with pytest.raises(FileNotFoundError, match="partition 3"):
         list(resident._own_rows(str(tmp_path), 3))
+
+
+@pytest.mark.parametrize("optimizer", OPTIMIZERS)
+def test_only_the_first_fit_of_a_corpus_shuffles_its_documents(documents, optimizer, shuffles, monkeypatch):
+    monkeypatch.setattr(tally, "MAX_COLLECTED_BYTES", 0)
+    settings = RunSettings.usual(optimizer, k=3, iterations=2)
+    with planted.training_set(documents) as own:
+        first, by_first = fit_model(own, settings), len(shuffles)
+        shuffles.clear()
+        assert_same_model(fit_model(own, settings), first)
+    assert len(shuffles) == by_first - 1

@@ -33,7 +33,7 @@ from topicloom.fitting.training_set import TrainingSet
 from topicloom.functions.bags import Bags, matrix_to_arrow
 from topicloom.functions.mixtures import TermFactors, divide_tokens, log_scores
 from topicloom.model import Model, TopicModel, expected_scores, start_block_terms
-from topicloom.settings import MINI_BATCHES
+from topicloom.settings import EM, MINI_BATCHES, ONLINE
 from topicloom.sharded_model import ROWS
 from topicloom.sources.files import OwnFolder, mounted
 from topicloom.sources.tables import write_table
@@ -84,8 +84,8 @@ class ResidentFit(ResumableFit):
         return self.model
 
     @abstractmethod
-    def _pack_documents(self) -> RDD:
-        """Records of documents, whose content starts with their mini-batch and their terms."""
+    def _deal_documents(self) -> RDD:
+        """Each task's records of documents, whose content starts with their mini-batch and their terms."""
 
     def _begin(self) -> None:
         """Deal out the starting weights, unless a checkpoint has taken their place."""
@@ -102,7 +102,9 @@ class ResidentFit(ResumableFit):
     def _deal_weights(self, packed: RDD, totals: np.ndarray) -> None:
         terms, alpha, shards = len(self.model.vocabulary), self.model.alpha, self._shards
         if self._documents is None:
-            self._documents = self._keep(_deal(self._pack_documents(), self._tasks), 5 * self.train.cells / self._tasks)
+            # Fits share the shuffle, but each has a cache of its own to free.
+            documents = map_partitions(self._deal_documents(), lambda _, records: list(records), in_place=True)
+            self._documents = self._keep(documents, 5 * self.train.cells / self._tasks)
             askers = _deal(map_partitions(self._documents, _term_lister(terms, shards)), shards)
             askers = map_partitions(askers, _shared_first(shards), in_place=True)
             self._askers = self._keep(askers, 4 * self.train.cells / shards)
@@ -258,12 +260,15 @@ class ResidentEmFit(ResidentFit):
         super().discard_checkpoint()
         self._slabs.discard()
 
-    def _pack_documents(self) -> RDD:
+    def _deal_documents(self) -> RDD:
         def unpack(_: int, rows: Iterable) -> Iterator[tuple]:
             for row in list(rows):
                 yield row.task, (_DOCUMENTS, row.slab, (0, *slab_arrays(row.documents, row.terms, row.counts)))
 
-        return map_partitions(self._slabs.frame.select("*").rdd, unpack)
+        def deal() -> RDD:
+            return _deal(map_partitions(self._slabs.frame.select("*").rdd, unpack), self._tasks)
+
+        return self.train.dealt_once(EM, deal) if self._slabs.frame is self.train.slabs else deal()
 
     def _task_records(self) -> RDD:
         self._begin()
@@ -346,6 +351,9 @@ class ResidentOnlineFit(ResidentFit):
         self._schedule = schedule
         self._batches: dict[int, RDD] = {}
 
+    def _deal_documents(self) -> RDD:
+        return self.train.dealt_once(ONLINE, lambda: _deal(self._pack_documents(), self._tasks))
+
     def _pack_documents(self) -> RDD:
         tasks = self._tasks
         schema = "task bigint, batch bigint, terms binary, counts binary, offsets binary"

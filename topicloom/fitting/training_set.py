@@ -1,12 +1,13 @@
 """The count vectors that fits learn from, stored once in the layout that each optimizer reads."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import cached_property
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +50,7 @@ class TrainingSet:
         self.batch_tasks = max(min(self.tasks, cores), self.tasks // MINI_BATCHES)
         self._folder = folder or OwnFolder(self.spark, shared_folder(self.spark), "training")
         self.folder = self._folder.path
+        self._dealt: dict[str, RDD] = {}
 
     def __enter__(self) -> Self:
         return self
@@ -56,6 +58,8 @@ class TrainingSet:
     def __exit__(self, *error: object) -> None:
         if "slabs" in vars(self):
             self.slabs.unpersist()
+        while self._dealt:
+            self._dealt.popitem()[1].cleanShuffleDependencies()
         self._folder.remove()
 
     @classmethod
@@ -84,6 +88,12 @@ class TrainingSet:
         """Store the layouts for these optimizers now, so that no fit's time includes them."""
         return [self.slabs if optimizer == EM else self.mini_batches for optimizer in optimizers]
 
+    def dealt_once(self, optimizer: str, deal: Callable[[], RDD]) -> RDD:
+        """The documents as ``deal`` shuffles them for the first fit. Later fits read that shuffle's files."""
+        if optimizer not in self._dealt:
+            self._dealt[optimizer] = deal()
+        return self._dealt[optimizer]
+
     def term_counts(self) -> np.ndarray:
         """The tokens of each vocabulary term in these documents."""
         terms, sums = self._tokens_by_term().toArrow().columns
