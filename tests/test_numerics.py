@@ -78,3 +78,15 @@ def test_slow_documents_go_on_together_and_end_where_they_would_alone(steps, mon
         np.testing.assert_allclose(together[rows], alone, rtol=1e-9)
     if steps == mixtures.MIX_STEPS:
         assert 2 * passes_together < len(passes) - passes_together
+
+
+@pytest.mark.parametrize("k", [1, 2, 5, 20, 33])
+@pytest.mark.parametrize("shape", [(1, 1), (1, 9), (30, 1), (30, 9)])
+def test_term_factors_are_the_plain_sums_and_need_no_sort_for_usual_topic_counts(k, shape):
+    generator = np.random.default_rng(2)
+    terms, ratios, mix = generator.integers(7, size=shape), generator.random(shape), generator.random((shape[0], k))
+    expected, sums = np.einsum("dtv,dt,dk->vk", np.eye(7)[terms], ratios, mix), np.zeros((7, k))
+    factors = mixtures.TermFactors(sums)
+    factors.add(terms, ratios, mix)
+    assert sums.any() == (k <= 20)
+    np.testing.assert_allclose(factors.finish(), expected, rtol=1e-12)

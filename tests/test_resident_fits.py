@@ -1,5 +1,6 @@
 """Fits whose state stays on the executors: the same models, and little traffic to the application."""
 
+import gc
 import pickle
 from dataclasses import replace
 
@@ -7,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark import RDD, SparkContext
+from pyspark import RDD, SparkContext, cloudpickle
 
 from tests import by_hand, planted
 from tests.tables import assert_rows
@@ -283,3 +284,26 @@ def test_only_the_first_fit_of_a_corpus_shuffles_its_documents(documents, optimi
         shuffles.clear()
         assert_same_model(fit_model(own, settings), first)
     assert len(shuffles) == by_first - 1
+
+
+@pytest.mark.parametrize("optimizer", OPTIMIZERS)
+def test_the_arithmetic_is_pickled_once_for_all_iterations(broad, optimizer, monkeypatch):
+    reduce, pickled = cloudpickle.Pickler.reducer_override, []
+
+    def noted(pickler, value):
+        pickled.append(value is resident._Task)
+        return reduce(pickler, value)
+
+    monkeypatch.setattr(cloudpickle.Pickler, "reducer_override", noted)
+    fit_model(broad, RunSettings.usual(optimizer, k=5, iterations=3))
+    assert sum(pickled) == 1
+
+
+def test_a_library_that_a_worker_imports_late_is_exempt_from_garbage_collection_too():
+    try:
+        cluster._exempt_libraries()
+        library = [[] for _ in range(50_000)]
+        cluster._exempt_libraries()
+        assert len(gc.get_objects()) < len(library)
+    finally:
+        gc.unfreeze()
