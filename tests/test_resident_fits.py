@@ -18,7 +18,11 @@ from topicloom.fitting import TrainingSet, em, fit_model, resident, start_fit, t
 from topicloom.fitting.sharded import ShardedFit
 from topicloom.fitting.slabs import SLAB_FILES, slab_arrays
 from topicloom.model import TopicModel
+from topicloom.operators import inference
+from topicloom.operators.evaluation import heldout_perplexity
 from topicloom.plans.models import em_long_run
+from topicloom.plans.prepared_corpus import PreparedCorpus
+from topicloom.plans.studies import run_trials
 from topicloom.settings import EM, ONLINE, OPTIMIZERS, RunSettings
 from topicloom.sharded_model import ShardedModel
 
@@ -307,3 +311,26 @@ def test_a_library_that_a_worker_imports_late_is_exempt_from_garbage_collection_
         assert len(gc.get_objects()) < len(library)
     finally:
         gc.unfreeze()
+
+
+def test_trials_fetch_no_model_and_encode_the_test_split_once(spark, broad, traffic):
+    test = spark.range(0, 90, 1, 3).selectExpr("CAST(sequence(600 * id, 601 * id) AS ARRAY<STRING>) AS terms")
+    runs = [RunSettings.usual(optimizer, k=20, iterations=2) for optimizer in OPTIMIZERS]
+    records = run_trials(PreparedCorpus(broad, test, 1.0), runs, stops=[1])
+    assert sum(traffic) == pytest.approx(broad.vocabulary["term"].nbytes, rel=0.05)
+    for run, record in zip(runs, records[1::2], strict=True):
+        expected = heldout_perplexity(test, fit_model(broad, run))
+        assert (record["scored_tokens"], record["heldout_perplexity"]) == pytest.approx(expected[2:], rel=1e-10)
+
+
+@pytest.mark.parametrize("fits_task", [True, False])
+def test_a_model_on_the_executors_completes_odd_documents_like_a_fetched_one(spark, broad, fits_task, monkeypatch):
+    rows = [(1, None), (2, []), (3, ["unknown"]), (None, ["7"]), (5, ["7", "59999", "7", "8"]), (5, ["1", "1"])]
+    documents = spark.createDataFrame(rows, "id int, terms array<string>")
+    monkeypatch.setattr(resident, "fits_task", lambda weights: fits_task)
+    with start_fit(broad, RunSettings.usual(EM)) as fit:
+        model, fetched = fit.look_at(1), fit.run_to(1)
+        assert isinstance(model, resident.ResidentModel)
+        for some in (documents, documents.where("id < 4"), documents.limit(0)):
+            expected = inference.complete_documents(some, [fetched]).collect()
+            assert_rows(inference.complete_in_blocks(some, model), map(tuple, expected))
